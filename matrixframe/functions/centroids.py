@@ -1,0 +1,28 @@
+"""Starting centroids from a small sample, for jobs that then go over all rows on Spark."""
+
+import numpy as np
+
+_REFINEMENTS = 15
+
+
+def squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Squared distances from each point to each centroid, along a new last axis. Fast, but not exact near 0."""
+    cross = (points.reshape(-1, points.shape[-1]) @ centroids.T).reshape(*points.shape[:-1], len(centroids))
+    return (points**2).sum(axis=-1, keepdims=True) - 2 * cross + (centroids**2).sum(axis=1)
+
+
+def fit_centroids(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """Up to ``k`` centroids by k-means++ and Lloyd's method; fewer if the sample has fewer different points."""
+    random = np.random.default_rng(seed)
+    chosen = [sample[0]]
+    gaps = ((sample - sample[0]) ** 2).sum(axis=1)
+    while len(chosen) < k and gaps.sum() > 0:
+        chosen.append(sample[random.choice(len(sample), p=gaps / gaps.sum())])
+        gaps = np.minimum(gaps, ((sample - chosen[-1]) ** 2).sum(axis=1))
+
+    centroids = np.array(chosen)
+    for _ in range(_REFINEMENTS):
+        nearest = squared_distances(sample, centroids).argmin(axis=1)
+        for cluster in np.unique(nearest):
+            centroids[cluster] += (sample[nearest == cluster] - centroids[cluster]).mean(axis=0)
+    return centroids
