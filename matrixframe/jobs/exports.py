@@ -1,25 +1,23 @@
 """Ordered text exports. Each returns what it wrote, read back from the files with every line's place."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from matrixframe.functions.text import TAB
+from matrixframe.functions.text import split_fields
 from matrixframe.jobs.outputs import RESULT, JobResult
 from matrixframe.plans.ordering import with_tie_breaker
 from matrixframe.plans.workspace import materialize
 from matrixframe.sources import files
-from matrixframe.sources.formats import parse_indexed_lines
 from matrixframe.sources.lines import read_lines, with_position
 from matrixframe.sources.sinks import write_keyed, write_matrix
 
 
 def export_matrix(rows: DataFrame, output_path: str) -> JobResult:
-    """Write finite Rows as row-indexed text in row order. The rows are ``(line_no, i, vec)``."""
+    """Write Rows as row-indexed text in row order. The rows are ``(line_no, i, vec)``."""
     spark = rows.sparkSession
     with files.new_folder(spark, output_path) as draft:
         write_matrix(rows, files.join(draft, RESULT), indexed=True)
-    parsed = parse_indexed_lines(read_lines(spark, files.join(output_path, RESULT))).drop("line")
-    return JobResult(with_position(materialize(parsed), "line_no").select("line_no", "i", "vec"))
+    columns = {"i": "bigint(fields[0])", "vec": "cast(slice(fields, 2, size(fields)) AS array<double>)"}
+    return _read_back(spark, output_path, "line_no", columns)
 
 
 def export_sorted(records: DataFrame, key: str, value: str, output_path: str) -> JobResult:
@@ -31,6 +29,11 @@ def export_sorted(records: DataFrame, key: str, value: str, output_path: str) ->
     with files.new_folder(spark, output_path) as draft:
         distinct = with_tie_breaker(records.select(key, value), "_tie")
         write_keyed(distinct, files.join(draft, RESULT), [key], value, order=[key, "_tie"])
-    fields = {name: F.split("line", TAB)[place].try_cast(types[name]) for place, name in enumerate([key, value])}
-    parsed = read_lines(spark, files.join(output_path, RESULT)).withColumns(fields).drop("line")
-    return JobResult(with_position(materialize(parsed), "pos").select("pos", key, value))
+    columns = {name: f"try_cast(fields[{place}] AS {types[name]})" for place, name in enumerate([key, value])}
+    return _read_back(spark, output_path, "pos", columns)
+
+
+def _read_back(spark: SparkSession, output_path: str, position: str, columns: dict[str, str]) -> JobResult:
+    lines = read_lines(spark, files.join(output_path, RESULT)).withColumn("fields", split_fields("line"))
+    parsed = lines.selectExpr("* EXCEPT (line, fields)", *(f"{sql} AS `{name}`" for name, sql in columns.items()))
+    return JobResult(with_position(materialize(parsed), position).select(position, *columns))

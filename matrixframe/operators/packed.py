@@ -41,17 +41,15 @@ def pair_rows_with_columns(a: DataFrame, b: DataFrame, by: Sequence[str] = ()) -
     return pair_in_order(a.selectExpr(*by, "i", "vec AS a"), columns, checked_shapes(a, b, by))
 
 
-def pair_in_order(
-    rows: DataFrame, columns: DataFrame, shapes: Lookup, numbers_per_unit: int = _NUMBERS_PER_UNIT
-) -> DataFrame:
+def pair_in_order(rows: DataFrame, columns: DataFrame, shapes: Lookup) -> DataFrame:
     """Pair rows ``(i, a)`` with columns ``(j, b)``, giving partitions in the order of the shapes' keys and ``pos``.
 
     Sorting the pairs would shuffle the whole expanded output. Instead, compact units are sorted and then expanded
     in place. A unit is a few rows with all columns or, if those are too many, one row with some of them.
     """
     by = list(shapes.keys)
-    rows_per_unit = f"greatest({numbers_per_unit} div (a_cols * b_cols), 1)"
-    columns_per_unit = f"greatest({numbers_per_unit} div a_cols, 1)"
+    rows_per_unit = f"greatest({_NUMBERS_PER_UNIT} div (a_cols * b_cols), 1)"
+    columns_per_unit = f"greatest({_NUMBERS_PER_UNIT} div a_cols, 1)"
     row_bands = materialize(
         shapes.join(rows, ["i"])
         .groupBy(*by, "a_cols", "b_cols", F.expr(f"i div {rows_per_unit} AS row_band"))

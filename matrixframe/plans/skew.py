@@ -19,8 +19,10 @@ from matrixframe.plans.workspace import materialize_with
 # Lookup tables of a few short columns are broadcast up to this many rows.
 MAX_BROADCAST_ROWS = 500_000
 
+# Slicing a key with fewer rows than this would cost more than it saves.
+MIN_SLICE_ROWS = 2_000
+
 _SLICES_PER_TASK = 4
-_MIN_SLICE_ROWS = 2_000
 _MAX_PAIRS_PER_TASK = 20_000_000
 _MAX_TASKS = 100_000
 
@@ -39,7 +41,7 @@ def _heavy_keys(loads: DataFrame) -> tuple[pa.Table, np.ndarray, float]:
     observation = Observation()
     heaviest = loads.observe(observation, F.sum("_load").alias("total")).orderBy(F.desc("_load")).limit(slices).toArrow()
     total = observation.get["total"] if heaviest.num_rows else 0
-    shares = np.ceil(heaviest["_load"].to_numpy() / max(total / slices, _MIN_SLICE_ROWS))
+    shares = np.ceil(heaviest["_load"].to_numpy() / max(total / slices, MIN_SLICE_ROWS))
     return heaviest.filter(shares > 1), shares[shares > 1], total
 
 

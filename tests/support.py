@@ -1,15 +1,23 @@
 """Builders and comparisons that the tests share."""
 
+import io
 import os
+from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from matrixframe.operators.layouts import to_entries
 from matrixframe.sources.tables import SCHEMAS
 
+ENTRIES = "i bigint, j bigint, v double"
+
 
 def scale_dir(scale: str) -> str:
     """The folder of the tables at one scale, such as 'sf0.01'."""
@@ -40,3 +48,76 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table, rtol: flo
             np.testing.assert_allclose(actual[name], expected[name], rtol=rtol, atol=atol, err_msg=name)
         else:
             assert actual[name].equals(expected[name]), f"values differ in {name}"
+
+
+def tuples(frame: DataFrame) -> list[tuple]:
+    """A DataFrame's rows as sorted tuples, with nulls first."""
+    return sorted(map(tuple, frame.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def frame_of(spark: SparkSession, schema: str, records: Iterable[tuple]) -> DataFrame:
+    """A small DataFrame. Going through Arrow spares every scan of it a Python worker."""
+    fields = StructType.fromDDL(schema)
+    named = [dict(zip(fields.names, record, strict=True)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
+
+
+def rows_of(spark: SparkSession, matrix, indices: Iterable[int] | None = None) -> DataFrame:
+    """A matrix as Rows."""
+    indices = range(len(matrix)) if indices is None else indices
+    return frame_of(spark, "i bigint, vec array<double>", [(int(i), list(row)) for i, row in zip(indices, matrix)])
+
+
+def entries_of(spark: SparkSession, matrix) -> DataFrame:
+    """The nonzero cells of a matrix as Entries."""
+    cells = [(i, j, float(v)) for (i, j), v in np.ndenumerate(np.asarray(matrix)) if v]
+    return frame_of(spark, ENTRIES, cells)
+
+
+def to_numpy(frame: DataFrame, shape: tuple[int, int] | None = None) -> np.ndarray:
+    """Rows or Entries as a matrix. Each cell may appear once at most."""
+    cells = (to_entries(frame) if "vec" in frame.columns else frame).toArrow()
+    i, j, v = (cells[name].to_numpy() for name in "ijv")
+    assert len(set(zip(i, j))) == len(v), "a cell appears twice"
+    matrix = np.zeros(shape or (i.max() + 1, j.max() + 1))
+    matrix[i, j] = v
+    return matrix
+
+
+def sparse_with_hubs(size: int, seed: int) -> np.ndarray:
+    """A sparse square matrix of small whole numbers in which row 1 and column 1 are full."""
+    random = np.random.default_rng(seed)
+    values = random.choice([-3.0, -2.0, -1.0, 1.0, 2.0, 3.0], (size, size))
+    stored = random.random((size, size)) < 3 / size
+    stored[1, :] = stored[:, 1] = True
+    return values * stored
+
+
+def write_files(folder: Path, contents: Mapping[str, Iterable[str]]) -> str:
+    """Write text files, given by relative path and lines, and return their folder."""
+    for name, lines in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
+    return str(folder)
+
+
+def text_lines(matrix) -> list[str]:
+    """A matrix as tab-separated lines."""
+    return ["\t".join(f"{v:.18e}" for v in row) for row in matrix]
+
+
+def written_lines(folder: Path) -> list[str]:
+    """The lines of a folder's part files, in name order."""
+    return [line for part in sorted(folder.glob("part-*")) for line in part.read_bytes().decode().split("\n")[:-1]]
+
+
+def written_matrix(folder: Path) -> np.ndarray:
+    """The numbers in a folder's part files."""
+    return np.array([[float(field) for field in line.split("\t")] for line in written_lines(folder)])
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The text of a DataFrame's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
