@@ -6,6 +6,7 @@ import sys
 from collections.abc import Callable, Sequence
 
 from matrixframe.jobs import indexed_files, matrix_files, packed_files, random_files, rate_files, vector_files
+from matrixframe.jobs.named_query import available_queries, run_query
 from matrixframe.jobs.outputs import JobResult
 from matrixframe.plans.workspace import scratch_scope
 from matrixframe.session import get_session
@@ -16,9 +17,11 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "dense-product": matrix_files.dense_product,
     "indexed-product": indexed_files.indexed_product,
     "pack": matrix_files.pack_operands,
+    "unpack": packed_files.unpack_operands,
     "packed-product": packed_files.packed_product,
     "packed-cells": packed_files.packed_cells,
     "cross-check": matrix_files.cross_check_product,
+    "compare": matrix_files.compare_matrix_files,
     "click-rates": rate_files.click_through_rates,
     "flag-rates": rate_files.flag_rates,
     "random-vectors": random_files.random_vectors,
@@ -29,40 +32,53 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "load-indexed": indexed_files.tag_operands,
 }
 
+_DEFAULT_HELP = "default: %(default)s"
 _FAILURES_SHOWN = 10
 
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job. Its paths are required arguments, and its other parameters are options."""
     parser = argparse.ArgumentParser(prog="matrixframe", description="Vector, matrix and click-rate jobs on Spark.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="job")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="job")
     for name, job in JOBS.items():
-        description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
+        command = commands.add_parser(name, **_help_for(job))
+        command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name)
             else:
-                command.add_argument(
-                    f"--{parameter.name}", type=parameter.annotation, default=parameter.default, help="default: %(default)s"
-                )
+                option = f"--{parameter.name}"
+                command.add_argument(option, type=parameter.annotation, default=parameter.default, help=_DEFAULT_HELP)
+
+    query = commands.add_parser("query", **_help_for(run_query))
+    query.set_defaults(job=run_query)
+    names = query.add_subparsers(dest="name", required=True, metavar="name")
+    for name, function in available_queries().items():
+        command = names.add_parser(name, **_help_for(function))
+        command.add_argument("data_dir")
+        command.add_argument("output_path")
     return parser
 
 
+def _help_for(function: Callable) -> dict[str, str]:
+    text = inspect.getdoc(function).replace("``", "")
+    return {"help": text.partition("\n")[0].replace("%", "%%"), "description": text}
+
+
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a job. The exit code is 0 if every input gave a result, 1 if not, and 2 for wrong arguments."""
+    """Run a job. The exit code is 0 if every input succeeded, 1 if not, and 2 for wrong arguments."""
     arguments = vars(build_parser().parse_args(argv))
-    name = arguments.pop("job")
-    spark = get_session(f"matrixframe {name}")
+    command, job = arguments.pop("command"), arguments.pop("job")
+    spark = get_session(f"matrixframe {command}")
     with scratch_scope(spark):
         try:
-            result = JOBS[name](spark, **arguments)
-        except (FileExistsError, FileNotFoundError, matrix_files.ProductMismatchError) as error:
-            print(f"{name}: {error}", file=sys.stderr)
+            result = job(spark, **arguments)
+        except (FileExistsError, FileNotFoundError, ValueError, matrix_files.ProductMismatchError) as error:
+            print(f"{command}: {error}", file=sys.stderr)
             return 1
         if result.succeeded:
             return 0
-        print(f"{name}: {result.failures.count()} input(s) gave no result; the report lists them all", file=sys.stderr)
+        print(f"{command}: {result.failures.count()} input(s) failed, among them:", file=sys.stderr)
         for failure in result.failures.take(_FAILURES_SHOWN):
             print(f"  {failure.asDict()}", file=sys.stderr)
         return 1

@@ -40,7 +40,8 @@ class CellStore:
         version = last + 1 if version is None else version
         if version <= last:
             return
-        change = F.struct(F.struct("updated_at", "update_id").alias("stamp"), F.when(is_finite("v"), F.col("v")).alias("v"))
+        stamp = F.struct("updated_at", "update_id").alias("stamp")
+        change = F.struct(stamp, F.when(is_finite("v"), F.col("v")).alias("v"))
         latest = materialize(updates.groupBy(*CELL).agg(F.max(change).alias("change")).select(*CELL, "change.*"))
         stored = self.table.lookup(latest.select(*CELL)).selectExpr(*CELL, "stamp AS stored_stamp", "in_base")
         newer = latest.join(stored, list(CELL), "left").where("stored_stamp IS NULL OR stamp > stored_stamp")

@@ -22,7 +22,9 @@ def add_counts(table: KeyedTable, version: int, increments: DataFrame, shown: st
     sums = both.groupBy(*table.keys).agg(
         F.expr("any(touched) AS touched"), F.sum(shown).alias(shown), F.sum("clicked").alias("clicked")
     )
-    changes = sums.where("touched").selectExpr("*", f"try_divide(clicked, {shown}) AS rate", f"{shown} = 0 AS {REMOVED}")
+    changes = sums.where("touched").selectExpr(
+        "*", f"try_divide(clicked, {shown}) AS rate", f"{shown} = 0 AS {REMOVED}"
+    )
     return table.commit(version, changes)
 
 
@@ -31,7 +33,9 @@ def summarize_weeks(impression_log: DataFrame, click_log: DataFrame) -> DataFram
     week = "trunc(to_date(logged_at), 'week') AS load_week"
     showings = impression_log.selectExpr(week, ID, "struct(log_seq, to_date(shown_at) AS shown_on, ad_id) AS showing")
     records = showings.unionByName(click_log.selectExpr(week, ID), allowMissingColumns=True)
-    return records.groupBy("load_week", ID).agg(F.expr("max(showing) AS showing"), F.expr("any(showing IS NULL) AS clicked"))
+    return records.groupBy("load_week", ID).agg(
+        F.expr("max(showing) AS showing"), F.expr("any(showing IS NULL) AS clicked")
+    )
 
 
 class DailyClickCounts:

@@ -28,16 +28,17 @@ class StoredProduct:
             self.table.commit(version, matmul_entries(a, b).selectExpr("*", "NULL AS old_v"))
         elif behind < version:
             self._merge_touched(a, b, behind, version)
-        return self.table.history(behind).selectExpr("i", "j", "coalesce(old_v, 0d) AS old_v", "coalesce(v, 0d) AS new_v")
+        changes = self.table.history(after=behind)
+        return changes.selectExpr("i", "j", "coalesce(old_v, 0d) AS old_v", "coalesce(v, 0d) AS new_v")
 
     def entries(self) -> DataFrame:
         """The product as of the last refresh."""
         return self.table.read().select("i", "j", "v")
 
     def _merge_touched(self, a: DataFrame, b: DataFrame, behind: int, version: int) -> None:
-        rows = Lookup.of(self._store.changed(self._left, behind).selectExpr("i", "true AS row_touched").distinct(), ["i"])
-        columns = self._store.changed(self._right, behind).selectExpr("j", "true AS column_touched").distinct()
-        columns = Lookup.of(columns, ["j"])
+        changed_a, changed_b = self._store.changed(self._left, behind), self._store.changed(self._right, behind)
+        rows = Lookup.of(changed_a.selectExpr("i", "true AS row_touched").distinct(), ["i"])
+        columns = Lookup.of(changed_b.selectExpr("j", "true AS column_touched").distinct(), ["j"])
 
         # Part 0 is the touched rows of A times all of B. Part 1 is the other rows times B's touched columns.
         left = materialize(rows.join(a, ["j"], "left").selectExpr("i", "j", "v", "if(row_touched, 0, 1) AS part"))

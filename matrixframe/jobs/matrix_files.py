@@ -17,16 +17,17 @@ from matrixframe.operators.dense import Tiling, operand_shapes
 from matrixframe.operators.layouts import to_entries
 from matrixframe.operators.packed import pair_in_order, with_cell_indices
 from matrixframe.operators.reshape import transpose
-from matrixframe.operators.verify import with_match
+from matrixframe.operators.verify import ATOL, RTOL, compare_cells
 from matrixframe.plans.ordering import with_running_total
 from matrixframe.plans.skew import Lookup, balanced_join
 from matrixframe.plans.workspace import materialize
 from matrixframe.sources import files
-from matrixframe.sources.formats import LEFT_FILE, RIGHT_FILE, parse_grid_lines
+from matrixframe.sources.formats import LEFT_FILE, RIGHT_FILE, parse_grid_lines, read_matrix
 from matrixframe.sources.lines import FILE, JOB, read_lines, with_position
 from matrixframe.sources.sinks import write_lines, write_matrix, write_table
 
 _FITS = "verdict = 'ok'"
+_DIFFERS = "NOT matches OR actual IS NULL OR expected IS NULL"
 _BYTES_PER_BLOCK = 1 << 22
 
 
@@ -117,8 +118,8 @@ def cross_check_product(spark: SparkSession, input_path: str, output_path: str)
         operands.write_packed(transpose(operands.b, JOB), files.join(draft, "packed"))
         keyed = packed_product(spark, files.join(draft, "packed"), files.join(draft, "product")).rows
 
-        blocks = keyed.selectExpr("job_id", "byte_offset", "v", f"byte_offset div {_BYTES_PER_BLOCK} AS block")
-        numbered = with_running_total(blocks, "pos", F.lit(1), group=JOB, block=["block"], order="byte_offset")
+        blocks = keyed.selectExpr("*", f"byte_offset div {_BYTES_PER_BLOCK} AS block", "1 AS lines")
+        numbered = with_running_total(blocks, "pos", "lines", group=JOB, block=["block"], order="byte_offset")
         actual = with_cell_indices(operands.shapes.join(numbered, ["pos"]), F.col("b_cols"))
         summary = write_table(_compare(actual, to_entries(operands.multiply()[1])), files.join(draft, RESULT))
         wrong = summary.where("mismatches > 0").first()
@@ -128,21 +129,31 @@ def cross_check_product(spark: SparkSession, input_path: str, output_path: str)
 
 
 def _compare(actual: DataFrame, expected: DataFrame) -> DataFrame:
-    cell = ["job_id", "i", "j"]
-    pairs = actual.selectExpr(*cell, "v AS actual").join(expected.selectExpr(*cell, "v AS expected"), cell, "full")
     squares = F.when(is_finite("actual"), F.expr("actual * actual")).otherwise(0.0)
-    return (
-        with_match(pairs)
-        .groupBy(*JOB)
-        .agg(
-            F.expr("count(actual) AS n_cells"),
-            F.expr("count_if(isnan(actual)) AS nan_cells"),
-            F.sqrt(F.sum(squares)).alias("norm"),
-            F.expr("count_if(NOT matches OR actual IS NULL OR expected IS NULL) AS mismatches"),
-        )
+    jobs = compare_cells(actual, expected, by=JOB).groupBy(*JOB)
+    return jobs.agg(
+        F.expr("count(actual) AS n_cells"),
+        F.expr("count_if(isnan(actual)) AS nan_cells"),
+        F.sqrt(F.sum(squares)).alias("norm"),
+        F.expr(f"count_if({_DIFFERS}) AS mismatches"),
     )
 
 
+def compare_matrix_files(
+    spark: SparkSession, actual_path: str, expected_path: str, output_path: str, rtol: float = RTOL, atol: float = ATOL
+) -> JobResult:
+    """Check a matrix file against the expected one, and write the cells that differ with both values.
+
+    An input fails if any cell differs by more than ``atol + rtol * |expected|`` or is in only one of its files.
+    """
+    with files.new_folder(spark, output_path) as draft:
+        actual, expected = (to_entries(read_matrix(spark, path)) for path in (actual_path, expected_path))
+        differing = compare_cells(actual, expected, rtol, atol, JOB).where(_DIFFERS).drop("matches")
+        write_table(differing, files.join(draft, RESULT))
+    differing = published(differing, output_path, RESULT)
+    return JobResult(differing, differing.groupBy(*JOB).agg(F.count("*").alias("mismatches")))
+
+
 def load_matrix_files(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
     """Load every matrix file into a table ``(job_id, file_name, i, vec)``. Ragged files are reported instead."""
     with files.new_folder(spark, output_path) as draft:

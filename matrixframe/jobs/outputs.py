@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from matrixframe.sources import files
+from matrixframe.sources.lines import listing_in_bulk
 
 RESULT = "result"
 REPORT = "report"
@@ -47,5 +48,6 @@ def first_stage(spark: SparkSession, input_paths: Sequence[str], output_path: st
 
 def _fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """A digest of the input files' names, sizes and times of change. Their content is not read."""
-    listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    with listing_in_bulk(spark):
+        listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
     return listing.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]

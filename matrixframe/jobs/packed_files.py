@@ -5,18 +5,38 @@ from pyspark.sql import functions as F
 
 from matrixframe.jobs.outputs import QUARANTINE, REPORT, RESULT, JobResult, published
 from matrixframe.operators.packed import matmul_packed, with_cell_indices
+from matrixframe.operators.reshape import transpose
 from matrixframe.plans.skew import Lookup
 from matrixframe.plans.workspace import materialize
 from matrixframe.sources import files
-from matrixframe.sources.formats import parse_packed_lines, with_line_bytes
-from matrixframe.sources.lines import FILE, JOB, read_lines, with_position
-from matrixframe.sources.sinks import write_keyed, write_table
+from matrixframe.sources.formats import LEFT_FILE, RIGHT_FILE, parse_packed_lines
+from matrixframe.sources.lines import FILE, JOB, read_lines, with_byte_offset, with_line_bytes, with_position
+from matrixframe.sources.sinks import write_keyed, write_matrix, write_table
+
+_VERDICT = """CASE WHEN NOT every(is_good) THEN 'bad lines'
+                   WHEN min(half) < max(half) THEN 'ragged'
+                   WHEN count(*) <> max(half) * max(half) THEN 'not square'
+                   ELSE 'ok' END AS verdict"""
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    parsed = with_line_bytes(parse_packed_lines(lines))
+    return parsed.selectExpr("* EXCEPT (line)", "bigint(array_size(a)) AS half")
 
 
 def _line_values(lines: DataFrame) -> DataFrame:
     """Each line reduced to its value ``v`` in the scan, so that neither text nor vectors are ever shuffled."""
-    parsed = with_line_bytes(parse_packed_lines(lines)).withColumn("half", F.array_size("a").cast("long"))
-    return materialize(matmul_packed(parsed).drop("line"))
+    return materialize(matmul_packed(_parsed(lines)))
+
+
+def _place_in_squares(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines of the inputs that form a complete square product, with ``i`` and ``j``, and why the others don't.
+
+    A complete input has ``h * h`` lines, all good and all with halves of ``h`` numbers.
+    """
+    jobs = Lookup.of(parsed.groupBy(*JOB).agg(F.expr(_VERDICT)), JOB)
+    complete = jobs.where("verdict = 'ok'").join(parsed, ["place"], "left_semi")
+    return with_cell_indices(with_position(complete, "pos", JOB), F.col("half")), jobs.table.where("verdict <> 'ok'")
 
 
 def packed_product(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
@@ -29,7 +49,7 @@ def packed_product(spark: SparkSession, input_path: str, output_path: str) -> Jo
         failed = Lookup.of(values.where("NOT is_good").groupBy(*JOB).agg(F.count("*").alias("bad_lines")), JOB)
         write_table(failed.table, files.join(draft, REPORT))
 
-        placed = with_position(failed.join(values, ["place"], "left_anti"), "byte_offset", FILE, F.col("line_bytes"))
+        placed = with_byte_offset(failed.join(values, ["place"], "left_anti"))
         cells = materialize(placed.select(*FILE, "byte_offset", "v"))
         write_keyed(cells, files.join(draft, RESULT), ["byte_offset"], "v", ["byte_offset", "file_name"], JOB)
     return JobResult(cells, published(failed.table, output_path, REPORT))
@@ -41,24 +61,42 @@ def packed_cells(spark: SparkSession, input_path: str, output_path: str) -> JobR
 
 
 def packed_lines_to_cells(lines: DataFrame, output_path: str) -> JobResult:
-    """Write ``(job_id, i, j, v)`` for the inputs whose Lines form a complete square product.
+    """Write ``(job_id, i, j, v)`` for the inputs whose Lines form a complete square product, and report the others."""
+    with files.new_folder(lines.sparkSession, output_path) as draft:
+        placed, incomplete = _place_in_squares(_line_values(lines))
+        write_table(incomplete, files.join(draft, REPORT))
+        cells = write_table(placed.select("job_id", "i", "j", "v"), files.join(draft, RESULT))
+    return JobResult(published(cells, output_path, RESULT), published(incomplete, output_path, REPORT))
+
+
+def unpack_operands(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
+    """Recover ``ma.csv`` and ``mb.csv`` from packed text files, which for n by n operands are n times as large."""
+    return unpack_lines(read_lines(spark, input_path), output_path)
 
-    Such an input has ``h * h`` lines, all good and all with halves of ``h`` numbers. The others are reported.
+
+def unpack_lines(lines: DataFrame, output_path: str) -> JobResult:
+    """Write both operands of the inputs whose Lines form a complete square product, as plain matrix files.
+
+    An input in which the repeats of a row or column differ is reported too. The rows are the files' Rows.
     """
     with files.new_folder(lines.sparkSession, output_path) as draft:
-        values = _line_values(lines)
-        verdict = """CASE WHEN NOT every(is_good) THEN 'bad lines'
-                          WHEN min(half) < max(half) THEN 'ragged'
-                          WHEN count(*) <> max(half) * max(half) THEN 'not square'
-                          ELSE 'ok' END AS verdict"""
-        checks = values.groupBy(*JOB).agg(F.expr("count(*) AS n_lines"), F.expr("max(half) AS n_cols"), F.expr(verdict))
-        jobs = Lookup.of(checks, JOB)
-        incomplete = write_table(jobs.table.where("verdict <> 'ok'"), files.join(draft, REPORT))
-
-        complete = with_position(jobs.where("verdict = 'ok'").join(values, ["place"]), "pos", JOB)
-        cells = with_cell_indices(complete, F.col("n_cols")).select("job_id", "i", "j", "v")
-        write_table(cells, files.join(draft, RESULT))
-    return JobResult(published(cells, output_path, RESULT), published(incomplete, output_path, REPORT))
+        placed, incomplete = _place_in_squares(materialize(_parsed(lines)))
+        vectors = materialize(_rows_and_columns(placed))
+        inconsistent = vectors.where("NOT agree").selectExpr("job_id", "'inconsistent' AS verdict")
+        spoiled = Lookup.of(inconsistent.distinct(), JOB)
+        failures = write_table(incomplete.union(spoiled.table), files.join(draft, REPORT))
+
+        sound, is_left = spoiled.join(vectors, ["i"], "left_anti").drop("agree"), F.col("file_name") == LEFT_FILE
+        rows = materialize(sound.where(is_left).union(transpose(sound.where(~is_left), FILE)))
+        write_matrix(rows, files.join(draft, RESULT), partition_by=FILE)
+    return JobResult(rows, published(failures, output_path, REPORT))
+
+
+def _rows_and_columns(placed: DataFrame) -> DataFrame:
+    """Each row of A and each column of B once, and whether its repeats ``agree``."""
+    halves = f"stack(2, '{LEFT_FILE}', i, a, '{RIGHT_FILE}', j, b) AS (file_name, i, vec)"
+    repeats = placed.selectExpr("job_id", halves).groupBy(*FILE, "i")
+    return repeats.agg(F.expr("min(vec) AS vec"), F.expr("min(vec) = max(vec) AS agree"))
 
 
 def load_packed_files(spark: SparkSession, input_path: str, output_path: str) -> JobResult:

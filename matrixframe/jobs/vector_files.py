@@ -49,7 +49,9 @@ def expected_dot(spark: SparkSession, input_path: str, output_path: str) -> JobR
                 F.expr("sum(get(vec, 0) * get(vec, 1)) AS dot"),
             )
         )
-        report = totals.selectExpr("job_id", "if(sound, 'ok', 'failed') AS status", "n_rows", "if(sound, dot, NULL) AS dot")
+        report = totals.selectExpr(
+            "job_id", "if(sound, 'ok', 'failed') AS status", "n_rows", "if(sound, dot, NULL) AS dot"
+        )
         sound = write_table(report, files.join(draft, REPORT)).where("status = 'ok'")
         write_keyed(sound, files.join(draft, RESULT), [], "dot", ["dot"], JOB)
     return _reported(report, output_path)

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from matrixframe.functions.arrow import to_matrix
 from matrixframe.functions.centroids import fit_centroids, squared_distances
 from matrixframe.operators import neighbors
-from matrixframe.operators.tall import sample_rows
+from matrixframe.operators.tall import ROWS_SCHEMA, sample_rows
 from matrixframe.plans.ordering import top_k_per_group
 from matrixframe.plans.skew import Lookup
-from matrixframe.plans.workspace import materialize, materialize_with
+from matrixframe.plans.workspace import materialize
 
 _MAX_CODEBOOK_SIZE = 256
 _SAMPLES_PER_CENTROID = 32
@@ -35,27 +35,27 @@ def approximate_nearest_rows(
 
     About a share ``recall`` of the true nearest rows is found. All-zero rows take no part.
     """
-    unit, totals = materialize_with(neighbors.unit_rows(rows), size=F.count("*"))
+    keyed = materialize(neighbors.unit_rows(rows).selectExpr("*", "struct(xxhash64(vec), hash(vec)) AS fingerprint"))
     # A vector with more than k copies needs no search, and its first copies can stand in for all the others.
-    keyed = unit.selectExpr("*", "struct(xxhash64(vec), hash(vec)) AS fingerprint")
     first_copies = top_k_per_group(keyed, ["fingerprint"], ["i"], k + 1).groupBy("fingerprint")
     crowds = first_copies.agg(F.collect_list("i").alias("copies")).where(f"size(copies) > {k}")
     marked = Lookup.of(crowds, ["fingerprint"]).join(keyed, ["i"], "left")
     candidates = marked.selectExpr("i", "explode(copies) AS neighbor", "1d AS score")
 
-    if totals["size"]:
-        items = marked.where("copies IS NULL OR array_contains(copies, i)")
-        items = items.selectExpr("i", "vec", "copies IS NULL AS searches")
-        n_cells = max(totals["size"] / cell_rows, totals["size"] ** (1 / 3))
-        candidates = candidates.union(_search_near_cells(items, k + 1, n_cells, recall, seed))
+    needed = marked.where("copies IS NULL OR array_contains(copies, i)")
+    items = needed.selectExpr("i", "vec", "copies IS NULL AS searches")
+    n_items = items.count()
+    if n_items:
+        candidates = candidates.union(_search_near_cells(items, n_items, k + 1, cell_rows, recall, seed))
     return neighbors.best_candidates(candidates.where("i <> neighbor"), k)
 
 
-def _search_near_cells(items: DataFrame, k: int, n_cells: float, recall: float, seed: int) -> DataFrame:
+def _search_near_cells(items: DataFrame, n_items: int, k: int, cell_rows: int, recall: float, seed: int) -> DataFrame:
+    n_cells = max(n_items / cell_rows, n_items ** (1 / 3))
     levels = max(math.ceil(math.log(n_cells, _MAX_CODEBOOK_SIZE)), 1)
     codebook_size = math.ceil(n_cells ** (1 / levels))
     training_size = codebook_size * _SAMPLES_PER_CENTROID
-    sample = sample_rows(items, training_size + _TRIAL_QUERIES, seed)
+    sample = sample_rows(items, n_items, training_size + _TRIAL_QUERIES, seed)
     codebooks = _train_codebooks(to_matrix(sample["vec"][:training_size]), levels, codebook_size, seed)
     probes = _probes_needed(items, sample[-_TRIAL_QUERIES:], codebooks, k, recall)
 
@@ -66,7 +66,7 @@ def _search_near_cells(items: DataFrame, k: int, n_cells: float, recall: float,
                 lists = pa.FixedSizeListArray.from_arrays(cells.ravel(), cells.shape[1]).cast(pa.list_(pa.int64()))
                 yield chunk.append_column("cells", lists)
 
-    filed = materialize(items.mapInArrow(file_rows, "i bigint, vec array<double>, searches boolean, cells array<bigint>"))
+    filed = materialize(items.mapInArrow(file_rows, f"{ROWS_SCHEMA}, searches boolean, cells array<bigint>"))
     asking = filed.where("searches").selectExpr("i", "vec", "explode(cells) AS cell")
     stored = filed.selectExpr("i", "vec", "cells[0] AS cell")
 

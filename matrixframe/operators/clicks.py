@@ -78,7 +78,7 @@ def similar_ads(rates: DataFrame) -> DataFrame:
 
 
 def audit_logs(impression_log: DataFrame, click_log: DataFrame) -> DataFrame:
-    """One row that counts what the rates pass over: null ids, resent and conflicting ids, repeated and orphan clicks."""
+    """One row that counts what the rates pass over: null, resent and conflicting ids, repeated and orphan clicks."""
     shown = impression_log.groupBy(ID).agg(
         F.expr("count(*) AS shown"),
         F.expr("min(struct(referrer, ad_id)) <> max(struct(referrer, ad_id)) AS conflict"),

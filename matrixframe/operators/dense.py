@@ -17,7 +17,8 @@ from matrixframe.functions.arrow import to_lists, to_padded_matrix
 from matrixframe.operators.layouts import join_segments, split_rows, to_entries
 from matrixframe.operators.reshape import union_operands
 from matrixframe.plans.blocks import apply_to_block_pairs
-from matrixframe.plans.skew import Lookup, task_count
+from matrixframe.plans.sizing import task_count
+from matrixframe.plans.skew import Lookup
 from matrixframe.plans.workspace import materialize
 
 _MIN_SIDE = 128
@@ -113,24 +114,27 @@ class Tiling:
         row_cost = f"least(greatest(a_cols, b_cols, {_RECORD_OVERHEAD}), {side})"
         bands = f"greatest(ceil(a_rows * {row_cost} / {side * side}), 1)"
         left = self._with_shape(a, "b_cols").selectExpr(
-            *by,
+            "*",
             f"pmod(xxhash64(i), {bands}) AS band",
             "j0 AS k0",
             f"explode(sequence(0L, greatest(b_cols - 1, 0), {side}L)) AS first_col",
-            "i",
-            "vec",
         )
         right = self._with_shape(b, "a_rows").selectExpr(
-            *by,
+            "*",
             f"explode(sequence(0L, {bands} - 1)) AS band",
             f"bigint(i - pmod(i, {side})) AS k0",
             "j0 AS first_col",
-            f"pmod(i, {side}) AS k",
-            "vec",
         )
         cube = [*by, "band", "k0", "first_col"]
-        schema = left.selectExpr(*by, "i", "first_col AS j0", "vec").schema
-        partial = apply_to_block_pairs(left, right, cube, _multiply_tiles, schema)
+        slab = f"(first_col * ceil(a_cols / {side}) + k0) div {side}"
+        turn = f"hash({', '.join(by) or 0}) + {slab} * {bands} + band AS turn"
+        partial = apply_to_block_pairs(
+            left.selectExpr(*cube, turn, "i", "vec"),
+            right.selectExpr(*cube, turn, "i - k0 AS k", "vec"),
+            cube,
+            _multiply_tiles,
+            left.selectExpr(*by, "i", "first_col AS j0", "vec").schema,
+        )
         return partial if self.largest["a_cols"] <= side else _add_segments(partial, by)
 
     def power(self, segments: DataFrame, exponent: int) -> DataFrame:
@@ -173,7 +177,7 @@ def _multiply_tiles(left: pa.Table, right: pa.Table) -> pa.Table:
     lengths = np.maximum.accumulate(reach)[a_lengths]
     with np.errstate(invalid="ignore", over="ignore"):
         product = a[:, k] @ b
-    places = left.drop_columns(["band", "k0", "first_col", "vec"]).append_column("j0", left["first_col"])
+    places = left.drop_columns(["band", "k0", "first_col", "turn", "vec"]).append_column("j0", left["first_col"])
     return places.append_column("vec", to_lists(product, lengths)).filter(lengths > 0)
 
 

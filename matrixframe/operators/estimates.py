@@ -37,23 +37,18 @@ def estimate_product_size(a: DataFrame, b: DataFrame) -> DataFrame:
 def estimate_transposed_product(
     left: DataFrame, right: DataFrame, left_width: int, right_width: int, samples: int, seed: int = 0
 ) -> DataFrame:
-    """An unbiased estimate of ``tall.transposed_product`` from ``samples`` row pairs. Copies of a row count once.
+    """An unbiased estimate of ``tall.transposed_product`` from about ``samples`` row pairs. Copies count once.
 
-    Pairs are drawn by priority sampling on the product of their lengths, so the expected Frobenius error is at most
-    ``1 / sqrt(samples - 1)`` times the product of the matrices' Frobenius norms. Only one length per row is
-    shuffled, instead of the row. With no more pairs than ``samples``, the result is exact.
+    A pair's chance to be drawn grows with the product of its two lengths, so the expected Frobenius error is at most
+    ``1 / sqrt(samples)`` times the product of the matrices' Frobenius norms (Drineas, Kannan and Mahoney). Only one
+    length per row is shuffled, instead of the row. With no more pairs than ``samples``, the result is exact.
     """
     left_squares = left.select("i", inner_product("vec", "vec", left_width).alias("a"), F.lit(0.0).alias("b"))
     right_squares = right.select("i", F.lit(0.0), inner_product("vec", "vec", right_width))
-    weights = left_squares.union(right_squares).groupBy("i").agg(F.expr("sqrt(max(a)) * sqrt(max(b)) AS weight"))
-    ranked = weights.where("weight > 0").withColumn("priority", F.col("weight") / (1 - hashed_uniform(seed, "i")))
-    drawn, totals = materialize_with(
-        ranked.orderBy(F.desc("priority"), "i").limit(samples + 1), size=F.count("*"), lowest=F.min("priority")
-    )
-    # The first priority that is left out sets the chance with which each pair was drawn.
-    threshold = F.lit(totals["lowest"] if totals["size"] > samples else 0.0)
-    scale = F.greatest(F.lit(1.0), threshold / F.col("weight")).alias("scale")
-    sample = Lookup(drawn.where(F.col("priority") > threshold).select("i", scale), ["i"], totals["size"])
+    pairs = left_squares.union(right_squares).groupBy("i").agg(F.expr("sqrt(max(a)) * sqrt(max(b)) AS weight"))
+    weights, totals = materialize_with(pairs.where("weight > 0"), size=F.count("*"), weight=F.sum("weight"))
+    scale = F.greatest(F.lit(1.0), (totals["weight"] / samples if totals["size"] > samples else 0.0) / F.col("weight"))
+    sample = Lookup.of(weights.where(hashed_uniform(seed, "i") * scale < 1).select("i", scale.alias("scale")), ["i"])
 
     left, right = (sample.join(rows, []).dropDuplicates(["i"]) for rows in (left, right))
     scaled = left.selectExpr("i", "transform(vec, x -> x * scale) AS vec")

@@ -4,20 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matrixframe.functions.numeric import hashed_uniform
-from matrixframe.sources.sinks import MAX_ORDERED_FILES
+from matrixframe.plans.sizing import tasks_for
 
 LOW = -5.0
 HIGH = 5.0
 
-_NUMBERS_PER_TASK = 8_000_000
+_NUMBERS_PER_TASK = (10_000, 8_000_000)
 
 
 def _indices(spark: SparkSession, n_rows: int, n_cols: int) -> DataFrame:
     """Row indices in partitions that are in index order, so they can be written in order without a sort."""
     if min(n_rows, n_cols) < 0:
         raise ValueError(f"sizes must not be negative, got {n_rows} by {n_cols}")
-    tasks = max(spark.sparkContext.defaultParallelism, n_rows * n_cols // _NUMBERS_PER_TASK)
-    return spark.range(0, n_rows, numPartitions=max(min(tasks, n_rows, MAX_ORDERED_FILES), 1)).toDF("i")
+    return spark.range(0, n_rows, numPartitions=tasks_for(spark, n_rows * n_cols, *_NUMBERS_PER_TASK)).toDF("i")
 
 
 def random_vector_pairs(

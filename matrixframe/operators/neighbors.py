@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from matrixframe.functions.arrow import to_matrix
 from matrixframe.plans.blocks import apply_to_block_pairs
 from matrixframe.plans.ordering import top_k_per_group
-from matrixframe.plans.workspace import materialize
+from matrixframe.plans.sizing import tasks_for
+from matrixframe.plans.workspace import materialize_counted
 
 MAX_BLOCK_ROWS = 32_768
 
-_MIN_BLOCK_ROWS = 256
 _MAX_TRAVELLING_QUERIES = 1_024
 _SCORES_AT_ONCE = 1 << 18
 
@@ -35,18 +35,19 @@ def top_inner_products(queries: DataFrame, items: DataFrame, k: int, exclude: Da
     """For each of the ``queries``, the ``k`` best ``items`` apart from the ``(i, neighbor)`` pairs to ``exclude``.
 
     A handful of queries travels with the tasks that scan the items, and nothing but the best is shuffled. More of
-    them meet the items block by block; both sides are then counted first, so pass scans or materialized frames.
+    them meet the items block by block. The inputs are counted first, so pass scans or materialized frames.
     """
-    if exclude is None:
-        few = queries.select("i", "vec").limit(_MAX_TRAVELLING_QUERIES + 1).toArrow()
-        if few.num_rows <= _MAX_TRAVELLING_QUERIES:
+    n_queries = queries.count()
+    if exclude is not None or n_queries > _MAX_TRAVELLING_QUERIES:
+        return best_candidates(_search_everywhere(queries, n_queries, items, items.count(), k, exclude), k)
+
+    few = queries.select("i", "vec").toArrow()
 
-            def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for batch in batches:
-                    yield from _best_in_block(few, pa.table(batch), k).to_batches()
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _best_in_block(few, pa.table(batch), k).to_batches()
 
-            return best_candidates(items.select("i", "vec").mapInArrow(scan, _schema(queries, items)), k)
-    return best_candidates(_search_everywhere(queries, items, k, exclude), k)
+    return best_candidates(items.select("i", "vec").mapInArrow(scan, _schema(queries, items)), k)
 
 
 def nearest_rows(rows: DataFrame, k: int) -> DataFrame:
@@ -54,50 +55,47 @@ def nearest_rows(rows: DataFrame, k: int) -> DataFrame:
 
     The arithmetic grows with the square of the row count; ``approximate_neighbors`` avoids that.
     """
-    unit = materialize(unit_rows(rows))
-    return best_candidates(_search_everywhere(unit, unit, k + 1).where("i <> neighbor"), k)
+    unit, size = materialize_counted(unit_rows(rows))
+    return best_candidates(_search_everywhere(unit, size, unit, size, k + 1).where("i <> neighbor"), k)
 
 
 def best_candidates(candidates: DataFrame, k: int) -> DataFrame:
     """The best ``k`` of each row's ``(i, neighbor, score)`` candidates."""
-    return top_k_per_group(candidates, ["i"], [F.desc("score"), "neighbor"], k).select("i", "place", "neighbor", "score")
-
-
-def _search_everywhere(queries: DataFrame, items: DataFrame, k: int, exclude: DataFrame | None = None) -> DataFrame:
-    n_queries = queries.count()
-    n_items = n_queries if items is queries else items.count()
-    fair_side = math.sqrt(n_queries * n_items / (2 * queries.sparkSession.sparkContext.defaultParallelism))
-    block_rows = min(max(fair_side, _MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
-    grid = {
-        "cell": F.lit(0),
-        "query_blocks": F.lit(max(math.ceil(n_queries / block_rows), 1)),
-        "item_blocks": F.lit(max(math.ceil(n_items / block_rows), 1)),
-    }
+    best = top_k_per_group(candidates, ["i"], [F.desc("score"), "neighbor"], k)
+    return best.select("i", "place", "neighbor", "score")
+
+
+def _search_everywhere(
+    queries: DataFrame, n_queries: int, items: DataFrame, n_items: int, k: int, exclude: DataFrame | None = None
+) -> DataFrame:
+    # Items go in as few blocks as fit in memory, since each block adds k candidates for every query.
+    item_blocks = max(math.ceil(n_items / MAX_BLOCK_ROWS), 1)
+    tasks = tasks_for(queries.sparkSession, n_queries * n_items, _SCORES_AT_ONCE, MAX_BLOCK_ROWS**2)
+    query_blocks = math.ceil(max(n_queries / MAX_BLOCK_ROWS, tasks / item_blocks))
+    grid = {"cell": F.lit(0), "query_blocks": F.lit(query_blocks), "item_blocks": F.lit(item_blocks)}
+    if exclude is not None:
+        exclude = exclude.selectExpr("*", f"pmod(xxhash64(neighbor), {item_blocks}) AS item_block")
     return search_cells(queries.withColumns(grid), items.withColumns(grid), k, exclude)
 
 
 def search_cells(queries: DataFrame, items: DataFrame, k: int, exclude: DataFrame | None = None) -> DataFrame:
     """Candidates that include each query's ``k`` best among the items of the same ``cell``.
 
-    On both sides, ``query_blocks`` and ``item_blocks`` say into how many blocks the cell's rows are dealt.
+    On both sides, ``query_blocks`` and ``item_blocks`` say into how many blocks the cell's rows are dealt by hash.
+    ``exclude`` holds ``(i, neighbor, item_block)`` for the pairs to pass over.
     """
+    keys = ["cell", "query_block", "item_block"]
 
     def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.selectExpr(
-            "cell",
-            f"pmod(xxhash64(i), {own}s) AS {own}",
-            f"explode(sequence(0L, {other}s - 1)) AS {other}",
-            "i",
-            "vec",
+        dealt = rows.selectExpr(
+            "*", f"pmod(xxhash64(i), {own}s) AS {own}", f"explode(sequence(0L, {other}s - 1)) AS {other}"
         )
+        return dealt.selectExpr(*keys, "cell + query_block * item_blocks + item_block AS turn", "i", "vec")
 
     left, right = deal(queries, "query_block", "item_block"), deal(items, "item_block", "query_block")
     if exclude is not None:
-        blocks = queries.select("item_blocks").limit(1).scalar()
-        skipped = exclude.withColumn("item_block", F.pmod(F.xxhash64("neighbor"), blocks))
-        skipped = skipped.groupBy("i", "item_block").agg(F.collect_set("neighbor").alias("skip"))
+        skipped = exclude.groupBy("i", "item_block").agg(F.collect_set("neighbor").alias("skip"))
         left = left.join(skipped, ["i", "item_block"], "left")
-    keys = ["cell", "query_block", "item_block"]
     schema = _schema(queries, items)
     return apply_to_block_pairs(left, right, keys, lambda asking, stored: _best_in_block(asking, stored, k), schema)
 

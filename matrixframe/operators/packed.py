@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from matrixframe.operators.dense import checked_shapes
 from matrixframe.operators.reshape import transpose
 from matrixframe.operators.vectors import row_dot
-from matrixframe.plans.skew import Lookup, balanced_join, task_count
-from matrixframe.plans.workspace import materialize, materialize_with
-from matrixframe.sources.sinks import MAX_ORDERED_FILES
+from matrixframe.plans.sizing import tasks_for
+from matrixframe.plans.skew import Lookup, PairGrid
+from matrixframe.plans.workspace import materialize
 
 _NUMBERS_PER_UNIT = 1 << 18
-_NUMBERS_PER_TASK = 1 << 24
+_NUMBERS_PER_TASK = (1, 1 << 24)
 
 
 def matmul_packed(pairs: DataFrame, n_cols: int | Column | None = None) -> DataFrame:
@@ -60,11 +60,10 @@ def pair_in_order(rows: DataFrame, columns: DataFrame, shapes: Lookup) -> DataFr
         .groupBy(*by, F.expr(f"j div {columns_per_unit} AS column_band"))
         .agg(F.expr("sort_array(collect_list(struct(j, b))) AS columns"))
     )
-    units, totals = materialize_with(
-        balanced_join(row_bands, column_bands, by, ["row_band"], ["column_band"]),
-        numbers=F.expr("coalesce(sum(double(a_cols) * size(rows) * size(columns)), 0)"),
-    )
-    tasks = min(max(task_count(rows.sparkSession), int(totals["numbers"] // _NUMBERS_PER_TASK)), MAX_ORDERED_FILES)
+    grid = PairGrid.measure(row_bands, column_bands, by, pair_cost=_NUMBERS_PER_UNIT)
+    units = grid.join(row_bands, column_bands, ["row_band"], ["column_band"])
+    numbers = shapes.table.selectExpr("coalesce(sum(double(a_rows) * a_cols * b_cols), 0)").first()[0]
+    tasks = tasks_for(rows.sparkSession, numbers, *_NUMBERS_PER_TASK)
     order = [*by, "row_band", "column_band"]
     ordered = units.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     pairs = ordered.selectExpr(*by, "b_cols", "columns", "inline(rows)").selectExpr("*", "inline(columns)")

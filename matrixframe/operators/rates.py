@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 def rate_by_key(records: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """``hits``, ``total`` and ``rate`` per key. A hit's flag is exactly "1"; any other counts only in the total."""
-    counts = records.groupBy(*keys).agg(F.expr(f"count_if(string(`{flag}`) = '1') AS hits"), F.expr("count(*) AS total"))
+    is_hit = F.col(flag).cast("string") == "1"
+    counts = records.groupBy(*keys).agg(F.count_if(is_hit).alias("hits"), F.count("*").alias("total"))
     return counts.selectExpr("*", "hits / total AS rate")
 
 

@@ -62,7 +62,8 @@ def _unit_cells_with_tails(cells: DataFrame) -> DataFrame:
     )
     later_mass = "aggregate(masses, 0d, (mass, part) -> mass + if(part.tier >= tier, part.mass, 0d))"
     joined = HotKeys.measure(cells, ["j"]).join(tiered, columns.where("total > 0"), ["i"])
-    return materialize(joined.selectExpr("i", "j", "size", "v / sqrt(total) AS v", f"sqrt({later_mass} / total) AS tail"))
+    unit = joined.selectExpr("i", "j", "size", "v / sqrt(total) AS v", f"sqrt({later_mass} / total) AS tail")
+    return materialize(unit)
 
 
 def _add_terms(terms: DataFrame) -> DataFrame:

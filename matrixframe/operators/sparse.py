@@ -13,10 +13,14 @@ from matrixframe.plans.skew import HotKeys, PairGrid, salted_join
 
 def matmul_entries(a: DataFrame, b: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The product of two Entries. It has a cell wherever some ``k`` has both ``A[i,k]`` and ``B[k,j]`` stored."""
-    as_left, as_right = {"j": "k", "v": "a"}, {"i": "k", "v": "b"}
-    grid = PairGrid.measure(a.withColumnsRenamed(as_left), b.withColumnsRenamed(as_right), [*by, "k"])
-    left, right = merge_repeats(a, by).withColumnsRenamed(as_left), merge_repeats(b, by).withColumnsRenamed(as_right)
-    return grid.join(left, right, ["i"], ["j"]).groupBy(*by, "i", "j").agg(F.expr("sum(a * b) AS v"))
+    left, right = a.selectExpr(*by, "i", "j AS k", "v AS a"), b.selectExpr(*by, "i AS k", "j", "v AS b")
+    grid = PairGrid.measure(left, right, [*by, "k"])
+    left, right = grid.place(left, right, ["i"], ["j"])
+    if grid.tasks:
+        # Repeats of a cell are added before they multiply. Both sides are partitioned already, so this moves nothing.
+        left = left.groupBy(*grid.join_keys, "i").agg(F.sum("a").alias("a"))
+        right = right.groupBy(*grid.join_keys, "j").agg(F.sum("b").alias("b"))
+    return left.join(right, grid.join_keys).groupBy(*by, "i", "j").agg(F.expr("sum(a * b) AS v"))
 
 
 def times_vector(entries: DataFrame, vector: DataFrame) -> DataFrame:
@@ -42,10 +46,11 @@ def masked_product(mask: DataFrame, left: DataFrame, right: DataFrame, width: in
     return cells.select("i", "j", "v", inner_product("a", "b", width).alias("dot"))
 
 
-def align(a: DataFrame, b: DataFrame) -> DataFrame:
+def align(a: DataFrame, b: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(i, j, a, b)`` for each cell of either Entries, null on the side that lacks it. One shuffle does it all."""
-    both = a.selectExpr("i", "j", "v AS a", "NULL AS b").union(b.selectExpr("i", "j", "NULL", "v"))
-    return both.groupBy("i", "j").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+    cell = [*by, "i", "j"]
+    both = a.selectExpr(*cell, "v AS a", "NULL AS b").union(b.selectExpr(*cell, "NULL", "v"))
+    return both.groupBy(*cell).agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
 
 
 def sum_and_product(a: DataFrame, b: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matrixframe.functions.arrow import to_lists, to_matrix
+from matrixframe.functions.numeric import hashed_uniform
 from matrixframe.operators.cleaning import merge_repeats
 from matrixframe.operators.reshape import hstack
 from matrixframe.plans.blocks import fold_rows
@@ -19,9 +19,12 @@ ROWS_SCHEMA = "i bigint, vec array<double>"
 _MAX_OPEN_GRAMS = 1_000
 
 
-def sample_rows(rows: DataFrame, size: int, seed: int = 0) -> pa.Table:
-    """Collect at most ``size`` Rows, chosen and ordered by a hash of their index, so any split gives the same."""
-    return rows.select("i", "vec").orderBy(F.xxhash64(F.lit(seed), "i"), "i").limit(size).toArrow()
+def sample_rows(rows: DataFrame, n_rows: int, size: int, seed: int = 0) -> pa.Table:
+    """Collect at most ``size`` of ``n_rows`` Rows, chosen by a hash of their index so that any split gives the same."""
+    draw = hashed_uniform(seed, "i")
+    # Without this filter, every partition would send `size` rows to the one task that picks among them.
+    likely = rows.select("i", "vec").where(draw * n_rows < 2 * size + 50)
+    return likely.orderBy(draw, "i").limit(size).toArrow()
 
 
 def times_small(rows: DataFrame, weights: np.ndarray, center: np.ndarray | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Checks of one matrix against another."""
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -11,16 +13,17 @@ RTOL = 1e-5
 ATOL = 1e-8
 
 
-def compare_cells(actual: DataFrame, expected: DataFrame, rtol: float = RTOL, atol: float = ATOL) -> DataFrame:
-    """``(i, j, actual, expected, matches, error)`` for each cell of either Entries."""
-    return with_match(align(actual, expected).withColumnsRenamed({"a": "actual", "b": "expected"}), rtol, atol)
-
+def compare_cells(
+    actual: DataFrame, expected: DataFrame, rtol: float = RTOL, atol: float = ATOL, by: Sequence[str] = ()
+) -> DataFrame:
+    """``(i, j, actual, expected, matches, error)`` for each cell of either Entries.
 
-def with_match(pairs: DataFrame, rtol: float = RTOL, atol: float = ATOL) -> DataFrame:
-    """Add whether ``actual`` ``matches`` ``expected``, and their absolute ``error`` if both are finite. Null is 0."""
-    actual, expected = F.expr("coalesce(actual, 0d)"), F.expr("coalesce(expected, 0d)")
-    error = F.when(is_finite(actual) & is_finite(expected), F.abs(actual - expected))
-    return pairs.withColumns({"matches": is_close(actual, expected, rtol, atol), "error": error})
+    An absent value is null and counts as 0. ``error`` is the absolute difference where both values are finite.
+    """
+    pairs = align(actual, expected, by).withColumnsRenamed({"a": "actual", "b": "expected"})
+    found, wanted = F.expr("coalesce(actual, 0d)"), F.expr("coalesce(expected, 0d)")
+    error = F.when(is_finite(found) & is_finite(wanted), F.abs(found - wanted))
+    return pairs.withColumns({"matches": is_close(found, wanted, rtol, atol), "error": error})
 
 
 def compare(

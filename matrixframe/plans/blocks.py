@@ -7,10 +7,12 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matrixframe.functions.arrow import to_matrix
+from matrixframe.plans.sizing import task_count
 
 Summary = TypeVar("Summary")
 
@@ -25,9 +27,19 @@ def apply_to_block_pairs(
     kernel: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType | str,
 ) -> DataFrame:
-    """Call ``kernel`` with the left and the right rows of each key. Either may be empty; both must fit in memory."""
-    # Fresh column names keep the two sides apart when they stem from the same DataFrame.
-    return left.groupBy(*keys).cogroup(right.toDF(*right.columns).groupBy(*keys)).applyInArrow(kernel, schema)
+    """Call ``kernel`` with the left and the right rows of each key. Either may be empty; both must fit in memory.
+
+    Both sides have a column ``turn`` that counts through the keys. Keys are dealt to tasks in that order: they are
+    few and heavy, and hashing would give some tasks several while others idle.
+    """
+    tasks = task_count(left.sparkSession)
+
+    def dealt(side: DataFrame) -> GroupedData:
+        # Fresh column names keep the two sides apart when they stem from the same DataFrame.
+        numbered = side.toDF(*side.columns).withColumn("turn", F.expr(f"int(pmod(turn, {tasks}))"))
+        return numbered.repartitionById(tasks, "turn").groupBy("turn", *keys)
+
+    return dealt(left).cogroup(dealt(right)).applyInArrow(kernel, schema)
 
 
 def fold_rows(

@@ -2,26 +2,54 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from matrixframe.plans.workspace import materialize
+from matrixframe.plans.skew import Lookup
+from matrixframe.plans.workspace import materialize, materialize_with
+
+
+def with_row_number(rows: DataFrame, name: str, *, group: Sequence[str], block: Sequence[str], order: str) -> DataFrame:
+    """Add column ``name``: how many rows of the group come earlier, by ``block`` and then the unique ``order``.
+
+    Blocks must be of bounded size. Where ``order`` counts up through a block without gaps, the number follows from
+    it by addition; only the other blocks are shuffled. The rows are read more than once.
+    """
+    keys = [*group, *block]
+    sizes = rows.groupBy(*keys).agg(
+        F.expr("count(*) AS _size"),
+        F.expr(f"min(`{order}`) AS _first"),
+        F.expr(f"max(`{order}`) - min(`{order}`) >= count(*) AS _gaps"),
+    )
+    starts, totals = materialize_with(_block_starts(sizes, group, block), size=F.count("*"), gaps=F.max("_gaps"))
+    placed = Lookup(starts, keys, totals["size"]).join(rows, [order])
+    numbered = placed.where("NOT _gaps").withColumn(name, F.expr(f"`{order}` - _first + _start"))
+    if totals["gaps"]:
+        earlier = F.row_number().over(Window.partitionBy(*keys).orderBy(order)) - 1
+        numbered = numbered.union(placed.where("_gaps").withColumn(name, F.col("_start") + earlier))
+    return numbered.drop("_first", "_gaps", "_start")
 
 
 def with_running_total(
-    rows: DataFrame, name: str, amount: Column, *, group: Sequence[str], block: Sequence[str], order: str
+    rows: DataFrame, name: str, amount: str, *, group: Sequence[str], block: Sequence[str], order: str
 ) -> DataFrame:
     """Add column ``name``: the sum of ``amount`` over the earlier rows of the group, by ``block`` and then ``order``.
 
-    Blocks must be of bounded size. Each is summed by itself, and only one total per block is ordered per group.
+    Blocks must be of bounded size, as each is summed by one task. The rows are read twice.
     """
     keys = [*group, *block]
-    within_block = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    over_blocks = Window.partitionBy(*group).orderBy(*block).rowsBetween(Window.unboundedPreceding, 0)
-    sizes = rows.groupBy(*keys).agg(F.sum(amount).alias("_size"))
-    starts = sizes.select(*keys, (F.sum("_size").over(over_blocks) - F.col("_size")).alias("_start"))
-    local = rows.withColumn(name, F.sum(amount).over(within_block) - amount)
-    return local.join(starts, keys).withColumn(name, F.col(name) + F.col("_start")).drop("_start")
+    starts = _block_starts(rows.groupBy(*keys).agg(F.sum(amount).alias("_size")), group, block)
+    local = rows.withColumn(name, _sum_before(amount, Window.partitionBy(*keys).orderBy(order)))
+    return local.join(starts, keys).withColumn(name, F.expr(f"`{name}` + _start")).drop("_start")
+
+
+def _block_starts(sizes: DataFrame, group: Sequence[str], block: Sequence[str]) -> DataFrame:
+    """The only step that orders a whole group, and it sees just one row per block."""
+    return sizes.withColumn("_start", _sum_before("_size", Window.partitionBy(*group).orderBy(*block))).drop("_size")
+
+
+def _sum_before(amount: str, window: WindowSpec) -> Column:
+    return F.coalesce(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
 def with_tie_breaker(rows: DataFrame, name: str) -> DataFrame:

@@ -1,48 +1,47 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and it cannot see how
-much a many-to-many join expands. These joins count the keys first and slice the heavy ones. Counting reads the key
-columns once more, so pass scans or materialized frames. Slicing never changes the result.
+much a many-to-many join expands. These joins measure the keys first and slice the heavy ones. Measuring reads the
+key columns once more, so pass scans or materialized frames. It decides only where rows go, never the result.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from matrixframe.plans.workspace import materialize_with
+from matrixframe.plans.sizing import task_count, tasks_for
+from matrixframe.plans.workspace import materialize_counted
 
 # Lookup tables of a few short columns are broadcast up to this many rows.
 MAX_BROADCAST_ROWS = 500_000
 
-# Slicing a key with fewer rows than this would cost more than it saves.
+# Slicing a key with fewer short rows than this would cost more than it saves.
 MIN_SLICE_ROWS = 2_000
 
-_SLICES_PER_TASK = 4
-_MAX_PAIRS_PER_TASK = 20_000_000
-_MAX_TASKS = 100_000
-
+# To find hot keys, it is enough to count about this many rows of the smallest slice.
+_COUNTED_ROWS_PER_SLICE = 20
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a shuffle needs to keep the cluster busy."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+_SLICES_PER_TASK = 4
+_PAIRS_PER_TASK = (20_000, 20_000_000)
 
 
-def _heavy_keys(loads: DataFrame) -> tuple[pa.Table, np.ndarray, float]:
-    """The rows of ``loads`` above a fair share of its ``_load`` column, the shares each holds, and the total.
+def _heavy_keys(loads: DataFrame, min_load: float, totals: Sequence[str] = ()) -> tuple[pa.Table, dict[str, float]]:
+    """The keys whose ``_load`` exceeds a fair share, with the ``_shares`` that each holds, and column totals.
 
     A fair share is at least ``total / slices``, so fewer than ``slices`` keys exceed it, whatever the data's size.
+    That bounds what is collected here and broadcast later.
     """
     slices = _SLICES_PER_TASK * task_count(loads.sparkSession)
-    observation = Observation()
-    heaviest = loads.observe(observation, F.sum("_load").alias("total")).orderBy(F.desc("_load")).limit(slices).toArrow()
-    total = observation.get["total"] if heaviest.num_rows else 0
-    shares = np.ceil(heaviest["_load"].to_numpy() / max(total / slices, MIN_SLICE_ROWS))
-    return heaviest.filter(shares > 1), shares[shares > 1], total
+    names, observation = ["_load", *totals], Observation()
+    observed = loads.observe(observation, *(F.sum(name).alias(name) for name in names))
+    heaviest = observed.where(f"_load > {min_load}").orderBy(F.desc("_load")).limit(slices).toArrow()
+    sums = {name: total or 0 for name, total in observation.get.items()}
+    shares = np.ceil(heaviest["_load"].to_numpy() / max(sums["_load"] / slices, min_load))
+    return heaviest.append_column("_shares", pa.array(shares, pa.int32())).filter(shares > 1), sums
 
 
 def _pick_slice(spread_by: Sequence[str], slices: str) -> Column:
@@ -60,38 +59,39 @@ class HotKeys:
     """Salting for a many-to-one join: the rows of a hot key are scattered, and its one partner is replicated."""
 
     keys: list[str]
-    slices: DataFrame | None
+    shares: DataFrame | None
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Find the keys that hold more than a fair share of ``rows``."""
-        heavy, shares, _ = _heavy_keys(rows.groupBy(*keys).agg(F.count("*").alias("_load")))
+        """Find the keys that hold more than a fair share of ``rows``. Hot keys stand out in a small part of them."""
+        part = min(_COUNTED_ROWS_PER_SLICE / MIN_SLICE_ROWS, 1.0)
+        counts = rows.select(*keys).sample(part, seed=0).groupBy(*keys).agg(F.expr("count(*) AS _load"))
+        heavy, _ = _heavy_keys(counts, MIN_SLICE_ROWS * part)
         if not heavy.num_rows:
             return cls(list(keys), None)
-        slices = heavy.select(keys).append_column("_slices", pa.array(shares, pa.int32()))
-        return cls(list(keys), F.broadcast(rows.sparkSession.createDataFrame(slices)))
+        return cls(list(keys), F.broadcast(rows.sparkSession.createDataFrame(heavy.drop_columns("_load"))))
 
     @property
     def join_keys(self) -> list[str]:
         """The columns on which scattered rows meet a replicated table."""
-        return self.keys if self.slices is None else [*self.keys, "_slice"]
+        return self.keys if self.shares is None else [*self.keys, "_slice"]
 
     def scatter(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Assign each row to one slice of its key, by a hash of the ``spread_by`` columns."""
-        return self._with_slice(rows, _pick_slice(spread_by, "_slices"))
+        return self._with_slice(rows, _pick_slice(spread_by, "_shares"))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each row for every slice of its key."""
-        return self._with_slice(table, _every_slice("_slices"))
+        return self._with_slice(table, _every_slice("_shares"))
 
     def join(self, rows: DataFrame, table: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
-        """Inner, left, semi or anti join of ``rows`` with a ``table`` that has one row per key."""
+        """Inner, left, semi or anti join of all ``rows`` with a ``table`` that has one row per key."""
         return self.scatter(rows, spread_by).join(self.replicate(table), self.join_keys, how).drop("_slice")
 
     def _with_slice(self, frame: DataFrame, slice_no: Column) -> DataFrame:
-        if self.slices is None:
+        if self.shares is None:
             return frame
-        return frame.join(self.slices, self.keys, "left").withColumn("_slice", slice_no).drop("_slices")
+        return frame.join(self.shares, self.keys, "left").withColumn("_slice", slice_no).drop("_shares")
 
 
 def salted_join(
@@ -112,8 +112,8 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
         """Materialize and count a table."""
-        stored, metrics = materialize_with(table, size=F.count("*"))
-        return cls(stored, keys, metrics["size"])
+        stored, size = materialize_counted(table)
+        return cls(stored, keys, size)
 
     def where(self, condition: str) -> "Lookup":
         """The rows that meet a condition. ``size`` stays as an upper bound."""
@@ -128,41 +128,59 @@ class Lookup:
 
 @dataclass(frozen=True)
 class PairGrid:
-    """Layout of a many-to-many join. The pairs of a heavy key are cut into a grid, one rectangle per slice."""
+    """Layout of a many-to-many join. The pairs of a heavy key are cut into a grid, one rectangle per slice.
+
+    ``tasks`` is None if the join yields no more pairs than it takes in rows; Spark can then size it by itself.
+    """
 
     keys: list[str]
     grids: DataFrame | None
-    tasks: int
+    tasks: int | None
 
     @classmethod
-    def measure(cls, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> "PairGrid":
-        """Count both sides of every key, and size the grids and the shuffle by the pairs that will come out."""
-        sides = left.select(*keys, F.lit(1).alias("_left")).union(right.select(*keys, F.lit(0)))
-        counts = sides.groupBy(*keys).agg(F.expr("sum(_left) AS _left"), F.expr("sum(1 - _left) AS _right"))
-        heavy, shares, total = _heavy_keys(counts.selectExpr("*", "double(_left) * _right + _left + _right AS _load"))
-        tasks = max(task_count(left.sparkSession), min(math.ceil(total / _MAX_PAIRS_PER_TASK), _MAX_TASKS))
+    def measure(cls, left: DataFrame, right: DataFrame, keys: Sequence[str], pair_cost: int = 1) -> "PairGrid":
+        """Count both sides of every key and size the grids. A pair is as much work as ``pair_cost`` short rows."""
+        sides = left.selectExpr(*keys, "1 AS _left").union(right.selectExpr(*keys, "0"))
+        counts = sides.groupBy(*keys).agg(F.expr("double(sum(_left)) AS _left"), F.expr("sum(1 - _left) AS _right"))
+        loads = counts.selectExpr("*", "_left + _right AS _rows", f"_left * _right * {pair_cost} + _rows AS _load")
+        heavy, totals = _heavy_keys(loads, max(MIN_SLICE_ROWS, 2 * pair_cost), ["_rows"])
+        expands = totals["_load"] > 2 * totals["_rows"]
+        tasks = tasks_for(left.sparkSession, totals["_load"], *_PAIRS_PER_TASK) if expands else None
         if not heavy.num_rows:
             return cls(list(keys), None, tasks)
 
         # Rectangles are as square as they can be, which replicates the fewest rows.
-        aspect = (heavy["_left"].to_numpy() + 1) / (heavy["_right"].to_numpy() + 1)
-        down = np.clip(np.rint(np.sqrt(shares * aspect)), 1, shares)
+        n_left, n_right, shares = (heavy[name].to_numpy() for name in ("_left", "_right", "_shares"))
+        down = np.clip(np.rint(np.sqrt(shares * (n_left + 1) / (n_right + 1))), 1, shares)
         grids = heavy.select(keys).append_column("_down", pa.array(down, pa.int32()))
         grids = grids.append_column("_across", pa.array(np.ceil(shares / down), pa.int32()))
         return cls(list(keys), F.broadcast(left.sparkSession.createDataFrame(grids)), tasks)
 
+    @property
+    def join_keys(self) -> list[str]:
+        """The columns that name a rectangle."""
+        return self.keys if self.grids is None else [*self.keys, "_down_slice", "_across_slice"]
+
+    def place(
+        self, left: DataFrame, right: DataFrame, left_by: Sequence[str], right_by: Sequence[str]
+    ) -> tuple[DataFrame, DataFrame]:
+        """Send both sides to their rectangles, so that each pair meets once. The ``_by`` columns tell rows apart."""
+        return self._place(left, left_by, "_down", "_across"), self._place(right, right_by, "_across", "_down")
+
     def join(self, left: DataFrame, right: DataFrame, left_by: Sequence[str], right_by: Sequence[str]) -> DataFrame:
-        """Inner join in which each pair meets in exactly one rectangle. The ``_by`` columns tell rows apart."""
-        on = self.keys
-        if self.grids is not None:
-            on = [*self.keys, "_down_slice", "_across_slice"]
-            left = self._place(left, left_by, scatter="_down", replicate="_across")
-            right = self._place(right, right_by, scatter="_across", replicate="_down")
-        return left.repartition(self.tasks, *on).join(right, on).drop("_down_slice", "_across_slice")
+        """The inner join of both sides."""
+        left, right = self.place(left, right, left_by, right_by)
+        return left.join(right, self.join_keys).drop("_down_slice", "_across_slice")
 
     def _place(self, side: DataFrame, spread_by: Sequence[str], scatter: str, replicate: str) -> DataFrame:
-        placed = side.join(self.grids, self.keys, "left").withColumn(f"{scatter}_slice", _pick_slice(spread_by, scatter))
-        return placed.withColumn(f"{replicate}_slice", _every_slice(replicate)).drop(scatter, replicate)
+        if self.grids is not None:
+            side = (
+                side.join(self.grids, self.keys, "left")
+                .withColumn(f"{scatter}_slice", _pick_slice(spread_by, scatter))
+                .withColumn(f"{replicate}_slice", _every_slice(replicate))
+                .drop(scatter, replicate)
+            )
+        return side.repartition(self.tasks, *self.join_keys) if self.tasks else side
 
 
 def balanced_join(

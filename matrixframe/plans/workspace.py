@@ -9,6 +9,7 @@ from typing import Any
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from matrixframe.sources import files
 
@@ -38,6 +39,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return path
 
 
+def output_or_scratch(spark: SparkSession, output_path: str | None, label: str) -> str:
+    """The given path, or else one inside a new scratch folder."""
+    return output_path or files.join(scratch_path(spark, label), "output")
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a DataFrame once, as a Parquet table in the shared folder, and return a scan of that table.
 
@@ -57,6 +63,12 @@ def materialize_with(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, di
     return stored, observation.get
 
 
+def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``materialize``, and count the rows in the same pass."""
+    stored, totals = materialize_with(frame, size=F.count("*"))
+    return stored, totals["size"]
+
+
 def discard(stored: DataFrame) -> None:
     """Free the table behind a materialized DataFrame that nothing will read again. Other frames are left alone."""
     path = _folder_of.pop(stored, None)

@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of tables. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-``sources.tables`` lists the tables and ``inputs`` says how they become matrices. What a query writes goes to a new
-folder below ``spark.checkpoint.dir``. Where SQL can state a result, a DuckDB statement beside the query does so,
-and the tests compare the two.
+``sources.tables`` lists the tables and ``inputs`` says how they become matrices. A query that also writes something
+takes an ``output_path``, which defaults to a new folder below ``spark.checkpoint.dir``. Where SQL can state a result,
+a DuckDB statement beside the query does so, and the tests compare the two.
 """

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matrixframe.jobs.rate_files import click_through_rates
 from matrixframe.operators import clicks
-from matrixframe.plans.workspace import scratch_path
+from matrixframe.plans.workspace import output_or_scratch
 from matrixframe.queries.inputs import IMPRESSIONS_SQL, ad_logs
 from matrixframe.solvers.click_model import ClickModel, split_last_days
 from matrixframe.solvers.recommendations import recommend_ads
@@ -19,10 +19,11 @@ def click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 CLICK_ATTRIBUTION_SQL = f"WITH {IMPRESSIONS_SQL} SELECT impression_id, referrer, ad_id, clicked FROM shown"
 
 
-def click_through_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_through_rate_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The click-through rate per referrer and ad, from the two-stage job that also writes it as text."""
+    output = output_or_scratch(spark, output_path, "click-through-rates")
     logs = table_path(data_dir, "impression_log"), table_path(data_dir, "click_log")
-    return click_through_rates(spark, *logs, scratch_path(spark, "click-through-rates")).rows
+    return click_through_rates(spark, *logs, output).rows
 
 
 CLICK_THROUGH_RATES_SQL = f"WITH {IMPRESSIONS_SQL} SELECT * FROM rates"

@@ -6,23 +6,25 @@ from matrixframe.operators.cleaning import finite_entries
 from matrixframe.operators.estimates import estimate_product_size
 from matrixframe.operators.sparse import norms
 from matrixframe.operators.verify import compare
-from matrixframe.plans.workspace import scratch_path
+from matrixframe.plans.workspace import output_or_scratch
 from matrixframe.queries.inputs import SPARSE_MATRICES_SQL, sparse_matrix
 from matrixframe.sources.tables import read_table
 
 
-def matrix_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+def matrix_compare(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """How far the copy A2 agrees with A. The cells that differ are written out with both values."""
+    output = output_or_scratch(spark, output_path, "mismatches")
     cells = read_table(spark, data_dir, "matrix_cells").where("v IS NOT NULL")
     actual, expected = cells.where("operand = 'A2'"), cells.where("operand = 'A'")
-    return compare(actual, expected, mismatches_path=scratch_path(spark, "mismatches"))
+    return compare(actual, expected, mismatches_path=output)
 
 
 MATRIX_COMPARE_SQL = """
 WITH sides AS (
     SELECT sum(v) FILTER (operand = 'A2') AS actual, sum(v) FILTER (operand = 'A') AS expected
     FROM matrix_cells WHERE v IS NOT NULL AND operand IN ('A', 'A2') GROUP BY i, j),
-pairs AS (SELECT *, coalesce(actual, 0) AS p, coalesce(expected, 0) AS q, isfinite(p) AND isfinite(q) AS finite FROM sides)
+pairs AS (
+    SELECT *, coalesce(actual, 0) AS p, coalesce(expected, 0) AS q, isfinite(p) AND isfinite(q) AS finite FROM sides)
 SELECT count(*) AS n_cells,
        count(*) FILTER (actual IS NULL) AS only_expected,
        count(*) FILTER (expected IS NULL) AS only_actual,

@@ -15,7 +15,8 @@ EMBEDDING_WIDTH = 64
 
 def sparse_matrix(spark: SparkSession, data_dir: str, operand: str) -> DataFrame:
     """The finite records of one operand of ``matrix_cells``, as Entries. Records of the same cell add."""
-    return finite_entries(read_table(spark, data_dir, "matrix_cells").where(F.col("operand") == operand)).drop("operand")
+    records = read_table(spark, data_dir, "matrix_cells").where(F.col("operand") == operand)
+    return finite_entries(records).drop("operand")
 
 
 SPARSE_MATRICES_SQL = """

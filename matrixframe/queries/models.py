@@ -4,12 +4,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from matrixframe.operators.layouts import to_entries
 from matrixframe.operators.tall import column_covariances
-from matrixframe.plans.workspace import scratch_path
+from matrixframe.plans.workspace import output_or_scratch
 from matrixframe.queries import inputs
 from matrixframe.queries.inputs import ROW_WIDTH, SPARSE_MATRICES_SQL, dense_matrix, sparse_matrix
 from matrixframe.solvers import clustering, decompositions, least_squares, nonnegative, random_walk, spectral
+from matrixframe.sources import files
 from matrixframe.sources.sinks import write_table
 
 
@@ -37,24 +37,26 @@ def least_squares_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(pa.table({"j": np.arange(len(coefficients)) - 1, "coefficient": coefficients}))
 
 
-def tall_qr(spark: SparkSession, data_dir: str) -> DataFrame:
+def tall_qr(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The triangle R of X = Q R, after writing Q. There are no rows if X's columns are linearly dependent."""
+    output = output_or_scratch(spark, output_path, "orthonormal-rows")
     factors = decompositions.tall_qr(dense_matrix(spark, data_dir, "X"), ROW_WIDTH)
     r = np.zeros((0, 0))
     if factors:
-        write_table(factors.q, scratch_path(spark, "orthonormal-rows"))
+        write_table(factors.q, output)
         r = factors.r
     i, j = np.triu_indices_from(r)
     return spark.createDataFrame(pa.table({"i": i, "j": j, "v": r[i, j]}))
 
 
-def principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def principal_components(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The five main directions of X with their variances, after writing every row's coordinates along them."""
+    output = output_or_scratch(spark, output_path, "component-coordinates")
     found = decompositions.principal_components(dense_matrix(spark, data_dir, "X"), ROW_WIDTH, count=5)
     loadings, variances = np.zeros((0, ROW_WIDTH)), np.zeros(0)
     if found:
         loadings, variances, coordinates = found
-        write_table(coordinates, scratch_path(spark, "component-coordinates"))
+        write_table(coordinates, output)
     k, j = np.indices(loadings.shape).reshape(2, -1)
     return spark.createDataFrame(
         pa.table({"component": np.int32(k + 1), "j": j, "loading": loadings[k, j], "explained_variance": variances[k]})
@@ -112,11 +114,12 @@ def sparse_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     return least_squares.solve_sparse_ridge(a, y, penalty=100.0, tolerance=1e-4)
 
 
-def truncated_svd(spark: SparkSession, data_dir: str) -> DataFrame:
+def truncated_svd(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """A's five largest singular values within 1%, after writing the left and right singular vectors."""
+    output = output_or_scratch(spark, output_path, "truncated-svd")
     svd = spectral.truncated_svd(sparse_matrix(spark, data_dir, "A"), rank=5)
-    write_table(svd.left, scratch_path(spark, "left-singular-vectors"))
-    write_table(svd.right, scratch_path(spark, "right-singular-vectors"))
+    write_table(svd.left, files.join(output, "left-singular-vectors"))
+    write_table(svd.right, files.join(output, "right-singular-vectors"))
     places = np.arange(1, len(svd.values) + 1, dtype=np.int32)
     return spark.createDataFrame(pa.table({"place": places, "singular_value": svd.values}))
 

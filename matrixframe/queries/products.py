@@ -27,7 +27,8 @@ def quantity_discount_dot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 QUANTITY_DISCOUNT_DOT_SQL = """
-SELECT coalesce(sum(l_quantity * l_discount), 0) AS dot FROM lineitem WHERE isfinite(l_quantity) AND isfinite(l_discount)
+SELECT coalesce(sum(l_quantity * l_discount), 0) AS dot FROM lineitem
+WHERE isfinite(l_quantity) AND isfinite(l_discount)
 """
 
 
@@ -92,7 +93,7 @@ def approximate_product(spark: SparkSession, data_dir: str) -> DataFrame:
     The sample is sized for an expected error of a quarter of that.
     """
     x, y = inputs.dense_records(spark, data_dir, "X"), inputs.dense_records(spark, data_dir, "Y")
-    return estimate_transposed_product(x, y, ROW_WIDTH, ROW_WIDTH, samples=6_401)
+    return estimate_transposed_product(x, y, ROW_WIDTH, ROW_WIDTH, samples=6_400)
 
 
 def embedding_gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +186,8 @@ def chain_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CHAIN_PRODUCT_SQL = f"""
 SELECT i, j, sum(v) AS v FROM (
-    SELECT ab.i, xw.j, ab.v * xw.v AS v FROM ({SPARSE_PRODUCT_SQL}) ab JOIN ({DENSE_TIMES_WEIGHTS_SQL}) xw ON ab.j = xw.i
+    SELECT ab.i, xw.j, ab.v * xw.v AS v
+    FROM ({SPARSE_PRODUCT_SQL}) ab JOIN ({DENSE_TIMES_WEIGHTS_SQL}) xw ON ab.j = xw.i
     UNION ALL SELECT i, unnest(range(10)), 0 FROM matrix_cells WHERE operand = 'A' AND isfinite(v))
 GROUP BY ALL
 """
@@ -207,9 +209,11 @@ FROM a JOIN x_rows ON x_rows.i = a.i JOIN y_rows ON y_rows.i = a.j
 
 def supplier_size_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantities per supplier and part, times prices per part and size: each supplier's retail value by size."""
-    quantities = read_table(spark, data_dir, "lineitem").selectExpr("l_suppkey AS i", "l_partkey AS j", "l_quantity AS v")
-    prices = read_table(spark, data_dir, "part").selectExpr("p_partkey AS i", "bigint(p_size) AS j", "p_retailprice AS v")
-    return sparse.matmul_entries(*(finite_entries(m).where("i IS NOT NULL AND j IS NOT NULL") for m in (quantities, prices)))
+    items = read_table(spark, data_dir, "lineitem").where("l_suppkey IS NOT NULL AND l_partkey IS NOT NULL")
+    parts = read_table(spark, data_dir, "part").where("p_size IS NOT NULL")
+    quantities = items.selectExpr("l_suppkey AS i", "l_partkey AS j", "l_quantity AS v")
+    prices = parts.selectExpr("p_partkey AS i", "bigint(p_size) AS j", "p_retailprice AS v")
+    return sparse.matmul_entries(finite_entries(quantities), finite_entries(prices))
 
 
 SUPPLIER_SIZE_PRODUCT_SQL = """

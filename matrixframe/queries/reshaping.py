@@ -6,8 +6,14 @@ from matrixframe.operators import reshape
 from matrixframe.operators.cleaning import merge_repeats
 from matrixframe.operators.layouts import to_entries, to_sparse_rows
 from matrixframe.operators.vectors import columns
-from matrixframe.plans.workspace import scratch_path
-from matrixframe.queries.inputs import DENSE_MATRICES_SQL, SPARSE_MATRICES_SQL, dense_matrix, dense_records, sparse_matrix
+from matrixframe.plans.workspace import output_or_scratch
+from matrixframe.queries.inputs import (
+    DENSE_MATRICES_SQL,
+    SPARSE_MATRICES_SQL,
+    dense_matrix,
+    dense_records,
+    sparse_matrix,
+)
 from matrixframe.sources.sinks import write_table
 from matrixframe.sources.tables import read_table
 
@@ -31,9 +37,10 @@ SELECT matrix_name, i, unnest(range(len(vec))) AS j, unnest(vec) AS v FROM (SELE
 """
 
 
-def cells_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def cells_to_rows(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """A stored as one ordered sparse record per row, and shown cell by cell with each cell's slot in its record."""
-    records = write_table(to_sparse_rows(sparse_matrix(spark, data_dir, "A")), scratch_path(spark, "sparse-rows"))
+    output = output_or_scratch(spark, output_path, "sparse-rows")
+    records = write_table(to_sparse_rows(sparse_matrix(spark, data_dir, "A")), output)
     return records.selectExpr("*", "posexplode(cols) AS (k, j)").selectExpr(
         "i", "int(first_slot + k) AS slot", "j", "vals[k] AS v", "int(row_size) AS row_size"
     )
@@ -47,10 +54,11 @@ FROM a
 """
 
 
-def dense_transpose(spark: SparkSession, data_dir: str) -> DataFrame:
+def dense_transpose(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The cells of X transposed, after storing its few very long rows in pieces, ordered by row and column."""
+    output = output_or_scratch(spark, output_path, "transpose")
     pieces = reshape.transpose_in_strips(dense_matrix(spark, data_dir, "X")).orderBy("i", "j0")
-    stored = write_table(pieces, scratch_path(spark, "transpose"))
+    stored = write_table(pieces, output)
     return stored.selectExpr("*", "posexplode(cols) AS (k, j)").selectExpr("i", "j", "vals[k] AS v")
 
 
@@ -83,10 +91,11 @@ WITH {DENSE_MATRICES_SQL} SELECT unnest(range(3)) * (SELECT max(i) + 1 FROM x) +
 """
 
 
-def stack_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
+def stack_side_by_side(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The cells of X beside Y. The indices that only one of them has are written to a report instead."""
+    output = output_or_scratch(spark, output_path, "unmatched-rows")
     unmatched = reshape.unmatched_rows(dense_records(spark, data_dir, "X"), dense_records(spark, data_dir, "Y"))
-    write_table(unmatched, scratch_path(spark, "unmatched-rows"))
+    write_table(unmatched, output)
     x, y = dense_matrix(spark, data_dir, "X"), dense_matrix(spark, data_dir, "Y")
     return to_entries(reshape.hstack(x, y, strict=False))
 

@@ -2,16 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matrixframe.plans.workspace import scratch_path
+from matrixframe.plans.workspace import output_or_scratch
 from matrixframe.queries import inputs
 from matrixframe.sources.tables import read_table, stream_table
 from matrixframe.streaming import clicks, lines, matrices
 
 
-def stream_dot_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dot_product(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Each input's dot product over its good lines, kept current while vector lines arrive."""
+    output = output_or_scratch(spark, output_path, "running-dots")
     arriving = stream_table(spark, data_dir, "vector_lines")
-    return lines.running_dot_products(arriving, scratch_path(spark, "running-dots")).catch_up()
+    return lines.running_dot_products(arriving, output).catch_up()
 
 
 RUNNING_DOT_PRODUCTS_SQL = f"""
@@ -22,10 +23,11 @@ FROM components GROUP BY job_id
 """
 
 
-def stream_packed_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_packed_product(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The value of each good packed line, appended exactly once as it arrives."""
+    output = output_or_scratch(spark, output_path, "packed-cells")
     arriving = stream_table(spark, data_dir, "packed_lines")
-    return lines.packed_product_cells(arriving, scratch_path(spark, "packed-cells")).catch_up()
+    return lines.packed_product_cells(arriving, output).catch_up()
 
 
 PACKED_LINE_VALUES_SQL = f"""
@@ -33,10 +35,11 @@ WITH {inputs.PACKED_LINES_SQL} SELECT job_id, file_name, line_no, v FROM packed
 """
 
 
-def stream_flag_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_flag_rates(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Each key's share of ones, kept current while flag lines arrive."""
+    output = output_or_scratch(spark, output_path, "running-rates")
     arriving = stream_table(spark, data_dir, "flag_lines")
-    return lines.running_flag_rates(arriving, scratch_path(spark, "running-rates")).catch_up()
+    return lines.running_flag_rates(arriving, output).catch_up()
 
 
 FLAG_RATES_SQL = f"""
@@ -46,10 +49,11 @@ FROM flags GROUP BY flag_key
 """
 
 
-def stream_gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_gram_matrix(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The upper triangle of each tall matrix's Gram matrix, kept current while rows arrive, some of them twice."""
+    output = output_or_scratch(spark, output_path, "running-grams")
     arriving = stream_table(spark, data_dir, "matrix_rows")
-    return matrices.running_gram_matrices(arriving, inputs.ROW_WIDTH, scratch_path(spark, "running-grams")).catch_up()
+    return matrices.running_gram_matrices(arriving, inputs.ROW_WIDTH, output).catch_up()
 
 
 GRAM_TRIANGLES_SQL = f"""
@@ -60,13 +64,14 @@ FROM elements p JOIN elements q USING (matrix_name, i) WHERE p.j <= q.j GROUP BY
 """
 
 
-def stream_matrix_times_vector(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_matrix_times_vector(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """A times x, kept current while changes to A's cells arrive out of order."""
+    output = output_or_scratch(spark, output_path, "running-product")
     return matrices.running_vector_product(
         stream_table(spark, data_dir, "cell_updates"),
         read_table(spark, data_dir, "matrix_cells"),
         inputs.long_vector(spark, data_dir, "x"),
-        scratch_path(spark, "running-product"),
+        output,
     ).catch_up()
 
 
@@ -77,10 +82,11 @@ FROM updated u LEFT JOIN x_vector x ON u.j = x.i WHERE operand = 'A' GROUP BY u.
 """
 
 
-def stream_click_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_click_matches(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Each click that follows its showing within an hour, with its delay, matched as the two logs arrive."""
+    output = output_or_scratch(spark, output_path, "click-matches")
     logs = stream_table(spark, data_dir, "impression_log"), stream_table(spark, data_dir, "click_log")
-    return clicks.match_clicks(*logs, scratch_path(spark, "click-matches")).catch_up()
+    return clicks.match_clicks(*logs, output).catch_up()
 
 
 _TIMELY_LOGS_SQL = """
@@ -96,10 +102,11 @@ matches AS (
 CLICK_MATCHES_SQL = f"WITH {_TIMELY_LOGS_SQL} SELECT DISTINCT impression_id, referrer, ad_id, delay_us FROM matches"
 
 
-def stream_hourly_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_click_rates(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Each ad's click-through rate per hour, counting clicks within an hour, kept current as the two logs arrive."""
+    output = output_or_scratch(spark, output_path, "hourly-rates")
     logs = stream_table(spark, data_dir, "impression_log"), stream_table(spark, data_dir, "click_log")
-    return clicks.hourly_click_rates(*logs, scratch_path(spark, "hourly-rates")).catch_up()
+    return clicks.hourly_click_rates(*logs, output).catch_up()
 
 
 HOURLY_CLICK_RATES_SQL = f"""

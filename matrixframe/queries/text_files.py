@@ -7,26 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from matrixframe.jobs import exports, matrix_files, packed_files, random_files, vector_files
 from matrixframe.operators.layouts import to_entries
 from matrixframe.operators.rates import last_by_key
-from matrixframe.plans.workspace import scratch_path
+from matrixframe.plans.workspace import output_or_scratch
 from matrixframe.queries import inputs
 from matrixframe.sources.formats import parse_flag_lines
 from matrixframe.sources.lines import from_line_table
 from matrixframe.sources.tables import read_table
 
 
-def vector_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def vector_lines_load(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Every vector line with its numbers and their product, after loading good and bad lines into separate tables."""
+    output = output_or_scratch(spark, output_path, "vector-table")
     lines = read_table(spark, data_dir, "vector_lines")
-    return vector_files.load_vector_lines(lines, scratch_path(spark, "vector-table")).rows
+    return vector_files.load_vector_lines(lines, output).rows
 
 
 VECTOR_LINES_LOAD_SQL = f"WITH {inputs.VECTOR_LINES_SQL} SELECT *, x * y AS product FROM components"
 
 
-def packed_product_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def packed_product_cells(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The product cells, with row and column, of each packed input that forms a complete square product."""
+    output = output_or_scratch(spark, output_path, "packed-cells")
     lines = from_line_table(read_table(spark, data_dir, "packed_lines"))
-    return packed_files.packed_lines_to_cells(lines, scratch_path(spark, "packed-cells")).rows
+    return packed_files.packed_lines_to_cells(lines, output).rows
 
 
 PACKED_PRODUCT_CELLS_SQL = f"""
@@ -38,6 +40,24 @@ WHERE job_id IN (
 """
 
 
+def unpacked_operands(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """The cells of the two operands behind each complete packed input, after writing them as plain matrix files."""
+    output = output_or_scratch(spark, output_path, "unpacked-operands")
+    lines = from_line_table(read_table(spark, data_dir, "packed_lines"))
+    return to_entries(packed_files.unpack_lines(lines, output).rows)
+
+
+UNPACKED_OPERANDS_SQL = f"""
+WITH {inputs.PACKED_LINES_SQL},
+complete AS (
+    SELECT *, unnest(range(h)) AS k FROM packed WHERE job_id IN (SELECT job_id FROM ({PACKED_PRODUCT_CELLS_SQL}))),
+cells AS (
+    SELECT job_id, h, 'ma.csv' AS file_name, pos // h AS i, k AS j, numbers[k + 1] AS v FROM complete
+    UNION SELECT job_id, h, 'mb.csv', k, pos % h, numbers[h + k + 1] FROM complete)
+SELECT * EXCLUDE (h) FROM cells QUALIFY count(*) OVER (PARTITION BY job_id) = 2 * h * h
+"""
+
+
 def operand_shape_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shapes of each input's two matrix files, and whether or why not they can be multiplied."""
     return matrix_files.shape_report(from_line_table(read_table(spark, data_dir, "matrix_lines")))
@@ -79,9 +99,10 @@ SELECT flag_key, last(flag ORDER BY file_id, line_no) AS last_flag, count(*) AS
 """
 
 
-def matrix_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def matrix_text_export(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """X exported as row-indexed text in row order and read back, with the line that each number stands on."""
-    export = exports.export_matrix(inputs.dense_matrix(spark, data_dir, "X"), scratch_path(spark, "matrix-export"))
+    output = output_or_scratch(spark, output_path, "matrix-export")
+    export = exports.export_matrix(inputs.dense_matrix(spark, data_dir, "X"), output)
     return to_entries(export.rows)
 
 
@@ -90,20 +111,23 @@ WITH {inputs.DENSE_MATRICES_SQL} SELECT dense_rank() OVER (ORDER BY i) - 1 AS li
 """
 
 
-def keyed_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyed_sorted_export(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """A's records exported as text in ascending column order and read back, with each line's place."""
+    output = output_or_scratch(spark, output_path, "sorted-export")
     records = read_table(spark, data_dir, "matrix_cells").where("operand = 'A' AND v IS NOT NULL")
     keyed = records.selectExpr("j AS sort_key", "v")
-    return exports.export_sorted(keyed, "sort_key", "v", scratch_path(spark, "sorted-export")).rows
+    return exports.export_sorted(keyed, "sort_key", "v", output).rows
 
 
-def random_vector_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_vector_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Two random vectors, written as text, with as many components as there are vector lines."""
+    output = output_or_scratch(spark, output_path, "random-vectors")
     length = read_table(spark, data_dir, "vector_lines").count()
-    return random_files.random_vectors(spark, scratch_path(spark, "random-vectors"), length).rows
+    return random_files.random_vectors(spark, output, length).rows
 
 
-def random_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_matrix_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Two square random matrices, written as text, each with about as many cells as ``matrix_cells`` has rows."""
+    output = output_or_scratch(spark, output_path, "random-matrices")
     size = math.isqrt(read_table(spark, data_dir, "matrix_cells").count())
-    return random_files.random_matrices(spark, scratch_path(spark, "random-matrices"), size).rows
+    return random_files.random_matrices(spark, output, size).rows

@@ -5,14 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from matrixframe.incremental.cell_store import CellStore
 from matrixframe.incremental.click_counts import DailyClickCounts
 from matrixframe.incremental.products import StoredProduct
-from matrixframe.plans.workspace import scratch_path
+from matrixframe.plans.workspace import output_or_scratch
 from matrixframe.queries.inputs import UPDATED_CELLS_SQL, ad_logs
+from matrixframe.sources import files
 from matrixframe.sources.tables import read_table
 
 
-def cell_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def cell_upsert(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The stored matrices after the feed of cell changes, with whether each cell was kept, replaced or inserted."""
-    store = CellStore(spark, scratch_path(spark, "cells"))
+    output = output_or_scratch(spark, output_path, "cells")
+    store = CellStore(spark, output)
     store.load(read_table(spark, data_dir, "matrix_cells"))
     store.merge(read_table(spark, data_dir, "cell_updates"))
     return store.cells()
@@ -21,11 +23,12 @@ def cell_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 CELL_UPSERT_SQL = f"WITH {UPDATED_CELLS_SQL} SELECT * FROM updated"
 
 
-def product_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_refresh(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The cells of the stored product A times B that move by more than 1e-9 when the feed changes its operands."""
+    output = output_or_scratch(spark, output_path, "product-refresh")
     operands = "operand IN ('A', 'B')"
-    store = CellStore(spark, scratch_path(spark, "operands"))
-    product = StoredProduct(store, scratch_path(spark, "product"))
+    store = CellStore(spark, files.join(output, "operands"))
+    product = StoredProduct(store, files.join(output, "product"))
     store.load(read_table(spark, data_dir, "matrix_cells").where(operands))
     product.refresh()
     store.merge(read_table(spark, data_dir, "cell_updates").where(operands))
@@ -43,9 +46,10 @@ FROM before FULL JOIN after USING (i, j) WHERE abs(new_v - old_v) > 1e-9
 """
 
 
-def click_rate_weekly_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_rate_weekly_merge(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The stored daily click counts per ad as they stood after each weekly load of the logs."""
-    counts = DailyClickCounts(spark, scratch_path(spark, "daily-click-counts"))
+    output = output_or_scratch(spark, output_path, "daily-click-counts")
+    counts = DailyClickCounts(spark, output)
     return counts.states(counts.merge_logs(*ad_logs(spark, data_dir)))
 
 

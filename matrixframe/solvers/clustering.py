@@ -10,7 +10,7 @@ from matrixframe.functions.arrow import to_matrix
 from matrixframe.functions.centroids import fit_centroids
 from matrixframe.operators.tall import sample_rows
 from matrixframe.plans.blocks import fold_rows
-from matrixframe.plans.workspace import materialize
+from matrixframe.plans.workspace import materialize_counted
 from matrixframe.solvers import NotConvergedError
 
 _SCHEMA = "i bigint, cluster_no int, squared_distance double"
@@ -23,8 +23,8 @@ def cluster_rows(rows: DataFrame, k: int, tolerance: float = 0.005, seed: int =
     There are ``k`` non-empty clusters, or as many as there are different vectors. They are settled: moving every row
     to its nearest mean would lower the summed distances by a share ``tolerance`` at most.
     """
-    rows = materialize(rows)
-    sample = sample_rows(rows, k * _SAMPLES_PER_CLUSTER, seed)
+    rows, n_rows = materialize_counted(rows)
+    sample = sample_rows(rows, n_rows, k * _SAMPLES_PER_CLUSTER, seed)
     if not sample.num_rows:
         return rows.sparkSession.createDataFrame([], _SCHEMA)
 

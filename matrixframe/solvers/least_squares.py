@@ -82,4 +82,4 @@ def _with_image(a: PinnedMatrix, state: DataFrame, vector: str, penalty: float)
     """Add ``image``: the matrix of the normal equations times the ``vector`` expression."""
     product = a.transposed.times_vector(a.times_vector(state.selectExpr("i", f"{vector} AS v")))
     joined = state.join(product.hint("shuffle_hash"), "i")
-    return joined.selectExpr(*(name for name in state.columns if name != "image"), f"v + {penalty!r}d * {vector} AS image")
+    return joined.withColumn("image", F.col("v") + penalty * F.expr(vector)).drop("v")

@@ -1,6 +1,5 @@
 """A sparse matrix laid out once for many products, so that each product shuffles only vectors."""
 
-import math
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from functools import cached_property
@@ -11,11 +10,11 @@ from pyspark.sql import functions as F
 
 from matrixframe.functions.numeric import weighted_vector_sum
 from matrixframe.operators.reshape import transpose
-from matrixframe.plans.skew import HotKeys, task_count
-from matrixframe.plans.workspace import discard, materialize_with, session_settings
+from matrixframe.plans.sizing import tasks_for
+from matrixframe.plans.skew import HotKeys
+from matrixframe.plans.workspace import discard, materialize_counted, materialize_with, session_settings
 
-_MIN_CELLS_PER_TASK = 25_000
-_MAX_CELLS_PER_TASK = 2_000_000
+_CELLS_PER_TASK = (25_000, 2_000_000)
 
 
 class PinnedMatrix:
@@ -62,9 +61,8 @@ def pinned(cells: DataFrame) -> Iterator[PinnedMatrix]:
     shape, and planning it again stage by stage would only add latency.
     """
     spark = cells.sparkSession
-    stored, totals = materialize_with(cells, size=F.count("*"))
-    busy = min(task_count(spark), math.ceil(totals["size"] / _MIN_CELLS_PER_TASK))
-    tasks = max(busy, math.ceil(totals["size"] / _MAX_CELLS_PER_TASK), 2)
+    stored, size = materialize_counted(cells)
+    tasks = max(tasks_for(spark, size, *_CELLS_PER_TASK), 2)
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
     with session_settings(spark, settings), ExitStack() as cleanup:
         yield PinnedMatrix(stored, tasks, cleanup)

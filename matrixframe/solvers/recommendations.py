@@ -74,4 +74,5 @@ def recommend_ads(rates: DataFrame, k: int) -> DataFrame:
     rates = materialize(rates.dropna(subset=PAIR))
     referrers, ads = factor_rates(rates)
     best = top_inner_products(referrers, ads, k, exclude=rates.selectExpr("referrer AS i", "ad_id AS neighbor"))
-    return best.selectExpr("i AS referrer", "place", "neighbor AS ad_id", "least(greatest(score, 0d), 1d) AS predicted_rate")
+    rate = "least(greatest(score, 0d), 1d) AS predicted_rate"
+    return best.selectExpr("i AS referrer", "place", "neighbor AS ad_id", rate)

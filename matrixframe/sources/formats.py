@@ -12,7 +12,7 @@ from matrixframe.functions.numeric import all_finite
 from matrixframe.functions.text import FINITE_NUMBER, STRICT_NUMBER, TAB, number_or_nan, split_fields, strip_comment
 from matrixframe.operators.vectors import split_halves
 from matrixframe.plans.workspace import materialize
-from matrixframe.sources.lines import FILE, JOB, read_lines, with_position
+from matrixframe.sources.lines import FILE, JOB, read_lines, with_byte_offset, with_line_bytes, with_position
 
 # File names of the left and the right operand of a product.
 LEFT_FILE = "ma.csv"
@@ -80,11 +80,6 @@ def with_operand(lines: DataFrame, left_name: str = LEFT_FILE) -> DataFrame:
     return lines.withColumn("operand", F.when(F.col("file_name") == left_name, "A").otherwise("B"))
 
 
-def with_line_bytes(lines: DataFrame) -> DataFrame:
-    """Add ``line_bytes``: the UTF-8 size of the line with its line feed."""
-    return lines.selectExpr("*", "octet_length(line) + 1L AS line_bytes")
-
-
 def _fail_on_bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("assert_true(is_good, concat('bad line in ', file_name, ': ', line)) IS NULL")
 
@@ -101,7 +96,7 @@ def read_packed_pairs(spark: SparkSession, path: str) -> DataFrame:
     """
     parsed = _fail_on_bad_lines(parse_packed_lines(read_lines(spark, path)))
     pairs = materialize(with_line_bytes(parsed).drop("line"))
-    placed = with_position(with_position(pairs, "pos", JOB), "byte_offset", FILE, F.col("line_bytes"))
+    placed = with_byte_offset(with_position(pairs, "pos", JOB))
     return placed.select("job_id", "file_name", "byte_offset", "pos", "a", "b")
 
 

@@ -76,7 +76,8 @@ class KeyedTable:
         return self._scan([folder for version, folder in commits if after is None or version > after])
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        columns = [f"cast(`{field.name}` AS {field.dataType.simpleString()})" for field in StructType.fromDDL(self.schema)]
+        fields = StructType.fromDDL(self.schema)
+        columns = [f"cast(`{field.name}` AS {field.dataType.simpleString()})" for field in fields]
         removed = REMOVED if REMOVED in rows.columns else f"false AS {REMOVED}"
         with files.attempt(self.spark, files.join(self.path, f"{kind}.{version}")) as folder:
             rows.selectExpr(*columns, f"{version}L AS {VERSION}", removed).write.parquet(folder)

@@ -6,12 +6,14 @@ task, so even a huge file can be numbered in parallel.
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matrixframe.plans.ordering import with_running_total
+from matrixframe.plans.ordering import with_row_number, with_running_total
+from matrixframe.plans.workspace import session_settings
 from matrixframe.sources import files
 
 JOB = ("job_id",)
@@ -26,7 +28,14 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     A path is a file or a folder, and holds job 0 unless it has subfolders named ``job_id=<n>``. A folder of
     ``part-*`` files, as Spark writes them, counts as one file with the folder's name; so does ``file_name=<name>``.
     """
-    return reduce(DataFrame.union, (_read_path(spark, path) for path in paths))
+    with listing_in_bulk(spark):
+        return reduce(DataFrame.union, (_read_path(spark, path) for path in paths))
+
+
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager:
+    """List many small folders with one task per core, where Spark would start one for each folder."""
+    tasks = spark.sparkContext.defaultParallelism
+    return session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})
 
 
 def _read_path(spark: SparkSession, path: str) -> DataFrame:
@@ -62,11 +71,20 @@ def from_line_table(table: DataFrame) -> DataFrame:
     return table.selectExpr("job_id", name, f"line_no div {_LINES_PER_BLOCK} AS block", "line_no AS place", "line")
 
 
-def with_position(lines: DataFrame, name: str, within: Sequence[str] = FILE, step: Column | None = None) -> DataFrame:
+def with_position(lines: DataFrame, name: str, within: Sequence[str] = FILE) -> DataFrame:
     """Add column ``name``: how many lines come earlier in the same ``FILE``, or in the same ``JOB`` by file name.
 
-    With ``step``, each earlier line counts that much instead of 1; its size in bytes gives byte offsets. The input
-    is read twice, so materialize it: that also fixes how text files were cut into blocks.
+    Materialize Lines from text files first. They are read more than once, and must be cut into the same blocks.
     """
     block = [*(column for column in FILE if column not in within), "block"]
-    return with_running_total(lines, name, F.lit(1) if step is None else step, group=within, block=block, order="place")
+    return with_row_number(lines, name, group=within, block=block, order="place")
+
+
+def with_line_bytes(lines: DataFrame) -> DataFrame:
+    """Add ``line_bytes``: the UTF-8 size of the line with its line feed."""
+    return lines.selectExpr("*", "octet_length(line) + 1L AS line_bytes")
+
+
+def with_byte_offset(lines: DataFrame) -> DataFrame:
+    """Add ``byte_offset``: the ``line_bytes`` of the file's earlier lines. Materialize the Lines first."""
+    return with_running_total(lines, "byte_offset", "line_bytes", group=FILE, block=["block"], order="place")

@@ -6,10 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matrixframe.functions.text import NULL_FIELD, TAB, format_numbers
-from matrixframe.plans.skew import task_count
-
-# Part files are numbered with five digits, so only this many sort by name in the order they were written.
-MAX_ORDERED_FILES = 100_000
+from matrixframe.plans.sizing import MAX_TASKS, task_count
+from matrixframe.plans.workspace import session_settings
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -26,12 +24,14 @@ def write_lines(
     With ``order``, the name order of a folder's files and the line order within them follow those columns, which
     should tell rows apart so that the sort spreads evenly. Without it, rows are written as they are partitioned.
     """
-    if order:
-        keys = [*partition_by, *order]
-        tasks = min(task_count(rows.sparkSession), MAX_ORDERED_FILES)
-        rows = rows.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
-    writer = rows.select(*partition_by, line.alias("line")).write.option("maxRecordsPerFile", 0)
-    writer.partitionBy(*partition_by).text(path, lineSep="\n")
+    # Formatting numbers and creating files take long for the bytes involved, so even a small output gets all cores.
+    settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+    if task_count(rows.sparkSession) > MAX_TASKS:
+        settings["spark.sql.shuffle.partitions"] = str(MAX_TASKS)
+    ordered = rows.orderBy(*partition_by, *order) if order else rows
+    with session_settings(rows.sparkSession, settings):
+        writer = ordered.select(*partition_by, line.alias("line")).write.option("maxRecordsPerFile", 0)
+        writer.partitionBy(*partition_by).text(path, lineSep="\n")
 
 
 def write_keyed(

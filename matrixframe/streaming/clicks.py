@@ -16,7 +16,7 @@ from matrixframe.incremental.click_counts import add_counts
 from matrixframe.operators.clicks import ID
 from matrixframe.sources import files
 from matrixframe.sources.keyed_table import KeyedTable
-from matrixframe.streaming.runner import StreamJob, append_to, commit_batches, read_appended
+from matrixframe.streaming.runner import StreamJob, append_to, commit_batches, read_appended, thin_copies
 
 MAX_LOGGING_GAP = dt.timedelta(hours=24)
 DISORDER = dt.timedelta(days=3)
@@ -77,14 +77,17 @@ def _usable(log: DataFrame, own_time: str, details: list[str], disorder: dt.time
     """The distinct usable records, with their own time as a watermarked instant."""
     # One record may be a gap ahead of its logging time and the next one a gap behind.
     lateness = f"{int((2 * MAX_LOGGING_GAP + disorder).total_seconds()) + 1} seconds"
-    timed = log.where(_is_usable(own_time)).select(ID, *details, F.timestamp_micros(epoch_micros(own_time)).alias(own_time))
-    return timed.withWatermark(own_time, lateness).dropDuplicates()
+    instant = F.timestamp_micros(epoch_micros(own_time))
+    timed = log.where(_is_usable(own_time)).select(ID, *details, instant.alias(own_time))
+    return thin_copies(timed, timed.columns).withWatermark(own_time, lateness).dropDuplicates()
 
 
 def _join_within_hour(showings: DataFrame, clicks: DataFrame, how: str) -> DataFrame:
     """The hour of the showing is part of the key, which spreads an id that is hot for days over many tasks."""
     click_hour = f"unix_micros(clicked_at) div {_HOUR_MICROS}"
-    probes = clicks.selectExpr(f"{ID} AS click_id", "clicked_at", f"explode(array({click_hour} - 1, {click_hour})) AS probe")
+    probes = clicks.selectExpr(
+        f"{ID} AS click_id", "clicked_at", f"explode(array({click_hour} - 1, {click_hour})) AS probe"
+    )
     condition = f"{ID} = click_id AND shown_hour = probe AND clicked_at BETWEEN shown_at AND shown_at + INTERVAL 1 HOUR"
     keyed = showings.selectExpr("*", f"unix_micros(shown_at) div {_HOUR_MICROS} AS shown_hour")
     return keyed.join(probes, F.expr(condition), how)

@@ -9,7 +9,7 @@ from matrixframe.operators.cleaning import finite_rows
 from matrixframe.operators.tall import partial_grams
 from matrixframe.sources import files
 from matrixframe.sources.keyed_table import KeyedTable
-from matrixframe.streaming.runner import StreamJob, commit_batches
+from matrixframe.streaming.runner import StreamJob, commit_batches, thin_copies
 
 
 def running_gram_matrices(rows: DataFrame, width: int, folder: str) -> StreamJob:
@@ -21,7 +21,8 @@ def running_gram_matrices(rows: DataFrame, width: int, folder: str) -> StreamJob
     keys = ("matrix_name", "j1", "j2")
     schema = "matrix_name string, j1 bigint, j2 bigint, n_rows bigint, v double"
     table = KeyedTable(spark, files.join(folder, "grams"), schema, keys)
-    new_rows = finite_rows(rows, width).dropDuplicates(["matrix_name", "i"])
+    row_key = ["matrix_name", "i"]
+    new_rows = thin_copies(finite_rows(rows, width), row_key).dropDuplicates(row_key)
     shares = partial_grams(new_rows, ["matrix_name"]).where("i <= j").withColumnsRenamed({"i": "j1", "j": "j2"})
     totals = shares.groupBy(*keys).agg(F.sum("n_rows").alias("n_rows"), F.sum("v").alias("v"))
     return StreamJob(spark, [commit_batches(totals, folder, "grams", table.commit)], table.read)

@@ -1,23 +1,28 @@
 """Exactly-once sinks, and the starting and draining of the queries that make up a job."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matrixframe.plans.workspace import session_settings
 from matrixframe.sources import files
 
-# Used unless the session has chosen otherwise. State that grows with the keys must be able to spill to disk, and
-# no sink here waits for a watermark, so a batch without input would have nothing to emit.
+# Used unless the session has chosen otherwise.
 _STREAM_DEFAULTS = {
+    # State that grows with the keys must be able to spill to disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state costs a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No sink here waits for a watermark, so a batch without input would have nothing to emit.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
@@ -36,9 +41,8 @@ class StreamJob:
 
     def start(self, **trigger: Any) -> list[StreamingQuery]:
         """Start all queries with a trigger such as ``processingTime="1 minute"``."""
-        unset = {key: value for key, value in _STREAM_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
         queries = []
-        with session_settings(self.spark, unset), ExitStack() as on_failure:
+        with session_settings(self.spark, _unset_defaults(self.spark)), ExitStack() as on_failure:
             for writer in self.writers:
                 queries.append(writer.trigger(**trigger).start())
                 on_failure.callback(queries[-1].stop)
@@ -60,11 +64,34 @@ class StreamJob:
         return self.result()
 
 
+def _unset_defaults(spark: SparkSession) -> dict[str, str]:
+    defaults = dict(_STREAM_DEFAULTS)
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") != "true":
+        # Each partition commits its state in every batch, so a cluster of known size gets just one per core.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 def dropped_as_late(query: StreamingQuery) -> int:
     """How many records a watermark has dropped in a query's recent batches."""
     return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
 
 
+def thin_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one record per key within each Arrow batch, as a step before ``dropDuplicates``.
+
+    On a stream, ``dropDuplicates`` combines nothing before its shuffle, so all copies of a record would go to one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(batch.num_rows)))
+            firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
+    return stream.mapInArrow(first_of_each, stream.schema)
+
+
 def _checkpointed(stream: DataFrame, folder: str, name: str) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", files.join(folder, "checkpoints", name))
 

@@ -121,7 +121,9 @@ def _dense_tables(random: np.random.Generator) -> dict[str, list[tuple]]:
         rows += [(10**12, name, draw(32))]
     weights = [("W", k, draw(10)) for k in range(3, 34)] + [("W", 0, draw(4)), ("W", 1, [nan, None, *draw(10)])]
     weights += [("W", -1, draw(10)), ("P", 0, draw(32)), ("P", 5, crowd), ("P", 6, [0.0] * 32), ("P", 7, draw(3))]
-    components = [(i, name, v) for name in ("x", "y", "target") for i, v in enumerate([*draw(40), None, nan, inf, 0.0], -2)]
+    components = [
+        (i, name, v) for name in ("x", "y", "target") for i, v in enumerate([*draw(40), None, nan, inf, 0.0], -2)
+    ]
     components += [(70, "x", 2.0), (71, "y", 3.0)]
     twin = draw(64)
     embeddings = enumerate([*(draw(64) for _ in range(12)), *broken(64), [0.0] * 64, *[twin] * 8], -4)
@@ -135,16 +137,27 @@ def _dense_tables(random: np.random.Generator) -> dict[str, list[tuple]]:
 
 def _sparse_tables(random: np.random.Generator) -> dict[str, list[tuple]]:
     def draw(operand: str) -> list[tuple]:
-        places = [*random.integers(-2, 40, (70, 2)).tolist(), *([i, 7] for i in range(30)), *([7, j] for j in range(25))]
+        places = random.integers(-2, 40, (70, 2)).tolist() + [[i, 7] for i in range(30)] + [[7, j] for j in range(25)]
         cells = [(operand, i, j, random.integers(-4096, 4096) / 1024) for i, j in places]
         special = [(50, 51, 1.5), (50, 51, -1.5), (52, 7, 0.0), (10**12, 3, 1.0), (3, 10**12, 2.0)]
         unsound = [(3, 4, None), (60, 60, nan), (61, 5, inf), (5, 62, -inf), (63, 63, None)]
         return cells + cells[:9] + [(operand, *cell) for cell in special + unsound]
 
     a = draw("A")
-    changed_copy = [("A2", i, j, v) for _, i, j, v in a[4:]] + [("A2", 20, 3, 1.0), ("A2", 21, 7, 1e-12), ("A2", 80, 90, 1.0)]
-    changes = [("A", 0, 7, 1.0, 5), ("A", 0, 7, 2.0, 1), ("A", 1, 7, 3.0, 2), ("A", 1, 7, None, 2), ("A", 52, 7, nan, 0)]
-    changes += [("A", 90, 7, 0.0, 0), ("A", 91, 91, None, 0), ("B", 7, 3, inf, 0), ("B", 7, 99, 2.5, 0), ("C", 0, 0, 1.0, 0)]
+    changed_copy = [("A2", i, j, v) for _, i, j, v in a[4:]]
+    changed_copy += [("A2", 20, 3, 1.0), ("A2", 21, 7, 1e-12), ("A2", 80, 90, 1.0)]
+    changes = [
+        ("A", 0, 7, 1.0, 5),
+        ("A", 0, 7, 2.0, 1),
+        ("A", 1, 7, 3.0, 2),
+        ("A", 1, 7, None, 2),
+        ("A", 52, 7, nan, 0),
+        ("A", 90, 7, 0.0, 0),
+        ("A", 91, 91, None, 0),
+        ("B", 7, 3, inf, 0),
+        ("B", 7, 99, 2.5, 0),
+        ("C", 0, 0, 1.0, 0),
+    ]
     updates = [(n, *change[:4], at(hours=change[4])) for n, change in enumerate(changes)]
     items = [(1, 1, 2.0, 0.5), (1, 1, 2.0, 0.5), (1, 2, -4.0, None), (None, 1, 1.0, 0.25), (2, None, 1.0, nan)]
     return {
@@ -176,6 +189,7 @@ def _logs(random: np.random.Generator) -> dict[str, list[tuple]]:
         (503, "https://a.example", "ad-1", START, at(hours=24, microseconds=1)),
     ]
     clicks += [(None, START, START), (999, START, START), (500, None, START), (501, START, START), (503, START, START)]
-    clicks += [(502, time, time) for time in (at(minutes=45), at(minutes=105), at(minutes=105, microseconds=1), at(days=8))]
+    edges = at(minutes=45), at(minutes=105), at(minutes=105, microseconds=1), at(days=8)
+    clicks += [(502, time, time) for time in edges]
     clicks += [(399, at(days=-3), at(days=-8))]
     return {"impression_log": [(n, *row) for n, row in enumerate(impressions)], "click_log": clicks + clicks[::6]}

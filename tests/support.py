@@ -37,7 +37,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table, rtol: float = 1e-9, atol: float = 1e-11) -> None:
     """Require equal columns, types and rows in any order, with a tolerance for doubles."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in sorted(actual.column_names, key=doubles.__contains__)]

@@ -24,7 +24,8 @@ def test_vector_lines_take_only_ascii_numbers(spark):
     good = {"2\t3\tx": 2.0, " +2. \t3": 2.0, ".5\t3\t\t": 0.5, "1E+3\t3": 1000.0, "-Infinity\t3": -math.inf}
     bad = ["7", "", "2,3", "x\t3", "nan\t3", "inf\t3", "1d\t3", "0x10\t3", ".\t3", "1e\t3", "2\t3\r", "٢\t3", "\t3"]
     parsed = parse(spark, formats.parse_vector_lines, [*good, *bad])
-    assert {line: (row.x, row.y) for line, row in parsed.items() if row.is_good} == {k: (x, 3.0) for k, x in good.items()}
+    accepted = {line: (row.x, row.y) for line, row in parsed.items() if row.is_good}
+    assert accepted == {line: (x, 3.0) for line, x in good.items()}
     assert all(parsed[line].x is None and parsed[line].y is None for line in bad)
 
 
@@ -37,7 +38,8 @@ def test_packed_lines_never_read_an_odd_last_field(spark):
         "x\t3": (None, None),
         "1\t\t2\t3": (None, None),
     }
-    assert {line: (row.a, row.b) for line, row in parse(spark, formats.parse_packed_lines, expected).items()} == expected
+    parsed = parse(spark, formats.parse_packed_lines, expected)
+    assert {line: (row.a, row.b) for line, row in parsed.items()} == expected
 
 
 def test_very_wide_lines_are_parsed_whole(spark):

@@ -9,6 +9,7 @@ from numpy.testing import assert_array_equal
 from matrixframe.incremental import click_counts
 from matrixframe.incremental.cell_store import CellStore
 from matrixframe.incremental.products import StoredProduct
+from matrixframe.operators.reshape import union_operands
 from matrixframe.sources.keyed_table import KeyedTable
 from matrixframe.sources.tables import SCHEMAS
 from tests.made_tables import START, at
@@ -36,8 +37,9 @@ def test_upserts_and_removals_match_a_dictionary_across_compactions(spark, table
 def test_a_stopped_commit_leaves_the_table_as_it_was_and_a_repeat_is_ignored(spark, table):
     assert tuples(table.read()) == []
     table.commit(0, frame_of(spark, CHANGES, [("a", 1, False)]))
+    failing = spark.range(8).selectExpr("string(id) AS key", "if(id = 7, raise_error('stopped'), id) AS value")
     with pytest.raises(Exception, match="stopped"):
-        table.commit(1, spark.range(8).selectExpr("string(id) AS key", "if(id = 7, raise_error('stopped'), id) AS value"))
+        table.commit(1, failing)
     assert (table.last_version(), tuples(table.read())) == (0, [("a", 1)])
     assert table.commit(1, frame_of(spark, CHANGES, [("a", 2, False)]))
     assert not table.commit(1, frame_of(spark, CHANGES, [("a", 3, False)]))
@@ -63,7 +65,7 @@ def test_refreshed_product_equals_the_product_of_the_updated_operands(spark, tmp
     a, b = sparse_with_hubs(15, 0), sparse_with_hubs(15, 1)
     a[4, 1] = 1e30
     store = CellStore(spark, str(tmp_path / "cells"))
-    store.load(entries_of(spark, a).selectExpr("'A' AS operand", "*").union(entries_of(spark, b).selectExpr("'B'", "*")))
+    store.load(union_operands(entries_of(spark, a), entries_of(spark, b), offset=0))
     product = StoredProduct(store, str(tmp_path / "product"))
     product.refresh()
 
@@ -81,7 +83,9 @@ def test_refreshed_product_equals_the_product_of_the_updated_operands(spark, tmp
 
 
 def test_weekly_merge_resumes_between_its_two_tables(spark, tmp_path, monkeypatch):
-    shown = [(0, 1, "s", "old", START, START), (1, 1, "s", "new", START, at(days=2)), (2, 2, "s", None, START, at(days=2))]
+    next_week = at(days=2)
+    shown = [(0, 1, "s", "old", START, START)]
+    shown += [(1, 1, "s", "new", START, next_week), (2, 2, "s", None, START, next_week)]
     logs = frame_of(spark, SCHEMAS["impression_log"], shown), frame_of(spark, SCHEMAS["click_log"], [(2, START, START)])
     add_counts = click_counts.add_counts
 

@@ -100,6 +100,21 @@ def test_packed_file_holds_every_row_with_every_column_exactly(spark, operand_fi
     assert_array_equal(written_matrix(out / "result/job_id=1"), [[*row, *column] for row in A for column in B.T])
 
 
+def test_unpacking_recovers_the_operands_unless_their_repeats_differ(spark, tmp_path, out):
+    inputs = {"job_id=1/a": PACKED, "job_id=2/a": [*PACKED[:3], "3\t4\t6\t9"]}
+    result = packed_files.unpack_operands(spark, write_files(tmp_path / "in", inputs), str(out))
+    assert tuples(result.failures) == [(2, "inconsistent")]
+    matrix_files.dense_product(spark, str(out / "result"), str(tmp_path / "product"))
+    assert written_lines(tmp_path / "product/result/job_id=1") == ["19.0\t22.0", "43.0\t50.0"]
+
+
+def test_comparing_files_keeps_the_cells_that_differ_or_are_missing(spark, tmp_path, out):
+    write_files(tmp_path, {"actual": ["1\t2.5"], "expected": ["1.000001\t2\t0"]})
+    result = matrix_files.compare_matrix_files(spark, str(tmp_path / "actual"), str(tmp_path / "expected"), str(out))
+    assert tuples(result.rows) == [(0, 0, 1, 2.5, 2.0, 0.5), (0, 0, 2, None, 0.0, 0.0)]
+    assert tuples(result.failures) == [(0, 2)]
+
+
 def test_generated_matrices_pass_the_cross_check(spark, tmp_path, out):
     generated = random_files.random_matrices(spark, str(tmp_path / "data"))
     a, b = (written_matrix(tmp_path / "data/result" / name) for name in ("ma.csv", "mb.csv"))
@@ -154,7 +169,8 @@ def test_click_rates_never_use_a_spoiled_first_stage(spark, tmp_path, out, monke
 
 
 def test_flag_rates_read_every_file(spark, tmp_path, out):
-    folder = write_files(tmp_path / "in", {"part-0": ["s\tad\t1", "s\tad\t0"], "part-1": ["s\tad\tx", "s\tad\t1", "b\t0"]})
+    contents = {"part-0": ["s\tad\t1", "s\tad\t0"], "part-1": ["s\tad\tx", "s\tad\t1", "b\t0"]}
+    folder = write_files(tmp_path / "in", contents)
     rate_files.flag_rates(spark, folder, str(out))
     assert written_lines(out / "result") == ["b\t0.0", "s\tad\t0.5"]
 
@@ -163,7 +179,8 @@ def test_sorted_export_spreads_copies_of_one_record_over_files(spark, out):
     records = spark.range(4_000).selectExpr("if(id % 2 = 0, 50, id % 120) AS key", "1d AS v")
     result = exports.export_sorted(records, "key", "v", str(out))
     lines = written_lines(out / "result")
-    assert lines == [f"{key}\t{v}" for key, v in tuples(records)] == [f"{key}\t{v}" for _, key, v in tuples(result.rows)]
+    assert lines == [f"{key}\t{v}" for key, v in tuples(records)]
+    assert lines == [f"{key}\t{v}" for _, key, v in tuples(result.rows)]
     assert max(len(part.read_text().splitlines()) for part in (out / "result").glob("part-*")) < 1_000
 
 
@@ -186,3 +203,9 @@ def test_exit_code_tells_success_from_failure(spark, tmp_path, capsys):
     assert cli.main(["dot", str(tmp_path / "good"), str(tmp_path / "out1")]) == 0
     assert cli.main(["dot", str(tmp_path / "bad"), str(tmp_path / "out2")]) == 1
     assert "'bad_lines': 1" in capsys.readouterr().err
+
+
+def test_a_query_can_be_run_by_name(spark, sample_tables, out):
+    assert cli.main(["query", "matrix_compare", sample_tables, str(out)]) == 0
+    summary = spark.read.parquet(str(out / "result")).first()
+    assert summary.mismatches == spark.read.parquet(str(out / "details")).count() > 0

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matrixframe.plans import workspace
 from matrixframe.plans.ordering import sort_by_key, top_k_per_group, with_running_total
 from matrixframe.plans.skew import HotKeys, Lookup, balanced_join, salted_join
-from tests.support import frame_of, physical_plan, tuples
+from tests.support import physical_plan, tuples
 
 PLAIN_SHUFFLES = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 

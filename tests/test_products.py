@@ -96,7 +96,8 @@ def test_sparse_products_with_a_hub_on_both_sides(spark, as_if_large):
     left, rows = entries_of(spark, a), rows_of(spark, x)
     assert_array_equal(to_numpy(sparse.matmul_entries(left, entries_of(spark, b))), a @ b)
     assert_allclose(to_numpy(sparse.times_rows(left, rows, 3)), a @ x)
-    assert_allclose([v for _, _, v in tuples(sparse.times_vector(left, rows.selectExpr("i", "vec[0] AS v")))], a @ x[:, 0])
+    image = sparse.times_vector(left, rows.selectExpr("i", "vec[0] AS v"))
+    assert_allclose([v for _, _, v in tuples(image)], a @ x[:, 0])
     masked = sparse.masked_product(left, rows, rows, 3).selectExpr("i", "j", "dot AS v")
     assert_allclose(to_numpy(masked), (x @ x.T) * (a != 0))
 
@@ -119,7 +120,7 @@ def test_sampled_product_is_within_its_bound_despite_a_few_heavy_rows(spark):
     x = uniform(6_000, 4) * np.where(np.arange(6_000) % 1_000 == 0, 40, 1)[:, None]
     y = x[:, :3] + uniform(6_000, 3, seed=1)
     left = rows_of(spark, x)
-    estimate = to_numpy(estimates.estimate_transposed_product(left.union(left), rows_of(spark, y), 4, 3, samples=401))
+    estimate = to_numpy(estimates.estimate_transposed_product(left.union(left), rows_of(spark, y), 4, 3, samples=400))
     error = np.linalg.norm(estimate - x.T @ y) / (np.linalg.norm(x) * np.linalg.norm(y))
     assert 0 < error < 1 / np.sqrt(400)
 
@@ -151,5 +152,5 @@ def test_random_check_finds_errors_that_cancel_in_a_row_sum(spark):
     claim[3, 0] += 0.01
     claim[3, 5] -= 0.01
     claim[8] = 0
-    verdicts = verify.suspect_rows(entries_of(spark, a), entries_of(spark, b), entries_of(spark, claim), tolerance=0.005)
+    verdicts = verify.suspect_rows(*(entries_of(spark, matrix) for matrix in (a, b, claim)), tolerance=0.005)
     assert tuples(verdicts) == [(i, i in (3, 8)) for i in range(30)]

@@ -18,6 +18,7 @@ from tests.support import assert_same_rows, physical_plan, run_sql
 SQL_OF = {
     text_files.vector_lines_load: text_files.VECTOR_LINES_LOAD_SQL,
     text_files.packed_product_cells: text_files.PACKED_PRODUCT_CELLS_SQL,
+    text_files.unpacked_operands: text_files.UNPACKED_OPERANDS_SQL,
     text_files.operand_shape_report: text_files.OPERAND_SHAPE_REPORT_SQL,
     text_files.matrix_power: text_files.MATRIX_POWER_SQL,
     text_files.last_flag_by_key: text_files.LAST_FLAG_BY_KEY_SQL,

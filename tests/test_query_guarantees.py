@@ -78,9 +78,8 @@ def test_random_projection_keeps_distances(spark, tables):
 
 
 def test_product_size_estimate(spark, tables):
-    k, work = columns(
-        f"WITH {inputs.SPARSE_MATRICES_SQL} SELECT a.j, count(*) FROM a JOIN b ON a.j = b.i GROUP BY 1 ORDER BY 1", tables
-    )
+    work_sql = "SELECT a.j, count(*) FROM a JOIN b ON a.j = b.i GROUP BY 1 ORDER BY 1"
+    k, work = columns(f"WITH {inputs.SPARSE_MATRICES_SQL} {work_sql}", tables)
     size = diagnostics.product_size_estimate(spark, tables).first()
     assert size[:3] == (work.sum(), k[work.argmax()], work.max())
     assert size.cells_estimate == pytest.approx(run_sql(products.SPARSE_PRODUCT_SQL, tables).num_rows, rel=0.05)

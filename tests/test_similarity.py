@@ -84,7 +84,8 @@ def test_a_full_row_of_small_cells_pairs_no_columns(spark):
 def test_column_cosines_cover_all_pairs_that_share_a_row(spark):
     matrix = sparse_with_hubs(20, 1)
     found = tuples(column_cosines(entries_of(spark, matrix)))
-    assert_allclose([cosine for *_, cosine in found], cosines_between_rows(matrix.T)[np.triu_indices(20, 1)], atol=1e-12)
+    expected = cosines_between_rows(matrix.T)[np.triu_indices(20, 1)]
+    assert_allclose([cosine for *_, cosine in found], expected, atol=1e-12)
 
 
 def test_triangles_are_half_the_diagonal_of_the_cubed_pattern(spark, as_if_large):

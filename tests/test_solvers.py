@@ -13,7 +13,8 @@ def test_pinned_products_with_hubs_leave_the_session_as_it_was(spark, as_if_larg
     matrix, block = sparse_with_hubs(30, 0), np.random.default_rng(0).standard_normal((30, 2))
     before = spark.conf.getAll
     with pinned(entries_of(spark, matrix)) as a:
-        assert_allclose(to_numpy(a.transposed.times_rows(a.times_rows(rows_of(spark, block), 2), 2)), matrix.T @ matrix @ block)
+        image = a.transposed.times_rows(a.times_rows(rows_of(spark, block), 2), 2)
+        assert_allclose(to_numpy(image), matrix.T @ matrix @ block)
     assert spark.conf.getAll == before
 
 

@@ -62,8 +62,9 @@ def forget_last_batch(folder):
             entry.unlink()
 
 
-@pytest.mark.parametrize(("build", "tables", "result_sql", "side_outputs"), CASES, ids=[case[0].__name__ for case in CASES])
-def test_restarts_and_a_replayed_batch_neither_lose_nor_double(spark, tmp_path, build, tables, result_sql, side_outputs):
+@pytest.mark.parametrize("case", CASES, ids=lambda case: case[0].__name__)
+def test_restarts_and_a_replayed_batch_neither_lose_nor_double(spark, tmp_path, case):
+    build, tables, result_sql, side_outputs = case
     rows, folder, data_dir = odd_rows(), tmp_path / "job", tmp_path / "job-data"
     for table in ("matrix_cells", "vector_cells"):
         write_rows(data_dir / f"{table}.parquet", table, rows[table])
@@ -81,7 +82,8 @@ def test_restarts_and_a_replayed_batch_neither_lose_nor_double(spark, tmp_path,
 
 def test_records_beyond_the_allowed_disorder_are_reported(spark, tmp_path):
     def deliver(number, time):
-        write_rows(tmp_path / f"impression_log.parquet/{number}", "impression_log", [(number, number, "s", "a", time, time)])
+        impression = (number, number, "s", "a", time, time)
+        write_rows(tmp_path / f"impression_log.parquet/{number}", "impression_log", [impression])
         write_rows(tmp_path / f"click_log.parquet/{number}", "click_log", [(number, time, time)])
         logs = (stream_table(spark, str(tmp_path), table) for table in LOGS)
         return clicks.match_clicks(*logs, str(tmp_path / "job"), disorder=dt.timedelta(0)).catch_up()

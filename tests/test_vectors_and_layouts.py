@@ -106,7 +106,7 @@ def test_union_shifts_the_right_operand(spark):
 
 def test_random_numbers_depend_on_the_seed_but_not_on_the_split(spark, monkeypatch):
     matrix, pairs = to_numpy(generate.random_matrix(spark, 40, 3)), tuples(generate.random_vector_pairs(spark, 50))
-    monkeypatch.setattr(generate, "_NUMBERS_PER_TASK", 4)
+    monkeypatch.setattr(generate, "_NUMBERS_PER_TASK", (1, 4))
     assert_array_equal(to_numpy(generate.random_matrix(spark, 40, 3)), matrix)
     assert tuples(generate.random_vector_pairs(spark, 50)) == pairs
     assert not np.any(to_numpy(generate.random_matrix(spark, 40, 3, seed=1)) == matrix)
