@@ -63,10 +63,10 @@ class _Operands:
         grid = materialize(parse_grid_lines(read_lines(spark, input_path)))
         shapes = Lookup.of(_shapes(grid), JOB)
         unfit = write_table(shapes.table.where(f"NOT {_FITS}"), files.join(draft, REPORT))
-        wanted = grid.where(F.col("file_name").isin(LEFT_FILE, RIGHT_FILE))
-        rows = materialize(_numbered_rows(shapes.where(_FITS).join(wanted, ["place"], "left_semi")))
+        fitting = shapes.where(_FITS)
+        rows = materialize(fitting.join(_numbered_rows(grid), ["i"], "left_semi"))
         a, b = (rows.where(F.col("file_name") == name).drop("file_name") for name in (LEFT_FILE, RIGHT_FILE))
-        return cls(a, b, shapes.where(_FITS), unfit)
+        return cls(a, b, fitting, unfit)
 
     def multiply(self) -> tuple[Tiling, DataFrame]:
         tiling = Tiling.for_shapes(self.shapes)

@@ -10,11 +10,11 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matrixframe.plans.sizing import task_count, tasks_for
-from matrixframe.plans.workspace import materialize_counted
+from matrixframe.plans.workspace import discard, materialize_counted, materialize_with
 
 # Lookup tables of a few short columns are broadcast up to this many rows.
 MAX_BROADCAST_ROWS = 500_000
@@ -29,19 +29,22 @@ _SLICES_PER_TASK = 4
 _PAIRS_PER_TASK = (20_000, 20_000_000)
 
 
-def _heavy_keys(loads: DataFrame, min_load: float, totals: Sequence[str] = ()) -> tuple[pa.Table, dict[str, float]]:
-    """The keys whose ``_load`` exceeds a fair share, with the ``_shares`` that each holds, and column totals.
+def _heavy_keys(loads: DataFrame, min_load: float, **metrics: Column) -> tuple[pa.Table | None, dict[str, float]]:
+    """The keys whose ``_load`` exceeds a fair share, if any, with the ``_shares`` that each holds, and the ``total``.
 
     A fair share is at least ``total / slices``, so fewer than ``slices`` keys exceed it, whatever the data's size.
     That bounds what is collected here and broadcast later.
     """
     slices = _SLICES_PER_TASK * task_count(loads.sparkSession)
-    names, observation = ["_load", *totals], Observation()
-    observed = loads.observe(observation, *(F.sum(name).alias(name) for name in names))
-    heaviest = observed.where(f"_load > {min_load}").orderBy(F.desc("_load")).limit(slices).toArrow()
-    sums = {name: total or 0 for name, total in observation.get.items()}
-    shares = np.ceil(heaviest["_load"].to_numpy() / max(sums["_load"] / slices, min_load))
-    return heaviest.append_column("_shares", pa.array(shares, pa.int32())).filter(shares > 1), sums
+    stored, totals = materialize_with(
+        loads, total=F.expr("coalesce(sum(_load), 0)"), heaviest=F.expr("coalesce(max(_load), 0)"), **metrics
+    )
+    fair_share, heavy = max(totals["total"] / slices, min_load), None
+    if totals["heaviest"] > fair_share:
+        shares = F.ceil(F.col("_load") / fair_share).cast("int")
+        heavy = stored.where(F.col("_load") > fair_share).withColumn("_shares", shares).drop("_load").toArrow()
+    discard(stored)
+    return heavy, totals
 
 
 def _pick_slice(spread_by: Sequence[str], slices: str) -> Column:
@@ -67,9 +70,11 @@ class HotKeys:
         part = min(_COUNTED_ROWS_PER_SLICE / MIN_SLICE_ROWS, 1.0)
         counts = rows.select(*keys).sample(part, seed=0).groupBy(*keys).agg(F.expr("count(*) AS _load"))
         heavy, _ = _heavy_keys(counts, MIN_SLICE_ROWS * part)
-        if not heavy.num_rows:
+        if heavy is None:
             return cls(list(keys), None)
-        return cls(list(keys), F.broadcast(rows.sparkSession.createDataFrame(heavy.drop_columns("_load"))))
+        # Slices reach tasks by hash, and many small ones even out better. Each costs just one copy of the partner.
+        shares = rows.sparkSession.createDataFrame(heavy).withColumn("_shares", F.expr("_shares * 4"))
+        return cls(list(keys), F.broadcast(shares))
 
     @property
     def join_keys(self) -> list[str]:
@@ -142,11 +147,11 @@ class PairGrid:
         """Count both sides of every key and size the grids. A pair is as much work as ``pair_cost`` short rows."""
         sides = left.selectExpr(*keys, "1 AS _left").union(right.selectExpr(*keys, "0"))
         counts = sides.groupBy(*keys).agg(F.expr("double(sum(_left)) AS _left"), F.expr("sum(1 - _left) AS _right"))
-        loads = counts.selectExpr("*", "_left + _right AS _rows", f"_left * _right * {pair_cost} + _rows AS _load")
-        heavy, totals = _heavy_keys(loads, max(MIN_SLICE_ROWS, 2 * pair_cost), ["_rows"])
-        expands = totals["_load"] > 2 * totals["_rows"]
-        tasks = tasks_for(left.sparkSession, totals["_load"], *_PAIRS_PER_TASK) if expands else None
-        if not heavy.num_rows:
+        loads = counts.selectExpr("*", f"_left * _right * {pair_cost} + _left + _right AS _load")
+        expands = F.expr("sum(_load) > 2 * sum(_left + _right)")
+        heavy, totals = _heavy_keys(loads, max(MIN_SLICE_ROWS, 2 * pair_cost), expands=expands)
+        tasks = tasks_for(left.sparkSession, totals["total"], *_PAIRS_PER_TASK) if totals["expands"] else None
+        if heavy is None:
             return cls(list(keys), None, tasks)
 
         # Rectangles are as square as they can be, which replicates the fewest rows.

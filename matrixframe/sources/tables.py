@@ -39,8 +39,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int = 1 << 40) -> DataFrame:
-    """Read a table as a stream that also picks up files added later. A long backlog comes in several batches."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str | int) -> DataFrame:
+    """Read a table as a stream that also picks up files added later, with options such as ``maxFilesPerTrigger``."""
     # The file source rejects the plain path of a single file, but takes a pattern that matches only that file.
     pattern = files.join(data_dir, f"{{{name}}}.parquet")
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)

@@ -40,7 +40,7 @@ def test_salted_join_spreads_a_hot_key(spark, skewed):
 
 
 def test_even_keys_are_not_salted(spark):
-    assert HotKeys.measure(spark.range(30_000), ["id"]).slices is None
+    assert HotKeys.measure(spark.range(30_000), ["id"]).shares is None
 
 
 def test_balanced_join_spreads_the_pairs_of_a_key_hot_on_both_sides(spark):
