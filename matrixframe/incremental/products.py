@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from matrixframe.incremental.cell_store import CellStore
 from matrixframe.operators.sparse import align, matmul_entries, times_vector
 from matrixframe.plans.skew import Lookup
-from matrixframe.plans.workspace import discard, materialize
+from matrixframe.plans.workspace import materialize, scratch_scope
 from matrixframe.sources.keyed_table import REMOVED, KeyedTable
 
 
@@ -27,7 +27,8 @@ class StoredProduct:
         if behind is None:
             self.table.commit(version, matmul_entries(a, b).selectExpr("*", "NULL AS old_v"))
         elif behind < version:
-            self._merge_touched(a, b, behind, version)
+            with scratch_scope(self.table.spark):
+                self._merge_touched(a, b, behind, version)
         changes = self.table.history(after=behind)
         return changes.selectExpr("i", "j", "coalesce(old_v, 0d) AS old_v", "coalesce(v, 0d) AS new_v")
 
@@ -40,17 +41,15 @@ class StoredProduct:
         rows = Lookup.of(changed_a.selectExpr("i", "true AS row_touched").distinct(), ["i"])
         columns = Lookup.of(changed_b.selectExpr("j", "true AS column_touched").distinct(), ["j"])
 
-        # Part 0 is the touched rows of A times all of B. Part 1 is the other rows times B's touched columns.
-        left = materialize(rows.join(a, ["j"], "left").selectExpr("i", "j", "v", "if(row_touched, 0, 1) AS part"))
-        parts = "explode(if(column_touched, array(0, 1), array(0))) AS part"
-        right = materialize(columns.join(b, ["i"], "left").selectExpr("i", "j", "v", parts))
-        fresh = matmul_entries(left, right, ["part"])
+        # Each product has one side that is only as large as the change. Stored, it can be broadcast if it is small.
+        in_rows = matmul_entries(materialize(rows.join(a, "left_semi", spread_by="j")), b)
+        other_rows = rows.join(a, "left_anti", spread_by="j")
+        in_columns = matmul_entries(other_rows, materialize(columns.join(b, "left_semi", spread_by="i")))
 
-        marked = columns.join(rows.join(self.entries(), ["j"], "left"), ["i"], "left")
-        changes = align(fresh, marked.where("row_touched OR column_touched")).where("a IS DISTINCT FROM b")
+        stored = columns.join(rows.join(self.entries(), "left", spread_by="j"), "left", spread_by="i")
+        stale = stored.where("row_touched OR column_touched")
+        changes = align(in_rows.union(in_columns), stale).where("a IS DISTINCT FROM b")
         self.table.commit(version, changes.selectExpr("i", "j", "a AS v", "b AS old_v", f"a IS NULL AS {REMOVED}"))
-        for step in (rows.table, columns.table, left, right):
-            discard(step)
 
 
 class StoredVectorProduct:
@@ -66,9 +65,8 @@ class StoredVectorProduct:
         if behind is None:
             self.table.commit(version, times_vector(self._store.entries(self._operand), self._vector))
         elif behind < version:
-            touched = materialize(self._store.changed(self._operand, behind).select("i").distinct())
-            cells = materialize(self._store.entries(self._operand, touched))
-            changes = touched.join(times_vector(cells, self._vector), "i", "left")
-            self.table.commit(version, changes.selectExpr("*", f"n_cells IS NULL AS {REMOVED}"))
-            discard(touched)
-            discard(cells)
+            with scratch_scope(self.table.spark):
+                touched = materialize(self._store.changed(self._operand, behind).select("i").distinct())
+                cells = materialize(self._store.entries(self._operand, touched))
+                changes = touched.join(times_vector(cells, self._vector), "i", "left")
+                self.table.commit(version, changes.selectExpr("*", f"n_cells IS NULL AS {REMOVED}"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matrixframe.functions.text import split_fields
 from matrixframe.jobs.outputs import RESULT, JobResult
-from matrixframe.plans.ordering import with_tie_breaker
+from matrixframe.plans.ordering import sort_by_key
 from matrixframe.plans.workspace import materialize
 from matrixframe.sources import files
 from matrixframe.sources.lines import read_lines, with_position
@@ -27,8 +27,7 @@ def export_sorted(records: DataFrame, key: str, value: str, output_path: str) ->
     """
     spark, types = records.sparkSession, dict(records.dtypes)
     with files.new_folder(spark, output_path) as draft:
-        distinct = with_tie_breaker(records.select(key, value), "_tie")
-        write_keyed(distinct, files.join(draft, RESULT), [key], value, order=[key, "_tie"])
+        write_keyed(sort_by_key(records.select(key, value), key), files.join(draft, RESULT), [key], value, order=())
     columns = {name: f"try_cast(fields[{place}] AS {types[name]})" for place, name in enumerate([key, value])}
     return _read_back(spark, output_path, "pos", columns)
 

@@ -64,7 +64,7 @@ class _Operands:
         shapes = Lookup.of(_shapes(grid), JOB)
         unfit = write_table(shapes.table.where(f"NOT {_FITS}"), files.join(draft, REPORT))
         fitting = shapes.where(_FITS)
-        rows = materialize(fitting.join(_numbered_rows(grid), ["i"], "left_semi"))
+        rows = materialize(fitting.join(_numbered_rows(grid), "left_semi", spread_by="i"))
         a, b = (rows.where(F.col("file_name") == name).drop("file_name") for name in (LEFT_FILE, RIGHT_FILE))
         return cls(a, b, fitting, unfit)
 
@@ -99,9 +99,9 @@ def pack_operands(spark: SparkSession, input_path: str, output_path: str) -> Job
         columns = materialize(transpose(operands.b, JOB))
         operands.write_packed(columns, files.join(draft, RESULT))
 
-    left = operands.shapes.join(operands.a, ["i"]).withColumn("left_sum", array_sum("vec")).drop("vec")
+    left = operands.shapes.join(operands.a, spread_by="i").withColumn("left_sum", array_sum("vec")).drop("vec")
     right = columns.select("job_id", F.col("i").alias("j"), array_sum("vec").alias("right_sum"))
-    lines = balanced_join(left, right, JOB, ["i"], ["j"]).selectExpr(
+    lines = balanced_join(left, right, JOB, spread_by=("i", "j")).selectExpr(
         "job_id", "i * b_cols + j AS pos", "i", "j", "int(2 * a_cols) AS n_fields", "left_sum", "right_sum"
     )
     return JobResult(lines, published(operands.unfit, output_path, REPORT))
@@ -120,7 +120,7 @@ def cross_check_product(spark: SparkSession, input_path: str, output_path: str)
 
         blocks = keyed.selectExpr("*", f"byte_offset div {_BYTES_PER_BLOCK} AS block", "1 AS lines")
         numbered = with_running_total(blocks, "pos", "lines", group=JOB, block=["block"], order="byte_offset")
-        actual = with_cell_indices(operands.shapes.join(numbered, ["pos"]), F.col("b_cols"))
+        actual = with_cell_indices(operands.shapes.join(numbered, spread_by="pos"), F.col("b_cols"))
         summary = write_table(_compare(actual, to_entries(operands.multiply()[1])), files.join(draft, RESULT))
         wrong = summary.where("mismatches > 0").first()
         if wrong:
@@ -161,7 +161,7 @@ def load_matrix_files(spark: SparkSession, input_path: str, output_path: str) ->
         widths = grid.groupBy(*FILE).agg(F.min("width").alias("min_width"), F.max("width").alias("max_width"))
         ragged = Lookup.of(widths.where("min_width < max_width"), FILE)
         write_table(ragged.table, files.join(draft, REPORT))
-        rows = write_table(_numbered_rows(ragged.join(grid, ["place"], "left_anti")), files.join(draft, RESULT))
+        rows = write_table(_numbered_rows(ragged.join(grid, "left_anti", spread_by="place")), files.join(draft, RESULT))
     return JobResult(published(rows, output_path, RESULT), published(ragged.table, output_path, REPORT))
 
 
@@ -176,5 +176,5 @@ def left_operand_powers(lines: DataFrame, exponent: int) -> DataFrame:
     sizes = checks.where("square AND finite").selectExpr("job_id", "n AS a_rows", "n AS a_cols", "n AS b_cols")
     shapes = Lookup.of(sizes, JOB)
     tiling = Tiling.for_shapes(shapes)
-    rows = _numbered_rows(shapes.join(grid, ["place"], "left_semi"))
+    rows = _numbered_rows(shapes.join(grid, "left_semi", spread_by="place"))
     return to_entries(tiling.power(tiling.split(rows), exponent))

@@ -35,7 +35,7 @@ def _place_in_squares(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     A complete input has ``h * h`` lines, all good and all with halves of ``h`` numbers.
     """
     jobs = Lookup.of(parsed.groupBy(*JOB).agg(F.expr(_VERDICT)), JOB)
-    complete = jobs.where("verdict = 'ok'").join(parsed, ["place"], "left_semi")
+    complete = jobs.where("verdict = 'ok'").join(parsed, "left_semi", spread_by="place")
     return with_cell_indices(with_position(complete, "pos", JOB), F.col("half")), jobs.table.where("verdict <> 'ok'")
 
 
@@ -49,9 +49,10 @@ def packed_product(spark: SparkSession, input_path: str, output_path: str) -> Jo
         failed = Lookup.of(values.where("NOT is_good").groupBy(*JOB).agg(F.count("*").alias("bad_lines")), JOB)
         write_table(failed.table, files.join(draft, REPORT))
 
-        placed = with_byte_offset(failed.join(values, ["place"], "left_anti"))
+        placed = with_byte_offset(failed.join(values, "left_anti", spread_by="place"))
         cells = materialize(placed.select(*FILE, "byte_offset", "v"))
-        write_keyed(cells, files.join(draft, RESULT), ["byte_offset"], "v", ["byte_offset", "file_name"], JOB)
+        order = ["byte_offset", "file_name"]
+        write_keyed(cells, files.join(draft, RESULT), keys=["byte_offset"], value="v", order=order, partition_by=JOB)
     return JobResult(cells, published(failed.table, output_path, REPORT))
 
 
@@ -86,7 +87,8 @@ def unpack_lines(lines: DataFrame, output_path: str) -> JobResult:
         spoiled = Lookup.of(inconsistent.distinct(), JOB)
         failures = write_table(incomplete.union(spoiled.table), files.join(draft, REPORT))
 
-        sound, is_left = spoiled.join(vectors, ["i"], "left_anti").drop("agree"), F.col("file_name") == LEFT_FILE
+        sound = spoiled.join(vectors, "left_anti", spread_by="i").drop("agree")
+        is_left = F.col("file_name") == LEFT_FILE
         rows = materialize(sound.where(is_left).union(transpose(sound.where(~is_left), FILE)))
         write_matrix(rows, files.join(draft, RESULT), partition_by=FILE)
     return JobResult(rows, published(failures, output_path, REPORT))

@@ -29,7 +29,8 @@ def dot_product(spark: SparkSession, input_path: str, output_path: str) -> JobRe
             "if(bad_lines = 0, dot, NULL) AS dot",
         )
         sound = write_table(report, files.join(draft, REPORT)).where("status = 'ok'")
-        write_keyed(sound.withColumn("key", F.lit(DOT_KEY)), files.join(draft, RESULT), ["key"], "dot", ["dot"], JOB)
+        keyed = sound.withColumn("key", F.lit(DOT_KEY))
+        write_keyed(keyed, files.join(draft, RESULT), keys=["key"], value="dot", partition_by=JOB)
     return _reported(report, output_path)
 
 
@@ -53,7 +54,7 @@ def expected_dot(spark: SparkSession, input_path: str, output_path: str) -> JobR
             "job_id", "if(sound, 'ok', 'failed') AS status", "n_rows", "if(sound, dot, NULL) AS dot"
         )
         sound = write_table(report, files.join(draft, REPORT)).where("status = 'ok'")
-        write_keyed(sound, files.join(draft, RESULT), [], "dot", ["dot"], JOB)
+        write_keyed(sound, files.join(draft, RESULT), keys=[], value="dot", order=["dot"], partition_by=JOB)
     return _reported(report, output_path)
 
 

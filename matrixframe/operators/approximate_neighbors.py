@@ -39,7 +39,7 @@ def approximate_nearest_rows(
     # A vector with more than k copies needs no search, and its first copies can stand in for all the others.
     first_copies = top_k_per_group(keyed, ["fingerprint"], ["i"], k + 1).groupBy("fingerprint")
     crowds = first_copies.agg(F.collect_list("i").alias("copies")).where(f"size(copies) > {k}")
-    marked = Lookup.of(crowds, ["fingerprint"]).join(keyed, ["i"], "left")
+    marked = Lookup.of(crowds, ["fingerprint"]).join(keyed, "left", spread_by="i")
     candidates = marked.selectExpr("i", "explode(copies) AS neighbor", "1d AS score")
 
     needed = marked.where("copies IS NULL OR array_contains(copies, i)")
@@ -76,9 +76,8 @@ def _search_near_cells(items: DataFrame, n_items: int, k: int, cell_rows: int, r
         F.expr(f"greatest(ceil(count_if(NOT asks) / {neighbors.MAX_BLOCK_ROWS}), 1) AS item_blocks"),
     )
     crowded = Lookup.of(blocks.where("query_blocks * item_blocks > 1"), ["cell"])
-    asking, stored = (
-        crowded.join(side, ["i"], "left").fillna(1, ["query_blocks", "item_blocks"]) for side in (asking, stored)
-    )
+    whole = {"query_blocks": 1, "item_blocks": 1}
+    asking, stored = (crowded.join(side, "left", spread_by="i").fillna(whole) for side in (asking, stored))
     return neighbors.search_cells(asking, stored, k)
 
 

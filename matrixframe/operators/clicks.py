@@ -102,7 +102,7 @@ def audit_logs(impression_log: DataFrame, click_log: DataFrame) -> DataFrame:
 def first_click_delays(impression_log: DataFrame, click_log: DataFrame) -> DataFrame:
     """``(impression_id, ad_id, delay)``: the seconds from each showing to its first click that is not before it."""
     shown = latest_impressions(impression_log).select(ID, "ad_id", "shown_at")
-    clicks = salted_join(click_log.select(ID, "clicked_at").dropna(), shown, [ID], ["clicked_at"])
+    clicks = salted_join(click_log.select(ID, "clicked_at").dropna(), shown, [ID], spread_by="clicked_at")
     delay = F.min(epoch_micros("clicked_at") - epoch_micros("shown_at")) / 1e6
     return clicks.where("clicked_at >= shown_at").groupBy(ID, "ad_id").agg(delay.alias("delay"))
 

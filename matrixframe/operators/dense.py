@@ -150,7 +150,7 @@ class Tiling:
 
     def _with_shape(self, segments: DataFrame, copied_along: str) -> DataFrame:
         if self.shapes:
-            shaped = self.shapes.join(segments, ["i", "j0"])
+            shaped = self.shapes.join(segments, spread_by="i")
         else:
             shaped = segments.selectExpr("*", *(f"{size}L AS {name}" for name, size in self.largest.items()))
         if self.largest[copied_along] > _MAX_COPIES_IN_PLACE * self.side:

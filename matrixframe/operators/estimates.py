@@ -22,7 +22,7 @@ def estimate_product_size(a: DataFrame, b: DataFrame) -> DataFrame:
     cells = materialize(sides.distinct().selectExpr("*", "if(is_a, j, i) AS k"))
 
     b_rows = cells.where("NOT is_a").groupBy("k").agg(F.hll_sketch_agg("j", _SKETCH_BITS).alias("sketch"))
-    met = salted_join(cells.where("is_a"), b_rows, ["k"], ["i"])
+    met = salted_join(cells.where("is_a"), b_rows, ["k"], spread_by="i")
     row_sizes = met.groupBy("i").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("cells"))
 
     work = cells.groupBy("k").agg(F.expr("count_if(is_a) * count_if(NOT is_a) AS work")).where("work > 0")
@@ -50,6 +50,6 @@ def estimate_transposed_product(
     scale = F.greatest(F.lit(1.0), (totals["weight"] / samples if totals["size"] > samples else 0.0) / F.col("weight"))
     sample = Lookup.of(weights.where(hashed_uniform(seed, "i") * scale < 1).select("i", scale.alias("scale")), ["i"])
 
-    left, right = (sample.join(rows, []).dropDuplicates(["i"]) for rows in (left, right))
+    left, right = (sample.join(rows, spread_by="i").dropDuplicates(["i"]) for rows in (left, right))
     scaled = left.selectExpr("i", "transform(vec, x -> x * scale) AS vec")
     return transposed_product(scaled, right, left_width, right_width)

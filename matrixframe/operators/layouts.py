@@ -75,7 +75,8 @@ def to_sparse_rows(entries: DataFrame, max_cells: int = 1 << 20) -> DataFrame:
         F.sum("count").over(row).alias("row_size"),
     )
     long_rows = Lookup.of(pieces.where(f"row_size > {max_cells}"), ["i", "j0"])
-    records = long_rows.join(cells, ["j"], "left").groupBy("i", "first_slot", "row_size").agg(F.expr(_SORTED_CELLS))
+    marked = long_rows.join(cells, "left", spread_by="j")
+    records = marked.groupBy("i", "first_slot", "row_size").agg(F.expr(_SORTED_CELLS))
     return records.selectExpr(
         "i",
         "coalesce(first_slot, 0) AS first_slot",

@@ -35,11 +35,12 @@ def top_inner_products(queries: DataFrame, items: DataFrame, k: int, exclude: Da
     """For each of the ``queries``, the ``k`` best ``items`` apart from the ``(i, neighbor)`` pairs to ``exclude``.
 
     A handful of queries travels with the tasks that scan the items, and nothing but the best is shuffled. More of
-    them meet the items block by block. The inputs are counted first, so pass scans or materialized frames.
+    them meet the items block by block. Stored copies of an item count once. The queries are read twice.
     """
     n_queries = queries.count()
     if exclude is not None or n_queries > _MAX_TRAVELLING_QUERIES:
-        return best_candidates(_search_everywhere(queries, n_queries, items, items.count(), k, exclude), k)
+        items, n_items = materialize_counted(items.dropDuplicates(["i"]))
+        return best_candidates(_search_everywhere(queries, n_queries, items, n_items, k, exclude), k)
 
     few = queries.select("i", "vec").toArrow()
 
@@ -47,7 +48,8 @@ def top_inner_products(queries: DataFrame, items: DataFrame, k: int, exclude: Da
         for batch in batches:
             yield from _best_in_block(few, pa.table(batch), k).to_batches()
 
-    return best_candidates(items.select("i", "vec").mapInArrow(scan, _schema(queries, items)), k)
+    candidates = items.select("i", "vec").mapInArrow(scan, _schema(queries, items))
+    return best_candidates(candidates, k).distinct()
 
 
 def nearest_rows(rows: DataFrame, k: int) -> DataFrame:
@@ -107,7 +109,8 @@ def _schema(queries: DataFrame, items: DataFrame) -> str:
 
 def _best_in_block(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
     """Each query's ``k`` best items, with ties going to the smaller index."""
-    items = items.sort_by("i")
+    _, each_once = np.unique(items["i"].to_numpy(), return_index=True)
+    items = items.take(each_once)
     found = [pa.table({"i": queries["i"][:0], "neighbor": items["i"][:0], "score": pa.array([], pa.float64())})]
     if not items.num_rows:
         return found[0]

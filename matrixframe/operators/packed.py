@@ -51,17 +51,17 @@ def pair_in_order(rows: DataFrame, columns: DataFrame, shapes: Lookup) -> DataFr
     rows_per_unit = f"greatest({_NUMBERS_PER_UNIT} div (a_cols * b_cols), 1)"
     columns_per_unit = f"greatest({_NUMBERS_PER_UNIT} div a_cols, 1)"
     row_bands = materialize(
-        shapes.join(rows, ["i"])
+        shapes.join(rows, spread_by="i")
         .groupBy(*by, "a_cols", "b_cols", F.expr(f"i div {rows_per_unit} AS row_band"))
         .agg(F.expr("sort_array(collect_list(struct(i, a))) AS rows"))
     )
     column_bands = materialize(
-        shapes.join(columns, ["j"])
+        shapes.join(columns, spread_by="j")
         .groupBy(*by, F.expr(f"j div {columns_per_unit} AS column_band"))
         .agg(F.expr("sort_array(collect_list(struct(j, b))) AS columns"))
     )
     grid = PairGrid.measure(row_bands, column_bands, by, pair_cost=_NUMBERS_PER_UNIT)
-    units = grid.join(row_bands, column_bands, ["row_band"], ["column_band"])
+    units = grid.join(row_bands, column_bands, spread_by=("row_band", "column_band"))
     numbers = shapes.table.selectExpr("coalesce(sum(double(a_rows) * a_cols * b_cols), 0)").first()[0]
     tasks = tasks_for(rows.sparkSession, numbers, *_NUMBERS_PER_TASK)
     order = [*by, "row_band", "column_band"]

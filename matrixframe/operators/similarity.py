@@ -20,9 +20,9 @@ def column_cosines(cells: DataFrame) -> DataFrame:
     """
     cells = materialize(cells.where("v <> 0"))
     lengths = Lookup.of(cells.groupBy("j").agg(F.expr("sqrt(sum(v * v)) AS length")), ["j"])
-    unit = lengths.join(cells, ["i"])
+    unit = lengths.join(cells, spread_by="i")
     left, right = (unit.selectExpr("i", f"j AS j{side}", f"v / length AS v{side}") for side in (1, 2))
-    terms = PairGrid.measure(cells, cells, ["i"]).join(left, right, ["j1"], ["j2"]).where("j1 < j2")
+    terms = PairGrid.measure(cells, cells, ["i"]).join(left, right, spread_by=("j1", "j2")).where("j1 < j2")
     return _add_terms(terms)
 
 
@@ -41,10 +41,11 @@ def similar_columns(entries: DataFrame, threshold: float) -> DataFrame:
     bound = threshold * _SLACK
     strong = unit.where(F.col("tail") >= math.sqrt(bound)).selectExpr("i", "struct(size, j) AS c1", "tail AS t1")
     able = unit.where(F.col("tail") >= bound).selectExpr("i", "struct(size, j) AS c2", "tail AS t2")
-    proposed = balanced_join(strong, able, ["i"], ["c1"], ["c2"]).where(f"c1 <> c2 AND t1 * t2 >= {bound!r}d")
+    proposed = balanced_join(strong, able, ["i"], spread_by=("c1", "c2")).where(f"c1 <> c2 AND t1 * t2 >= {bound!r}d")
     candidates = materialize(proposed.selectExpr("least(c1, c2).j AS short", "greatest(c1, c2).j AS long").distinct())
 
-    walked = balanced_join(candidates, unit.selectExpr("j AS short", "i", "v AS v1"), ["short"], ["long"], ["i"])
+    short_cells = unit.selectExpr("j AS short", "i", "v AS v1")
+    walked = balanced_join(candidates, short_cells, ["short"], spread_by=("long", "i"))
     # Both sides come straight from a shuffle here, so adaptive execution splits a cell that many walks look up.
     terms = walked.join(unit.selectExpr("j AS long", "i", "v AS v2"), ["long", "i"])
     ordered = terms.selectExpr("least(short, long) AS j1", "greatest(short, long) AS j2", "v1", "v2")
@@ -54,14 +55,14 @@ def similar_columns(entries: DataFrame, threshold: float) -> DataFrame:
 def _unit_cells_with_tails(cells: DataFrame) -> DataFrame:
     """``(i, j, size, v, tail)`` with columns scaled to length 1; ``size`` counts the column's cells."""
     tiers = cells.groupBy("i").agg(F.expr("int(2 * log2(count(*))) AS tier"))
-    tiered = HotKeys.measure(cells, ["i"]).join(cells, tiers, ["j"])
+    tiered = HotKeys.measure(cells, ["i"]).join(cells, tiers, spread_by="j")
     per_tier = tiered.groupBy("j", "tier").agg(F.expr("count(*) AS size"), F.expr("sum(v * v) AS mass"))
     # There are two tiers per doubling of the row length, so a column's list of them stays short.
     columns = per_tier.groupBy("j").agg(
         F.expr("sum(size) AS size"), F.expr("sum(mass) AS total"), F.expr("collect_list(struct(tier, mass)) AS masses")
     )
     later_mass = "aggregate(masses, 0d, (mass, part) -> mass + if(part.tier >= tier, part.mass, 0d))"
-    joined = HotKeys.measure(cells, ["j"]).join(tiered, columns.where("total > 0"), ["i"])
+    joined = HotKeys.measure(cells, ["j"]).join(tiered, columns.where("total > 0"), spread_by="i")
     unit = joined.selectExpr("i", "j", "size", "v / sqrt(total) AS v", f"sqrt({later_mass} / total) AS tail")
     return materialize(unit)
 

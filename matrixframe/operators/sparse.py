@@ -15,7 +15,7 @@ def matmul_entries(a: DataFrame, b: DataFrame, by: Sequence[str] = ()) -> DataFr
     """The product of two Entries. It has a cell wherever some ``k`` has both ``A[i,k]`` and ``B[k,j]`` stored."""
     left, right = a.selectExpr(*by, "i", "j AS k", "v AS a"), b.selectExpr(*by, "i AS k", "j", "v AS b")
     grid = PairGrid.measure(left, right, [*by, "k"])
-    left, right = grid.place(left, right, ["i"], ["j"])
+    left, right = grid.place(left, right, spread_by=("i", "j"))
     if grid.tasks:
         # Repeats of a cell are added before they multiply. Both sides are partitioned already, so this moves nothing.
         left = left.groupBy(*grid.join_keys, "i").agg(F.sum("a").alias("a"))
@@ -25,13 +25,13 @@ def matmul_entries(a: DataFrame, b: DataFrame, by: Sequence[str] = ()) -> DataFr
 
 def times_vector(entries: DataFrame, vector: DataFrame) -> DataFrame:
     """Entries times a Vector, as ``(i, n_cells, v)`` for every row with a record; ``n_cells`` counts its records."""
-    terms = salted_join(entries, vector.selectExpr("i AS j", "v AS x"), ["j"], ["i"], "left")
+    terms = salted_join(entries, vector.selectExpr("i AS j", "v AS x"), ["j"], "left", spread_by="i")
     return terms.groupBy("i").agg(F.expr("count(*) AS n_cells"), F.expr("coalesce(sum(v * x), 0d) AS v"))
 
 
 def times_rows(entries: DataFrame, rows: DataFrame, width: int) -> DataFrame:
     """Entries times tall Rows, as Rows for every row with a stored cell. Absent rows count as 0."""
-    terms = salted_join(entries, rows.selectExpr("i AS j", "vec"), ["j"], ["i"], "left")
+    terms = salted_join(entries, rows.selectExpr("i AS j", "vec"), ["j"], "left", spread_by="i")
     return terms.groupBy("i").agg(weighted_vector_sum("v", "vec", width).alias("vec"))
 
 
@@ -41,8 +41,8 @@ def masked_product(mask: DataFrame, left: DataFrame, right: DataFrame, width: in
     Cells for which either row is absent are left out.
     """
     cells = merge_repeats(mask)
-    cells = HotKeys.measure(mask, ["j"]).join(cells, right.selectExpr("i AS j", "vec AS b"), ["i"])
-    cells = HotKeys.measure(mask, ["i"]).join(cells, left.selectExpr("i", "vec AS a"), ["j"])
+    cells = HotKeys.measure(mask, ["j"]).join(cells, right.selectExpr("i AS j", "vec AS b"), spread_by="i")
+    cells = HotKeys.measure(mask, ["i"]).join(cells, left.selectExpr("i", "vec AS a"), spread_by="j")
     return cells.select("i", "j", "v", inner_product("a", "b", width).alias("dot"))
 
 

@@ -20,13 +20,14 @@ def count_triangles(entries: DataFrame) -> DataFrame:
     hubs = HotKeys.measure(ends, ["i"])
     degrees = materialize(ends.groupBy("i").agg(F.count("*").alias("degree")))
 
-    one_end = hubs.join(links, degrees, ["other"]).selectExpr("other AS i", "struct(degree, i) AS other")
-    both_ends = hubs.join(one_end, degrees, ["other"]).selectExpr("struct(degree, i) AS own", "other")
+    one_end = hubs.join(links, degrees, spread_by="other").selectExpr("other AS i", "struct(degree, i) AS other")
+    both_ends = hubs.join(one_end, degrees, spread_by="other").selectExpr("struct(degree, i) AS own", "other")
     arrows = both_ends.selectExpr("least(own, other).i AS i", "greatest(own, other).i AS target")
     outgoing = materialize(arrows.groupBy("i").agg(F.collect_list("target").alias("targets")))
 
     steps = outgoing.where("size(targets) > 1").selectExpr("i AS source", "targets AS seen", "explode(targets) AS i")
-    closed = hubs.join(steps, outgoing, ["source"]).selectExpr("*", "explode(array_intersect(seen, targets)) AS third")
+    met = hubs.join(steps, outgoing, spread_by="source")
+    closed = met.selectExpr("source", "i", "explode(array_intersect(seen, targets)) AS third")
     corners = closed.selectExpr("explode(array(source, i, third)) AS i", "0L AS degree", "1L AS triangles")
     counted = corners.union(degrees.selectExpr("i", "degree", "0L")).groupBy("i")
     return counted.agg(F.sum("degree").alias("degree"), F.sum("triangles").alias("triangles"))

@@ -22,7 +22,7 @@ def with_row_number(rows: DataFrame, name: str, *, group: Sequence[str], block:
         F.expr(f"max(`{order}`) - min(`{order}`) >= count(*) AS _gaps"),
     )
     starts, totals = materialize_with(_block_starts(sizes, group, block), size=F.count("*"), gaps=F.max("_gaps"))
-    placed = Lookup(starts, keys, totals["size"]).join(rows, [order])
+    placed = Lookup(starts, keys, totals["size"]).join(rows, spread_by=order)
     numbered = placed.where("NOT _gaps").withColumn(name, F.expr(f"`{order}` - _first + _start"))
     if totals["gaps"]:
         earlier = F.row_number().over(Window.partitionBy(*keys).orderBy(order)) - 1
@@ -52,20 +52,17 @@ def _sum_before(amount: str, window: WindowSpec) -> Column:
     return F.coalesce(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
-def with_tie_breaker(rows: DataFrame, name: str) -> DataFrame:
-    """Add a unique id that rises in input order. It is stored, so a retried task cannot assign it differently."""
-    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
-
-
 def sort_by_key(rows: DataFrame, key: str) -> DataFrame:
     """Stable ascending sort that keeps duplicates. A hot key spreads over as many partitions as it needs."""
-    return with_tie_breaker(rows, "_tie").orderBy(key, "_tie").drop("_tie")
+    # The tie-breaker is stored, so that a retried task cannot assign it differently.
+    numbered = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
+    return numbered.orderBy(key, "_tie").drop("_tie")
 
 
 def top_k_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
-    """The first ``k`` rows of each group, numbered from 1 in column ``place``.
+    """The first ``k`` rows of each group, numbered from 1 in column ``place``. Rows that tie share a place.
 
     Spark applies the limit in every partition before the shuffle, so a hot group sends ``k`` rows from each.
     """
-    ranked = rows.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    ranked = rows.withColumn("place", F.dense_rank().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(f"place <= {k}")

@@ -3,6 +3,8 @@
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and it cannot see how
 much a many-to-many join expands. These joins measure the keys first and slice the heavy ones. Measuring reads the
 key columns once more, so pass scans or materialized frames. It decides only where rows go, never the result.
+
+``spread_by`` names a column that varies among the rows of one key; its hash picks a row's slice.
 """
 
 from collections.abc import Sequence
@@ -47,10 +49,9 @@ def _heavy_keys(loads: DataFrame, min_load: float, **metrics: Column) -> tuple[p
     return heavy, totals
 
 
-def _pick_slice(spread_by: Sequence[str], slices: str) -> Column:
+def _pick_slice(spread_by: str, slices: str) -> Column:
     """One of ``slices`` per row. The partition id spreads even exact copies, and is the same after a task retry."""
-    columns = "".join(f"`{name}`, " for name in spread_by)
-    return F.expr(f"pmod(hash({columns}spark_partition_id()), coalesce({slices}, 1))")
+    return F.expr(f"pmod(hash(`{spread_by}`, spark_partition_id()), coalesce({slices}, 1))")
 
 
 def _every_slice(slices: str) -> Column:
@@ -81,17 +82,17 @@ class HotKeys:
         """The columns on which scattered rows meet a replicated table."""
         return self.keys if self.shares is None else [*self.keys, "_slice"]
 
-    def scatter(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-        """Assign each row to one slice of its key, by a hash of the ``spread_by`` columns."""
+    def scatter(self, rows: DataFrame, *, spread_by: str) -> DataFrame:
+        """Assign each row to one slice of its key, by a hash of the ``spread_by`` column."""
         return self._with_slice(rows, _pick_slice(spread_by, "_shares"))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each row for every slice of its key."""
         return self._with_slice(table, _every_slice("_shares"))
 
-    def join(self, rows: DataFrame, table: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner", *, spread_by: str) -> DataFrame:
         """Inner, left, semi or anti join of all ``rows`` with a ``table`` that has one row per key."""
-        return self.scatter(rows, spread_by).join(self.replicate(table), self.join_keys, how).drop("_slice")
+        return self.scatter(rows, spread_by=spread_by).join(self.replicate(table), self.join_keys, how).drop("_slice")
 
     def _with_slice(self, frame: DataFrame, slice_no: Column) -> DataFrame:
         if self.shares is None:
@@ -100,10 +101,10 @@ class HotKeys:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str
 ) -> DataFrame:
     """Join ``rows``, which may have hot keys, with a large ``table`` that has one row per key."""
-    return HotKeys.measure(rows, keys).join(rows, table, spread_by, how)
+    return HotKeys.measure(rows, keys).join(rows, table, how, spread_by=spread_by)
 
 
 @dataclass(frozen=True)
@@ -124,11 +125,11 @@ class Lookup:
         """The rows that meet a condition. ``size`` stays as an upper bound."""
         return replace(self, table=self.table.where(condition))
 
-    def join(self, rows: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, how: str = "inner", *, spread_by: str) -> DataFrame:
         """Join ``rows`` with the table: by broadcast if its size allows, and with salted hot keys if not."""
         if self.size <= MAX_BROADCAST_ROWS:
             return rows.join(F.broadcast(self.table), list(self.keys), how)
-        return salted_join(rows, self.table, self.keys, spread_by, how)
+        return salted_join(rows, self.table, self.keys, how, spread_by=spread_by)
 
 
 @dataclass(frozen=True)
@@ -166,18 +167,16 @@ class PairGrid:
         """The columns that name a rectangle."""
         return self.keys if self.grids is None else [*self.keys, "_down_slice", "_across_slice"]
 
-    def place(
-        self, left: DataFrame, right: DataFrame, left_by: Sequence[str], right_by: Sequence[str]
-    ) -> tuple[DataFrame, DataFrame]:
-        """Send both sides to their rectangles, so that each pair meets once. The ``_by`` columns tell rows apart."""
-        return self._place(left, left_by, "_down", "_across"), self._place(right, right_by, "_across", "_down")
+    def place(self, left: DataFrame, right: DataFrame, *, spread_by: tuple[str, str]) -> tuple[DataFrame, DataFrame]:
+        """Send both sides to their rectangles, each by its ``spread_by`` column, so that every pair meets once."""
+        return self._place(left, spread_by[0], "_down", "_across"), self._place(right, spread_by[1], "_across", "_down")
 
-    def join(self, left: DataFrame, right: DataFrame, left_by: Sequence[str], right_by: Sequence[str]) -> DataFrame:
+    def join(self, left: DataFrame, right: DataFrame, *, spread_by: tuple[str, str]) -> DataFrame:
         """The inner join of both sides."""
-        left, right = self.place(left, right, left_by, right_by)
+        left, right = self.place(left, right, spread_by=spread_by)
         return left.join(right, self.join_keys).drop("_down_slice", "_across_slice")
 
-    def _place(self, side: DataFrame, spread_by: Sequence[str], scatter: str, replicate: str) -> DataFrame:
+    def _place(self, side: DataFrame, spread_by: str, scatter: str, replicate: str) -> DataFrame:
         if self.grids is not None:
             side = (
                 side.join(self.grids, self.keys, "left")
@@ -188,8 +187,6 @@ class PairGrid:
         return side.repartition(self.tasks, *self.join_keys) if self.tasks else side
 
 
-def balanced_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], left_by: Sequence[str], right_by: Sequence[str]
-) -> DataFrame:
+def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], *, spread_by: tuple[str, str]) -> DataFrame:
     """Inner many-to-many join whose output is spread evenly, even if one key yields most of it."""
-    return PairGrid.measure(left, right, keys).join(left, right, left_by, right_by)
+    return PairGrid.measure(left, right, keys).join(left, right, spread_by=spread_by)

@@ -50,7 +50,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     This cuts the lineage, lets later steps prune columns, and tells Spark the true size for its join planning.
     """
     path = scratch_path(frame.sparkSession, "step")
-    frame.write.parquet(path)
+    # By default the writer buffers a hundred records before it looks at their size, and a matrix row can be megabytes.
+    frame.write.option("parquet.page.size.row.check.min", 1).parquet(path)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     _folder_of[stored] = path
     return stored

@@ -63,7 +63,13 @@ FROM x JOIN y USING (i, j) GROUP BY i
 
 def dense_times_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of X times the small weight matrix W."""
-    return to_entries(tall.times_small(dense_matrix(spark, data_dir, "X"), inputs.weight_matrix(spark, data_dir)))
+    return to_entries(_weighted_rows(spark, data_dir))
+
+
+def _weighted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """X times W as Rows. Copies are dropped afterwards, when the rows to shuffle are a third as wide."""
+    records, weights = inputs.dense_records(spark, data_dir, "X"), inputs.weight_matrix(spark, data_dir)
+    return tall.times_small(records, weights).dropDuplicates(["i"])
 
 
 DENSE_TIMES_WEIGHTS_SQL = f"""
@@ -178,7 +184,7 @@ GROUP BY ALL
 
 def chain_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of A times B times X times W. Multiplying from the right keeps every step ten columns wide."""
-    rows = tall.times_small(dense_matrix(spark, data_dir, "X"), inputs.weight_matrix(spark, data_dir))
+    rows = _weighted_rows(spark, data_dir)
     for operand in ("B", "A"):
         rows = sparse.times_rows(sparse_matrix(spark, data_dir, operand), rows, WEIGHT_COLUMNS)
     return to_entries(rows)

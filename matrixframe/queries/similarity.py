@@ -14,7 +14,7 @@ from matrixframe.sources.tables import read_table
 def probe_top_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each probe vector, the ten rows of X with the greatest inner product."""
     probes = read_table(spark, data_dir, "weight_rows").where("matrix_name = 'P'").selectExpr("row_no AS i", "vec")
-    best = top_inner_products(finite_rows(probes, inputs.ROW_WIDTH), inputs.dense_matrix(spark, data_dir, "X"), k=10)
+    best = top_inner_products(finite_rows(probes, inputs.ROW_WIDTH), inputs.dense_records(spark, data_dir, "X"), k=10)
     return best.toDF("probe", "place", "i", "dot")
 
 

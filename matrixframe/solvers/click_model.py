@@ -38,10 +38,10 @@ class ClickModel:
         )
         lifts: dict[str, Lookup] = {}
         for side, other in [("ad_id", "referrer"), ("referrer", "ad_id")] * passes:
+            exposed, exposure = counts, F.col("impressions")
             if other in lifts:
-                exposed, exposure = lifts[other].join(counts, [f"{side}_key"]), F.expr(f"impressions * {other}_lift")
-            else:
-                exposed, exposure = counts, F.col("impressions")
+                exposed = lifts[other].join(counts, spread_by=f"{side}_key")
+                exposure *= F.col(f"{other}_lift")
             lift = (F.sum("clicked") + prior_clicks) / (F.sum(exposure) * totals["base_rate"] + prior_clicks)
             lifts[side] = Lookup.of(exposed.groupBy(f"{side}_key").agg(lift.alias(f"{side}_lift")), [f"{side}_key"])
         return cls(totals["base_rate"], lifts)
@@ -49,8 +49,8 @@ class ClickModel:
     def with_lifts(self, records: DataFrame) -> DataFrame:
         """Add ``referrer_lift`` and ``ad_id_lift`` to records with a referrer and an ad."""
         lifted = _with_keys(records)
-        for side in PAIR:
-            lifted = self.lifts[side].join(lifted, PAIR, "left").drop(f"{side}_key")
+        for side, other in (PAIR, PAIR[::-1]):
+            lifted = self.lifts[side].join(lifted, "left", spread_by=other).drop(f"{side}_key")
         return lifted.fillna(1.0, [f"{side}_lift" for side in PAIR])
 
     def predict(self, records: DataFrame) -> DataFrame:

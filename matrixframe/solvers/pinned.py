@@ -28,7 +28,7 @@ class PinnedMatrix:
         self._tasks = tasks
         self._cleanup = cleanup
         self._hot = HotKeys.measure(cells, ["j"])
-        self._by_column = self._hot.scatter(cells, ["i"]).repartition(tasks, *self._hot.join_keys).persist()
+        self._by_column = self._hot.scatter(cells, spread_by="i").repartition(tasks, *self._hot.join_keys).persist()
         cleanup.callback(self._by_column.unpersist)
 
     @cached_property

@@ -21,7 +21,7 @@ def stationary_ranks(entries: DataFrame, steps: int, damping: float = 0.85) -> D
     even = 1 / max(totals["size"], 1)
     scores = nodes.select("i", F.lit(even).alias("v"))
 
-    weighted = salted_join(cells.where("v <> 0"), nodes, ["i"], ["j"])
+    weighted = salted_join(cells.where("v <> 0"), nodes, ["i"], spread_by="j")
     # A zero on the diagonal keeps a node that receives nothing in every product.
     moves = weighted.selectExpr("j AS i", "i AS j", "abs(v) / weight AS v").union(nodes.selectExpr("i", "i", "0d"))
     with pinned(moves) as walk:

@@ -41,7 +41,7 @@ def factor_rates(rates: DataFrame, rank: int = 4, penalty: float = 12.0, passes:
     start = F.array(*(hashed_uniform(seed, "ad_id", F.lit(k), low=-0.3, high=0.3) for k in range(rank)))
     factors = {"ad_id": cells.select("ad_id").distinct().withColumn("vec", start)}
     for side, other in [("referrer", "ad_id"), ("ad_id", "referrer")] * passes:
-        met = hot[other].join(cells, factors[other].select(other, "vec"), [side])
+        met = hot[other].join(cells, factors[other].select(other, "vec"), spread_by=side)
         factors[side], _ = stored[side].advance(_solve_side(met, side, rank, penalty))
 
     referrers, ads = (

@@ -19,11 +19,15 @@ from matrixframe.sources import files
 JOB = ("job_id",)
 FILE = ("job_id", "file_name")
 
+# The session setting that says how the lines of input files end, and its values.
+LINE_END_SETTING = "spark.matrixframe.lineEnd"
+_LINE_ENDS = {"lf": "\n", "crlf": "\r\n"}
+
 _LINES_PER_BLOCK = 8_192
 
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read UTF-8 text files with LF line ends as Lines.
+    """Read UTF-8 text files as Lines.
 
     A path is a file or a folder, and holds job 0 unless it has subfolders named ``job_id=<n>``. A folder of
     ``part-*`` files, as Spark writes them, counts as one file with the folder's name; so does ``file_name=<name>``.
@@ -48,7 +52,8 @@ def _read_path(spark: SparkSession, path: str) -> DataFrame:
         schema.append("job_id bigint")
     if named_folder:
         schema.append("file_name string")
-    text = spark.read.schema(", ".join(schema)).text(path, lineSep="\n", recursiveFileLookup=len(schema) == 1)
+    reader = spark.read.schema(", ".join(schema))
+    text = reader.text(path, lineSep=_line_end(spark), recursiveFileLookup=not (job_folder or named_folder))
     return text.select(
         F.expr("job_id" if job_folder else "0L").alias("job_id"),
         (F.expr("coalesce(file_name, '')") if named_folder else _name_from_path()).alias("file_name"),
@@ -58,6 +63,13 @@ def _read_path(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _line_end(spark: SparkSession) -> str:
+    name = spark.conf.get(LINE_END_SETTING, "lf")
+    if name not in _LINE_ENDS:
+        raise ValueError(f"{LINE_END_SETTING} must be one of {', '.join(_LINE_ENDS)}, got {name}")
+    return _LINE_ENDS[name]
+
+
 def _name_from_path() -> Column:
     own_name = F.col("_metadata.file_name")
     folder_name = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
@@ -81,8 +93,8 @@ def with_position(lines: DataFrame, name: str, within: Sequence[str] = FILE) ->
 
 
 def with_line_bytes(lines: DataFrame) -> DataFrame:
-    """Add ``line_bytes``: the UTF-8 size of the line with its line feed."""
-    return lines.selectExpr("*", "octet_length(line) + 1L AS line_bytes")
+    """Add ``line_bytes``: the UTF-8 size of the line with its line end."""
+    return lines.selectExpr("*", f"octet_length(line) + {len(_line_end(lines.sparkSession))}L AS line_bytes")
 
 
 def with_byte_offset(lines: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ def shared_session():
     session = get_session(
         "matrixframe tests",
         {
-            "spark.master": "local[*]",
+            # A task may fail once, as it may on a cluster.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from matrixframe.plans.workspace import session_settings
 from matrixframe.sources import formats
-from matrixframe.sources.lines import read_lines
+from matrixframe.sources.lines import LINE_END_SETTING, read_lines
 from matrixframe.sources.sinks import write_keyed, write_matrix
 from tests.support import frame_of, rows_of, text_lines, to_numpy, tuples, write_files, written_lines
 
@@ -97,6 +97,12 @@ def test_positions_and_offsets_hold_across_splits_and_files(spark, tmp_path):
     ]
 
 
+def test_windows_line_ends_can_be_chosen_and_count_in_offsets(spark, tmp_path):
+    with session_settings(spark, {LINE_END_SETTING: "crlf"}):
+        pairs = formats.read_packed_pairs(spark, write_files(tmp_path, {"p": ["1\t2\r", "3\t4\r"]}))
+    assert tuples(pairs.select("byte_offset", "b")) == [(0, [2.0]), (5, [4.0])]
+
+
 def test_plain_matrix_rows_are_numbered_without_comments(spark, tmp_path):
     matrix = np.random.default_rng(0).uniform(-5, 5, (60, 3))
     lines = [part for line in text_lines(matrix) for part in ("# note", "  ", f" {line} # trailing")]

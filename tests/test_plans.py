@@ -29,14 +29,14 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, skewed, how):
     table = spark.range(0, 500, 2).selectExpr("id AS key", "id * 10 AS value")
-    assert tuples(salted_join(skewed, table, ["key"], ["id"], how)) == tuples(skewed.join(table, "key", how))
+    assert tuples(salted_join(skewed, table, ["key"], how, spread_by="id")) == tuples(skewed.join(table, "key", how))
 
 
 def test_salted_join_spreads_a_hot_key(spark, skewed):
     table = spark.range(500).selectExpr("id AS key")
     with workspace.session_settings(spark, PLAIN_SHUFFLES):
         assert largest_share(skewed.join(table, "key")) > 0.66
-        assert largest_share(salted_join(skewed, table, ["key"], ["id"])) < 0.25
+        assert largest_share(salted_join(skewed, table, ["key"], spread_by="id")) < 0.25
 
 
 def test_even_keys_are_not_salted(spark):
@@ -48,7 +48,7 @@ def test_balanced_join_spreads_the_pairs_of_a_key_hot_on_both_sides(spark):
     right = spark.range(1_000).selectExpr("if(id < 400, 0, id) AS key", "id AS r")
     digest = ("count(*)", "bit_xor(xxhash64(key, l, r))")
     with workspace.session_settings(spark, PLAIN_SHUFFLES):
-        pairs = balanced_join(left, right, ["key"], ["l"], ["r"])
+        pairs = balanced_join(left, right, ["key"], spread_by=("l", "r"))
         assert pairs.selectExpr(*digest).first() == left.join(right, "key").selectExpr(*digest).first()
         assert largest_share(pairs) < 0.25
 
@@ -56,9 +56,9 @@ def test_balanced_join_spreads_the_pairs_of_a_key_hot_on_both_sides(spark):
 def test_lookup_is_broadcast_only_while_it_is_small(spark, skewed, request):
     lookup = Lookup.of(spark.range(500).selectExpr("id AS key", "id * 10 AS value"), ["key"])
     with workspace.session_settings(spark, PLAIN_SHUFFLES):
-        small = lookup.join(skewed, ["id"])
+        small = lookup.join(skewed, spread_by="id")
         request.getfixturevalue("as_if_large")
-        large = lookup.join(skewed, ["id"])
+        large = lookup.join(skewed, spread_by="id")
         assert "SortMergeJoin" not in physical_plan(small)
         assert "SortMergeJoin" in physical_plan(large)
         assert tuples(small) == tuples(large)

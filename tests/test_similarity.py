@@ -29,7 +29,8 @@ def recall_of(found, matrix, k) -> float:
 def test_top_inner_products_break_ties_by_index_on_both_paths(spark, n_queries):
     random = np.random.default_rng(0)
     queries, items = random.integers(-2, 3, (n_queries, 3)) * 1.0, random.integers(-2, 3, (700, 3)) * 1.0
-    best = neighbors.top_inner_products(rows_of(spark, queries), rows_of(spark, items).repartition(3), 4)
+    stored_twice = rows_of(spark, items).union(rows_of(spark, items)).repartition(3)
+    best = neighbors.top_inner_products(rows_of(spark, queries), stored_twice, 4)
     expected = np.argsort(-queries @ items.T, axis=1, kind="stable")[:, :4]
     assert [neighbor for _, _, neighbor, _ in tuples(best)] == expected.ravel().tolist()
 
