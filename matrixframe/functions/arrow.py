@@ -6,11 +6,12 @@ import pyarrow.compute as pc
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Stack equally long lists of doubles into a matrix."""
+    """Stack equally long lists of numbers into a matrix of doubles."""
     lengths = pc.min_max(pc.list_value_length(lists)).as_py()
     if lists.null_count or lengths["min"] != lengths["max"]:
         raise ValueError("the rows of a dense matrix must be present and equally long")
-    return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), lengths["max"] or 0)
+    values = pc.list_flatten(lists).to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
+    return values.reshape(len(lists), lengths["max"] or 0)
 
 
 def to_padded_matrix(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -11,10 +11,11 @@ NULL_FIELD = r"\N"
 # Spellings of one number. Spark's cast accepts more (hexadecimal, "1d", control characters), so fields are
 # matched first. FINITE_NUMBER is ASCII decimal or scientific; STRICT_NUMBER adds the exact words NaN and Infinity;
 # LENIENT_NUMBER adds inf and infinity in any case. All allow a sign and surrounding spaces.
-_DECIMAL = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-FINITE_NUMBER = rf" *+[+-]?+{_DECIMAL} *+"
-STRICT_NUMBER = rf" *+[+-]?+(?:{_DECIMAL}|NaN|Infinity) *+"
-LENIENT_NUMBER = rf" *+[+-]?+(?:{_DECIMAL}|(?i:infinity|inf)) *+"
+# Each is an atomic group, so a long bad field cannot cause backtracking.
+_DECIMAL = r"(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+FINITE_NUMBER = rf"(?> *[+-]?{_DECIMAL} *)"
+STRICT_NUMBER = rf"(?> *[+-]?(?:{_DECIMAL}|NaN|Infinity) *)"
+LENIENT_NUMBER = rf"(?> *[+-]?(?:{_DECIMAL}|(?i:infinity|inf)) *)"
 
 
 def split_fields(line: Column | str) -> Column:

@@ -133,7 +133,7 @@ class Tiling:
             right.selectExpr(*cube, turn, "i - k0 AS k", "vec"),
             cube,
             _multiply_tiles,
-            left.selectExpr(*by, "i", "first_col AS j0", "vec").schema,
+            left.selectExpr(*by, "i", "first_col AS j0", "cast(NULL AS array<double>) AS vec").schema,
         )
         return partial if self.largest["a_cols"] <= side else _add_segments(partial, by)
 

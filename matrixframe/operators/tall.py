@@ -42,7 +42,7 @@ def times_small(rows: DataFrame, weights: np.ndarray, center: np.ndarray | None
                 product += np.outer(weight_row, block_column)
             yield pa.record_batch({"i": batch["i"], "vec": to_lists(product.T)})
 
-    return rows.select("i", "vec").mapInArrow(multiply, ROWS_SCHEMA)
+    return rows.selectExpr("bigint(i) AS i", "vec").mapInArrow(multiply, ROWS_SCHEMA)
 
 
 def project_randomly(rows: DataFrame, width: int, new_width: int, seed: int = 0) -> DataFrame:

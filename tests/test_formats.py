@@ -1,6 +1,7 @@
 """Parsing, reading and writing of the text formats. The corrupted lines are made up for the tests."""
 
 import gzip
+import itertools
 import math
 
 import numpy as np
@@ -42,6 +43,18 @@ def test_packed_lines_never_read_an_odd_last_field(spark):
     assert {line: (row.a, row.b) for line, row in parsed.items()} == expected
 
 
+def test_number_spellings_agree_with_python_on_all_short_fields(spark):
+    def as_number(field):
+        try:
+            return float(field)
+        except ValueError:
+            return None
+
+    fields = ["".join(chars) for length in range(6) for chars in itertools.product("1.e-+ ", repeat=length)]
+    parsed = parse(spark, formats.parse_vector_lines, [f"{field}\t1" for field in fields])
+    assert [parsed[f"{field}\t1"].x for field in fields] == [as_number(field) for field in fields]
+
+
 def test_very_wide_lines_are_parsed_whole(spark):
     line = "\t".join(["1"] * 200_001)
     assert len(parse(spark, formats.parse_packed_lines, [line])[line].b) == 100_000

@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from numpy.testing import assert_allclose, assert_array_equal
 
-from matrixframe.operators import dense, estimates, packed, reshape, sparse, tall, verify
+from matrixframe.operators import dense, estimates, generate, packed, reshape, sparse, tall, verify
 from matrixframe.operators.layouts import to_entries
 from tests.support import ENTRIES, entries_of, frame_of, rows_of, sparse_with_hubs, to_numpy, tuples
 
@@ -23,6 +23,15 @@ def test_all_three_products_agree(spark):
     assert_allclose(to_numpy(sparse.matmul_entries(entries_of(spark, a), entries_of(spark, b))), a @ b)
 
 
+@pytest.mark.parametrize("vec", ["vec", "cast(vec AS array<float>)", "cast(vec AS array<int>)"])
+def test_generated_rows_and_narrower_number_types_multiply_as_doubles(spark, vec):
+    rows = generate.random_matrix(spark, 6, 6).selectExpr("int(i) AS i", f"{vec} AS vec")
+    matrix = to_numpy(rows)
+    assert_allclose(to_numpy(dense.matmul(rows, rows)), matrix @ matrix, rtol=1e-12)
+    assert_allclose(to_numpy(tall.times_small(rows, matrix)), matrix @ matrix, rtol=1e-12)
+    assert_allclose(to_numpy(tall.gram_matrix(rows, 6)), matrix.T @ matrix, rtol=1e-12)
+
+
 @pytest.mark.parametrize("shape", [(11, 13, 9), (90, 2, 3), (1, 17, 1), (2, 1, 70)])
 def test_tiles_cover_any_shape(spark, shape):
     a, b = uniform(*shape[:2]), uniform(*shape[1:], seed=1)
