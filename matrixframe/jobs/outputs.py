@@ -1,5 +1,6 @@
 """What jobs return, and the stored first stage of two-stage jobs."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,8 @@ RESULT = "result"
 REPORT = "report"
 QUARANTINE = "quarantine"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class JobResult:
@@ -38,9 +41,10 @@ def first_stage(spark: SparkSession, input_paths: Sequence[str], output_path: st
     is never used.
     """
     prefix = files.join(f"{output_path.rstrip('/')}.intermediate", _fingerprint(spark, input_paths))
-    complete = files.complete_attempts(spark, prefix)
+    complete = next(files.complete_attempts(spark, prefix), None)
     if complete:
-        return complete[0]
+        _log.info("going on from the first stage in %s", complete)
+        return complete
     with files.attempt(spark, prefix) as folder:
         build(folder)
     return folder

@@ -7,6 +7,7 @@ key columns once more, so pass scans or materialized frames. It decides only whe
 ``spread_by`` names a column that varies among the rows of one key; its hash picks a row's slice.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -30,6 +31,8 @@ _COUNTED_ROWS_PER_SLICE = 20
 _SLICES_PER_TASK = 4
 _PAIRS_PER_TASK = (20_000, 20_000_000)
 
+_log = logging.getLogger(__name__)
+
 
 def _heavy_keys(loads: DataFrame, min_load: float, **metrics: Column) -> tuple[pa.Table | None, dict[str, float]]:
     """The keys whose ``_load`` exceeds a fair share, if any, with the ``_shares`` that each holds, and the ``total``.
@@ -45,6 +48,7 @@ def _heavy_keys(loads: DataFrame, min_load: float, **metrics: Column) -> tuple[p
     if totals["heaviest"] > fair_share:
         shares = F.ceil(F.col("_load") / fair_share).cast("int")
         heavy = stored.where(F.col("_load") > fair_share).withColumn("_shares", shares).drop("_load").toArrow()
+        _log.info("slicing %d keys; the heaviest has %d of %d", heavy.num_rows, totals["heaviest"], totals["total"])
     discard(stored)
     return heavy, totals
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from matrixframe.functions.arrow import to_lists, to_matrix
 from matrixframe.operators.cleaning import merge_repeats
 from matrixframe.operators.tall import ROWS_SCHEMA
-from matrixframe.solvers.pinned import Iterate, PinnedMatrix, pinned
+from matrixframe.solvers.pinned import Iterate, pinned
 from matrixframe.solvers.spectral import dominant_subspace
 
 _SWEEPS = 30
@@ -27,35 +27,34 @@ class Factors(NamedTuple):
 
 
 def nonnegative_factors(
-    entries: DataFrame, rank: int, tolerance: float = 0.002, seed: int = 0, max_steps: int = 50
+    entries: DataFrame, rank: int, tolerance: float = 0.005, seed: int = 0, max_steps: int = 50
 ) -> Factors:
     """Non-negative U and V for which U times V transposed approximates ``|A|`` on all cells, absent ones included.
 
-    Starting from the singular vectors, the two sides are solved for in turn until the gain grows by less than a
-    share ``tolerance``. Each side needs one sparse product and the other side's small Gram matrix.
+    Starting from the singular vectors, the two sides are solved for in turn. Each needs one sparse product and the
+    other side's small Gram matrix. This ends when the gain is within a share ``tolerance`` of the last one, or of
+    the summed squared singular values, which no factors of that rank can beat.
     """
     with pinned(merge_repeats(entries).withColumn("v", F.abs("v"))) as m:
         left, right = Iterate(), Iterate()
-        v, v_gram = _store_with_gram(right, _starting_factors(m, rank, seed), rank)
+        values, vectors = dominant_subspace(m, rank, _STARTING_TOLERANCE, seed)
+        v, v_gram = _store_with_gram(right, _starting_factors(vectors, len(values), rank), rank)
         gain = 0.0
         for _ in range(max_steps):
             u, u_gram = _store_with_gram(left, _solve_rows(m.times_rows(v, rank), v_gram), rank)
             v, v_gram = _store_with_gram(right, _solve_rows(m.transposed.times_rows(u, rank), u_gram), rank)
             # At a least-squares optimum, the gain equals the summed squares of the approximation.
             gain_before, gain = gain, float((u_gram * v_gram).sum())
-            if gain - gain_before <= tolerance * gain:
+            if min(gain - gain_before, values @ values - gain) <= tolerance * gain:
                 break
     return Factors(u, v, gain)
 
 
-def _starting_factors(m: PinnedMatrix, rank: int, seed: int) -> DataFrame:
-    """The positive or the negative part of each right singular vector, whichever is larger."""
-    values, vectors = dominant_subspace(m, rank, _STARTING_TOLERANCE, seed)
-    if not len(values):
-        return m.column_squares().selectExpr("i", f"array_repeat(0d, {rank}) AS vec")
-    leanings = vectors.selectExpr(*(f"sum(vec[{k}] * abs(vec[{k}]))" for k in range(len(values)))).first()
+def _starting_factors(vectors: DataFrame, found: int, rank: int) -> DataFrame:
+    """The positive or the negative part of each singular vector, whichever is larger, and zeros for those missing."""
+    leanings = vectors.selectExpr(*(f"sum(vec[{k}] * abs(vec[{k}]))" for k in range(found))).first() if found else ()
     parts = [f"greatest({1 if leaning >= 0 else -1} * vec[{k}], 0d)" for k, leaning in enumerate(leanings)]
-    return vectors.selectExpr("i", f"array({', '.join(parts + ['0d'] * (rank - len(parts)))}) AS vec")
+    return vectors.selectExpr("i", f"array({', '.join(parts + ['0d'] * (rank - found))}) AS vec")
 
 
 def _store_with_gram(state: Iterate, rows: DataFrame, rank: int) -> tuple[DataFrame, np.ndarray]:

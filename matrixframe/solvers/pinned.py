@@ -1,5 +1,6 @@
 """A sparse matrix laid out once for many products, so that each product shuffles only vectors."""
 
+import logging
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from functools import cached_property
@@ -16,6 +17,8 @@ from matrixframe.plans.workspace import discard, materialize_counted, materializ
 
 _CELLS_PER_TASK = (25_000, 2_000_000)
 
+_log = logging.getLogger(__name__)
+
 
 class PinnedMatrix:
     """Merged Entries, cached in partitions by column, with crowded columns split over several. Made by ``pinned``.
@@ -78,6 +81,7 @@ class Iterate:
         """Store the next state, and return it with the named aggregates."""
         previous = self._stored
         self._stored, values = materialize_with(state, rows=F.count("*"), **metrics)
+        _log.info("stored a step with %s", values)
         if previous is not None:
             discard(previous)
         return self._stored, values

@@ -50,8 +50,8 @@ def truncated_svd(entries: DataFrame, rank: int, tolerance: float = 0.01, seed:
     """The ``rank`` largest singular values of Entries within the relative ``tolerance``, with their vectors."""
     with pinned(merge_repeats(entries)) as a:
         values, right = dominant_subspace(a, rank, tolerance, seed)
-        images = a.times_rows(right, len(values)) if len(values) else right
-        left = images.select("i", F.zip_with("vec", F.lit(values), lambda x, value: x / value).alias("vec"))
+        scaled = F.zip_with("vec", F.lit(values), lambda x, value: x / value)
+        left = a.times_rows(right, len(values)).withColumn("vec", scaled)
         return TruncatedSvd(np.pad(values, (0, rank - len(values))), materialize(left), right)
 
 
@@ -72,7 +72,7 @@ def dominant_subspace(
         triangle = triangular_factor(both, 2 * width)
         small_basis, small_image = np.hsplit(triangle, 2)
         if not small_image.any():
-            return np.zeros(0), basis.limit(0)
+            return np.zeros(0), basis.selectExpr("i", "slice(vec, 1, 0) AS vec")
 
         to_unit = _orthonormalizer(small_basis)
         squares, rotation = np.linalg.eigh((small_basis @ to_unit).T @ (small_image @ to_unit))

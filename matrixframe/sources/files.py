@@ -23,12 +23,6 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists."""
-    file_system, hadoop_path = resolve(spark, path)
-    return file_system.exists(hadoop_path)
-
-
 def glob(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The paths that match a pattern, in name order."""
     file_system, hadoop_path = resolve(spark, pattern)
@@ -44,9 +38,12 @@ def attempt(spark: SparkSession, prefix: str) -> Iterator[str]:
     file_system.create(marker, False).close()
 
 
-def complete_attempts(spark: SparkSession, prefix_pattern: str) -> list[str]:
-    """The folders that ``attempt`` marked complete, in name order. Those of stopped runs are passed over."""
-    return [posixpath.dirname(marker) for marker in glob(spark, join(f"{prefix_pattern}.*", _COMPLETE))]
+def complete_attempts(spark: SparkSession, prefix_pattern: str) -> Iterator[str]:
+    """The folders that ``attempt`` marked complete, in falling name order. Only those that are taken get checked."""
+    file_system, pattern = resolve(spark, f"{prefix_pattern}.*")
+    for status in reversed(file_system.globStatus(pattern) or ()):
+        if file_system.exists(status.getPath().suffix(f"/{_COMPLETE}")):
+            yield status.getPath().toString()
 
 
 @contextmanager

@@ -1,8 +1,10 @@
 """Upserts into plain Parquet folders, for incremental and streaming jobs."""
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,17 +15,24 @@ from matrixframe.sources import files
 REMOVED = "removed"
 VERSION = "version"
 
-_SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+_SNAPSHOT = "snapshot"
+
+
+class _Folder(NamedTuple):
+    version: int
+    kind: str
+    path: str
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, changed by one writer in rising versions.
+    """A table with one row per key, changed by one writer in rising versions from 0 on.
 
     A version writes only its changed rows, to a new folder that counts once it is marked complete. So a stopped
     write leaves the earlier table readable, and a repeated one is recognized by its version. After every
-    ``compact_every`` versions the whole table is written afresh, which keeps reads short. Nothing is deleted.
+    ``compact_every`` versions the whole table is written as a snapshot, which keeps reads short. Nothing is deleted
+    here; the folders before the latest snapshot serve only ``history`` and reads of old versions.
     """
 
     spark: SparkSession
@@ -34,7 +43,7 @@ class KeyedTable:
 
     def last_version(self) -> int | None:
         """The latest complete version, or None before the first."""
-        return max([*self._folders(_SNAPSHOT), *self._folders(_CHANGES)], default=None)
+        return next((folder.version for folder in self._newest_first()), None)
 
     def has(self, version: int) -> bool:
         """Whether the table has reached ``version``."""
@@ -48,59 +57,60 @@ class KeyedTable:
         """
         if self.has(version):
             return False
-        snapshots = self._folders(_SNAPSHOT)
-        self._write(_CHANGES if snapshots else _SNAPSHOT, version, changes)
-        if snapshots and sum(later > max(snapshots) for later in self._folders(_CHANGES)) >= self.compact_every:
-            self._write(_SNAPSHOT, version, self.read())
+        self._write(version, _CHANGES, changes)
+        if len(self._needed()) > self.compact_every:
+            self._write(version, _SNAPSHOT, self.read())
         return True
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table's rows at the latest version, or at version ``as_of``."""
-        folders = self._snapshot_and_changes(as_of)
-        base = self._scan(folders[:1])
+        folders = self._needed(as_of)
+        base = self._scan(folders[-1:])
         if len(folders) <= 1:
-            return self._live(base)
-        changes = self._scan(folders[1:])
+            return _live(base)
+        changes = self._scan(folders[:-1])
         untouched = base.join(changes, [base[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")
-        return self._live(untouched.unionByName(changes if len(folders) == 2 else self._latest(changes)))
+        return _live(untouched.unionByName(changes if len(folders) == 2 else self._latest(changes)))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match a row of ``wanted``, which has some or all of the key columns, none null."""
-        stored = self._scan(self._snapshot_and_changes())
-        return self._live(self._latest(stored.join(wanted, wanted.columns, "left_semi")))
+        return _live(self._latest(self._scan(self._needed()).join(wanted, wanted.columns, "left_semi")))
 
     def history(self, after: int | None = None) -> DataFrame:
         """Every row committed, or those of the versions above ``after``, with ``version`` and ``removed``."""
-        first_snapshot = sorted(self._folders(_SNAPSHOT).items())[:1]
-        commits = [*first_snapshot, *self._folders(_CHANGES).items()]
-        return self._scan([folder for version, folder in commits if after is None or version > after])
+        recent = takewhile(lambda folder: after is None or folder.version > after, self._newest_first())
+        return self._scan(folder for folder in recent if folder.kind == _CHANGES)
 
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
+    def _write(self, version: int, kind: str, rows: DataFrame) -> None:
         fields = StructType.fromDDL(self.schema)
         columns = [f"cast(`{field.name}` AS {field.dataType.simpleString()})" for field in fields]
         removed = REMOVED if REMOVED in rows.columns else f"false AS {REMOVED}"
-        with files.attempt(self.spark, files.join(self.path, f"{kind}.{version}")) as folder:
+        with files.attempt(self.spark, files.join(self.path, f"{version:012d}.{kind}")) as folder:
             rows.selectExpr(*columns, f"{version}L AS {VERSION}", removed).write.parquet(folder)
 
-    def _folders(self, kind: str, as_of: int | None = None) -> dict[int, str]:
-        complete = files.complete_attempts(self.spark, files.join(self.path, f"{kind}.*"))
-        by_version = {int(posixpath.basename(folder).split(".")[1]): folder for folder in complete}
-        return {version: folder for version, folder in by_version.items() if as_of is None or version <= as_of}
-
-    def _snapshot_and_changes(self, as_of: int | None = None) -> list[str]:
-        snapshots = self._folders(_SNAPSHOT, as_of)
-        if not snapshots:
-            return []
-        base = max(snapshots)
-        return [snapshots[base], *(path for version, path in self._folders(_CHANGES, as_of).items() if version > base)]
+    def _newest_first(self) -> Iterator[_Folder]:
+        for path in files.complete_attempts(self.spark, files.join(self.path, "[0-9]*")):
+            version, kind, _ = posixpath.basename(path).split(".")
+            yield _Folder(int(version), kind, path)
+
+    def _needed(self, as_of: int | None = None) -> list[_Folder]:
+        """The folders that make up a version, newest first and back to a snapshot or to the first commit."""
+        folders = []
+        for folder in self._newest_first():
+            if as_of is None or folder.version <= as_of:
+                folders.append(folder)
+                if folder.kind == _SNAPSHOT:
+                    break
+        return folders
+
+    def _scan(self, folders: Iterable[_Folder]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, {VERSION} bigint, {REMOVED} boolean")
+        return reader.parquet(*(folder.path for folder in folders))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = (F.max_by(name, VERSION).alias(name) for name in rows.columns if name not in self.keys)
         return rows.groupBy(*self.keys).agg(*values)
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, {VERSION} bigint, {REMOVED} boolean").parquet(*folders)
 
-    @staticmethod
-    def _live(rows: DataFrame) -> DataFrame:
-        return rows.where(f"NOT {REMOVED}").drop(VERSION, REMOVED)
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where(f"NOT {REMOVED}").drop(VERSION, REMOVED)

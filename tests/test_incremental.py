@@ -31,7 +31,8 @@ def test_upserts_and_removals_match_a_dictionary_across_compactions(spark, table
         state = {**state, **{key: None if removed else value for key, value, removed in changes}}
         states.append({key: value for key, value in state.items() if value is not None})
     assert [dict(tuples(table.read(as_of=version))) for version in range(8)] == states
-    assert len(list(tmp_path.glob("table/snapshot.*"))) == 3
+    assert sorted(int(folder.name.split(".")[0]) for folder in tmp_path.glob("table/*.snapshot.*")) == [3, 6]
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
 
 
 def test_a_stopped_commit_leaves_the_table_as_it_was_and_a_repeat_is_ignored(spark, table):
