@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Part files are numbered with five digits, so only this many sort by name in the order they were written.
 MAX_TASKS = 100_000
@@ -17,3 +17,9 @@ def tasks_for(spark: SparkSession, work: float, least: int, most: int) -> int:
     """One task per core; fewer if each would get less work than ``least``, and more if it would get over ``most``."""
     per_core = min(spark.sparkContext.defaultParallelism, math.ceil(work / least))
     return min(max(per_core, math.ceil(work / most), 1), MAX_TASKS)
+
+
+def spread_over_cores(scan: DataFrame) -> DataFrame:
+    """Repartition a scan that would leave most cores idle, before heavy work on each row. Others stay as they are."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan

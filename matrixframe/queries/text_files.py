@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matrixframe.jobs import exports, matrix_files, packed_files, random_files, vector_files
 from matrixframe.operators.layouts import to_entries
 from matrixframe.operators.rates import last_by_key
+from matrixframe.plans.sizing import spread_over_cores
 from matrixframe.plans.workspace import output_or_scratch
 from matrixframe.queries import inputs
 from matrixframe.sources.formats import parse_flag_lines
@@ -14,6 +15,11 @@ from matrixframe.sources.lines import from_line_table
 from matrixframe.sources.tables import read_table
 
 
+def _lines_to_parse(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Stored text is compressed so well that a few megabytes of it keep all cores busy."""
+    return from_line_table(spread_over_cores(read_table(spark, data_dir, table)))
+
+
 def vector_lines_load(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Every vector line with its numbers and their product, after loading good and bad lines into separate tables."""
     output = output_or_scratch(spark, output_path, "vector-table")
@@ -27,7 +33,7 @@ VECTOR_LINES_LOAD_SQL = f"WITH {inputs.VECTOR_LINES_SQL} SELECT *, x * y AS prod
 def packed_product_cells(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The product cells, with row and column, of each packed input that forms a complete square product."""
     output = output_or_scratch(spark, output_path, "packed-cells")
-    lines = from_line_table(read_table(spark, data_dir, "packed_lines"))
+    lines = _lines_to_parse(spark, data_dir, "packed_lines")
     return packed_files.packed_lines_to_cells(lines, output).rows
 
 
@@ -43,7 +49,7 @@ WHERE job_id IN (
 def unpacked_operands(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The cells of the two operands behind each complete packed input, after writing them as plain matrix files."""
     output = output_or_scratch(spark, output_path, "unpacked-operands")
-    lines = from_line_table(read_table(spark, data_dir, "packed_lines"))
+    lines = _lines_to_parse(spark, data_dir, "packed_lines")
     return to_entries(packed_files.unpack_lines(lines, output).rows)
 
 
@@ -68,7 +74,7 @@ OPERAND_SHAPE_REPORT_SQL = f"WITH {inputs.MATRIX_LINES_SQL} SELECT * FROM shapes
 
 def matrix_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eighth power of each left operand file that is square and finite, by three squarings."""
-    return matrix_files.left_operand_powers(from_line_table(read_table(spark, data_dir, "matrix_lines")), exponent=8)
+    return matrix_files.left_operand_powers(_lines_to_parse(spark, data_dir, "matrix_lines"), exponent=8)
 
 
 _SQUARE_SQL = (

@@ -1,6 +1,7 @@
 """Streams give the batch result over several deliveries, restarts and replays. The logs are made up for the tests."""
 
 import datetime as dt
+import itertools
 
 import pytest
 
@@ -80,6 +81,15 @@ def test_restarts_and_a_replayed_batch_neither_lose_nor_double(spark, tmp_path,
         assert spark.read.parquet(str(folder / name)).count() == run_sql(count_sql, str(data_dir))[0][0].as_py() > 0
 
 
+def test_shuffled_logs_in_small_batches_need_only_a_wide_enough_disorder(spark, tmp_path):
+    rows = odd_rows()
+    for table, number in itertools.product(LOGS, range(DELIVERIES)):
+        write_rows(tmp_path / f"{table}.parquet/{number}.parquet", table, rows[table][number::DELIVERIES])
+    logs = (stream_table(spark, str(tmp_path), table, maxFilesPerTrigger=1) for table in LOGS)
+    rates = clicks.hourly_click_rates(*logs, str(tmp_path / "job"), disorder=dt.timedelta(days=30)).catch_up()
+    assert_same_rows(rates, run_sql(sql.HOURLY_CLICK_RATES_SQL, str(tmp_path)))
+
+
 def test_records_beyond_the_allowed_disorder_are_reported(spark, tmp_path):
     def deliver(number, time):
         impression = (number, number, "s", "a", time, time)
