@@ -21,6 +21,9 @@ from matrixframe.plans.sizing import task_count
 from matrixframe.plans.skew import Lookup
 from matrixframe.plans.workspace import materialize
 
+# A cube is named by its band of A's rows, its first inner index and its first column of B.
+_CUBE = ("band", "k0", "first_col")
+
 _MIN_SIDE = 128
 _MAX_SIDE = 2_048
 
@@ -109,44 +112,44 @@ class Tiling:
         Rows may be missing or short: the result has a cell wherever some ``k`` has both ``A[i,k]`` and ``B[k,j]``.
         NaN and infinities carry through as in double arithmetic.
         """
-        side, by = self.side, self.by
+        left, right = self._send_to_cubes(a, b)
+        schema = left.selectExpr(*self.by, "i", "first_col AS j0", "cast(NULL AS array<double>) AS vec").schema
+        partial = apply_to_block_pairs(left, right, [*self.by, *_CUBE], _multiply_tiles, schema)
+        return partial if self.largest["a_cols"] <= self.side else _add_segments(partial, self.by)
+
+    def power(self, segments: DataFrame, exponent: int) -> DataFrame:
+        """Raise square Segments to a positive power by repeated squaring."""
+        if exponent < 1:
+            raise ValueError(f"exponent must be at least 1, got {exponent}")
+        if exponent == 1:
+            return segments
+        if exponent % 2:
+            return self.multiply(materialize(self.power(segments, exponent - 1)), segments)
+        root = materialize(self.power(segments, exponent // 2))
+        return self.multiply(root, root)
+
+    def _send_to_cubes(self, a: DataFrame, b: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Copy each Segment of A for every tile across B, and each Segment of B for every band of A's rows."""
+        side = self.side
         # A band of narrow rows may be taller than `side`. Rows are dealt to bands by hash, so indices may have gaps.
         row_cost = f"least(greatest(a_cols, b_cols, {_RECORD_OVERHEAD}), {side})"
         bands = f"greatest(ceil(a_rows * {row_cost} / {side * side}), 1)"
-        left = self._with_shape(a, "b_cols").selectExpr(
+        left = self._with_shape(a, copied_along="b_cols").selectExpr(
             "*",
             f"pmod(xxhash64(i), {bands}) AS band",
             "j0 AS k0",
             f"explode(sequence(0L, greatest(b_cols - 1, 0), {side}L)) AS first_col",
         )
-        right = self._with_shape(b, "a_rows").selectExpr(
+        right = self._with_shape(b, copied_along="a_rows").selectExpr(
             "*",
             f"explode(sequence(0L, {bands} - 1)) AS band",
             f"bigint(i - pmod(i, {side})) AS k0",
             "j0 AS first_col",
         )
-        cube = [*by, "band", "k0", "first_col"]
-        slab = f"(first_col * ceil(a_cols / {side}) + k0) div {side}"
-        turn = f"hash({', '.join(by) or 0}) + {slab} * {bands} + band AS turn"
-        partial = apply_to_block_pairs(
-            left.selectExpr(*cube, turn, "i", "vec"),
-            right.selectExpr(*cube, turn, "i - k0 AS k", "vec"),
-            cube,
-            _multiply_tiles,
-            left.selectExpr(*by, "i", "first_col AS j0", "cast(NULL AS array<double>) AS vec").schema,
-        )
-        return partial if self.largest["a_cols"] <= side else _add_segments(partial, by)
-
-    def power(self, segments: DataFrame, exponent: int) -> DataFrame:
-        """Raise square Segments to a positive power by repeated squaring."""
-        if exponent < 1:
-            raise ValueError(f"exponent must be at least 1, got {exponent}")
-        if exponent == 1:
-            return segments
-        if exponent % 2:
-            return self.multiply(materialize(self.power(segments, exponent - 1)), segments)
-        root = materialize(self.power(segments, exponent // 2))
-        return self.multiply(root, root)
+        first_turn = f"hash({', '.join(self.by)})" if self.by else "0"
+        tile_of_b = f"(first_col * ceil(a_cols / {side}) + k0) div {side}"
+        cube = [*self.by, *_CUBE, f"{first_turn} + {tile_of_b} * {bands} + band AS turn"]
+        return left.selectExpr(*cube, "i", "vec"), right.selectExpr(*cube, "i - k0 AS k", "vec")
 
     def _with_shape(self, segments: DataFrame, copied_along: str) -> DataFrame:
         if self.shapes:
@@ -177,7 +180,7 @@ def _multiply_tiles(left: pa.Table, right: pa.Table) -> pa.Table:
     lengths = np.maximum.accumulate(reach)[a_lengths]
     with np.errstate(invalid="ignore", over="ignore"):
         product = a[:, k] @ b
-    places = left.drop_columns(["band", "k0", "first_col", "turn", "vec"]).append_column("j0", left["first_col"])
+    places = left.drop_columns([*_CUBE, "turn", "vec"]).append_column("j0", left["first_col"])
     return places.append_column("vec", to_lists(product, lengths)).filter(lengths > 0)
 
 

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from matrixframe.functions.numeric import hashed_uniform
 from matrixframe.plans.sizing import tasks_for
 
+# The default range of generated numbers.
 LOW = -5.0
 HIGH = 5.0
 
+# The least and the most that one task should get.
 _NUMBERS_PER_TASK = (10_000, 8_000_000)
 
 

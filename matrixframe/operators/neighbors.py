@@ -22,7 +22,10 @@ from matrixframe.plans.workspace import materialize_counted
 MAX_BLOCK_ROWS = 32_768
 
 _MAX_TRAVELLING_QUERIES = 1_024
+
+# Scores are searched several times over, so they come in chunks that fit in the processor's cache.
 _SCORES_AT_ONCE = 1 << 18
+_MIN_QUERIES_AT_ONCE = 64
 
 
 def unit_rows(rows: DataFrame) -> DataFrame:
@@ -116,24 +119,35 @@ def _best_in_block(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
         return found[0]
 
     stored = to_matrix(items["vec"])
-    _, first, group = np.unique(stored.view(f"V{stored[0].nbytes}").ravel(), return_index=True, return_inverse=True)
-    copies = np.flatnonzero(first[group] != np.arange(len(stored)))
-    for chunk in queries.to_batches(max(_SCORES_AT_ONCE // len(stored), 64)):
+    copies, originals = _equal_rows(stored)
+    for chunk in queries.to_batches(max(_SCORES_AT_ONCE // len(stored), _MIN_QUERIES_AT_ONCE)):
         asking = to_matrix(chunk["vec"]).reshape(chunk.num_rows, stored.shape[1])
         scores = asking @ stored.T
-        # The last digit of a matrix product depends on a row's position. Copies must tie exactly, so they share one
-        # score here, and the scores that are returned are computed again pair by pair.
-        scores[:, copies] = scores[:, first[group[copies]]]
+        # The last digit of a matrix product depends on a row's position. Equal rows must tie exactly, so they share
+        # one score here, and the scores that are returned are computed again pair by pair.
+        scores[:, copies] = scores[:, originals]
         if "skip" in chunk.column_names:
-            places = pc.index_in(pc.list_flatten(chunk["skip"]), items["i"].combine_chunks())
-            owners = pc.list_parent_indices(chunk["skip"]).filter(places.is_valid())
-            scores[owners.to_numpy(), places.drop_null().to_numpy()] = -np.inf
+            scores[_skipped_places(chunk["skip"], items["i"])] = -np.inf
         rows, best = _take_best(scores, k)
         exact = (asking[rows] * stored[best]).sum(axis=1)
         found.append(pa.table({"i": chunk["i"].take(rows), "neighbor": items["i"].take(best), "score": exact}))
     return pa.concat_tables(found)
 
 
+def _equal_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that equal an earlier one, and that earlier row for each."""
+    as_bytes = matrix.view(f"V{matrix[0].nbytes}").ravel()
+    _, first, group = np.unique(as_bytes, return_index=True, return_inverse=True)
+    copies = np.flatnonzero(first[group] != np.arange(len(matrix)))
+    return copies, first[group[copies]]
+
+
+def _skipped_places(skip: pa.ListArray, item_ids: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of each query's skipped items among the scores."""
+    columns = pc.index_in(pc.list_flatten(skip), item_ids.combine_chunks())
+    return pc.list_parent_indices(skip).filter(columns.is_valid()).to_numpy(), columns.drop_null().to_numpy()
+
+
 def _take_best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and column of the ``k`` greatest scores above minus infinity in each row. Overwrites ``scores``."""
     everyone = np.arange(len(scores))

@@ -17,6 +17,8 @@ from matrixframe.plans.skew import Lookup, PairGrid
 from matrixframe.plans.workspace import materialize
 
 _NUMBERS_PER_UNIT = 1 << 18
+
+# The least and the most that one task should get.
 _NUMBERS_PER_TASK = (1, 1 << 24)
 
 

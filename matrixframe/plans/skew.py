@@ -29,6 +29,8 @@ MIN_SLICE_ROWS = 2_000
 _COUNTED_ROWS_PER_SLICE = 20
 
 _SLICES_PER_TASK = 4
+
+# The least and the most that one task should get.
 _PAIRS_PER_TASK = (20_000, 20_000_000)
 
 _log = logging.getLogger(__name__)

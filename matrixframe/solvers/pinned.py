@@ -15,6 +15,7 @@ from matrixframe.plans.sizing import tasks_for
 from matrixframe.plans.skew import HotKeys
 from matrixframe.plans.workspace import discard, materialize_counted, materialize_with, session_settings
 
+# The least and the most that one task should get.
 _CELLS_PER_TASK = (25_000, 2_000_000)
 
 _log = logging.getLogger(__name__)

@@ -98,5 +98,8 @@ def with_line_bytes(lines: DataFrame) -> DataFrame:
 
 
 def with_byte_offset(lines: DataFrame) -> DataFrame:
-    """Add ``byte_offset``: the ``line_bytes`` of the file's earlier lines. Materialize the Lines first."""
+    """Add ``byte_offset``: the ``line_bytes`` of the file's earlier lines. Materialize the Lines first.
+
+    A byte-order mark is dropped when a file is read, and is not counted.
+    """
     return with_running_total(lines, "byte_offset", "line_bytes", group=FILE, block=["block"], order="place")

@@ -42,6 +42,16 @@ def test_excluded_pairs_are_passed_over(spark):
     assert tuples(best.select("i", "place", "neighbor")) == [(0, 1, 0), (1, 1, 599), (1, 2, 597)]
 
 
+def test_exclusions_stay_with_their_query_across_chunks_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "MAX_BLOCK_ROWS", 16)
+    monkeypatch.setattr(neighbors, "_SCORES_AT_ONCE", 1)
+    monkeypatch.setattr(neighbors, "_MIN_QUERIES_AT_ONCE", 3)
+    queries, items = rows_of(spark, np.ones((40, 1))), rows_of(spark, np.arange(40.0)[:, None])
+    exclude = frame_of(spark, "i bigint, neighbor bigint", [(i, n) for i in range(40) for n in range(i + 1, 40)])
+    best = neighbors.top_inner_products(queries, items, 1, exclude)
+    assert tuples(best.select("i", "neighbor")) == [(i, i) for i in range(40)]
+
+
 def test_exact_neighbours_rank_copies_by_index(spark):
     matrix = np.random.default_rng(0).standard_normal((700, 37))
     matrix[::3] = matrix[0]
