@@ -66,7 +66,12 @@ class StoredVectorProduct:
             self.table.commit(version, times_vector(self._store.entries(self._operand), self._vector))
         elif behind < version:
             with scratch_scope(self.table.spark):
-                touched = materialize(self._store.changed(self._operand, behind).select("i").distinct())
-                cells = materialize(self._store.entries(self._operand, touched))
-                changes = touched.join(times_vector(cells, self._vector), "i", "left")
-                self.table.commit(version, changes.selectExpr("*", f"n_cells IS NULL AS {REMOVED}"))
+                self._merge_touched(behind, version)
+
+    def _merge_touched(self, behind: int, version: int) -> None:
+        touched = materialize(self._store.changed(self._operand, behind).select("i").distinct())
+        cells = materialize(self._store.entries(self._operand, touched))
+        # Picking out the components that these rows need spares each small batch a shuffle of the whole vector.
+        needed = Lookup.of(cells.selectExpr("j AS i").distinct(), ["i"]).join(self._vector, "left_semi", spread_by="v")
+        changes = touched.join(times_vector(cells, needed), "i", "left")
+        self.table.commit(version, changes.selectExpr("*", f"n_cells IS NULL AS {REMOVED}"))

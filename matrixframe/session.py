@@ -1,6 +1,8 @@
-"""A Spark session for the command line. The library itself works with any session."""
+"""Starting a Spark session for the command line, and changing settings for a while. Any session will do otherwise."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +12,36 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each setting that is changed right now: its own value, and then that of every block that is still open.
+_values: dict[tuple[SparkSession, str], list[str | None]] = {}
+_values_lock = threading.Lock()
+
 
 def get_session(app_name: str = "matrixframe", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the active session or start one. Master, memory and shared folder come from ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block. They are restored even if blocks of two threads overlap."""
+    with ExitStack() as restore:
+        for key, value in settings.items():
+            with _values_lock:
+                own_value = spark.conf.get(key, None)
+                spark.conf.set(key, value)
+                _values.setdefault((spark, key), [own_value]).append(value)
+            restore.callback(_withdraw, spark, key, value)
+        yield
+
+
+def _withdraw(spark: SparkSession, key: str, value: str) -> None:
+    with _values_lock:
+        values = _values[spark, key]
+        del values[values.index(value, 1)]
+        if len(values) == 1:
+            del _values[spark, key]
+        if values[-1] is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, values[-1])

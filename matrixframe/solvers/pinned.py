@@ -13,7 +13,8 @@ from matrixframe.functions.numeric import weighted_vector_sum
 from matrixframe.operators.reshape import transpose
 from matrixframe.plans.sizing import tasks_for
 from matrixframe.plans.skew import HotKeys
-from matrixframe.plans.workspace import discard, materialize_counted, materialize_with, session_settings
+from matrixframe.plans.workspace import discard, materialize_counted, materialize_with
+from matrixframe.session import session_settings
 
 # The least and the most that one task should get.
 _CELLS_PER_TASK = (25_000, 2_000_000)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matrixframe.plans.ordering import with_row_number, with_running_total
-from matrixframe.plans.workspace import session_settings
+from matrixframe.session import session_settings
 from matrixframe.sources import files
 
 JOB = ("job_id",)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matrixframe.functions.text import NULL_FIELD, TAB, format_numbers
 from matrixframe.plans.sizing import MAX_TASKS, task_count
-from matrixframe.plans.workspace import session_settings
+from matrixframe.session import session_settings
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from matrixframe.plans.workspace import session_settings
+from matrixframe.session import session_settings
 from matrixframe.sources import files
 
 # Used unless the session has chosen otherwise.

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
-from matrixframe.plans.workspace import session_settings
+from matrixframe.session import session_settings
 from matrixframe.sources import formats
 from matrixframe.sources.lines import LINE_END_SETTING, read_lines
 from matrixframe.sources.sinks import write_keyed, write_matrix

@@ -1,5 +1,6 @@
 """Skew-proof joins, distributed ordering and stored steps."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from matrixframe.plans import workspace
 from matrixframe.plans.ordering import sort_by_key, top_k_per_group, with_running_total
 from matrixframe.plans.skew import HotKeys, Lookup, balanced_join, salted_join
+from matrixframe.session import session_settings
 from tests.support import physical_plan, tuples
 
 PLAIN_SHUFFLES = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -34,7 +36,7 @@ def test_salted_join_equals_a_plain_join(spark, skewed, how):
 
 def test_salted_join_spreads_a_hot_key(spark, skewed):
     table = spark.range(500).selectExpr("id AS key")
-    with workspace.session_settings(spark, PLAIN_SHUFFLES):
+    with session_settings(spark, PLAIN_SHUFFLES):
         assert largest_share(skewed.join(table, "key")) > 0.66
         assert largest_share(salted_join(skewed, table, ["key"], spread_by="id")) < 0.25
 
@@ -47,7 +49,7 @@ def test_balanced_join_spreads_the_pairs_of_a_key_hot_on_both_sides(spark):
     left = spark.range(900).selectExpr("if(id < 600, 0, id) AS key", "id AS l")
     right = spark.range(1_000).selectExpr("if(id < 400, 0, id) AS key", "id AS r")
     digest = ("count(*)", "bit_xor(xxhash64(key, l, r))")
-    with workspace.session_settings(spark, PLAIN_SHUFFLES):
+    with session_settings(spark, PLAIN_SHUFFLES):
         pairs = balanced_join(left, right, ["key"], spread_by=("l", "r"))
         assert pairs.selectExpr(*digest).first() == left.join(right, "key").selectExpr(*digest).first()
         assert largest_share(pairs) < 0.25
@@ -55,7 +57,7 @@ def test_balanced_join_spreads_the_pairs_of_a_key_hot_on_both_sides(spark):
 
 def test_lookup_is_broadcast_only_while_it_is_small(spark, skewed, request):
     lookup = Lookup.of(spark.range(500).selectExpr("id AS key", "id * 10 AS value"), ["key"])
-    with workspace.session_settings(spark, PLAIN_SHUFFLES):
+    with session_settings(spark, PLAIN_SHUFFLES):
         small = lookup.join(skewed, spread_by="id")
         request.getfixturevalue("as_if_large")
         large = lookup.join(skewed, spread_by="id")
@@ -71,7 +73,7 @@ def test_running_total_continues_across_blocks_and_restarts_per_group(spark):
 
 
 def test_sort_by_key_is_stable_and_splits_a_hot_key(spark, skewed):
-    with workspace.session_settings(spark, PLAIN_SHUFFLES):
+    with session_settings(spark, PLAIN_SHUFFLES):
         ordered = sort_by_key(skewed, "key").withColumn("part", F.spark_partition_id()).collect()
     assert [row[:2] for row in ordered] == tuples(skewed)
     assert len({row.part for row in ordered if row.key == 0}) >= 4
@@ -83,6 +85,17 @@ def test_top_k_is_limited_before_the_shuffle(skewed):
     assert "Partial" in physical_plan(best)
 
 
+def test_settings_are_restored_after_overlapping_blocks(spark):
+    key = "spark.sql.shuffle.partitions"
+    first, second = ExitStack(), ExitStack()
+    first.enter_context(session_settings(spark, {key: "2"}))
+    second.enter_context(session_settings(spark, {key: "3"}))
+    first.close()
+    assert spark.conf.get(key) == "3"
+    second.close()
+    assert spark.conf.get(key) == "8"
+
+
 def folder_of(stored) -> Path:
     return Path(urlparse(stored.inputFiles()[0]).path).parent
 
