@@ -57,6 +57,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = names.add_parser(name, **_help_for(function))
         command.add_argument("data_dir")
         command.add_argument("output_path")
+        command.add_argument("--details-path", help="a folder for what else the query writes or keeps between runs")
     return parser
 
 

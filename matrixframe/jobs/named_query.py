@@ -25,11 +25,19 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output_path: str) -> JobResult:
-    """Write a ready-made query's rows as a Parquet table. What else the query writes goes to ``details``."""
+def run_query(
+    spark: SparkSession, name: str, data_dir: str, output_path: str, details_path: str | None = None
+) -> JobResult:
+    """Write a ready-made query's rows as a Parquet table.
+
+    What else the query writes goes to the output's ``details``, or to ``details_path``. Streams and updates that are
+    given the same one again go on from where they stopped.
+    """
     query = available_queries()[name]
     with files.new_folder(spark, output_path) as draft:
-        writes = "output_path" in inspect.signature(query).parameters
-        rows = query(spark, data_dir, files.join(draft, "details")) if writes else query(spark, data_dir)
+        if "output_path" in inspect.signature(query).parameters:
+            rows = query(spark, data_dir, details_path or files.join(draft, "details"))
+        else:
+            rows = query(spark, data_dir)
         write_table(rows, files.join(draft, RESULT))
     return JobResult(published(rows, output_path, RESULT))
