@@ -61,7 +61,8 @@ def dominant_subspace(
     """Up to ``rank`` nonzero singular values and their right vectors, by shifted subspace iteration.
 
     Each step multiplies a basis by A transposed times A, and one QR pass over basis and image side by side yields
-    everything else in small matrices. It stops when the residual of every wanted vector proves the tolerance.
+    everything else in small matrices. It stops when the residuals show every wanted value to be within the tolerance
+    of a true one.
     """
     width = rank + _SPARE_DIRECTIONS
     bases, pairs = Iterate(), Iterate()

@@ -23,10 +23,16 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def glob(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The paths that match a pattern, in name order."""
+def glob(spark: SparkSession, pattern: str, reverse: bool = False) -> Iterator[str]:
+    """The paths that match a pattern, in name order. Each is fetched from the JVM only when it is taken."""
     file_system, hadoop_path = resolve(spark, pattern)
-    return (status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ())
+    found = file_system.globStatus(hadoop_path) or ()
+    return (status.getPath().toString() for status in (reversed(found) if reverse else found))
+
+
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path or pattern."""
+    return any(glob(spark, pattern))
 
 
 @contextmanager
@@ -40,10 +46,8 @@ def attempt(spark: SparkSession, prefix: str) -> Iterator[str]:
 
 def complete_attempts(spark: SparkSession, prefix_pattern: str) -> Iterator[str]:
     """The folders that ``attempt`` marked complete, in falling name order. Only those that are taken get checked."""
-    file_system, pattern = resolve(spark, f"{prefix_pattern}.*")
-    for status in reversed(file_system.globStatus(pattern) or ()):
-        if file_system.exists(status.getPath().suffix(f"/{_COMPLETE}")):
-            yield status.getPath().toString()
+    folders = glob(spark, f"{prefix_pattern}.*", reverse=True)
+    return (folder for folder in folders if exists(spark, join(folder, _COMPLETE)))
 
 
 @contextmanager

@@ -5,6 +5,7 @@ independent input. Within a file, lines are in the order of ``(block, place)``,
 task, so even a huge file can be numbered in parallel.
 """
 
+import posixpath
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from functools import reduce
@@ -43,10 +44,10 @@ def listing_in_bulk(spark: SparkSession) -> AbstractContextManager:
 
 
 def _read_path(spark: SparkSession, path: str) -> DataFrame:
-    if next(files.glob(spark, path), None) is None:
+    if not files.exists(spark, path):
         raise FileNotFoundError(f"no such input: {path}")
-    job_folder = next(files.glob(spark, files.join(path, "job_id=*")), None)
-    named_folder = next(files.glob(spark, files.join(job_folder or path, "file_name=*")), None)
+    job_folder = _first_subfolder(spark, path, "job_id=")
+    named_folder = _first_subfolder(spark, job_folder or path, "file_name=")
     schema = ["value string"]
     if job_folder:
         schema.append("job_id bigint")
@@ -57,12 +58,24 @@ def _read_path(spark: SparkSession, path: str) -> DataFrame:
     return text.select(
         F.expr("job_id" if job_folder else "0L").alias("job_id"),
         (F.expr("coalesce(file_name, '')") if named_folder else _name_from_path()).alias("file_name"),
-        F.expr("struct(_metadata.file_name AS part, _metadata.file_block_start AS start) AS block"),
+        F.expr("struct(_metadata.file_path AS path, _metadata.file_block_start AS start) AS block"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
     )
 
 
+def _first_subfolder(spark: SparkSession, folder: str, prefix: str) -> str | None:
+    """The first subfolder whose name has a prefix. Files beside such folders are refused, as Spark would skip them."""
+    first = next(files.glob(spark, files.join(folder, f"{prefix}*")), None)
+    if first:
+        # Names with one prefix sort together, so any other name would come first or last.
+        for reverse in (False, True):
+            outermost = next(files.glob(spark, files.join(folder, "[!_.]*"), reverse))
+            if not posixpath.basename(outermost).startswith(prefix):
+                raise ValueError(f"{outermost} lies outside the {prefix}* folders")
+    return first
+
+
 def _line_end(spark: SparkSession) -> str:
     name = spark.conf.get(LINE_END_SETTING, "lf")
     if name not in _LINE_ENDS:

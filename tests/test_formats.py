@@ -98,6 +98,17 @@ def test_job_and_file_come_from_the_path(spark, tmp_path, path, job_id, file_nam
     assert tuples(lines.select("job_id", "file_name", "line")) == [(job_id, file_name, "text")]
 
 
+def test_plain_files_and_part_folders_can_stand_side_by_side(spark, tmp_path):
+    contents = {"job_id=1/ma.csv": ["a"], "job_id=1/mb.csv/part-0": ["b"], "job_id=2/mb.csv/part-0": ["c"]}
+    lines = read_lines(spark, write_files(tmp_path, contents)).select("job_id", "file_name", "line")
+    assert tuples(lines) == [(1, "ma.csv", "a"), (1, "mb.csv", "b"), (2, "mb.csv", "c")]
+
+
+def test_a_file_outside_the_job_folders_is_not_passed_over_in_silence(spark, tmp_path):
+    with pytest.raises(ValueError, match="stray.csv"):
+        read_lines(spark, write_files(tmp_path, {"job_id=1/ma.csv": ["a"], "stray.csv": ["b"]}))
+
+
 def test_positions_and_offsets_hold_across_splits_and_files(spark, tmp_path):
     lines = [f"{n}\t1\t{'é' * (n % 7)}" for n in range(400)]
     folder = write_files(tmp_path, {"a.csv": lines[:250], "b.csv": lines[250:]})

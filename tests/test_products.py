@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from numpy.testing import assert_allclose, assert_array_equal
 
 from matrixframe.operators import dense, estimates, generate, packed, reshape, sparse, tall, verify
-from matrixframe.operators.layouts import to_entries
+from matrixframe.operators.layouts import to_entries, to_segments
 from tests.support import ENTRIES, entries_of, frame_of, rows_of, sparse_with_hubs, to_numpy, tuples
 
 
@@ -82,6 +82,13 @@ def test_shapes_that_do_not_fit_are_refused(spark):
             operator(wide, wide)
 
 
+def test_segments_of_a_known_shape_multiply_without_ever_being_rows(spark):
+    a, b = uniform(3, 300), uniform(300, 140, seed=1)
+    tiling = dense.Tiling.for_shape(spark, 3, 300, 140)
+    left, right = (to_segments(entries_of(spark, matrix), tiling.side) for matrix in (a, b))
+    assert_allclose(to_numpy(tiling.multiply(left, right)), a @ b)
+
+
 def test_matrix_power(spark):
     a = uniform(6, 6)
     assert_allclose(to_numpy(dense.matrix_power(rows_of(spark, a), 5, side=4)), np.linalg.matrix_power(a, 5))

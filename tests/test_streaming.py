@@ -90,6 +90,22 @@ def test_shuffled_logs_in_small_batches_need_only_a_wide_enough_disorder(spark,
     assert_same_rows(rates, run_sql(sql.HOURLY_CLICK_RATES_SQL, str(tmp_path)))
 
 
+@pytest.mark.parametrize("build", [clicks.match_clicks, clicks.hourly_click_rates])
+def test_the_join_frees_the_state_of_both_logs(spark, tmp_path, build):
+    for number, time in enumerate([START, at(days=10), at(days=11)]):
+        impression = (number, number, "s", "a", time, time)
+        write_rows(tmp_path / f"impression_log.parquet/{number}", "impression_log", [impression])
+        write_rows(tmp_path / f"click_log.parquet/{number}", "click_log", [(-1, time, time)])
+        logs = (stream_table(spark, str(tmp_path), table) for table in LOGS)
+        queries = build(*logs, str(tmp_path / "job")).start(availableNow=True)
+        for query in queries:
+            query.awaitTermination()
+
+    freed = {state.operatorName: state.numRowsRemoved for state in queries[0].lastProgress.stateOperators}
+    # The first impression, and the first click under each of its two hours.
+    assert freed["symmetricHashJoin"] == 3
+
+
 def test_records_beyond_the_allowed_disorder_are_reported(spark, tmp_path):
     def deliver(number, time):
         impression = (number, number, "s", "a", time, time)
