@@ -9,20 +9,31 @@ from matrixframe.functions.numeric import inner_product, weighted_vector_sum
 from matrixframe.operators.cleaning import merge_repeats
 from matrixframe.plans.ordering import top_k_per_group
 from matrixframe.plans.skew import HotKeys, PairGrid, salted_join
+from matrixframe.plans.workspace import materialize
+
+# A product with more terms per input record than this may owe them to repeats of a cell. Merging those in a step of
+# its own costs little in comparison, and lets the join be sized by its true work.
+_MERGE_FIRST_ABOVE = 50
 
 
 def matmul_entries(a: DataFrame, b: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The product of two Entries. It has a cell wherever some ``k`` has both ``A[i,k]`` and ``B[k,j]`` stored."""
-    left, right = a.selectExpr(*by, "i", "j AS k", "v AS a"), b.selectExpr(*by, "i AS k", "j", "v AS b")
-    grid = PairGrid.measure(left, right, [*by, "k"])
-    left, right = grid.place(left, right, spread_by=("i", "j"))
-    if grid.tasks:
+    grid = PairGrid.measure(*_by_inner_index(a, b, by), [*by, "k"])
+    if grid.expansion > _MERGE_FIRST_ABOVE:
+        a, b = materialize(merge_repeats(a, by)), materialize(merge_repeats(b, by))
+        grid = PairGrid.measure(*_by_inner_index(a, b, by), [*by, "k"])
+    left, right = grid.place(*_by_inner_index(a, b, by), spread_by=("i", "j"))
+    if grid.expansion > 1:
         # Repeats of a cell are added before they multiply. Both sides are partitioned already, so this moves nothing.
         left = left.groupBy(*grid.join_keys, "i").agg(F.sum("a").alias("a"))
         right = right.groupBy(*grid.join_keys, "j").agg(F.sum("b").alias("b"))
     return left.join(right, grid.join_keys).groupBy(*by, "i", "j").agg(F.expr("sum(a * b) AS v"))
 
 
+def _by_inner_index(a: DataFrame, b: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    return a.selectExpr(*by, "i", "j AS k", "v AS a"), b.selectExpr(*by, "i AS k", "j", "v AS b")
+
+
 def times_vector(entries: DataFrame, vector: DataFrame) -> DataFrame:
     """Entries times a Vector, as ``(i, n_cells, v)`` for every row with a record; ``n_cells`` counts its records."""
     terms = salted_join(entries, vector.selectExpr("i AS j", "v AS x"), ["j"], "left", spread_by="i")

@@ -142,12 +142,13 @@ class Lookup:
 class PairGrid:
     """Layout of a many-to-many join. The pairs of a heavy key are cut into a grid, one rectangle per slice.
 
-    ``tasks`` is None if the join yields no more pairs than it takes in rows; Spark can then size it by itself.
+    ``expansion`` is the pairs that come out per row that goes in. Up to 1, Spark can size the shuffle by itself.
     """
 
     keys: list[str]
     grids: DataFrame | None
-    tasks: int | None
+    expansion: float
+    tasks: int
 
     @classmethod
     def measure(cls, left: DataFrame, right: DataFrame, keys: Sequence[str], pair_cost: int = 1) -> "PairGrid":
@@ -155,18 +156,18 @@ class PairGrid:
         sides = left.selectExpr(*keys, "1 AS _left").union(right.selectExpr(*keys, "0"))
         counts = sides.groupBy(*keys).agg(F.expr("double(sum(_left)) AS _left"), F.expr("sum(1 - _left) AS _right"))
         loads = counts.selectExpr("*", f"_left * _right * {pair_cost} + _left + _right AS _load")
-        expands = F.expr("sum(_load) > 2 * sum(_left + _right)")
-        heavy, totals = _heavy_keys(loads, max(MIN_SLICE_ROWS, 2 * pair_cost), expands=expands)
-        tasks = tasks_for(left.sparkSession, totals["total"], *_PAIRS_PER_TASK) if totals["expands"] else None
+        pairs_per_row = F.expr("coalesce(sum(_load) / sum(_left + _right) - 1, 0)")
+        heavy, totals = _heavy_keys(loads, max(MIN_SLICE_ROWS, 2 * pair_cost), expansion=pairs_per_row)
+        tasks = tasks_for(left.sparkSession, totals["total"], *_PAIRS_PER_TASK)
         if heavy is None:
-            return cls(list(keys), None, tasks)
+            return cls(list(keys), None, totals["expansion"], tasks)
 
         # Rectangles are as square as they can be, which replicates the fewest rows.
         n_left, n_right, shares = (heavy[name].to_numpy() for name in ("_left", "_right", "_shares"))
         down = np.clip(np.rint(np.sqrt(shares * (n_left + 1) / (n_right + 1))), 1, shares)
         grids = heavy.select(keys).append_column("_down", pa.array(down, pa.int32()))
         grids = grids.append_column("_across", pa.array(np.ceil(shares / down), pa.int32()))
-        return cls(list(keys), F.broadcast(left.sparkSession.createDataFrame(grids)), tasks)
+        return cls(list(keys), F.broadcast(left.sparkSession.createDataFrame(grids)), totals["expansion"], tasks)
 
     @property
     def join_keys(self) -> list[str]:
@@ -190,7 +191,7 @@ class PairGrid:
                 .withColumn(f"{replicate}_slice", _every_slice(replicate))
                 .drop(scatter, replicate)
             )
-        return side.repartition(self.tasks, *self.join_keys) if self.tasks else side
+        return side.repartition(self.tasks, *self.join_keys) if self.expansion > 1 else side
 
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], *, spread_by: tuple[str, str]) -> DataFrame:

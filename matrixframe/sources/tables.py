@@ -41,6 +41,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str | int) -> DataFrame:
     """Read a table as a stream that also picks up files added later, with options such as ``maxFilesPerTrigger``."""
+    if not files.exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(f"no such table: {table_path(data_dir, name)}")
     # The file source rejects the plain path of a single file, but takes a pattern that matches only that file.
     pattern = files.join(data_dir, f"{{{name}}}.parquet")
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)

@@ -118,6 +118,11 @@ def test_sparse_products_with_a_hub_on_both_sides(spark, as_if_large):
     assert_allclose(to_numpy(masked), (x @ x.T) * (a != 0))
 
 
+def test_repeats_of_one_cell_on_both_sides_are_added_before_they_multiply(spark):
+    copies = spark.range(1_000_000).selectExpr("7L AS i", "7L AS j", "1d AS v")
+    assert tuples(sparse.matmul_entries(copies, copies)) == [(7, 7, 1e12)]
+
+
 def test_equal_rows_get_equal_products_wherever_they_stand(spark):
     matrix, weights = np.tile(uniform(1, 37), (101, 1)), uniform(37, 5, seed=1)
     product = to_numpy(tall.times_small(rows_of(spark, matrix).repartition(7), weights))

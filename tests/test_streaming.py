@@ -81,6 +81,11 @@ def test_restarts_and_a_replayed_batch_neither_lose_nor_double(spark, tmp_path,
         assert spark.read.parquet(str(folder / name)).count() == run_sql(count_sql, str(data_dir))[0][0].as_py() > 0
 
 
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        stream_table(spark, str(tmp_path), "flag_lines")
+
+
 def test_shuffled_logs_in_small_batches_need_only_a_wide_enough_disorder(spark, tmp_path):
     rows = odd_rows()
     for table, number in itertools.product(LOGS, range(DELIVERIES)):
