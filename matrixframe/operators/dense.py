@@ -69,17 +69,19 @@ class Tiling:
     """How products of known shapes are cut into cubes of ``side``.
 
     ``shapes`` holds ``a_rows``, ``a_cols`` and ``b_cols`` for each of many products. With a single product it is
-    None, and ``largest``, the greatest value of each, says it all.
+    None, and ``largest``, the greatest value of each, says it all. ``work`` counts the multiplications of all.
     """
 
     side: int
     largest: dict[str, int]
     shapes: Lookup | None = None
+    work: float = 0
 
     @classmethod
     def for_shape(cls, spark: SparkSession, a_rows: int, a_cols: int, b_cols: int) -> "Tiling":
         """The tiling of one product."""
-        return cls(_side_for(spark, a_rows * a_cols * b_cols), {"a_rows": a_rows, "a_cols": a_cols, "b_cols": b_cols})
+        work = a_rows * a_cols * b_cols
+        return cls(_side_for(spark, work), {"a_rows": a_rows, "a_cols": a_cols, "b_cols": b_cols}, work=work)
 
     @classmethod
     def for_shapes(cls, shapes: Lookup, side: int | None = None) -> "Tiling":
@@ -91,7 +93,7 @@ class Tiling:
         ).first()
         side = side or _side_for(shapes.table.sparkSession, totals.work)
         narrow = replace(shapes, table=shapes.table.select(*shapes.keys, *sizes))
-        return cls(side, {name: totals[name] for name in sizes}, narrow if shapes.keys else None)
+        return cls(side, {name: totals[name] for name in sizes}, narrow if shapes.keys else None, totals.work)
 
     @property
     def by(self) -> Sequence[str]:
@@ -114,7 +116,9 @@ class Tiling:
         """
         left, right = self._send_to_cubes(a, b)
         schema = left.selectExpr(*self.by, "i", "first_col AS j0", "cast(NULL AS array<double>) AS vec").schema
-        partial = apply_to_block_pairs(left, right, [*self.by, *_CUBE], _multiply_tiles, schema)
+        # Below the greatest side there is about one cube per core. At it, cubes along the edges are only partly full.
+        cubes = int(2 * self.work / self.side**3) if self.side >= _MAX_SIDE else 0
+        partial = apply_to_block_pairs(left, right, [*self.by, *_CUBE], _multiply_tiles, schema, heavy_pairs=cubes)
         return partial if self.largest["a_cols"] <= self.side else _add_segments(partial, self.by)
 
     def power(self, segments: DataFrame, exponent: int) -> DataFrame:

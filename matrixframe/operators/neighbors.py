@@ -80,10 +80,12 @@ def _search_everywhere(
     grid = {"cell": F.lit(0), "query_blocks": F.lit(query_blocks), "item_blocks": F.lit(item_blocks)}
     if exclude is not None:
         exclude = exclude.selectExpr("*", f"pmod(xxhash64(neighbor), {item_blocks}) AS item_block")
-    return search_cells(queries.withColumns(grid), items.withColumns(grid), k, exclude)
+    return search_cells(queries.withColumns(grid), items.withColumns(grid), k, exclude, query_blocks * item_blocks)
 
 
-def search_cells(queries: DataFrame, items: DataFrame, k: int, exclude: DataFrame | None = None) -> DataFrame:
+def search_cells(
+    queries: DataFrame, items: DataFrame, k: int, exclude: DataFrame | None = None, heavy_pairs: int = 0
+) -> DataFrame:
     """Candidates that include each query's ``k`` best among the items of the same ``cell``.
 
     On both sides, ``query_blocks`` and ``item_blocks`` say into how many blocks the cell's rows are dealt by hash.
@@ -101,8 +103,11 @@ def search_cells(queries: DataFrame, items: DataFrame, k: int, exclude: DataFram
     if exclude is not None:
         skipped = exclude.groupBy("i", "item_block").agg(F.collect_set("neighbor").alias("skip"))
         left = left.join(skipped, ["i", "item_block"], "left")
-    schema = _schema(queries, items)
-    return apply_to_block_pairs(left, right, keys, lambda asking, stored: _best_in_block(asking, stored, k), schema)
+
+    def search(asking: pa.Table, stored: pa.Table) -> pa.Table:
+        return _best_in_block(asking, stored, k)
+
+    return apply_to_block_pairs(left, right, keys, search, _schema(queries, items), heavy_pairs)
 
 
 def _schema(queries: DataFrame, items: DataFrame) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matrixframe.functions.arrow import to_matrix
-from matrixframe.plans.sizing import task_count
+from matrixframe.plans.sizing import MAX_TASKS, task_count
 
 Summary = TypeVar("Summary")
 
@@ -26,13 +26,15 @@ def apply_to_block_pairs(
     keys: Sequence[str],
     kernel: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType | str,
+    heavy_pairs: int = 0,
 ) -> DataFrame:
     """Call ``kernel`` with the left and the right rows of each key. Either may be empty; both must fit in memory.
 
     Both sides have a column ``turn`` that counts through the keys. Keys are dealt to tasks in that order: they are
-    few and heavy, and hashing would give some tasks several while others idle.
+    few and heavy, and hashing would give some tasks several while others idle. There are enough tasks for each of
+    ``heavy_pairs`` keys to have its own, so that no large block waits in a worker's socket behind another.
     """
-    tasks = task_count(left.sparkSession)
+    tasks = min(max(task_count(left.sparkSession), heavy_pairs), MAX_TASKS)
 
     def dealt(side: DataFrame) -> GroupedData:
         # Fresh column names keep the two sides apart when they stem from the same DataFrame.

@@ -10,6 +10,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression takes longer than planning a short job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A loopback TCP connection to a Python worker can stall for good when large blocks fill it in both directions.
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 # For each setting that is changed right now: its own value, and then that of every block that is still open.
