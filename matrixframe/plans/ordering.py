@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matrixframe.plans.skew import Lookup
-from matrixframe.plans.workspace import materialize, materialize_with
+from matrixframe.plans.workspace import materialize, materialize_with, settle
 
 
 def with_row_number(rows: DataFrame, name: str, *, group: Sequence[str], block: Sequence[str], order: str) -> DataFrame:
@@ -43,6 +43,18 @@ def with_running_total(
     return local.join(starts, keys).withColumn(name, F.expr(f"`{name}` + _start")).drop("_start")
 
 
+def with_offset(rows: DataFrame, name: str, amount: str, order: Sequence[str]) -> DataFrame:
+    """Add column ``name``: the sum of ``amount`` over all earlier rows, by the unique ``order``. The result is stored.
+
+    Spark cuts the order into ranges, however its values are spread, and only one total per range meets in a task.
+    """
+    ranged = settle(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    starts = _block_starts(ranged.groupBy("_range").agg(F.sum(amount).alias("_size")), [], ["_range"])
+    local = ranged.withColumn(name, _sum_before(amount, Window.partitionBy("_range").orderBy(*order)))
+    placed = local.join(F.broadcast(starts), "_range").withColumn(name, F.expr(f"`{name}` + _start"))
+    return settle(placed.drop("_range", "_start"), ranged)
+
+
 def _block_starts(sizes: DataFrame, group: Sequence[str], block: Sequence[str]) -> DataFrame:
     """The only step that orders a whole group, and it sees just one row per block."""
     return sizes.withColumn("_start", _sum_before("_size", Window.partitionBy(*group).orderBy(*block))).drop("_size")

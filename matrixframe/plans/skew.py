@@ -138,6 +138,17 @@ class Lookup:
         return salted_join(rows, self.table, self.keys, how, spread_by=spread_by)
 
 
+def with_bounded_group(rows: DataFrame, name: str, key: str, weight: Column, limit: int, *, spread_by: str) -> DataFrame:
+    """Add column ``name``, on which the rows of a key agree unless they weigh more than ``limit`` together.
+
+    A heavier key is dealt into groups that weigh ``limit`` at most on average. The rows are read more than once.
+    """
+    parts = rows.groupBy(key).agg(F.ceil(F.sum(weight) / limit).alias("_parts")).where("_parts > 1")
+    dealt = Lookup.of(parts, [key]).join(rows, "left", spread_by=spread_by)
+    part = F.pmod(F.xxhash64(spread_by), F.coalesce("_parts", F.lit(1)))
+    return dealt.withColumn(name, F.xxhash64(key, part)).drop("_parts")
+
+
 @dataclass(frozen=True)
 class PairGrid:
     """Layout of a many-to-many join. The pairs of a heavy key are cut into a grid, one rectangle per slice.

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -11,8 +11,11 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from matrixframe.session import child_session, in_session
 from matrixframe.sources import files
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # Only folders listed here, which this process named and filled itself, are ever removed.
 _own_folders: set[str] = set()
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -49,9 +52,23 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     This cuts the lineage, lets later steps prune columns, and tells Spark the true size for its join planning.
     """
+    return _store(frame, frame.sparkSession)
+
+
+def settle(frame: DataFrame, *spent: DataFrame) -> DataFrame:
+    """Like ``materialize``, for a heavy step of a long job. Frees its shuffle files and the ``spent`` tables at once.
+
+    Spark would keep those files until the next garbage collection, so the disk would have to hold all steps together.
+    """
+    stored = _store(frame, child_session(frame.sparkSession, _FREE_SHUFFLES))
+    discard(*spent)
+    return stored
+
+
+def _store(frame: DataFrame, writer: SparkSession) -> DataFrame:
     path = scratch_path(frame.sparkSession, "step")
     # By default the writer buffers a hundred records before it looks at their size, and a matrix row can be megabytes.
-    frame.write.option("parquet.page.size.row.check.min", 1).parquet(path)
+    in_session(frame, writer).write.option("parquet.page.size.row.check.min", 1).parquet(path)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     _folder_of[stored] = path
     return stored
@@ -70,11 +87,12 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return stored, totals["size"]
 
 
-def discard(stored: DataFrame) -> None:
-    """Free the table behind a materialized DataFrame that nothing will read again. Other frames are left alone."""
-    path = _folder_of.pop(stored, None)
-    if path in _own_folders:
-        _remove(stored.sparkSession, path)
+def discard(*spent: DataFrame) -> None:
+    """Free the tables behind materialized DataFrames that nothing will read again. Other frames are left alone."""
+    for stored in spent:
+        path = _folder_of.pop(stored, None)
+        if path in _own_folders:
+            _remove(stored.sparkSession, path)
 
 
 @contextmanager
@@ -90,6 +108,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _remove(spark, path)
 
 
+@contextmanager
+def settle_scope(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """A ``scratch_scope`` that yields a form of ``settle`` whose tables outlast the block."""
+    outer = _scope.get(set())
+
+    def keep(frame: DataFrame, *spent: DataFrame) -> DataFrame:
+        stored = settle(frame, *spent)
+        _scope.get().remove(_folder_of[stored])
+        outer.add(_folder_of[stored])
+        return stored
+
+    with scratch_scope(spark):
+        yield keep
+
+
 def _remove(spark: SparkSession, own_folder: str) -> None:
     _own_folders.remove(own_folder)
     file_system, path = files.resolve(spark, own_folder)

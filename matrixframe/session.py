@@ -1,10 +1,12 @@
 """Starting a Spark session for the command line, and changing settings for a while. Any session will do otherwise."""
 
 import threading
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
+from functools import lru_cache
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -24,6 +26,32 @@ def get_session(app_name: str = "matrixframe", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def child_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some settings, so that tuning one step does not affect concurrent queries."""
+    return _session_with(spark, frozenset({**spark.conf.getAll, **settings}.items()))
+
+
+@lru_cache(maxsize=16)
+def _session_with(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    child = spark.newSession()
+    for key, value in settings - child.conf.getAll.items():
+        child.conf.set(key, value)
+    return child
+
+
+def in_session(frame: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same query, to be planned and run by another session of the application."""
+    if frame.sparkSession is spark:
+        return frame
+    name = f"matrixframe_{uuid.uuid4().hex}"
+    # Dropping a view of the frame itself would also drop the frame from the cache.
+    frame.where("true").createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block. They are restored even if blocks of two threads overlap."""
