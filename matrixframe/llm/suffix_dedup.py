@@ -91,16 +91,17 @@ def _suspect_passages(docs: DataFrame, threshold: int) -> DataFrame:
     def examine(table: pa.Table) -> Findings:
         texts = Texts.of(table["text"])
         grams = _byte_hashes(texts, threshold - choices + 1)
-        scores = grams.view(np.uint32)[1::2].copy()
+        scores = grams.view(np.uint32)[1::2] | 1
         least = sliding(np.minimum, scores, choices)
+        # No gram scores 0, so strings that run into the next text choose none.
+        too_late = np.minimum(texts.sizes + 1, threshold)
+        crossing = ranges(texts.bounds[1:] - too_late, too_late)
+        least[crossing[crossing < len(least)]] = 0
         chosen = np.flatnonzero(scores == sliding(np.maximum, np.pad(least, choices - 1), choices)[: len(scores)])
 
         def cut_out(counts: np.ndarray, _least: np.ndarray) -> pa.Table:
             firsts, sizes = runs(least)
             suspect = np.repeat(np.isin(least[firsts], scores[chosen[counts > 1]]), sizes)
-            too_late = np.minimum(texts.sizes + 1, threshold)
-            crossing = ranges(texts.bounds[1:] - too_late, too_late)
-            suspect[crossing[crossing < len(suspect)]] = False
             firsts, stops = np.flatnonzero(np.diff(suspect, prepend=False, append=False)).reshape(-1, 2).T
             starts, ends = merge_intervals(firsts, stops - 1 + threshold)
             owners = texts.owners(starts)

@@ -68,6 +68,7 @@ def tally(
     """Count the keys that ``examine`` finds in all rows, and return what its ``finish`` makes of the totals.
 
     Rows with equal ``deal_by`` share a home. ``size`` is their bytes in all, which give a key per ``bytes_per_key``.
+    ``examine`` sees each home twice, in any order of rows, so the keys of a row must not depend on its neighbours.
     """
     n_keys = size / bytes_per_key
     busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, size / HOME_BYTES[0])

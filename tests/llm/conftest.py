@@ -1,8 +1,18 @@
 """Fixtures of the corpus tests."""
 
+import numpy as np
 import pytest
 
-from matrixframe.llm import jaccard_join, packing, prefix_doubling, tally
+from matrixframe.llm import jaccard_join, packing, prefix_doubling, substring_dedup, suffix_dedup, tally
+
+
+def tally_in_any_order(rows, examine, *arguments, **options):
+    """On a cluster, the rows of a shuffle arrive in another order each time that it is read."""
+
+    def examine_shuffled(table):
+        return examine(table.take(np.random.default_rng().permutation(len(table))))
+
+    return tally.tally(rows, examine_shuffled, *arguments, **options)
 
 
 @pytest.fixture(params=["usual units", "tiny units"])
@@ -16,3 +26,5 @@ def any_units(request, monkeypatch):
         monkeypatch.setattr(jaccard_join, "BLOCK_ROWS", 3)
         monkeypatch.setattr(prefix_doubling, "CELL", 16)
         monkeypatch.setattr(packing, "LANE_TOKENS", 500)
+        for module in (jaccard_join, substring_dedup, suffix_dedup):
+            monkeypatch.setattr(module, "tally", tally_in_any_order)
