@@ -2,12 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 from weakref import WeakKeyDictionary
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ _own_folders: set[str] = set()
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope: ContextVar[set[str]] = ContextVar("scratch_scope")
 
+# The session that reads stored steps and the one that writes them, where they differ.
+_sessions: ContextVar[tuple[SparkSession, SparkSession]] = ContextVar("step_sessions")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -52,7 +57,38 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     This cuts the lineage, lets later steps prune columns, and tells Spark the true size for its join planning.
     """
-    return _store(frame, frame.sparkSession)
+    return materialize_with(frame)[0]
+
+
+def materialize_with(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize``, and compute the named aggregates in the same pass."""
+    reader, writer = _sessions.get((frame.sparkSession, frame.sparkSession))
+    path = scratch_path(reader, "step")
+    totals = write_observed(in_session(frame, writer), path, **metrics)
+    stored = reader.read.schema(frame.schema).parquet(path)
+    _folder_of[stored] = path
+    return stored, totals
+
+
+def write_observed(frame: DataFrame, path: str, /, **metrics: Column) -> dict[str, Any]:
+    """Write a Parquet table, and return the named aggregates of its rows."""
+    observation = Observation()
+    if metrics:
+        frame = frame.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
+    # By default the writer buffers a hundred records before it looks at their size, and a matrix row can be megabytes.
+    frame.write.option("parquet.page.size.row.check.min", 1).parquet(path)
+    return observation.get if metrics else {}
+
+
+@contextmanager
+def step_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[SparkSession]:
+    """Run the steps that this block stores in a child session with other settings, and yield that session."""
+    reader, writer = _sessions.get((spark, spark))
+    token = _sessions.set((reader, child := child_session(writer, settings)))
+    try:
+        yield child
+    finally:
+        _sessions.reset(token)
 
 
 def settle(frame: DataFrame, *spent: DataFrame) -> DataFrame:
@@ -60,33 +96,25 @@ def settle(frame: DataFrame, *spent: DataFrame) -> DataFrame:
 
     Spark would keep those files until the next garbage collection, so the disk would have to hold all steps together.
     """
-    stored = _store(frame, child_session(frame.sparkSession, _FREE_SHUFFLES))
+    with step_settings(frame.sparkSession, _FREE_SHUFFLES):
+        stored = materialize(frame)
     discard(*spent)
     return stored
 
 
-def _store(frame: DataFrame, writer: SparkSession) -> DataFrame:
-    path = scratch_path(frame.sparkSession, "step")
-    # By default the writer buffers a hundred records before it looks at their size, and a matrix row can be megabytes.
-    in_session(frame, writer).write.option("parquet.page.size.row.check.min", 1).parquet(path)
-    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
-    _folder_of[stored] = path
-    return stored
-
-
-def materialize_with(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``materialize``, and compute the named aggregates in the same pass."""
-    observation = Observation()
-    stored = materialize(frame.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
-    return stored, observation.get
-
-
 def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     """Like ``materialize``, and count the rows in the same pass."""
     stored, totals = materialize_with(frame, size=F.count("*"))
     return stored, totals["size"]
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at the same time, so that the cluster does not idle while one waits for its last task."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 def discard(*spent: DataFrame) -> None:
     """Free the tables behind materialized DataFrames that nothing will read again. Other frames are left alone."""
     for stored in spent:

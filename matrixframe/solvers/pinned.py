@@ -13,8 +13,8 @@ from matrixframe.functions.numeric import weighted_vector_sum
 from matrixframe.operators.reshape import transpose
 from matrixframe.plans.sizing import tasks_for
 from matrixframe.plans.skew import HotKeys
-from matrixframe.plans.workspace import discard, materialize_counted, materialize_with
-from matrixframe.session import session_settings
+from matrixframe.plans.workspace import discard, materialize_counted, materialize_with, step_settings
+from matrixframe.session import in_session
 
 # The least and the most that one task should get.
 _CELLS_PER_TASK = (25_000, 2_000_000)
@@ -62,15 +62,15 @@ class PinnedMatrix:
 def pinned(cells: DataFrame) -> Iterator[PinnedMatrix]:
     """Pin merged Entries for the length of a block. Materialize results before the block ends.
 
-    Within the block, shuffles are sized to the matrix and adaptive execution is off: every step has the same known
-    shape, and planning it again stage by stage would only add latency.
+    The block's steps run in a session of their own, with shuffles sized to the matrix and adaptive execution off:
+    every step has the same known shape, and planning it again stage by stage would only add latency.
     """
     spark = cells.sparkSession
     stored, size = materialize_counted(cells)
     tasks = max(tasks_for(spark, size, *_CELLS_PER_TASK), 2)
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
-    with session_settings(spark, settings), ExitStack() as cleanup:
-        yield PinnedMatrix(stored, tasks, cleanup)
+    with step_settings(spark, settings) as own_session, ExitStack() as cleanup:
+        yield PinnedMatrix(in_session(stored, own_session), tasks, cleanup)
 
 
 class Iterate:

@@ -1,8 +1,9 @@
 """Folders on any file system that Spark can reach."""
 
 import posixpath
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -23,25 +24,46 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def depth(spark: SparkSession, pattern: str) -> int:
+    """How many names lead from the root to a path, or to the last folder before a pattern's first wildcard."""
+    file_system, hadoop_path = resolve(spark, re.sub(r"[^/]*[*?[{].*", "", pattern) or ".")
+    return file_system.makeQualified(hadoop_path).depth()
+
+
 def glob(spark: SparkSession, pattern: str, reverse: bool = False) -> Iterator[str]:
     """The paths that match a pattern, in name order. Each is fetched from the JVM only when it is taken."""
-    file_system, hadoop_path = resolve(spark, pattern)
-    found = file_system.globStatus(hadoop_path) or ()
+    found = _matches(spark, pattern)
     return (status.getPath().toString() for status in (reversed(found) if reverse else found))
 
 
+def first_and_last(spark: SparkSession, pattern: str) -> list[str]:
+    """The first and the last path that match a pattern, from one listing. Empty if none does."""
+    found = _matches(spark, pattern)
+    return [found[end].getPath().toString() for end in (0, -1) if found]
+
+
+def _matches(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
+    file_system, hadoop_path = resolve(spark, pattern)
+    return file_system.globStatus(hadoop_path) or ()
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a path or pattern."""
     return any(glob(spark, pattern))
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Make an empty file whose presence records a fact."""
+    file_system, marker = resolve(spark, path)
+    file_system.createNewFile(marker)
+
+
 @contextmanager
 def attempt(spark: SparkSession, prefix: str) -> Iterator[str]:
     """Yield a new folder named ``<prefix>.<random>``, and mark it complete if the block succeeds."""
     folder = f"{prefix}.{uuid.uuid4().hex}"
     yield folder
-    file_system, marker = resolve(spark, join(folder, _COMPLETE))
-    file_system.create(marker, False).close()
+    mark(spark, join(folder, _COMPLETE))
 
 
 def complete_attempts(spark: SparkSession, prefix_pattern: str) -> Iterator[str]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matrixframe.functions.text import NULL_FIELD, TAB, format_numbers
 from matrixframe.plans.sizing import MAX_TASKS, task_count
-from matrixframe.session import session_settings
+from matrixframe.session import child_session, in_session
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -29,9 +29,8 @@ def write_lines(
     if task_count(rows.sparkSession) > MAX_TASKS:
         settings["spark.sql.shuffle.partitions"] = str(MAX_TASKS)
     ordered = rows.orderBy(*partition_by, *order) if order else rows
-    with session_settings(rows.sparkSession, settings):
-        writer = ordered.select(*partition_by, line.alias("line")).write.option("maxRecordsPerFile", 0)
-        writer.partitionBy(*partition_by).text(path, lineSep="\n")
+    lines = in_session(ordered.select(*partition_by, line.alias("line")), child_session(rows.sparkSession, settings))
+    lines.write.option("maxRecordsPerFile", 0).partitionBy(*partition_by).text(path, lineSep="\n")
 
 
 def write_keyed(

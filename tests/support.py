@@ -2,7 +2,8 @@
 
 import io
 import os
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -21,6 +22,8 @@ ENTRIES = "i bigint, j bigint, v double"
 
 def scale_dir(scale: str) -> str:
     """The folder of the tables at one scale, such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -121,3 +124,14 @@ def physical_plan(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         frame.explain("formatted")
     return text.getvalue()
+
+
+def spark_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs an action starts."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))

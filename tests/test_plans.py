@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from matrixframe.plans import workspace
-from matrixframe.plans.ordering import sort_by_key, top_k_per_group, with_running_total
-from matrixframe.plans.skew import HotKeys, Lookup, balanced_join, salted_join
+from matrixframe.plans.ordering import sort_by_key, top_k_per_group, with_offset, with_running_total
+from matrixframe.plans.skew import HotKeys, Lookup, balanced_join, salted_join, with_bounded_group
 from matrixframe.session import session_settings
 from tests.support import physical_plan, tuples
 
@@ -116,3 +116,17 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_offsets_follow_a_global_order_and_leave_the_session_as_it_was(spark, skewed):
+    with session_settings(spark, PLAIN_SHUFFLES):
+        before = spark.conf.getAll
+        numbered = with_offset(skewed.withColumn("two", F.lit(2)), "offset", "two", ["key", "id"])
+        assert (numbered.sparkSession, spark.conf.getAll) == (spark, before)
+    assert [row[-1] for row in tuples(numbered)] == list(range(0, 60_000, 2))
+
+
+def test_only_a_heavy_key_is_dealt_into_several_groups(skewed):
+    groups = with_bounded_group(skewed, "group", "key", F.lit(1), 1_000, spread_by="id").groupBy("key", "group").count()
+    assert groups.where("key > 0").count() == 499
+    assert groups.agg(F.max("count")).first()[0] < 1_200
