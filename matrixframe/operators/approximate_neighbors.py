@@ -2,7 +2,8 @@
 
 Rows are filed in cells of about a thousand, and each row searches only the few cells nearest to it. A cell's centre
 is a sum of one centroid from each of a few small codebooks (residual quantization), so billions of cells are
-described by some hundred vectors. How many cells to search is measured on a sample against the exact answer.
+described by some hundred vectors. They are fitted to all rows. How many cells to search is measured by comparing
+with the exact answer for a thousand of the rows.
 """
 
 import math
@@ -15,16 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matrixframe.functions.arrow import to_matrix
-from matrixframe.functions.centroids import fit_centroids, squared_distances
 from matrixframe.operators import neighbors
+from matrixframe.operators.centroids import fit_centroids, squared_distances
 from matrixframe.operators.tall import ROWS_SCHEMA, sample_rows
+from matrixframe.plans.blocks import heavy_pairs
 from matrixframe.plans.ordering import top_k_per_group
 from matrixframe.plans.skew import Lookup
-from matrixframe.plans.workspace import materialize
+from matrixframe.plans.workspace import materialize, materialize_counted
 
 _MAX_CODEBOOK_SIZE = 256
-_SAMPLES_PER_CENTROID = 32
-_TRIAL_QUERIES = 200
+_TRIAL_QUERIES = 1_000
 _DISTANCES_AT_ONCE = 1 << 22
 
 
@@ -43,8 +44,7 @@ def approximate_nearest_rows(
     candidates = marked.selectExpr("i", "explode(copies) AS neighbor", "1d AS score")
 
     needed = marked.where("copies IS NULL OR array_contains(copies, i)")
-    items = needed.selectExpr("i", "vec", "copies IS NULL AS searches")
-    n_items = items.count()
+    items, n_items = materialize_counted(needed.selectExpr("i", "vec", "copies IS NULL AS searches"))
     if n_items:
         candidates = candidates.union(_search_near_cells(items, n_items, k + 1, cell_rows, recall, seed))
     return neighbors.best_candidates(candidates.where("i <> neighbor"), k)
@@ -54,10 +54,8 @@ def _search_near_cells(items: DataFrame, n_items: int, k: int, cell_rows: int, r
     n_cells = max(n_items / cell_rows, n_items ** (1 / 3))
     levels = max(math.ceil(math.log(n_cells, _MAX_CODEBOOK_SIZE)), 1)
     codebook_size = math.ceil(n_cells ** (1 / levels))
-    training_size = codebook_size * _SAMPLES_PER_CENTROID
-    sample = sample_rows(items, n_items, training_size + _TRIAL_QUERIES, seed)
-    codebooks = _train_codebooks(to_matrix(sample["vec"][:training_size]), levels, codebook_size, seed)
-    probes = _probes_needed(items, sample[-_TRIAL_QUERIES:], codebooks, k, recall)
+    codebooks = _train_codebooks(items, levels, codebook_size, seed)
+    probes = _probes_needed(items, sample_rows(items, n_items, _TRIAL_QUERIES, seed), codebooks, k, recall)
 
     def file_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,15 +76,21 @@ def _search_near_cells(items: DataFrame, n_items: int, k: int, cell_rows: int, r
     crowded = Lookup.of(blocks.where("query_blocks * item_blocks > 1"), ["cell"])
     whole = {"query_blocks": 1, "item_blocks": 1}
     asking, stored = (crowded.join(side, "left", spread_by="i").fillna(whole) for side in (asking, stored))
-    return neighbors.search_cells(asking, stored, k)
+    numbers = n_items * (probes + 1) * codebooks[0].shape[1]
+    return neighbors.search_cells(asking, stored, k, heavy_pairs=heavy_pairs(numbers, codebook_size**levels))
 
 
-def _train_codebooks(sample: np.ndarray, levels: int, size: int, seed: int) -> list[np.ndarray]:
-    """Each codebook is fitted to what the earlier ones leave over."""
+def _train_codebooks(items: DataFrame, levels: int, size: int, seed: int) -> list[np.ndarray]:
+    """Each codebook is fitted to what the earlier ones leave over of all rows."""
     codebooks = []
+
+    def left_over(block: np.ndarray) -> np.ndarray:
+        for codebook in codebooks:
+            block = block - codebook[squared_distances(block, codebook).argmin(axis=1)]
+        return block
+
     for _ in range(levels):
-        codebooks.append(fit_centroids(sample, size, seed))
-        sample = sample - codebooks[-1][squared_distances(sample, codebooks[-1]).argmin(axis=1)]
+        codebooks.append(fit_centroids(items, size, seed, left_over))
     return codebooks
 
 

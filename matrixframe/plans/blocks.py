@@ -1,5 +1,6 @@
 """Running NumPy kernels on blocks of bounded size that Spark forms and shuffles."""
 
+import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
@@ -19,6 +20,14 @@ Summary = TypeVar("Summary")
 # At most this many summaries are collected, however many partitions the matrix has.
 _LANES = 64
 
+# Blocks of this size can fill the socket to a Python worker in both directions when several follow each other.
+_HEAVY_BYTES = 4 << 20
+
+
+def heavy_pairs(numbers: float, pairs: float) -> int:
+    """How many of ``pairs`` block pairs, which hold ``numbers`` doubles in all, should get a task of their own."""
+    return math.ceil(pairs) if 8 * numbers >= _HEAVY_BYTES * pairs else 0
+
 
 def apply_to_block_pairs(
     left: DataFrame,

@@ -7,14 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from matrixframe.functions.arrow import to_matrix
-from matrixframe.functions.centroids import fit_centroids
-from matrixframe.operators.tall import sample_rows
+from matrixframe.operators.centroids import seed_centroids
 from matrixframe.plans.blocks import fold_rows
 from matrixframe.plans.workspace import materialize_counted
 from matrixframe.solvers import NotConvergedError
 
 _SCHEMA = "i bigint, cluster_no int, squared_distance double"
-_SAMPLES_PER_CLUSTER = 50
 
 
 def cluster_rows(rows: DataFrame, k: int, tolerance: float = 0.005, seed: int = 0, max_passes: int = 300) -> DataFrame:
@@ -24,11 +22,10 @@ def cluster_rows(rows: DataFrame, k: int, tolerance: float = 0.005, seed: int =
     to its nearest mean would lower the summed distances by a share ``tolerance`` at most.
     """
     rows, n_rows = materialize_counted(rows)
-    sample = sample_rows(rows, n_rows, k * _SAMPLES_PER_CLUSTER, seed)
-    if not sample.num_rows:
+    if not n_rows:
         return rows.sparkSession.createDataFrame([], _SCHEMA)
 
-    centers = fit_centroids(to_matrix(sample["vec"]), k, seed)
+    centers = seed_centroids(rows, k, seed)
     assigned_by, cost_at_means = None, 0.0
     for _ in range(max_passes):
         counts, offsets, cost, (widest_gap, outlier) = _assign(rows, centers)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from matrixframe.functions.arrow import to_lists, to_matrix
 from matrixframe.operators.cleaning import merge_repeats
 from matrixframe.operators.tall import ROWS_SCHEMA
+from matrixframe.solvers import NotConvergedError
 from matrixframe.solvers.pinned import Iterate, pinned
 from matrixframe.solvers.spectral import dominant_subspace
 
@@ -27,13 +28,13 @@ class Factors(NamedTuple):
 
 
 def nonnegative_factors(
-    entries: DataFrame, rank: int, tolerance: float = 0.005, seed: int = 0, max_steps: int = 50
+    entries: DataFrame, rank: int, tolerance: float = 0.005, seed: int = 0, max_steps: int = 500
 ) -> Factors:
     """Non-negative U and V for which U times V transposed approximates ``|A|`` on all cells, absent ones included.
 
     Starting from the singular vectors, the two sides are solved for in turn. Each needs one sparse product and the
     other side's small Gram matrix. This ends when the gain is within a share ``tolerance`` of the last one, or of
-    the summed squared singular values, which no factors of that rank can beat.
+    the summed squared singular values, which no factors of that rank can beat. Otherwise, it raises NotConvergedError.
     """
     with pinned(merge_repeats(entries).withColumn("v", F.abs("v"))) as m:
         left, right = Iterate(), Iterate()
@@ -46,8 +47,8 @@ def nonnegative_factors(
             # At a least-squares optimum, the gain equals the summed squares of the approximation.
             gain_before, gain = gain, float((u_gram * v_gram).sum())
             if min(gain - gain_before, values @ values - gain) <= tolerance * gain:
-                break
-    return Factors(u, v, gain)
+                return Factors(u, v, gain)
+    raise NotConvergedError(f"the factors did not settle within {max_steps} steps")
 
 
 def _starting_factors(vectors: DataFrame, found: int, rank: int) -> DataFrame:

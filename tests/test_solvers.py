@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
+from matrixframe.operators.centroids import fit_centroids
 from matrixframe.solvers import NotConvergedError, clustering, decompositions, least_squares, nonnegative, spectral
 from matrixframe.solvers.pinned import pinned
 from tests.support import ENTRIES, entries_of, frame_of, rows_of, sparse_with_hubs, to_numpy, tuples
@@ -15,6 +16,7 @@ def test_pinned_products_with_hubs_leave_the_session_as_it_was(spark, as_if_larg
     with pinned(entries_of(spark, matrix)) as a:
         image = a.transposed.times_rows(a.times_rows(rows_of(spark, block), 2), 2)
         assert_allclose(to_numpy(image), matrix.T @ matrix @ block)
+        assert spark.conf.getAll == before
     assert spark.conf.getAll == before
 
 
@@ -48,6 +50,19 @@ def test_nonnegative_factors_recover_separate_blocks(spark):
     assert gain == pytest.approx((matrix**2).sum())
 
 
+def test_nonnegative_factors_fail_rather_than_stay_unsettled(spark):
+    with pytest.raises(NotConvergedError):
+        nonnegative.nonnegative_factors(entries_of(spark, sparse_with_hubs(20, 0)), 4, tolerance=1e-9, max_steps=1)
+
+
+def test_centroids_are_fitted_to_all_rows_however_they_are_split(spark):
+    matrix = np.random.default_rng(0).normal(0, 0.1, (20_000, 3))
+    matrix[[7, 9_000, 19_999]] += 500 * np.eye(3)
+    expected = sorted([*matrix[[7, 9_000, 19_999]].tolist(), np.delete(matrix, [7, 9_000, 19_999], 0).mean(0).tolist()])
+    for partitions in (1, 5):
+        assert_allclose(sorted(fit_centroids(rows_of(spark, matrix).repartition(partitions), 4, 0).tolist()), expected)
+
+
 def test_sparse_ridge_fails_rather_than_miss_its_bound(spark):
     target = spark.range(20).selectExpr("id AS i", "double(id % 3) AS v")
     with pytest.raises(NotConvergedError):
