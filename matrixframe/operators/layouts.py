@@ -34,7 +34,7 @@ def to_segments(cells: DataFrame, length: int, by: Sequence[str] = ()) -> DataFr
 def to_rows(entries: DataFrame, width: int | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Gather Entries into Rows, with zeros in the gaps and up to ``width``. Rows without cells stay absent.
 
-    A row must fit in memory; beyond that, use ``to_segments`` or ``to_sparse_rows``.
+    A row must fit in memory; beyond that, use ``to_segments`` or ``to_sparse_pieces``.
     """
     rows = _gather(merge_repeats(entries, by).selectExpr("*", "0L AS j0"), by).drop("j0")
     if width is None:
@@ -59,10 +59,18 @@ def join_segments(segments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return segments.groupBy(*by, "i").agg(F.expr("flatten(sort_array(collect_list(struct(j0, vec))).vec) AS vec"))
 
 
-def to_sparse_rows(entries: DataFrame, max_cells: int = 1 << 20) -> DataFrame:
-    """One record ``(i, first_slot, row_size, cols, vals)`` per row, with its columns in ascending order.
+def to_sparse_rows(entries: DataFrame) -> DataFrame:
+    """Exactly one record ``(i, cols, vals)`` per row, with its columns in ascending order.
+
+    Spark fails on a row that is too long for one record. ``to_sparse_pieces`` has a layout for those.
+    """
+    records = merge_repeats(entries).groupBy("i").agg(F.expr(_SORTED_CELLS))
+    return records.selectExpr("i", "cells.j AS cols", "cells.v AS vals")
+
+
+def to_sparse_pieces(entries: DataFrame, max_cells: int = 1 << 20) -> DataFrame:
+    """Records ``(i, first_slot, row_size, cols, vals)``: one per row, or several if it has over ``max_cells`` cells.
 
-    A row with more than ``max_cells`` cells would not fit in a task, so it goes on in further records.
     ``first_slot`` is the place of a record's first cell in its row, and ``row_size`` counts the whole row.
     """
     cells = materialize(merge_repeats(entries)).selectExpr("*", f"j - pmod(j, {max_cells}) AS j0")

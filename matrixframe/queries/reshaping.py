@@ -41,9 +41,8 @@ def cells_to_rows(spark: SparkSession, data_dir: str, output_path: str | None =
     """A stored as one ordered sparse record per row, and shown cell by cell with each cell's slot in its record."""
     output = output_or_scratch(spark, output_path, "sparse-rows")
     records = write_table(to_sparse_rows(sparse_matrix(spark, data_dir, "A")), output)
-    return records.selectExpr("*", "posexplode(cols) AS (k, j)").selectExpr(
-        "i", "int(first_slot + k) AS slot", "j", "vals[k] AS v", "int(row_size) AS row_size"
-    )
+    cells = records.selectExpr("i", "size(cols) AS row_size", "posexplode(arrays_zip(cols, vals)) AS (slot, cell)")
+    return cells.selectExpr("i", "slot", "cell.cols AS j", "cell.vals AS v", "row_size")
 
 
 CELLS_TO_ROWS_SQL = f"""

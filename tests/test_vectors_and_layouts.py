@@ -53,9 +53,14 @@ def test_segments_round_trip(spark):
     assert tuples(layouts.join_segments(segments)) == list(enumerate(matrix.tolist()))
 
 
-def test_only_an_overlong_sparse_row_takes_several_records(spark):
+def test_a_sparse_row_is_one_record_however_long(spark):
+    cells = spark.range((1 << 20) + 1).selectExpr("0L AS i", "id * 100 AS j", "1d AS v")
+    assert tuples(layouts.to_sparse_rows(cells).selectExpr("size(cols)", "cols[1]")) == [((1 << 20) + 1, 100)]
+
+
+def test_only_an_overlong_sparse_row_is_cut_into_pieces(spark):
     cells = [(0, j, float(j)) for j in range(-2, 8)] + [(1, 100, 1.0), (1, 0, 2.0)]
-    records = layouts.to_sparse_rows(frame_of(spark, ENTRIES, cells), max_cells=4)
+    records = layouts.to_sparse_pieces(frame_of(spark, ENTRIES, cells), max_cells=4)
     assert tuples(records.drop("vals")) == [
         (0, 0, 10, [-2, -1]),
         (0, 2, 10, [0, 1, 2, 3]),
