@@ -56,8 +56,11 @@ def project_randomly(rows: DataFrame, width: int, new_width: int, seed: int = 0)
     return times_small(rows, basis * np.sqrt(width / new_width))
 
 
-def partial_grams(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each partition's share ``(i, j, n_rows, v)`` of the Gram matrix of every group. Works on streams too."""
+def partial_grams(rows: DataFrame, by: Sequence[str] = (), split: int | None = None) -> DataFrame:
+    """Each partition's share ``(i, j, n_rows, v)`` of the Gram matrix of every group. Works on streams too.
+
+    With ``split``, it is only the part that pairs the columns before that place with those from it on.
+    """
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[tuple, tuple[int, np.ndarray]] = {}
@@ -66,7 +69,7 @@ def partial_grams(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             for key, members in _groups(batch, by):
                 part = block[members]
                 count, gram = totals.get(key, (0, 0.0))
-                totals[key] = count + len(part), gram + part.T @ part
+                totals[key] = count + len(part), gram + part[:, :split].T @ part[:, split:]
             if len(totals) > _MAX_OPEN_GRAMS:
                 yield from _gram_batches(totals, by)
         yield from _gram_batches(totals, by)
@@ -95,14 +98,17 @@ def _gram_batches(totals: dict[tuple, tuple[int, np.ndarray]], by: Sequence[str]
 
 def gram_matrix(rows: DataFrame, width: int) -> DataFrame:
     """All ``width * width`` Entries of the transpose of Rows times itself. Only partial sums are shuffled."""
-    zeros = rows.sparkSession.range(width * width, numPartitions=1).selectExpr(f"id div {width}", f"id % {width}", "0d")
-    return merge_repeats(partial_grams(rows).select("i", "j", "v").union(zeros))
+    return _add_shares(partial_grams(rows), width, width)
 
 
 def transposed_product(left: DataFrame, right: DataFrame, left_width: int, right_width: int) -> DataFrame:
     """All Entries of the transpose of ``left`` times ``right``, over the row indices that both have."""
-    gram = gram_matrix(hstack(left, right, strict=False), left_width + right_width)
-    return gram.where(f"i < {left_width} AND j >= {left_width}").selectExpr("i", f"j - {left_width} AS j", "v")
+    return _add_shares(partial_grams(hstack(left, right, strict=False), split=left_width), left_width, right_width)
+
+
+def _add_shares(shares: DataFrame, height: int, width: int) -> DataFrame:
+    cells = shares.sparkSession.range(height * width, numPartitions=1)
+    return merge_repeats(shares.select("i", "j", "v").union(cells.selectExpr(f"id div {width}", f"id % {width}", "0d")))
 
 
 class Moments(NamedTuple):
