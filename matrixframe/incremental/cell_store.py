@@ -18,10 +18,13 @@ _SCHEMA = (
 
 
 class CellStore:
-    """The cells of several matrices, told apart by ``operand``. Version 0 holds the starting matrices."""
+    """The cells of several matrices, told apart by ``operand``. Version 0 holds the starting matrices.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, _SCHEMA, CELL)
+    The table is partitioned by ranges of rows, whose length must stay the same for its lifetime.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, rows_per_partition: int = 1 << 20) -> None:
+        self.table = KeyedTable(spark, path, _SCHEMA, CELL, partition=f"i div {rows_per_partition}")
 
     def load(self, entries: DataFrame) -> None:
         """Store the starting matrices, unless that is done already. Records that are not finite are skipped."""

@@ -3,29 +3,45 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matrixframe.operators.clicks import ID
-from matrixframe.plans.workspace import scratch_path
+from matrixframe.plans.workspace import discard, materialize, scratch_path, side_by_side
 from matrixframe.sources import files
-from matrixframe.sources.keyed_table import REMOVED, VERSION, KeyedTable
+from matrixframe.sources.keyed_table import REMOVED, KeyedTable
+
+BY_WEEK_SHOWN = "unix_date(shown_on) div 7"
+
+# Ids are issued in rising order, so a load touches few of these ranges.
+_BY_ID_RANGE = f"{ID} div {1 << 24}"
 
 _DAY_AND_AD = ("shown_on", "ad_id")
+_COUNTS = "shown_on date, ad_id string, impressions bigint, clicked bigint, rate double"
 _SHOWING = "struct<log_seq: bigint, shown_on: date, ad_id: string>"
+_STATES = f"array<struct<load_week: date, showing: {_SHOWING}, clicked: boolean>>"
+
+# From an id's `records`, its state at the end of each of their weeks.
+_STATES_FROM_RECORDS = """
+transform(array_sort(array_distinct(records.load_week)), week -> named_struct(
+    'load_week', week,
+    'showing', array_max(filter(records, record -> record.load_week <= week).showing),
+    'clicked', exists(records, record -> record.load_week <= week AND record.clicked)))
+"""
 
 
 def add_counts(table: KeyedTable, version: int, increments: DataFrame, shown: str) -> bool:
-    """Add to a table's columns ``shown`` and ``clicked`` and renew ``rate``. Keys left with none shown are removed."""
-    columns = [*table.keys, shown, "clicked"]
-    both = increments.selectExpr(*columns, "true AS touched").union(table.read().selectExpr(*columns, "false"))
-    sums = both.groupBy(*table.keys).agg(
-        F.expr("any(touched) AS touched"), F.sum(shown).alias(shown), F.sum("clicked").alias("clicked")
-    )
-    changes = sums.where("touched").selectExpr(
-        "*", f"try_divide(clicked, {shown}) AS rate", f"{shown} = 0 AS {REMOVED}"
-    )
-    return table.commit(version, changes)
+    """Add to a table's columns ``shown`` and ``clicked`` and renew ``rate``. Keys left with neither are removed."""
+    if table.has(version):
+        return False
+    totals = F.sum(shown).alias(shown), F.sum("clicked").alias("clicked")
+    added = materialize(increments.groupBy(*table.keys).agg(*totals).where(f"{shown} <> 0 OR clicked <> 0"))
+    stored = table.lookup(added.select(*table.keys)).select(*added.columns)
+    sums = added.union(stored).groupBy(*table.keys).agg(*totals)
+    renewed = f"try_divide(clicked, {shown}) AS rate", f"{shown} = 0 AND clicked = 0 AS {REMOVED}"
+    table.commit(version, sums.selectExpr("*", *renewed))
+    discard(added)
+    return True
 
 
 def summarize_weeks(impression_log: DataFrame, click_log: DataFrame) -> DataFrame:
@@ -41,58 +57,60 @@ def summarize_weeks(impression_log: DataFrame, click_log: DataFrame) -> DataFram
 class DailyClickCounts:
     """``impressions`` and ``clicked`` per ``shown_on`` and ``ad_id``, with one version per load.
 
-    A second table holds what is known of each id, and what was known before. A load changes only the ids it names,
-    and the counts move by the difference, so earlier logs are never read again.
+    A second table holds each id's state after the weeks that name it. A load changes only the ids it names, and the
+    counts move by the difference, so earlier logs are never read again. A third table keeps those moves by week.
+    A week may be loaded again with more records, or in parts, even after later weeks.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._ids = KeyedTable(
-            spark,
-            files.join(path, "impressions"),
-            f"{ID} bigint, showing {_SHOWING}, clicked boolean, old_showing {_SHOWING}, old_clicked boolean",
-            (ID,),
-        )
-        self.counts = KeyedTable(
-            spark,
-            files.join(path, "counts"),
-            "shown_on date, ad_id string, impressions bigint, clicked bigint, rate double",
-            _DAY_AND_AD,
-        )
+        self._spark, self._merged = spark, files.join(path, "merged")
+        ids = f"{ID} bigint, states {_STATES}, old_states {_STATES}"
+        self._ids = KeyedTable(spark, files.join(path, "impressions"), ids, (ID,), _BY_ID_RANGE)
+        moves, move_keys = f"load_week date, {_COUNTS}", ("load_week", *_DAY_AND_AD)
+        self._moves = KeyedTable(spark, files.join(path, "moves"), moves, move_keys, BY_WEEK_SHOWN)
+        self.counts = KeyedTable(spark, files.join(path, "counts"), _COUNTS, _DAY_AND_AD, BY_WEEK_SHOWN)
 
     def merge_logs(self, impression_log: DataFrame, click_log: DataFrame) -> list[dt.date]:
-        """Merge whole weeks of both logs, oldest first, and return their Mondays. Merged weeks are skipped."""
+        """Merge both logs week by week, oldest first, and return the Mondays.
+
+        The logs may hold just the new records, or all. A week that was merged with the very same content is skipped.
+        """
         summary = summarize_weeks(impression_log, click_log)
         folder = scratch_path(self._spark, "weekly-loads")
         summary.write.partitionBy("load_week").parquet(folder)
-        weeks = []
-        for load in files.glob(self._spark, files.join(folder, "load_week=*")):
-            weeks.append(dt.date.fromisoformat(load.rpartition("=")[2]))
-            self.merge_load(weeks[-1], self._spark.read.schema(summary.drop("load_week").schema).parquet(load))
-        return weeks
+        loads = self._spark.read.schema(summary.schema).parquet(folder)
+        digest = F.expr(f"hex(bit_xor(xxhash64({ID}, showing, clicked)))")
+        weeks = sorted(loads.groupBy("load_week").agg(digest).collect())
+        for week, content in weeks:
+            marker = files.join(self._merged, f"{week}-{content}")
+            if not files.exists(self._spark, marker):
+                self.merge_load(week, loads.where(F.col("load_week") == week))
+                files.mark(self._spark, marker)
+        return [week for week, _ in weeks]
 
     def merge_load(self, load_date: dt.date, load: DataFrame) -> None:
-        """Merge one load of ``(impression_id, showing, clicked)``, unless the counts have reached that date."""
-        version = load_date.toordinal()
-        if self.counts.has(version):
-            return
+        """Merge one load of ``(impression_id, showing, clicked)``. Merging it again changes nothing."""
         load = load.where(f"{ID} IS NOT NULL")
-        known = self._ids.lookup(load.select(ID)).selectExpr(ID, "showing AS old_showing", "clicked AS old_clicked")
-        merged = load.join(known, ID, "left").withColumns(
-            {"showing": F.greatest("showing", "old_showing"), "clicked": F.greatest("clicked", "old_clicked")}
-        )
-        self._ids.commit(version, merged)
-
-        sides = "stack(2, 1, showing, clicked, -1, old_showing, old_clicked) AS (sign, showing, clicked)"
-        moves = self._ids.history(self.counts.last_version()).selectExpr(sides).where("showing.shown_on IS NOT NULL")
-        increments = moves.selectExpr("showing.*", "sign AS impressions", "if(clicked, sign, 0) AS clicked")
-        add_counts(self.counts, version, increments, "impressions")
+        known = self._ids.lookup(load.select(ID)).selectExpr(ID, "states AS old_states")
+        record = F.array(F.struct(F.lit(load_date), "showing", "clicked")).cast(_STATES)
+        merged = load.join(known, ID, "left").withColumn("records", F.coalesce(F.concat("old_states", record), record))
+        changed = merged.withColumn("states", F.expr(_STATES_FROM_RECORDS)).where("states IS DISTINCT FROM old_states")
+        version = (self._ids.last_version() or 0) + 1
+        self._ids.commit(version, changed)
+        side_by_side(self._spark, lambda: self._follow(self._moves, version), lambda: self._follow(self.counts, version))
 
     def states(self, load_dates: Sequence[dt.date]) -> DataFrame:
         """The counts and their ``rate`` as they stood after each of the given loads, told apart by ``load_week``."""
-        replaced_at = F.lead(VERSION).over(Window.partitionBy(*_DAY_AND_AD).orderBy(VERSION))
-        spans = self.counts.history().withColumn("until", replaced_at).where(f"NOT {REMOVED}")
-        loads = F.array(*(F.struct(F.lit(day), F.lit(day.toordinal())) for day in load_dates))
-        each = spans.select("*", F.inline(loads.cast("array<struct<load_week: date, load: bigint>>")))
-        current = each.where(f"load >= {VERSION} AND (until IS NULL OR load < until)")
-        return current.select("load_week", *_DAY_AND_AD, "impressions", "clicked", "rate")
+        loads = F.explode(F.array(*map(F.lit, load_dates)).cast("array<date>"))
+        moves = self._moves.read().withColumnRenamed("load_week", "moved_in").withColumn("load_week", loads)
+        so_far = moves.where("moved_in <= load_week").groupBy("load_week", *_DAY_AND_AD)
+        counts = so_far.agg(F.sum("impressions").alias("impressions"), F.sum("clicked").alias("clicked"))
+        return counts.where("impressions > 0").selectExpr("*", "clicked / impressions AS rate")
+
+    def _follow(self, table: KeyedTable, version: int) -> None:
+        """Catch up with the ids. A state counts from its own week until the next state's, and old states negatively."""
+        both = self._ids.history(table.last_version()).selectExpr("stack(2, 1, states, -1, old_states) AS (sign, states)")
+        each = both.selectExpr("*", "posexplode(states) AS (k, state)").where("state.showing.shown_on IS NOT NULL")
+        span = "stack(2, sign, state.load_week, -sign, get(states, k + 1).load_week) AS (impressions, load_week)"
+        moves = each.selectExpr("state.showing.*", "state.clicked", span).where("load_week IS NOT NULL")
+        add_counts(table, version, moves.withColumn("clicked", F.expr("if(clicked, impressions, 0)")), "impressions")

@@ -1,54 +1,69 @@
 """Stored products that follow the changes of a ``CellStore``.
 
-The rows and columns that a change touches are computed afresh rather than corrected by a difference, so errors don't
-build up over many refreshes, and a cell whose last term is gone disappears.
+The cells that a change affects are computed afresh rather than corrected by a difference, so errors don't build up
+over many refreshes, and a cell whose last term is gone disappears.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matrixframe.incremental.cell_store import CellStore
 from matrixframe.operators.sparse import align, matmul_entries, times_vector
-from matrixframe.plans.skew import Lookup
-from matrixframe.plans.workspace import materialize, scratch_scope
-from matrixframe.sources.keyed_table import REMOVED, KeyedTable
+from matrixframe.plans.skew import Lookup, balanced_join
+from matrixframe.plans.workspace import materialize, scratch_scope, side_by_side
+from matrixframe.sources.keyed_table import REMOVED, VERSION, KeyedTable
 
 
 class StoredProduct:
     """The product of two of a store's matrices."""
 
     def __init__(self, store: CellStore, path: str, left: str = "A", right: str = "B") -> None:
-        self.table = KeyedTable(store.table.spark, path, "i bigint, j bigint, v double, old_v double", ("i", "j"))
+        schema = "i bigint, j bigint, v double, old_v double"
+        self.table = KeyedTable(store.table.spark, path, schema, ("i", "j"), store.table.partition)
         self._store, self._left, self._right = store, left, right
 
     def refresh(self) -> DataFrame:
-        """Catch up with the store. Returns ``(i, j, old_v, new_v)`` for the cells that changed, with 0 for absent."""
+        """Catch up with the store, and return what ``moved`` by that."""
         version, behind = self._store.table.last_version(), self.table.last_version()
         a, b = self._store.entries(self._left), self._store.entries(self._right)
         if behind is None:
             self.table.commit(version, matmul_entries(a, b).selectExpr("*", "NULL AS old_v"))
         elif behind < version:
             with scratch_scope(self.table.spark):
-                self._merge_touched(a, b, behind, version)
-        changes = self.table.history(after=behind)
-        return changes.selectExpr("i", "j", "coalesce(old_v, 0d) AS old_v", "coalesce(v, 0d) AS new_v")
+                self._recompute(a, b, materialize(self._affected_cells(a, b, behind)), version)
+        return self.moved(after=behind)
+
+    def moved(self, after: int | None) -> DataFrame:
+        """``(i, j, old_v, new_v)`` for the cells that versions above ``after`` have changed, with 0 for absent."""
+        cells = self.table.history(after).groupBy("i", "j")
+        return cells.agg(
+            F.expr(f"min_by(coalesce(old_v, 0d), {VERSION}) AS old_v"),
+            F.expr(f"max_by(coalesce(v, 0d), {VERSION}) AS new_v"),
+        )
 
     def entries(self) -> DataFrame:
         """The product as of the last refresh."""
         return self.table.read().select("i", "j", "v")
 
-    def _merge_touched(self, a: DataFrame, b: DataFrame, behind: int, version: int) -> None:
+    def _affected_cells(self, a: DataFrame, b: DataFrame, behind: int) -> DataFrame:
+        """The cells with a term of which either factor has changed. One join finds both kinds, as ``side`` 0 and 1."""
         changed_a, changed_b = self._store.changed(self._left, behind), self._store.changed(self._right, behind)
-        rows = Lookup.of(changed_a.selectExpr("i", "true AS row_touched").distinct(), ["i"])
-        columns = Lookup.of(changed_b.selectExpr("j", "true AS column_touched").distinct(), ["j"])
-
-        # Each product has one side that is only as large as the change. Stored, it can be broadcast if it is small.
-        in_rows = matmul_entries(materialize(rows.join(a, "left_semi", spread_by="j")), b)
-        other_rows = rows.join(a, "left_anti", spread_by="j")
-        in_columns = matmul_entries(other_rows, materialize(columns.join(b, "left_semi", spread_by="i")))
-
-        stored = columns.join(rows.join(self.entries(), "left", spread_by="j"), "left", spread_by="i")
-        stale = stored.where("row_touched OR column_touched")
-        changes = align(in_rows.union(in_columns), stale).where("a IS DISTINCT FROM b")
+        changes = changed_a.selectExpr("0 AS side", "j AS k", "i AS own").union(changed_b.selectExpr("1", "i", "j"))
+        # A term may have lost both its factors, so the changed cells of B count as partners too.
+        of_b = b.select("i", "j").union(changed_b).selectExpr("0 AS side", "i AS k", "j AS other")
+        inner = Lookup.of(changes.select("side", "k"), ["side", "k"])
+        partners = materialize(inner.join(of_b.union(a.selectExpr("1", "j", "i")), "left_semi", spread_by="other"))
+        terms = balanced_join(changes, partners, ["side", "k"], spread_by=("own", "other"))
+        return terms.selectExpr("if(side = 0, own, other) AS i", "if(side = 0, other, own) AS j").distinct()
+
+    def _recompute(self, a: DataFrame, b: DataFrame, cells: DataFrame, version: int) -> None:
+        factors, stale = side_by_side(
+            self.table.spark,
+            lambda: balanced_join(cells, a.selectExpr("i", "j AS k", "v AS a"), ["i"], spread_by=("j", "k")),
+            lambda: self.table.lookup(cells),
+        )
+        terms = factors.join(b.selectExpr("i AS k", "j", "v AS b"), ["k", "j"]).selectExpr("i", "j", "a * b AS v")
+        changes = align(terms, stale).where("a IS DISTINCT FROM b")
         self.table.commit(version, changes.selectExpr("i", "j", "a AS v", "b AS old_v", f"a IS NULL AS {REMOVED}"))
 
 
@@ -56,7 +71,8 @@ class StoredVectorProduct:
     """The product of one of a store's matrices with a fixed Vector, as ``(i, n_cells, v)`` per row with a cell."""
 
     def __init__(self, store: CellStore, vector: DataFrame, path: str, operand: str = "A") -> None:
-        self.table = KeyedTable(store.table.spark, path, "i bigint, n_cells bigint, v double", ("i",))
+        schema = "i bigint, n_cells bigint, v double"
+        self.table = KeyedTable(store.table.spark, path, schema, ("i",), store.table.partition)
         self._store, self._vector, self._operand = store, vector, operand
 
     def refresh(self) -> None:

@@ -30,9 +30,11 @@ def product_refresh(spark: SparkSession, data_dir: str, output_path: str | None
     store = CellStore(spark, files.join(output, "operands"))
     product = StoredProduct(store, files.join(output, "product"))
     store.load(read_table(spark, data_dir, "matrix_cells").where(operands))
-    product.refresh()
+    if not product.table.has(0):
+        product.refresh()
     store.merge(read_table(spark, data_dir, "cell_updates").where(operands))
-    return product.refresh().where("abs(new_v - old_v) > 1e-9")
+    product.refresh()
+    return product.moved(after=0).where("abs(new_v - old_v) > 1e-9")
 
 
 PRODUCT_REFRESH_SQL = f"""

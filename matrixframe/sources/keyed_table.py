@@ -1,9 +1,10 @@
 """Upserts into plain Parquet folders, for incremental and streaming jobs."""
 
 import posixpath
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import takewhile
+from itertools import islice, takewhile, zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,13 @@ from matrixframe.sources import files
 REMOVED = "removed"
 VERSION = "version"
 
+_BASE = "base"
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
+_PARTITION = "partition_no"
+
+# Partition numbers wrap around here, which bounds the folders of a version and what a lookup collects.
+_MAX_PARTITIONS = 4_096
 
 
 class _Folder(NamedTuple):
@@ -30,15 +36,18 @@ class KeyedTable:
     """A table with one row per key, changed by one writer in rising versions from 0 on.
 
     A version writes only its changed rows, to a new folder that counts once it is marked complete. So a stopped
-    write leaves the earlier table readable, and a repeated one is recognized by its version. After every
-    ``compact_every`` versions the whole table is written as a snapshot, which keeps reads short. Nothing is deleted
-    here; the folders before the latest snapshot serve only ``history`` and reads of old versions.
+    write leaves the earlier table readable, and a repeated one is recognized by its version.
+
+    ``partition`` is an integer SQL expression on key columns. A lookup reads only the partitions of its keys. After
+    every ``compact_every`` versions, the partitions that they touched are written as a snapshot, which keeps reads
+    short. Nothing is deleted here, but ``obsolete`` names the folders that a retention job may remove.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
+    partition: str = "0"
     compact_every: int = 16
 
     def last_version(self) -> int | None:
@@ -55,57 +64,105 @@ class KeyedTable:
 
         Returns False, and computes nothing, if the table has reached that version already.
         """
-        if self.has(version):
+        recent = list(islice(self._newest_first(), self.compact_every))
+        if recent and recent[0].version >= version:
             return False
-        self._write(version, _CHANGES, changes)
-        if len(self._needed()) > self.compact_every:
-            self._write(version, _SNAPSHOT, self.read())
+        written = self._write(version, _CHANGES if recent else _BASE, changes)
+        if len(recent) == self.compact_every and all(folder.kind == _CHANGES for folder in recent[:-1]):
+            loose = [written, *(folder for folder in recent if folder.kind == _CHANGES)]
+            touched = {number for folder in loose for number in self._partitions(folder)}
+            self._write(version, _SNAPSHOT, self._read(self._layers(only=touched)), touched)
         return True
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table's rows at the latest version, or at version ``as_of``."""
-        folders = self._needed(as_of)
-        base = self._scan(folders[-1:])
-        if len(folders) <= 1:
-            return _live(base)
-        changes = self._scan(folders[:-1])
-        untouched = base.join(changes, [base[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")
-        return _live(untouched.unionByName(changes if len(folders) == 2 else self._latest(changes)))
+        return self._read(self._layers(as_of))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``wanted``, which has some or all of the key columns, none null."""
-        return _live(self._latest(self._scan(self._needed()).join(wanted, wanted.columns, "left_semi")))
+        """The current rows that match a row of ``wanted``, which has those key columns that ``partition`` needs, or more."""
+        stored = self._scan(path for layer in self._layers(only=self._partitions_of(wanted)) for path in layer)
+        matching = stored.join(wanted, [stored[key].eqNullSafe(wanted[key]) for key in wanted.columns], "left_semi")
+        return _live(self._latest(matching))
 
     def history(self, after: int | None = None) -> DataFrame:
         """Every row committed, or those of the versions above ``after``, with ``version`` and ``removed``."""
         recent = takewhile(lambda folder: after is None or folder.version > after, self._newest_first())
-        return self._scan(folder for folder in recent if folder.kind == _CHANGES)
-
-    def _write(self, version: int, kind: str, rows: DataFrame) -> None:
+        changes = (folder for folder in recent if folder.kind != _SNAPSHOT)
+        return self._scan(path for folder in changes for path in self._partitions(folder).values())
+
+    def obsolete(self, oldest_needed: int) -> list[str]:
+        """The folders that neither a read of version ``oldest_needed`` or later, nor the history after it, uses."""
+        used = {path for layer in self._layers(oldest_needed) for path in layer}
+        unused = []
+        # The newest folder stays even if it is empty, since it records its version.
+        for folder in islice(self._newest_first(up_to=oldest_needed), 1, None):
+            partitions = set(self._partitions(folder).values())
+            unused += sorted(partitions - used) if partitions & used else [folder.path]
+        return unused
+
+    def _number(self) -> str:
+        return f"coalesce(int(pmod({self.partition}, {_MAX_PARTITIONS})), 0) AS {_PARTITION}"
+
+    def _partitions_of(self, keys: DataFrame) -> set[int] | None:
+        if self.partition.isdigit():
+            return None
+        return {row[0] for row in keys.selectExpr(self._number()).distinct().collect()}
+
+    def _write(self, version: int, kind: str, rows: DataFrame, even_if_empty: Iterable[int] = ()) -> _Folder:
         fields = StructType.fromDDL(self.schema)
         columns = [f"cast(`{field.name}` AS {field.dataType.simpleString()})" for field in fields]
         removed = REMOVED if REMOVED in rows.columns else f"false AS {REMOVED}"
+        rows = rows.selectExpr(*columns, f"{version}L AS {VERSION}", removed, self._number())
+        if not self.partition.isdigit():
+            rows = rows.hint("rebalance", _PARTITION)
         with files.attempt(self.spark, files.join(self.path, f"{version:012d}.{kind}")) as folder:
-            rows.selectExpr(*columns, f"{version}L AS {VERSION}", removed).write.parquet(folder)
+            rows.write.partitionBy(_PARTITION).parquet(folder)
+            for number in even_if_empty:
+                files.mark(self.spark, files.join(folder, f"{_PARTITION}={number}", "_WHOLE"))
+        return _Folder(version, kind, folder)
 
-    def _newest_first(self) -> Iterator[_Folder]:
-        for path in files.complete_attempts(self.spark, files.join(self.path, "[0-9]*")):
+    def _newest_first(self, kinds: str = "*", up_to: int | None = None) -> Iterator[_Folder]:
+        for path in files.complete_attempts(self.spark, files.join(self.path, f"[0-9]*.{kinds}")):
             version, kind, _ = posixpath.basename(path).split(".")
-            yield _Folder(int(version), kind, path)
-
-    def _needed(self, as_of: int | None = None) -> list[_Folder]:
-        """The folders that make up a version, newest first and back to a snapshot or to the first commit."""
-        folders = []
-        for folder in self._newest_first():
-            if as_of is None or folder.version <= as_of:
-                folders.append(folder)
-                if folder.kind == _SNAPSHOT:
+            if up_to is None or int(version) <= up_to:
+                yield _Folder(int(version), kind, path)
+
+    def _in_force(self, as_of: int | None) -> Iterator[_Folder]:
+        """The changes back to the latest snapshot, and then only snapshots and the base, as those hold all the rest."""
+        for folder in self._newest_first(up_to=as_of):
+            yield folder
+            if folder.kind == _SNAPSHOT:
+                yield from self._newest_first(f"{{{_SNAPSHOT},{_BASE}}}", folder.version - 1)
+                return
+
+    def _partitions(self, folder: _Folder) -> dict[int, str]:
+        paths = files.glob(self.spark, files.join(folder.path, f"{_PARTITION}=*"))
+        return {int(path.rpartition("=")[2]): path for path in paths}
+
+    def _layers(self, as_of: int | None = None, only: set[int] | None = None) -> list[list[str]]:
+        """The partition folders that make up a version: each one's oldest, then each one's next, and so on."""
+        paths, whole = defaultdict(list), set()
+        for folder in self._in_force(as_of):
+            partitions = self._partitions(folder)
+            for number in partitions.keys() - whole:
+                paths[number].insert(0, partitions[number])
+            if folder.kind == _SNAPSHOT:
+                whole |= partitions.keys()
+                if (self.partition.isdigit() and whole) or (only is not None and only <= whole):
                     break
-        return folders
+        wanted = (stack for number, stack in paths.items() if only is None or number in only)
+        return [list(filter(None, layer)) for layer in zip_longest(*wanted)]
+
+    def _read(self, layers: list[list[str]]) -> DataFrame:
+        base = self._scan(layers[0] if layers else ())
+        if len(layers) <= 1:
+            return _live(base)
+        changes = self._scan(path for layer in layers[1:] for path in layer)
+        untouched = base.join(changes, [base[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")
+        return _live(untouched.unionByName(changes if len(layers) == 2 else self._latest(changes)))
 
-    def _scan(self, folders: Iterable[_Folder]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, {VERSION} bigint, {REMOVED} boolean")
-        return reader.parquet(*(folder.path for folder in folders))
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, {VERSION} bigint, {REMOVED} boolean").parquet(*paths)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = (F.max_by(name, VERSION).alias(name) for name in rows.columns if name not in self.keys)

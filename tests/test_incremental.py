@@ -1,6 +1,8 @@
 """Tables that take changes: repeats, stops and late records. The logs are made up for the tests."""
 
 import datetime as dt
+import shutil
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -10,10 +12,11 @@ from matrixframe.incremental import click_counts
 from matrixframe.incremental.cell_store import CellStore
 from matrixframe.incremental.products import StoredProduct
 from matrixframe.operators.reshape import union_operands
+from matrixframe.queries import updates as queries
 from matrixframe.sources.keyed_table import KeyedTable
 from matrixframe.sources.tables import SCHEMAS
-from tests.made_tables import START, at
-from tests.support import entries_of, frame_of, sparse_with_hubs, to_numpy, tuples
+from tests.made_tables import START, at, odd_rows, write_tables
+from tests.support import assert_same_rows, entries_of, frame_of, run_sql, sparse_with_hubs, to_numpy, tuples
 
 CHANGES = "key string, value bigint, removed boolean"
 
@@ -47,6 +50,24 @@ def test_a_stopped_commit_leaves_the_table_as_it_was_and_a_repeat_is_ignored(spa
     assert tuples(table.read()) == [("a", 2)]
 
 
+def test_lookups_and_snapshots_touch_only_their_partitions_and_old_folders_can_go(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key bigint, value bigint", ("key",), "key div 10", compact_every=2)
+    table.commit(0, spark.range(40).selectExpr("id AS key", "0 AS value"))
+    table.commit(1, spark.range(10).selectExpr("id AS key", "0 AS value", "true AS removed"))
+    for version in range(2, 8):
+        table.commit(version, spark.range(15, 16).selectExpr("id AS key", f"{version} AS value"))
+
+    found = table.lookup(spark.range(15, 16).toDF("key"))
+    assert tuples(found) == [(15, 7)]
+    assert {path.split("/")[-2] for path in found.inputFiles()} == {"partition_no=1"}
+    assert {path.parent.name for path in tmp_path.glob("*.snapshot.*/*/*.parquet")} == {"partition_no=1"}
+    for path in table.obsolete(oldest_needed=6):
+        shutil.rmtree(urlparse(path).path)
+    assert len(list(tmp_path.iterdir())) == 4
+    assert tuples(table.read(as_of=6)) == [(key, 6 * (key == 15)) for key in range(10, 40)]
+    assert tuples(table.read()) == [(key, 7 * (key == 15)) for key in range(10, 40)]
+
+
 def updates(spark, *rows):
     return frame_of(spark, SCHEMAS["cell_updates"], rows)
 
@@ -103,3 +124,29 @@ def test_weekly_merge_resumes_between_its_two_tables(spark, tmp_path, monkeypatc
         daily = click_counts.DailyClickCounts(spark, str(tmp_path))
         assert daily.merge_logs(*logs) == [dt.date(2025, 3, 3), dt.date(2025, 3, 10)]
         assert tuples(daily.counts.read()) == [(START.date(), None, 1, 1, 1.0), (START.date(), "new", 1, 0, 0.0)]
+
+
+@pytest.mark.parametrize("first_run", ["ends mid-week", "lacks records of all weeks"])
+def test_weekly_merge_after_a_run_on_part_of_the_logs_equals_a_fresh_one(spark, tmp_path, odd_tables, first_run):
+    logs = {table: rows for table, rows in odd_rows().items() if table.endswith("_log")}
+    if first_run == "ends mid-week":
+        early = {table: [row for row in rows if row[-1] < at(days=3)] for table, rows in logs.items()}
+    else:
+        early = {table: rows[::2] for table, rows in logs.items()}
+    queries.click_rate_weekly_merge(spark, write_tables(tmp_path / "early", early), str(tmp_path / "state"))
+    states = queries.click_rate_weekly_merge(spark, odd_tables, str(tmp_path / "state"))
+    assert_same_rows(states, run_sql(queries.CLICK_RATE_WEEKLY_MERGE_SQL, odd_tables))
+
+
+def test_a_refresh_that_stopped_after_its_merge_gives_the_same_cells_on_restart(spark, tmp_path, odd_tables, monkeypatch):
+    merge = CellStore.merge
+
+    def merge_and_stop(*arguments):
+        merge(*arguments)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(CellStore, "merge", merge_and_stop)
+        queries.product_refresh(spark, odd_tables, str(tmp_path))
+    moved = queries.product_refresh(spark, odd_tables, str(tmp_path))
+    assert_same_rows(moved, run_sql(queries.PRODUCT_REFRESH_SQL, odd_tables))
