@@ -5,7 +5,16 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 
-from matrixframe.jobs import indexed_files, matrix_files, packed_files, random_files, rate_files, vector_files
+from matrixframe.jobs import (
+    indexed_files,
+    line_endings,
+    matrix_files,
+    packed_files,
+    random_files,
+    rate_files,
+    result_checks,
+    vector_files,
+)
 from matrixframe.jobs.named_query import available_queries, run_query
 from matrixframe.jobs.outputs import JobResult
 from matrixframe.plans.workspace import scratch_scope
@@ -15,13 +24,16 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "dot": vector_files.dot_product,
     "expected-dot": vector_files.expected_dot,
     "dense-product": matrix_files.dense_product,
+    "dense-solve": matrix_files.dense_solve,
     "indexed-product": indexed_files.indexed_product,
     "pack": matrix_files.pack_operands,
     "unpack": packed_files.unpack_operands,
     "packed-product": packed_files.packed_product,
     "packed-cells": packed_files.packed_cells,
     "cross-check": matrix_files.cross_check_product,
-    "compare": matrix_files.compare_matrix_files,
+    "compare": result_checks.compare_matrix_files,
+    "check-keyed": result_checks.check_keyed_output,
+    "repair-lines": line_endings.repair_line_endings,
     "click-rates": rate_files.click_through_rates,
     "flag-rates": rate_files.flag_rates,
     "random-vectors": random_files.random_vectors,
@@ -46,6 +58,8 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name)
+            elif parameter.annotation is bool:
+                command.add_argument(f"--{parameter.name.replace('_', '-')}", action="store_true")
             else:
                 option = f"--{parameter.name}"
                 command.add_argument(option, type=parameter.annotation, default=parameter.default, help=_DEFAULT_HELP)

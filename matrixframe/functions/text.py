@@ -28,9 +28,9 @@ def number_or_nan(field: Column) -> Column:
     return F.when(field.rlike(rf"\A{LENIENT_NUMBER}\z"), field.cast("double")).otherwise(math.nan)
 
 
-def strip_comment(line: Column | str) -> Column:
-    """The line up to its first ``#``, without surrounding spaces."""
-    return F.trim(F.substring_index(line, "#", 1))
+def strip_comment(line: Column | str, padding: str = " ") -> Column:
+    """The line up to its first ``#``, without the characters of ``padding`` around it."""
+    return F.trim(F.substring_index(line, "#", 1), None if padding == " " else F.lit(padding))
 
 
 def format_numbers(vec: str) -> Column:

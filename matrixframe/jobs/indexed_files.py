@@ -9,19 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matrixframe.jobs.outputs import QUARANTINE, RESULT, JobResult, first_stage
-from matrixframe.operators.cleaning import merge_repeats
-from matrixframe.operators.dense import Tiling
-from matrixframe.operators.layouts import to_entries, to_segments
+from matrixframe.operators.dense import Tiling, add_repeats_in_place
+from matrixframe.operators.layouts import to_entries
 from matrixframe.operators.reshape import with_slots
 from matrixframe.plans.skew import Lookup
-from matrixframe.plans.workspace import materialize
+from matrixframe.plans.workspace import materialize, materialize_with, side_by_side, write_observed
 from matrixframe.sources import files
 from matrixframe.sources.formats import parse_indexed_lines, with_operand
 from matrixframe.sources.lines import FILE, JOB, read_lines, with_position
-from matrixframe.sources.sinks import write_matrix, write_table
+from matrixframe.sources.sinks import write_matrix
 
 _CELLS_SCHEMA = "job_id bigint, operand string, slot bigint, i bigint, j bigint, v double"
-_QUARANTINE_SCHEMA = "job_id bigint, file_name string, line_no bigint, line string"
+
+_LINES = "lines"
+_LINES_SCHEMA = (
+    "job_id bigint, file_name string, block struct<path: string, start: bigint>, place bigint, line string, "
+    "i bigint, vec array<double>, is_good boolean, operand string"
+)
 
 
 def tag_operands(spark: SparkSession, left_path: str, right_path: str, output_path: str) -> JobResult:
@@ -30,44 +34,58 @@ def tag_operands(spark: SparkSession, left_path: str, right_path: str, output_pa
     ``slot`` is the row index, shifted by the row's width for the right operand.
     """
     with files.new_folder(spark, output_path) as draft:
-        _write_tagged_cells(spark, [left_path, right_path], draft)
-    return JobResult(_read_cells(spark, output_path))
+        parsed = materialize(_parse(spark, [left_path, right_path]))
+        side_by_side(spark, lambda: _write_cells(parsed, draft), lambda: _write_bad_lines(parsed, draft))
+    return JobResult(spark.read.schema(_CELLS_SCHEMA).parquet(files.join(output_path, RESULT)))
 
 
 def indexed_product(spark: SparkSession, left_path: str, right_path: str, output_path: str) -> JobResult:
     """Multiply row-indexed operands in two stages, and write the product as row-indexed text.
 
-    The first stage stores the tagged cells; a job that is started again goes on from them. Lines with the same
-    index add, and rows may be missing or short. The rows are ``(job_id, i, j, v)``.
+    The first stage stores the tagged cells, and beside them the same numbers as rows, which the second multiplies.
+    A job that is started again goes on from there. Lines with the same index add, and rows may be missing or short.
+    The rows are ``(job_id, i, j, v)``.
     """
     paths = [left_path, right_path]
+
+    def stored_lines(folder: str) -> DataFrame:
+        return spark.read.schema(_LINES_SCHEMA).parquet(files.join(folder, _LINES))
+
+    def load(folder: str) -> None:
+        write_observed(_parse(spark, paths), files.join(folder, _LINES))
+        _write_cells(stored_lines(folder), folder)
+
     with files.new_folder(spark, output_path) as draft:
-        tagged = first_stage(spark, paths, output_path, lambda folder: _write_tagged_cells(spark, paths, folder))
-        skipped = spark.read.schema(_QUARANTINE_SCHEMA).parquet(files.join(tagged, QUARANTINE))
-        write_table(skipped, files.join(draft, QUARANTINE))
-
-        cells = _read_cells(spark, tagged)
-        sizes = cells.groupBy(*JOB).agg(
-            F.expr("count_if(operand = 'A' AND j = 0) AS a_rows"),
-            F.expr("max(j) FILTER (WHERE operand = 'A') + 1 AS a_cols"),
-            F.expr("max(j) FILTER (WHERE operand = 'B') + 1 AS b_cols"),
-        )
-        tiling = Tiling.for_shapes(Lookup.of(sizes.dropna(), JOB))
-        matrix = [*JOB, "operand"]
-        segments = to_segments(merge_repeats(cells, matrix), tiling.side, matrix)
-        product = materialize(tiling.multiply(segments.where("operand = 'A'"), segments.where("operand = 'B'")))
-        write_matrix(tiling.to_rows(product), files.join(draft, RESULT), indexed=True, partition_by=JOB)
+        parsed = stored_lines(first_stage(spark, paths, output_path, load))
+        product, _ = side_by_side(spark, lambda: _write_product(parsed, draft), lambda: _write_bad_lines(parsed, draft))
     return JobResult(to_entries(product))
 
 
-def _write_tagged_cells(spark: SparkSession, paths: Sequence[str], folder: str) -> None:
+def _parse(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     parsed = parse_indexed_lines(read_lines(spark, *dict.fromkeys(paths)))
-    parsed = materialize(parsed.withColumn("line", F.expr("if(is_good, NULL, line)")))
-    skipped = with_position(parsed, "line_no").where("NOT is_good").select(*FILE, "line_no", "line")
-    write_table(skipped, files.join(folder, QUARANTINE))
-    rows = with_slots(with_operand(parsed.where("is_good"))).select("job_id", "operand", "slot", "i", "vec")
-    write_table(to_entries(rows), files.join(folder, RESULT))
+    return with_operand(parsed).withColumn("line", F.expr("if(is_good, NULL, line)"))
+
 
+def _write_cells(parsed: DataFrame, folder: str) -> None:
+    rows = with_slots(parsed.where("is_good")).select("job_id", "operand", "slot", "i", "vec")
+    to_entries(rows).write.parquet(files.join(folder, RESULT))
 
-def _read_cells(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(_CELLS_SCHEMA).parquet(files.join(folder, RESULT))
+
+def _write_bad_lines(parsed: DataFrame, folder: str) -> None:
+    skipped = with_position(parsed, "line_no").where("NOT is_good").select(*FILE, "line_no", "line")
+    skipped.write.parquet(files.join(folder, QUARANTINE))
+
+
+def _write_product(parsed: DataFrame, folder: str) -> DataFrame:
+    rows = parsed.where("is_good")
+    sizes = rows.groupBy(*JOB).agg(
+        F.expr("count_if(operand = 'A') AS a_rows"),
+        F.expr("max(bigint(size(vec))) FILTER (WHERE operand = 'A') AS a_cols"),
+        F.expr("max(bigint(size(vec))) FILTER (WHERE operand = 'B') AS b_cols"),
+    )
+    shapes, totals = materialize_with(sizes.dropna(), size=F.count("*"), **Tiling.measures())
+    tiling = Tiling.for_shapes(Lookup(shapes, JOB, totals["size"]), totals=totals)
+    a, b = (add_repeats_in_place(rows.where(F.col("operand") == operand), JOB) for operand in "AB")
+    product = materialize(tiling.multiply(tiling.split(a), tiling.split(b)))
+    write_matrix(tiling.to_rows(product), files.join(folder, RESULT), indexed=True, partition_by=JOB)
+    return product

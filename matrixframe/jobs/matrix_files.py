@@ -4,7 +4,7 @@ The operands of a product are the files ``ma.csv`` and ``mb.csv`` of an input. I
 reported and give no result.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +17,13 @@ from matrixframe.operators.dense import Tiling, operand_shapes
 from matrixframe.operators.layouts import to_entries
 from matrixframe.operators.packed import pair_in_order, with_cell_indices
 from matrixframe.operators.reshape import transpose
-from matrixframe.operators.verify import ATOL, RTOL, compare_cells
+from matrixframe.operators.verify import compare_cells
 from matrixframe.plans.ordering import with_running_total
 from matrixframe.plans.skew import Lookup, balanced_join
-from matrixframe.plans.workspace import materialize
+from matrixframe.plans.workspace import materialize, materialize_with, side_by_side
+from matrixframe.solvers.linear_systems import solve_systems
 from matrixframe.sources import files
-from matrixframe.sources.formats import LEFT_FILE, RIGHT_FILE, parse_grid_lines, read_matrix
+from matrixframe.sources.formats import LEFT_FILE, RIGHT_FILE, parse_grid_lines
 from matrixframe.sources.lines import FILE, JOB, read_lines, with_position
 from matrixframe.sources.sinks import write_lines, write_matrix, write_table
 
@@ -51,26 +52,40 @@ def _numbered_rows(grid: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Operands:
-    """Both operands' Rows and their shapes for the inputs that fit, and the shapes of those that don't."""
+    """The numbered rows of all files, the shapes and tiling of the inputs that fit, and the shapes of the others."""
 
-    a: DataFrame
-    b: DataFrame
+    rows: DataFrame
     shapes: Lookup
+    tiling: Tiling
     unfit: DataFrame
 
     @classmethod
     def read(cls, spark: SparkSession, input_path: str, draft: str) -> "_Operands":
         grid = materialize(parse_grid_lines(read_lines(spark, input_path)))
-        shapes = Lookup.of(_shapes(grid), JOB)
-        unfit = write_table(shapes.table.where(f"NOT {_FITS}"), files.join(draft, REPORT))
-        fitting = shapes.where(_FITS)
-        rows = materialize(fitting.join(_numbered_rows(grid), "left_semi", spread_by="i"))
-        a, b = (rows.where(F.col("file_name") == name).drop("file_name") for name in (LEFT_FILE, RIGHT_FILE))
-        return cls(a, b, fitting, unfit)
 
-    def multiply(self) -> tuple[Tiling, DataFrame]:
-        tiling = Tiling.for_shapes(self.shapes)
-        return tiling, tiling.multiply(tiling.split(self.a), tiling.split(self.b))
+        def measure() -> tuple[Lookup, Tiling, DataFrame]:
+            shapes, totals = materialize_with(_shapes(grid), size=F.count("*"), **Tiling.measures(_FITS))
+            fitting = Lookup(shapes.where(_FITS), JOB, totals["size"])
+            unfit = write_table(shapes.where(f"NOT {_FITS}"), files.join(draft, REPORT))
+            return fitting, Tiling.for_shapes(fitting, totals=totals), unfit
+
+        rows, measured = side_by_side(spark, lambda: _numbered_rows(grid), measure)
+        return cls(rows, *measured)
+
+    @property
+    def a(self) -> DataFrame:
+        return self.rows.where(F.col("file_name") == LEFT_FILE).drop("file_name")
+
+    @property
+    def b(self) -> DataFrame:
+        return self.rows.where(F.col("file_name") == RIGHT_FILE).drop("file_name")
+
+    def only_fitting(self) -> "_Operands":
+        """The same with the rows of fitting inputs stored, for jobs that read them several times."""
+        return replace(self, rows=materialize(self.shapes.join(self.rows, "left_semi", spread_by="i")))
+
+    def multiply(self) -> DataFrame:
+        return self.tiling.multiply(self.tiling.split(self.a), self.tiling.split(self.b))
 
     def write_packed(self, columns: DataFrame, path: str) -> None:
         # Numbers become text before the pairing, so each is formatted once and not once per line it stands on.
@@ -83,9 +98,8 @@ def dense_product(spark: SparkSession, input_path: str, output_path: str) -> Job
     """Multiply each input's operands and write the product as a text grid. The rows are ``(job_id, i, j, v)``."""
     with files.new_folder(spark, output_path) as draft:
         operands = _Operands.read(spark, input_path, draft)
-        tiling, product = operands.multiply()
-        product = materialize(product)
-        write_matrix(tiling.to_rows(product), files.join(draft, RESULT), partition_by=JOB)
+        product = materialize(operands.multiply())
+        write_matrix(operands.tiling.to_rows(product), files.join(draft, RESULT), partition_by=JOB)
     return JobResult(to_entries(product), published(operands.unfit, output_path, REPORT))
 
 
@@ -95,7 +109,7 @@ def pack_operands(spark: SparkSession, input_path: str, output_path: str) -> Job
     The rows describe its lines: ``(job_id, pos, i, j, n_fields, left_sum, right_sum)``.
     """
     with files.new_folder(spark, output_path) as draft:
-        operands = _Operands.read(spark, input_path, draft)
+        operands = _Operands.read(spark, input_path, draft).only_fitting()
         columns = materialize(transpose(operands.b, JOB))
         operands.write_packed(columns, files.join(draft, RESULT))
 
@@ -114,14 +128,14 @@ def cross_check_product(spark: SparkSession, input_path: str, output_path: str)
     norm, mismatches)``. A cell that differs, or that only one way yields, raises ProductMismatchError.
     """
     with files.new_folder(spark, output_path) as draft:
-        operands = _Operands.read(spark, input_path, draft)
+        operands = _Operands.read(spark, input_path, draft).only_fitting()
         operands.write_packed(transpose(operands.b, JOB), files.join(draft, "packed"))
-        keyed = packed_product(spark, files.join(draft, "packed"), files.join(draft, "product")).rows
+        keyed = packed_product(spark, files.join(draft, "packed"), files.join(draft, "product"), join_parts=True).rows
 
         blocks = keyed.selectExpr("*", f"byte_offset div {_BYTES_PER_BLOCK} AS block", "1 AS lines")
         numbered = with_running_total(blocks, "pos", "lines", group=JOB, block=["block"], order="byte_offset")
         actual = with_cell_indices(operands.shapes.join(numbered, spread_by="pos"), F.col("b_cols"))
-        summary = write_table(_compare(actual, to_entries(operands.multiply()[1])), files.join(draft, RESULT))
+        summary = write_table(_compare(actual, to_entries(operands.multiply())), files.join(draft, RESULT))
         wrong = summary.where("mismatches > 0").first()
         if wrong:
             raise ProductMismatchError(f"{wrong.mismatches} cells of job {wrong.job_id} differ; see {draft}")
@@ -139,19 +153,27 @@ def _compare(actual: DataFrame, expected: DataFrame) -> DataFrame:
     )
 
 
-def compare_matrix_files(
-    spark: SparkSession, actual_path: str, expected_path: str, output_path: str, rtol: float = RTOL, atol: float = ATOL
-) -> JobResult:
-    """Check a matrix file against the expected one, and write the cells that differ with both values.
+def dense_solve(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
+    """Solve A times Z equals B for each input's ``ma.csv`` (A) and ``mb.csv`` (B), and write Z as a text grid.
 
-    An input fails if any cell differs by more than ``atol + rtol * |expected|`` or is in only one of its files.
+    An input is reported, and gives no result, if A is not square, B does not fit it, a field is no finite number,
+    or A is singular or close to it. The rows are ``(job_id, i, j, v)``.
     """
     with files.new_folder(spark, output_path) as draft:
-        actual, expected = (to_entries(read_matrix(spark, path)) for path in (actual_path, expected_path))
-        differing = compare_cells(actual, expected, rtol, atol, JOB).where(_DIFFERS).drop("matches")
-        write_table(differing, files.join(draft, RESULT))
-    differing = published(differing, output_path, RESULT)
-    return JobResult(differing, differing.groupBy(*JOB).agg(F.count("*").alias("mismatches")))
+        grid = materialize(parse_grid_lines(read_lines(spark, input_path)))
+        is_operand = F.col("file_name").isin(LEFT_FILE, RIGHT_FILE)
+        spoiled = grid.where(is_operand & ~all_finite("vec")).selectExpr("job_id", "true AS spoiled").distinct()
+        verdict = f"""CASE WHEN NOT {_FITS} THEN verdict WHEN a_rows <> a_cols THEN 'not square'
+                           WHEN spoiled THEN 'not finite' ELSE verdict END"""
+        shapes = Lookup.of(_shapes(grid).join(spoiled, list(JOB), "left").withColumn("verdict", F.expr(verdict)), JOB)
+
+        rows = _numbered_rows(grid.where(is_operand))
+        a, b = (rows.where(F.col("file_name") == name).drop("file_name") for name in (LEFT_FILE, RIGHT_FILE))
+        solution, singular = solve_systems(a, b, shapes.where(_FITS))
+        unfit = shapes.table.where(f"NOT {_FITS}").select("job_id", "verdict")
+        failures = write_table(unfit.union(singular.selectExpr("job_id", "'singular'")), files.join(draft, REPORT))
+        write_matrix(solution, files.join(draft, RESULT), partition_by=JOB)
+    return JobResult(to_entries(solution), published(failures, output_path, REPORT))
 
 
 def load_matrix_files(spark: SparkSession, input_path: str, output_path: str) -> JobResult:

@@ -39,13 +39,14 @@ def _place_in_squares(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return with_cell_indices(with_position(complete, "pos", JOB), F.col("half")), jobs.table.where("verdict <> 'ok'")
 
 
-def packed_product(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
+def packed_product(spark: SparkSession, input_path: str, output_path: str, join_parts: bool = False) -> JobResult:
     """Write one ``offset<TAB>v`` line per packed line, in ascending byte offset. Any bad line fails its input.
 
-    Offsets restart in each file. The rows are ``(job_id, file_name, byte_offset, v)``.
+    Offsets restart in each file, unless ``join_parts`` makes one file of a folder's ``part-*`` files, such as those
+    that ``pack`` writes. The rows are ``(job_id, file_name, byte_offset, v)``.
     """
     with files.new_folder(spark, output_path) as draft:
-        values = _line_values(read_lines(spark, input_path))
+        values = _line_values(read_lines(spark, input_path, join_parts=join_parts))
         failed = Lookup.of(values.where("NOT is_good").groupBy(*JOB).agg(F.count("*").alias("bad_lines")), JOB)
         write_table(failed.table, files.join(draft, REPORT))
 

@@ -5,18 +5,18 @@ multiplies them, and a second shuffle adds the cubes along ``k`` if there are se
 about ``3 / s`` numbers move per multiplication, and a task never holds more than three tiles.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matrixframe.functions.arrow import to_lists, to_padded_matrix
 from matrixframe.operators.layouts import join_segments, split_rows, to_entries
 from matrixframe.operators.reshape import union_operands
-from matrixframe.plans.blocks import apply_to_block_pairs
+from matrixframe.plans.blocks import apply_to_block_pairs, heavy_pairs
 from matrixframe.plans.sizing import task_count
 from matrixframe.plans.skew import Lookup
 from matrixframe.plans.workspace import materialize
@@ -24,6 +24,8 @@ from matrixframe.plans.workspace import materialize
 # A cube is named by its band of A's rows, its first inner index and its first column of B.
 _CUBE = ("band", "k0", "first_col")
 
+_SIZES = ("a_rows", "a_cols", "b_cols")
+
 _MIN_SIDE = 128
 _MAX_SIDE = 2_048
 
@@ -69,31 +71,37 @@ class Tiling:
     """How products of known shapes are cut into cubes of ``side``.
 
     ``shapes`` holds ``a_rows``, ``a_cols`` and ``b_cols`` for each of many products. With a single product it is
-    None, and ``largest``, the greatest value of each, says it all. ``work`` counts the multiplications of all.
+    None, and ``largest``, the greatest value of each, says it all. ``work`` counts the multiplications of all,
+    and ``cells`` the numbers in their left operands or their results, whichever are more.
     """
 
     side: int
     largest: dict[str, int]
     shapes: Lookup | None = None
     work: float = 0
+    cells: float = 0
 
     @classmethod
     def for_shape(cls, spark: SparkSession, a_rows: int, a_cols: int, b_cols: int) -> "Tiling":
         """The tiling of one product."""
-        work = a_rows * a_cols * b_cols
-        return cls(_side_for(spark, work), {"a_rows": a_rows, "a_cols": a_cols, "b_cols": b_cols}, work=work)
+        work, cells = a_rows * a_cols * b_cols, a_rows * max(a_cols, b_cols)
+        return cls(_side_for(spark, work), {"a_rows": a_rows, "a_cols": a_cols, "b_cols": b_cols}, None, work, cells)
+
+    @staticmethod
+    def measures(condition: str = "true") -> dict[str, Column]:
+        """The aggregates of the shapes that meet a condition, from which their tiling follows."""
+        amounts = {"work": "double(a_rows) * a_cols * b_cols", "cells": "double(a_rows) * greatest(a_cols, b_cols)"}
+        totals = {name: f"sum(if({condition}, {amount}, 0))" for name, amount in amounts.items()}
+        totals |= {name: f"max(if({condition}, {name}, 0))" for name in _SIZES}
+        return {name: F.expr(f"coalesce({total}, 0)") for name, total in totals.items()}
 
     @classmethod
-    def for_shapes(cls, shapes: Lookup, side: int | None = None) -> "Tiling":
-        """One tiling for all the products listed in ``shapes``."""
-        sizes = ("a_rows", "a_cols", "b_cols")
-        totals = shapes.table.selectExpr(
-            "coalesce(sum(double(a_rows) * a_cols * b_cols), 0) AS work",
-            *(f"coalesce(max({name}), 0) AS {name}" for name in sizes),
-        ).first()
-        side = side or _side_for(shapes.table.sparkSession, totals.work)
-        narrow = replace(shapes, table=shapes.table.select(*shapes.keys, *sizes))
-        return cls(side, {name: totals[name] for name in sizes}, narrow if shapes.keys else None, totals.work)
+    def for_shapes(cls, shapes: Lookup, side: int | None = None, totals: Mapping[str, float] | None = None) -> "Tiling":
+        """One tiling for all the products listed in ``shapes``. Known ``totals`` of the ``measures`` save a pass."""
+        totals = totals or shapes.table.agg(*(total.alias(name) for name, total in cls.measures().items())).first()
+        side = side or _side_for(shapes.table.sparkSession, totals["work"])
+        narrow = replace(shapes, table=shapes.table.select(*shapes.keys, *_SIZES)) if shapes.keys else None
+        return cls(side, {name: totals[name] for name in _SIZES}, narrow, totals["work"], totals["cells"])
 
     @property
     def by(self) -> Sequence[str]:
@@ -112,13 +120,14 @@ class Tiling:
         """Multiply Segments that start at multiples of ``side``, for the products that have a shape.
 
         Rows may be missing or short: the result has a cell wherever some ``k`` has both ``A[i,k]`` and ``B[k,j]``.
-        NaN and infinities carry through as in double arithmetic.
+        Segments with the same place add. NaN and infinities carry through as in double arithmetic.
         """
         left, right = self._send_to_cubes(a, b)
         schema = left.selectExpr(*self.by, "i", "first_col AS j0", "cast(NULL AS array<double>) AS vec").schema
-        # Below the greatest side there is about one cube per core. At it, cubes along the edges are only partly full.
-        cubes = int(2 * self.work / self.side**3) if self.side >= _MAX_SIDE else 0
-        partial = apply_to_block_pairs(left, right, [*self.by, *_CUBE], _multiply_tiles, schema, heavy_pairs=cubes)
+        # Cubes along the edges are only partly full, so there are more than the volume says.
+        cubes = 2 * max(self.work / self.side**3, self.cells / self.side**2)
+        heavy = heavy_pairs(cubes * 2 * self.side**2, cubes)
+        partial = apply_to_block_pairs(left, right, [*self.by, *_CUBE], _multiply_tiles, schema, heavy)
         return partial if self.largest["a_cols"] <= self.side else _add_segments(partial, self.by)
 
     def power(self, segments: DataFrame, exponent: int) -> DataFrame:
@@ -173,7 +182,7 @@ def _side_for(spark: SparkSession, multiplications: float) -> int:
 
 def _multiply_tiles(left: pa.Table, right: pa.Table) -> pa.Table:
     """The partial product of one cube, as Segments."""
-    a, a_lengths = to_padded_matrix(left["vec"])
+    left, a, a_lengths = _add_repeats(left, ["i"])
     right = right.filter(right["k"].to_numpy() < a.shape[1]).sort_by("k")
     b, b_lengths = to_padded_matrix(right["vec"])
     k = right["k"].to_numpy()
@@ -188,6 +197,30 @@ def _multiply_tiles(left: pa.Table, right: pa.Table) -> pa.Table:
     return places.append_column("vec", to_lists(product, lengths)).filter(lengths > 0)
 
 
+def add_repeats_in_place(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add the Rows of each Arrow batch that share an index, so that a much repeated one cannot flood its cube."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, sums, lengths = _add_repeats(pa.table(batch), [*by, "i"])
+            yield from places.drop_columns("vec").append_column("vec", to_lists(sums, lengths)).to_batches()
+
+    schema = rows.selectExpr(*by, "i", "cast(NULL AS array<double>) AS vec").schema
+    return rows.select(*by, "i", "vec").mapInArrow(add, schema)
+
+
+def _add_repeats(rows: pa.Table, keys: Sequence[str]) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """One record per key, and the sums of each key's rows as a padded matrix with their lengths."""
+    matrix, lengths = to_padded_matrix(rows["vec"])
+    columns = [rows[key].to_numpy() for key in keys]
+    order = np.lexsort(columns)
+    repeated = np.all([column[order[1:]] == column[order[:-1]] for column in columns], axis=0)
+    if not repeated.any():
+        return rows, matrix, lengths
+    firsts = np.flatnonzero(np.append(True, ~repeated))
+    return rows.take(order[firsts]), np.add.reduceat(matrix[order], firsts), np.maximum.reduceat(lengths[order], firsts)
+
+
 def _add_segments(partial: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add the partial Segments along the inner dimension. Together they are no longer than one row of A."""
     plus = "zip_with(total, part, (p, q) -> coalesce(p + q, p, q))"

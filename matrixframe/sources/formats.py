@@ -42,12 +42,12 @@ def parse_packed_lines(lines: DataFrame) -> DataFrame:
     return halves.selectExpr("* EXCEPT (_fields, a, b)", "cast(a AS array<double>)", "cast(b AS array<double>)")
 
 
-def parse_grid_lines(lines: DataFrame) -> DataFrame:
+def parse_grid_lines(lines: DataFrame, padding: str = " ") -> DataFrame:
     """Lines that are the rows of a matrix, in which any field that is no number reads as NaN.
 
-    Replaces ``line`` by ``width`` and ``vec``. Both are null for a line that is blank up to its first ``#``.
+    Replaces ``line`` by ``width`` and ``vec``. Both are null for a line with only ``padding`` before its first ``#``.
     """
-    split = lines.withColumn("_fields", F.split(F.nullif(strip_comment("line"), F.lit("")), TAB))
+    split = lines.withColumn("_fields", F.split(F.nullif(strip_comment("line", padding), F.lit("")), TAB))
     parsed = split.withColumns({"width": F.array_size("_fields"), "vec": F.transform("_fields", number_or_nan)})
     return parsed.drop("line", "_fields")
 
@@ -76,8 +76,8 @@ def parse_flag_lines(lines: DataFrame) -> DataFrame:
 
 
 def with_operand(lines: DataFrame, left_name: str = LEFT_FILE) -> DataFrame:
-    """Add ``operand``: 'A' for the file named exactly ``left_name``, and 'B' for all others."""
-    return lines.withColumn("operand", F.when(F.col("file_name") == left_name, "A").otherwise("B"))
+    """Add ``operand``: 'A' for files whose base name is exactly ``left_name``, and 'B' for all others."""
+    return lines.withColumn("operand", F.when(F.substring_index("file_name", "/", -1) == left_name, "A").otherwise("B"))
 
 
 def _fail_on_bad_lines(parsed: DataFrame) -> DataFrame:
@@ -89,12 +89,13 @@ def read_vector_pairs(spark: SparkSession, path: str) -> DataFrame:
     return _fail_on_bad_lines(parse_vector_lines(read_lines(spark, path))).select("job_id", "x", "y")
 
 
-def read_packed_pairs(spark: SparkSession, path: str) -> DataFrame:
+def read_packed_pairs(spark: SparkSession, path: str, join_parts: bool = False) -> DataFrame:
     """Read packed files as ``(job_id, file_name, byte_offset, pos, a, b)``.
 
-    ``pos`` runs on through the files of a job in name order, while ``byte_offset`` restarts in each.
+    ``pos`` runs on through the files of a job in name order, while ``byte_offset`` restarts in each. ``part-*`` files
+    are files of their own, unless ``join_parts`` is given.
     """
-    parsed = _fail_on_bad_lines(parse_packed_lines(read_lines(spark, path)))
+    parsed = _fail_on_bad_lines(parse_packed_lines(read_lines(spark, path, join_parts=join_parts)))
     pairs = materialize(with_line_bytes(parsed).drop("line"))
     placed = with_byte_offset(with_position(pairs, "pos", JOB))
     return placed.select("job_id", "file_name", "byte_offset", "pos", "a", "b")

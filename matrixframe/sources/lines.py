@@ -5,15 +5,19 @@ independent input. Within a file, lines are in the order of ``(block, place)``,
 task, so even a huge file can be numbered in parallel.
 """
 
+import logging
 import posixpath
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from functools import reduce
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matrixframe.plans.ordering import with_row_number, with_running_total
+from matrixframe.plans.skew import Lookup
+from matrixframe.plans.workspace import discard, materialize, materialize_with
 from matrixframe.session import session_settings
 from matrixframe.sources import files
 
@@ -24,17 +28,34 @@ FILE = ("job_id", "file_name")
 LINE_END_SETTING = "spark.matrixframe.lineEnd"
 _LINE_ENDS = {"lf": "\n", "crlf": "\r\n"}
 
+# Set to "false" for input that is known to be plain, this saves the first pass. Byte-order marks are then dropped.
+INSPECT_SETTING = "spark.matrixframe.inspectFiles"
+
+BYTE_ORDER_MARK = "\ufeff"
+
+# The endings by which Spark knows a compressed text file.
+_COMPRESSED = "(?i)[.](bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+
 _LINES_PER_BLOCK = 8_192
 
+_log = logging.getLogger(__name__)
 
-def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
+
+def read_lines(spark: SparkSession, *paths: str, join_parts: bool = True, own_name: str | None = None) -> DataFrame:
     """Read UTF-8 text files as Lines.
 
-    A path is a file or a folder, and holds job 0 unless it has subfolders named ``job_id=<n>``. A folder of
-    ``part-*`` files, as Spark writes them, counts as one file with the folder's name; so does ``file_name=<name>``.
+    A path is a file or a folder, and holds job 0 unless it has subfolders named ``job_id=<n>``. A file's name is its
+    path below that of its job. A folder ``file_name=<name>`` counts as one file, and with ``join_parts`` so does any
+    folder of ``part-*`` files, as Spark writes them. A job that is itself one file has ``own_name``, or its base name.
+
+    Lines are exactly as in the files, with any byte-order mark and carriage returns. A first pass finds the files
+    that have those, and logs a warning about them.
     """
     with listing_in_bulk(spark):
-        return reduce(DataFrame.union, (_read_path(spark, path) for path in paths))
+        lines = reduce(DataFrame.union, (_read_path(spark, path, join_parts, own_name) for path in paths))
+    if spark.conf.get(INSPECT_SETTING, "true") == "true":
+        lines = _restore_marks(lines)
+    return lines.drop("file_size")
 
 
 def listing_in_bulk(spark: SparkSession) -> AbstractContextManager:
@@ -43,7 +64,7 @@ def listing_in_bulk(spark: SparkSession) -> AbstractContextManager:
     return session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})
 
 
-def _read_path(spark: SparkSession, path: str) -> DataFrame:
+def _read_path(spark: SparkSession, path: str, join_parts: bool, own_name: str | None) -> DataFrame:
     if not files.exists(spark, path):
         raise FileNotFoundError(f"no such input: {path}")
     job_folder = _first_subfolder(spark, path, "job_id=")
@@ -53,41 +74,74 @@ def _read_path(spark: SparkSession, path: str) -> DataFrame:
         schema.append("job_id bigint")
     if named_folder:
         schema.append("file_name string")
+        name = F.expr("coalesce(file_name, '')")
+    else:
+        name = _name_from_path(files.depth(spark, job_folder or path), join_parts, own_name)
     reader = spark.read.schema(", ".join(schema))
-    text = reader.text(path, lineSep=_line_end(spark), recursiveFileLookup=not (job_folder or named_folder))
+    text = reader.text(path, lineSep=line_end(spark), recursiveFileLookup=not (job_folder or named_folder))
     return text.select(
         F.expr("job_id" if job_folder else "0L").alias("job_id"),
-        (F.expr("coalesce(file_name, '')") if named_folder else _name_from_path()).alias("file_name"),
+        name.alias("file_name"),
         F.expr("struct(_metadata.file_path AS path, _metadata.file_block_start AS start) AS block"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
+        "_metadata.file_size",
     )
 
 
-def _first_subfolder(spark: SparkSession, folder: str, prefix: str) -> str | None:
-    """The first subfolder whose name has a prefix. Files beside such folders are refused, as Spark would skip them."""
-    first = next(files.glob(spark, files.join(folder, f"{prefix}*")), None)
-    if first:
-        # Names with one prefix sort together, so any other name would come first or last.
-        for reverse in (False, True):
-            outermost = next(files.glob(spark, files.join(folder, "[!_.]*"), reverse))
-            if not posixpath.basename(outermost).startswith(prefix):
-                raise ValueError(f"{outermost} lies outside the {prefix}* folders")
-    return first
+def _restore_marks(lines: DataFrame) -> DataFrame:
+    """Spark drops a file's byte-order mark. It shows in that the lines have fewer bytes than an uncompressed file."""
+    files_read = with_line_bytes(lines).selectExpr("*", "block.path").groupBy("path", "file_size")
+    irregular = files_read.agg(
+        F.expr(f"sum(line_bytes) < file_size AND path NOT RLIKE '{_COMPRESSED}' AS has_mark"),
+        F.expr(r"any(endswith(line, '\r')) AS has_returns"),
+    ).where("has_mark OR has_returns")
+    counted = {name: F.sum(F.col(name).cast("int")) for name in ("has_mark", "has_returns")}
+    irregular, totals = materialize_with(irregular, example=F.min("path"), **counted)
+    if totals["example"]:
+        _log.warning(
+            "%(has_returns)d input file(s) have lines that end in a carriage return and %(has_mark)d begin with a "
+            "byte-order mark, such as %(example)s. Fields that hold them are no numbers; repair-lines writes plain copies.",
+            totals,
+        )
+    if not totals["has_mark"]:
+        discard(irregular)
+        return lines
+
+    lines = materialize(lines)
+    marked = irregular.where("has_mark").selectExpr("struct(path, 0L AS start) AS block")
+    heads = lines.groupBy("block").agg(F.min("place").alias("place")).join(marked, "block")
+    heads = Lookup.of(heads.withColumn("mark", F.lit(BYTE_ORDER_MARK)), ["block", "place"])
+    restored = heads.join(lines, "left", spread_by="place").withColumn("line", F.concat_ws("", "mark", "line"))
+    return restored.select(*lines.columns)
 
 
-def _line_end(spark: SparkSession) -> str:
+def _first_subfolder(spark: SparkSession, folder: str, prefix: str) -> str | None:
+    """The first subfolder whose name has a prefix. Files beside such folders are refused, as Spark would skip them."""
+    # Names with one prefix sort together, so any other name would come first or last.
+    outermost = files.first_and_last(spark, files.join(folder, "[!_.]*"))
+    others = [path for path in outermost if not posixpath.basename(path).startswith(prefix)]
+    if not others:
+        return next(iter(outermost), None)
+    if files.exists(spark, files.join(folder, f"{prefix}*")):
+        raise ValueError(f"{others[0]} lies outside the {prefix}* folders")
+    return None
+
+
+def line_end(spark: SparkSession) -> str:
+    """How the lines of input files end in this session."""
     name = spark.conf.get(LINE_END_SETTING, "lf")
     if name not in _LINE_ENDS:
         raise ValueError(f"{LINE_END_SETTING} must be one of {', '.join(_LINE_ENDS)}, got {name}")
     return _LINE_ENDS[name]
 
 
-def _name_from_path() -> Column:
-    own_name = F.col("_metadata.file_name")
-    folder_name = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    encoded = F.when(own_name.startswith("part-"), folder_name).otherwise(own_name)
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+def _name_from_path(depth: int, join_parts: bool, own_name: str | None) -> Column:
+    """A file's path without its first ``depth`` folders."""
+    path = F.regexp_replace("_metadata.file_path", "/part-[^/]*$", "") if join_parts else F.col("_metadata.file_path")
+    below = F.regexp_extract(path, f"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/(.*)", 1)
+    own = F.substring_index(path, "/", -1) if own_name is None else F.lit(quote(own_name))
+    return F.url_decode(F.replace(F.when(below == "", own).otherwise(below), F.lit("+"), F.lit("%2B")))
 
 
 def from_line_table(table: DataFrame) -> DataFrame:
@@ -107,12 +161,9 @@ def with_position(lines: DataFrame, name: str, within: Sequence[str] = FILE) ->
 
 def with_line_bytes(lines: DataFrame) -> DataFrame:
     """Add ``line_bytes``: the UTF-8 size of the line with its line end."""
-    return lines.selectExpr("*", f"octet_length(line) + {len(_line_end(lines.sparkSession))}L AS line_bytes")
+    return lines.selectExpr("*", f"octet_length(line) + {len(line_end(lines.sparkSession))}L AS line_bytes")
 
 
 def with_byte_offset(lines: DataFrame) -> DataFrame:
-    """Add ``byte_offset``: the ``line_bytes`` of the file's earlier lines. Materialize the Lines first.
-
-    A byte-order mark is dropped when a file is read, and is not counted.
-    """
+    """Add ``byte_offset``: the ``line_bytes`` of the file's earlier lines. Materialize the Lines first."""
     return with_running_total(lines, "byte_offset", "line_bytes", group=FILE, block=["block"], order="place")

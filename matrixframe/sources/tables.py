@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matrixframe.sources import files
 
+BATCH_BYTES_SETTING = "spark.matrixframe.maxBytesPerTrigger"
+_BATCH_BYTES_PER_CORE = 128 << 20
+
 _FILE_LINES = "job_id bigint, file_name string, line_no bigint, line string"
 
 # Times are UTC and stored without a zone, so no result depends on the session's time zone.
@@ -12,6 +15,9 @@ SCHEMAS = {
     "packed_lines": _FILE_LINES,
     "matrix_lines": _FILE_LINES,
     "indexed_lines": _FILE_LINES,
+    "expected_lines": _FILE_LINES,
+    "grid_lines": _FILE_LINES,
+    "keyed_lines": _FILE_LINES,
     "flag_lines": "file_id bigint, line_no bigint, line string",
     "matrix_rows": "i bigint, matrix_name string, vec array<double>",
     "weight_rows": "matrix_name string, row_no bigint, vec array<double>",
@@ -40,7 +46,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str | int) -> DataFrame:
-    """Read a table as a stream that also picks up files added later, with options such as ``maxFilesPerTrigger``."""
+    """Read a table as a stream that also picks up files added later, with options such as ``maxFilesPerTrigger``.
+
+    Without that option, a batch takes one scan task's worth of bytes per core, or what ``BATCH_BYTES_SETTING`` says.
+    """
+    if "maxFilesPerTrigger" not in options:
+        usual = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        options.setdefault("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(usual)))
     if not files.exists(spark, table_path(data_dir, name)):
         raise FileNotFoundError(f"no such table: {table_path(data_dir, name)}")
     # The file source rejects the plain path of a single file, but takes a pattern that matches only that file.

@@ -103,7 +103,27 @@ def _line_tables() -> dict[str, list[tuple]]:
         (1,): ["a\tad\t1", "a\tad\t0", "a\tad\tx", "", "1", "\t", "a\t\t1", "A\tad\t1"],
         (2,): ["a\tad\t\U0001f600", "a\tad\t1 ", "a\tad1", "b\t１", "é\t1", "é\t0", "c\t1\r"],
     }
+    expected = {
+        (1, "test_out.csv"): ["# header", "1\t2\r", " 3\tnan \r\r"],
+        (1, "other.csv"): ["5\t6\t", "a\rb"],
+        (2, "test_out.csv"): ["inf"],
+        (3, "test_out.csv"): ["\r"],
+        (4, "only.csv"): ["\ufeff"],
+    }
+    written = {
+        (1, "test_out.csv"): ["1.000001\t2", "3\tNaN"],
+        (1, "other.csv"): ["\ufeff\ufeff5\t6.5", "\ufeff7", "0"],
+        (2, "test_out.csv"): ["-Infinity"],
+        (2, "TEST_OUT.CSV"): ["\ufeffinf"],
+    }
+    keyed = {
+        (1, "part-r-00000"): ["1.0E1\tNaN", "0.0\t1\r", "8.0\t3"],
+        (1, "part-r-00001"): ["# note", "-0.0\t2"],
+        (2, "part-r-00000"): ["key\tvalue", "1.0\t2", "1.0\tinf", "1.0", "1\t2\t3", "inf\t1"],
+        (5, "part-r-00000"): [""],
+    }
     tables = {"vector": vectors, "packed": packed, "matrix": grids, "indexed": indexed, "flag": flags}
+    tables |= {"expected": expected, "grid": written, "keyed": keyed}
     return {f"{name}_lines": _numbered(files) for name, files in tables.items()}
 
 

@@ -89,6 +89,7 @@ def test_vector_pairs_are_read_from_compressed_files_too(spark, tmp_path):
         ("a b+c.csv", 0, "a b+c.csv"),
         ("ma.csv/part-00000", 0, "ma.csv"),
         ("job_id=7/ma.csv", 7, "ma.csv"),
+        ("job_id=7/old copy/ma.csv", 7, "old copy/ma.csv"),
         ("job_id=7/ma.csv/part-00000", 7, "ma.csv"),
         ("job_id=7/file_name=007/part-00000", 7, "007"),
     ],
@@ -127,6 +128,21 @@ def test_windows_line_ends_can_be_chosen_and_count_in_offsets(spark, tmp_path):
     assert tuples(pairs.select("byte_offset", "b")) == [(0, [2.0]), (5, [4.0])]
 
 
+def test_files_under_a_pattern_are_named_from_its_first_wildcard(spark, tmp_path):
+    folder = write_files(tmp_path, {"d1/in.csv": ["a"], "d2/in.csv": ["b"], "d2/other": ["c"]})
+    assert tuples(read_lines(spark, f"{folder}/d*/in.csv").select("file_name")) == [("d1/in.csv",), ("d2/in.csv",)]
+
+
+def test_a_byte_order_mark_stays_on_its_line_and_such_files_are_reported(spark, tmp_path, caplog):
+    folder = write_files(tmp_path, {"marked": ["\ufeff1\t2", *["3\t4"] * 400], "plain": ["1\t2"], "windows": ["1\t2\r"]})
+    (tmp_path / "unended").write_bytes("\ufeff5\t6".encode())
+    with session_settings(spark, SMALL_SPLITS):
+        parsed = formats.parse_vector_lines(read_lines(spark, folder))
+        bad = tuples(parsed.where("NOT is_good").select("file_name", "line"))
+    assert bad == [("marked", "\ufeff1\t2"), ("unended", "\ufeff5\t6"), ("windows", "1\t2\r")]
+    assert "1 input file(s) have lines that end in a carriage return and 2 begin with a byte-order mark" in caplog.text
+
+
 def test_plain_matrix_rows_are_numbered_without_comments(spark, tmp_path):
     matrix = np.random.default_rng(0).uniform(-5, 5, (60, 3))
     lines = [part for line in text_lines(matrix) for part in ("# note", "  ", f" {line} # trailing")]

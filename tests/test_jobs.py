@@ -8,7 +8,7 @@ from matrixframe import cli
 from matrixframe.jobs import exports, indexed_files, matrix_files, packed_files, random_files, rate_files, vector_files
 from matrixframe.operators import dense
 from tests.made_tables import START, write_rows
-from tests.support import text_lines, to_numpy, tuples, write_files, written_lines, written_matrix
+from tests.support import spark_jobs, text_lines, to_numpy, tuples, write_files, written_lines, written_matrix
 
 PACKED = ["1\t2\t5\t7", "1\t2\t6\t8", "3\t4\t5\t7", "3\t4\t6\t8"]
 A = np.random.default_rng(0).uniform(-5, 5, (9, 6))
@@ -108,11 +108,23 @@ def test_unpacking_recovers_the_operands_unless_their_repeats_differ(spark, tmp_
     assert written_lines(tmp_path / "product/result/job_id=1") == ["19.0\t22.0", "43.0\t50.0"]
 
 
-def test_comparing_files_keeps_the_cells_that_differ_or_are_missing(spark, tmp_path, out):
-    write_files(tmp_path, {"actual": ["1\t2.5"], "expected": ["1.000001\t2\t0"]})
-    result = matrix_files.compare_matrix_files(spark, str(tmp_path / "actual"), str(tmp_path / "expected"), str(out))
-    assert tuples(result.rows) == [(0, 0, 1, 2.5, 2.0, 0.5), (0, 0, 2, None, 0.0, 0.0)]
-    assert tuples(result.failures) == [(0, 2)]
+@pytest.mark.parametrize("names", [("d1/in.csv", "d2/in.csv"), ("part-00000", "part-00001")])
+def test_packed_offsets_restart_in_every_file(spark, tmp_path, out, names):
+    folder = write_files(tmp_path / "in", dict(zip(names, [["1\t2", "3\t4"], ["5\t6"]])))
+    cells = packed_files.packed_product(spark, folder, str(out)).rows
+    assert tuples(cells) == [(0, names[0], 0, 2), (0, names[0], 4, 12), (0, names[1], 0, 30)]
+
+
+def test_packed_parts_are_joined_on_request(spark, tmp_path, out):
+    folder = write_files(tmp_path / "in", {"part-00000": ["1\t2", "3\t4"], "part-00001": ["5\t6"]})
+    assert cli.main(["packed-product", folder, str(out), "--join-parts"]) == 0
+    assert written_lines(out / "result/job_id=0") == ["0\t2.0", "4\t12.0", "8\t30.0"]
+
+
+def test_products_of_text_files_take_few_spark_jobs(spark, tmp_path, operand_files, out):
+    left, right = (write_files(tmp_path / name, {name: ["0\t1\t2", "1\t3\t4"]}) for name in ("ma.csv", "mb.csv"))
+    assert spark_jobs(spark, lambda: indexed_files.indexed_product(spark, left, right, str(out))) <= 22
+    assert spark_jobs(spark, lambda: matrix_files.dense_product(spark, operand_files, f"{out}-dense")) <= 20
 
 
 def test_generated_matrices_pass_the_cross_check(spark, tmp_path, out):
@@ -125,8 +137,8 @@ def test_generated_matrices_pass_the_cross_check(spark, tmp_path, out):
 
 
 def test_cross_check_fails_on_a_wrong_cell(spark, operand_files, out, monkeypatch):
-    def one_cell_off(*arguments):
-        result = packed_files.packed_product(*arguments)
+    def one_cell_off(*arguments, **options):
+        result = packed_files.packed_product(*arguments, **options)
         return type(result)(result.rows.selectExpr("* EXCEPT (v)", "if(byte_offset = 0, v + 1, v) AS v"))
 
     monkeypatch.setattr(matrix_files, "packed_product", one_cell_off)
