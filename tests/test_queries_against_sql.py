@@ -2,6 +2,7 @@
 
 import pytest
 
+from matrixframe.plans import workspace
 from matrixframe.queries import (
     clicks,
     diagnostics,
@@ -79,9 +80,16 @@ UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalP
 
 @pytest.mark.parametrize("tables", ["sample_tables", "odd_tables", "empty_tables"])
 @pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_query_matches_its_sql(spark, request, monkeypatch, query, tables):
+    data_dir, plans, write = request.getfixturevalue(tables), [], workspace.write_observed
+
+    def note_plan_and_write(frame, *arguments, **metrics):
+        plans.append(physical_plan(frame))
+        return write(frame, *arguments, **metrics)
+
+    if tables == "odd_tables":
+        monkeypatch.setattr(workspace, "write_observed", note_plan_and_write)
     result = query(spark, data_dir)
     assert_same_rows(result, run_sql(SQL_OF[query], data_dir))
-    plan = physical_plan(result)
+    plan = "".join([*plans, physical_plan(result)])
     assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
