@@ -1,8 +1,10 @@
 """Joins of a live impression log with a live click log.
 
-A record is set aside if its id or its own time is null, or if it was logged more than a day from that time. For
-the others, the time of logging therefore bounds how late they can be, and watermarks can free the join's state
-without losing any. Each log may arrive out of logging order by ``disorder``; either may run ahead of the other.
+A record is set aside if its id or its own time is null, or if it was logged more than a day from that time. All
+others are kept in the join's state, on disk, so the result is the same for any order of arrival, batching and restarts.
+
+Where each log is known to arrive out of logging order by ``disorder`` at most, giving that bound lets watermarks
+free the state. Records that break it are lost, and ``catch_up`` then fails from that run on.
 """
 
 import datetime as dt
@@ -12,35 +14,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from matrixframe.functions.times import epoch_micros
-from matrixframe.incremental.click_counts import add_counts
+from matrixframe.incremental.click_counts import BY_WEEK_SHOWN, add_counts
 from matrixframe.operators.clicks import ID
 from matrixframe.sources import files
 from matrixframe.sources.keyed_table import KeyedTable
 from matrixframe.streaming.runner import StreamJob, append_to, commit_batches, read_appended, thin_copies
 
 MAX_LOGGING_GAP = dt.timedelta(hours=24)
-DISORDER = dt.timedelta(days=3)
 
 _HOUR_MICROS = 3_600_000_000
 
 
 def match_clicks(
-    impression_log: DataFrame, click_log: DataFrame, folder: str, disorder: dt.timedelta = DISORDER
+    impression_log: DataFrame, click_log: DataFrame, folder: str, disorder: dt.timedelta | None = None
 ) -> StreamJob:
     """Append each distinct ``(impression_id, referrer, ad_id, delay_us)`` to ``matches``, for delays up to an hour.
 
-    Equal matches can arise any time apart, so their keys are the one part of the state that is kept for good.
+    Equal matches can arise any time apart, so their keys are kept for good even with a ``disorder``.
     """
     showings = _usable(impression_log, "shown_at", ["referrer", "ad_id"], disorder)
     pairs = _join_within_hour(showings, _usable(click_log, "clicked_at", [], disorder), "inner")
     delay = "unix_micros(clicked_at) - unix_micros(shown_at) AS delay_us"
     matches = pairs.selectExpr(ID, "referrer", "ad_id", delay).distinct()
     writers = [append_to(matches, folder, "matches"), _set_aside(impression_log, click_log, folder)]
-    return StreamJob(matches.sparkSession, writers, lambda: read_appended(matches, folder, "matches"))
+    return StreamJob(matches.sparkSession, writers, lambda: read_appended(matches, folder, "matches"), folder)
 
 
 def hourly_click_rates(
-    impression_log: DataFrame, click_log: DataFrame, folder: str, disorder: dt.timedelta = DISORDER
+    impression_log: DataFrame, click_log: DataFrame, folder: str, disorder: dt.timedelta | None = None
 ) -> StreamJob:
     """Keep ``showings``, those ``clicked`` within an hour, and their ``rate`` per ad and UTC hour in ``rates``.
 
@@ -48,10 +49,15 @@ def hourly_click_rates(
     """
     spark = impression_log.sparkSession
     schema = "ad_id string, shown_on date, hour_of_day int, showings bigint, clicked bigint, rate double"
-    table = KeyedTable(spark, files.join(folder, "rates"), schema, ("ad_id", "shown_on", "hour_of_day"))
+    table = KeyedTable(spark, files.join(folder, "rates"), schema, ("ad_id", "shown_on", "hour_of_day"), BY_WEEK_SHOWN)
 
     showings = _usable(impression_log, "shown_at", ["ad_id"], disorder)
-    clicked = _join_within_hour(showings, _usable(click_log, "clicked_at", [], disorder), "left_semi")
+    clicks = _usable(click_log, "clicked_at", [], disorder)
+    if disorder is None:
+        # Spark allows a semi join of two streams only with watermarks.
+        clicked = _join_within_hour(showings, clicks, "inner").select(*showings.columns).dropDuplicates()
+    else:
+        clicked = _join_within_hour(showings, clicks, "left_semi")
     ad_and_hour = ("ad_id", f"unix_micros(shown_at) div {_HOUR_MICROS} AS hour")
     events = showings.selectExpr(*ad_and_hour, "0 AS clicked").union(clicked.selectExpr(*ad_and_hour, "1"))
     increments = events.selectExpr(
@@ -65,7 +71,7 @@ def hourly_click_rates(
         commit_batches(increments, folder, "rates", commit, mode="append"),
         _set_aside(impression_log, click_log, folder),
     ]
-    return StreamJob(spark, writers, table.read)
+    return StreamJob(spark, writers, table.read, folder)
 
 
 def _is_usable(own_time: str) -> Column:
@@ -73,13 +79,15 @@ def _is_usable(own_time: str) -> Column:
     return F.col(ID).isNotNull() & F.coalesce(in_time, F.lit(False))
 
 
-def _usable(log: DataFrame, own_time: str, details: list[str], disorder: dt.timedelta) -> DataFrame:
-    """The distinct usable records, with their own time as a watermarked instant."""
-    # One record may be a gap ahead of its logging time and the next one a gap behind.
-    lateness = f"{int((2 * MAX_LOGGING_GAP + disorder).total_seconds()) + 1} seconds"
+def _usable(log: DataFrame, own_time: str, details: list[str], disorder: dt.timedelta | None) -> DataFrame:
+    """The distinct usable records, with their own time as an instant."""
     instant = F.timestamp_micros(epoch_micros(own_time))
     timed = log.where(_is_usable(own_time)).select(ID, *details, instant.alias(own_time))
-    return thin_copies(timed, timed.columns).withWatermark(own_time, lateness).dropDuplicates()
+    timed = thin_copies(timed, timed.columns)
+    if disorder is not None:
+        # One record may be a gap ahead of its logging time and the next one a gap behind.
+        timed = timed.withWatermark(own_time, f"{int((2 * MAX_LOGGING_GAP + disorder).total_seconds()) + 1} seconds")
+    return timed.dropDuplicates()
 
 
 def _join_within_hour(showings: DataFrame, clicks: DataFrame, how: str) -> DataFrame:

@@ -26,6 +26,8 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+_LOST_RECORDS = "_LOST_RECORDS"
+
 
 class LateDataError(RuntimeError):
     """Records arrived after the state they belong to had been freed, so the result misses them."""
@@ -33,11 +35,15 @@ class LateDataError(RuntimeError):
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Streaming queries that run together. ``result()`` reads what they have produced so far."""
+    """Streaming queries that run together. ``result()`` reads what they have produced so far.
+
+    Queries with watermarks name their ``folder``, where a loss of records is noted so that no later run hides it.
+    """
 
     spark: SparkSession
     writers: Sequence[DataStreamWriter]
     result: Callable[[], DataFrame]
+    folder: str | None = None
 
     def start(self, **trigger: Any) -> list[StreamingQuery]:
         """Start all queries with a trigger such as ``processingTime="1 minute"``."""
@@ -58,9 +64,10 @@ class StreamJob:
         finally:
             for query in queries:
                 query.stop()
-        dropped = sum(map(dropped_as_late, queries))
-        if dropped:
-            raise LateDataError(f"{dropped} records came later than the allowed disorder; rebuild with a wider one")
+            if self.folder and any(map(dropped_as_late, queries)):
+                files.mark(self.spark, files.join(self.folder, _LOST_RECORDS))
+        if self.folder and files.exists(self.spark, files.join(self.folder, _LOST_RECORDS)):
+            raise LateDataError(f"records came later than the allowed disorder; rebuild {self.folder} without one")
         return self.result()
 
 

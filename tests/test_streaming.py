@@ -7,7 +7,8 @@ import pytest
 
 from matrixframe.queries import inputs
 from matrixframe.queries import streams as sql
-from matrixframe.sources.tables import read_table, stream_table
+from matrixframe.session import session_settings
+from matrixframe.sources.tables import BATCH_BYTES_SETTING, read_table, stream_table
 from matrixframe.streaming import clicks, lines, matrices
 from matrixframe.streaming.runner import LateDataError
 from tests.made_tables import START, at, odd_rows, write_rows
@@ -47,10 +48,9 @@ CASES = [
 
 
 def delivery_of(table, rows, number):
-    """Logs arrive in logging order, with the impressions a delivery ahead; other tables arrive shuffled."""
+    """All tables arrive shuffled, and the impressions a delivery ahead of the clicks."""
     if table not in LOGS:
         return rows[number::DELIVERIES]
-    rows = sorted(rows, key=lambda row: row[-1])
     halves = [rows[: len(rows) // 2], rows[len(rows) // 2 :]]
     return ([*halves, []] if table == "impression_log" else [[], *halves])[number]
 
@@ -86,6 +86,24 @@ def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
         stream_table(spark, str(tmp_path), "flag_lines")
 
 
+@pytest.mark.parametrize("order", ["interleaved", "reversed"])
+@pytest.mark.parametrize(
+    ("query", "result_sql"),
+    [(sql.stream_click_matches, sql.CLICK_MATCHES_SQL), (sql.stream_hourly_click_rates, sql.HOURLY_CLICK_RATES_SQL)],
+    ids=["matches", "rates"],
+)
+def test_click_queries_lose_nothing_in_any_order_of_small_batches(spark, tmp_path, query, result_sql, order):
+    latest_first = {table: sorted(odd_rows()[table], key=lambda row: row[-1], reverse=True) for table in LOGS}
+    for numbers in ([0, 1], [2, 3]):
+        for (table, rows), n in itertools.product(latest_first.items(), numbers):
+            part = rows[n::4] if order == "interleaved" else rows[len(rows) * n // 4 : len(rows) * (n + 1) // 4]
+            write_rows(tmp_path / f"{table}.parquet/{n}.parquet", table, part)
+        with session_settings(spark, {BATCH_BYTES_SETTING: "1"}):
+            result = query(spark, str(tmp_path), str(tmp_path / "job"))
+    assert_same_rows(result, run_sql(result_sql, str(tmp_path)))
+    assert len(list(tmp_path.glob("job/checkpoints/set_aside/commits/[0-9]*"))) == 4
+
+
 def test_shuffled_logs_in_small_batches_need_only_a_wide_enough_disorder(spark, tmp_path):
     rows = odd_rows()
     for table, number in itertools.product(LOGS, range(DELIVERIES)):
@@ -102,7 +120,7 @@ def test_the_join_frees_the_state_of_both_logs(spark, tmp_path, build):
         write_rows(tmp_path / f"impression_log.parquet/{number}", "impression_log", [impression])
         write_rows(tmp_path / f"click_log.parquet/{number}", "click_log", [(-1, time, time)])
         logs = (stream_table(spark, str(tmp_path), table) for table in LOGS)
-        queries = build(*logs, str(tmp_path / "job")).start(availableNow=True)
+        queries = build(*logs, str(tmp_path / "job"), disorder=dt.timedelta(days=3)).start(availableNow=True)
         for query in queries:
             query.awaitTermination()
 
@@ -123,3 +141,5 @@ def test_records_beyond_the_allowed_disorder_are_reported(spark, tmp_path):
     assert deliver(1, at(days=11)).count() == 2
     with pytest.raises(LateDataError):
         deliver(2, START)
+    with pytest.raises(LateDataError):
+        deliver(3, at(days=12))
