@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from matrixframe.llm.arrays import bounds_of, owners_of
 from matrixframe.llm.html_blocks import Block, leaf_blocks
 from matrixframe.llm.page_layouts import labelled_pages
-from matrixframe.llm.texts import in_slices
+from matrixframe.llm.texts import in_slices, prefer_small_batches
 from matrixframe.llm.training import bounded_sample, descend
 
 # The inverse variance of the Gaussian prior on every weight.
@@ -60,6 +60,7 @@ def extract_main_text(pages: DataFrame, model: BlockLabeller | None = None) -> D
     row is handled alone, so repeated rows get equal texts. Without a model, ``default_labeller`` is used.
     """
     labeller = model or default_labeller()
+    prefer_small_batches(pages.sparkSession)
 
     def extract(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in in_slices((pa.record_batch({"html": batch}) for batch in batches), "html"):

@@ -25,7 +25,7 @@ from matrixframe.llm.arrays import bounds_of, from_lists, owners_of, ranges, rol
 from matrixframe.llm.columns import other_columns, require_positive, row_key, schema_with, with_results
 from matrixframe.llm.components import connected_components
 from matrixframe.llm.tally import BYTES_PER_WORD, Findings, tally, text_bytes
-from matrixframe.llm.texts import Texts, Words
+from matrixframe.llm.texts import Texts, Words, prefer_small_batches
 from matrixframe.plans.skew import balanced_join, salted_join, with_bounded_group
 from matrixframe.plans.workspace import discard, settle
 
@@ -64,6 +64,7 @@ def _linked_rows(docs: DataFrame, shingle: int, threshold: float) -> DataFrame:
     require_positive(shingle=shingle)
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
+    prefer_small_batches(docs.sparkSession)
     ratio = Fraction(threshold).limit_denominator(10**6)
     rows = _incidence_rows(docs, shingle, ratio)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from matrixframe.llm.arrays import bounds_of, from_lists, merge_intervals, owners_of, ranges, scramble
 from matrixframe.llm.columns import WORD, or_empty, other_columns, require_positive, row_key, with_results, words
-from matrixframe.llm.texts import Texts, in_slices
+from matrixframe.llm.texts import Texts, in_slices, prefer_small_batches
 from matrixframe.plans.ordering import with_offset
 from matrixframe.plans.workspace import discard, settle
 
@@ -68,6 +68,7 @@ class Mixture:
 
         Its text is cut down to the words that the pass takes, with their white space.
         """
+        prefer_small_batches(self.rows.sparkSession)
         spans = F.collect_list(F.struct("start", "length")).alias("spans")
         passes = self.pieces.groupBy("key", "epoch").agg(spans).drop("epoch")
         taken = self.rows.join(passes, "key").select("others", "text", "spans")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matrixframe.llm.arrays import bounds_of, owners_of, ranges
 from matrixframe.llm.columns import literal_table, other_columns, require_positive, schema_with, with_results
-from matrixframe.llm.texts import Texts, in_slices
+from matrixframe.llm.texts import Texts, in_slices, prefer_small_batches
 from matrixframe.plans.skew import Lookup
 from matrixframe.plans.workspace import settle
 
@@ -28,6 +28,7 @@ def split_sequences(docs: DataFrame, max_length: int = 2048, tokenizer_file: str
     a ``tokenizers`` JSON file, and then their ``token_ids`` follow. A text without tokens gives no sequence.
     """
     require_positive(max_length=max_length)
+    prefer_small_batches(docs.sparkSession)
     definition = tokenizer_file and Path(tokenizer_file).read_text(encoding="utf-8")
 
     def split_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

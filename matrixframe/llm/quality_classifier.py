@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from matrixframe.llm.arrays import bounds_of, from_lists, owners_of, ranges, runs, to_lists
 from matrixframe.llm.columns import require_positive
 from matrixframe.llm.text_statistics import count_bytes, count_structure
-from matrixframe.llm.texts import Texts, in_slices
+from matrixframe.llm.texts import Texts, in_slices, prefer_small_batches
 from matrixframe.llm.training import bounded_sample, descend, sigmoid
 
 WORD_BUCKETS = 1 << 15
@@ -87,6 +87,7 @@ def fit_quality_model(
     null or neither 0 nor 1 are ignored; without any label, every score is 0.5.
     """
     require_positive(max_rows=max_rows, rank=rank, steps=steps)
+    prefer_small_batches(docs.sparkSession)
     usable = labels.select("doc_id", F.col("label").cast("double")).where("label IN (0, 1)")
     labelled = docs.select("doc_id", "text", _categories(metadata).alias("categories"))
     labelled = labelled.join(F.broadcast(bounded_sample(usable, max_rows)), "doc_id")
@@ -118,6 +119,7 @@ def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
         for batch in in_slices(pa.record_batch(list(columns), ["text", "categories"]) for columns in batches):
             yield pa.array(sigmoid(model.logits(model.standardise(_features(batch)))[0]), pa.float64())
 
+    prefer_small_batches(docs.sparkSession)
     return docs.withColumn("score", F.arrow_udf(score, "double")("text", _categories(model.metadata)))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matrixframe.llm.columns import bind, other_columns, row_key, with_results, words
 from matrixframe.llm.text_statistics import STATISTICS, text_statistics
+from matrixframe.llm.texts import prefer_small_batches
 from matrixframe.plans.skew import Lookup
 from matrixframe.plans.workspace import settle
 
@@ -40,6 +41,7 @@ def apply_quality_rules(docs: DataFrame, host: Column | str = "source", limits:
     exactly is not exceeded.
     """
     limits = limits or QualityLimits()
+    prefer_small_batches(docs.sparkSession)
     host = F.xxhash64(host, F.isnull(host))
     rows = docs.select(other_columns(docs), "text", row_key(host).alias("key"), host.alias("host"))
     measured = rows.withColumn("counts", text_statistics("text")).select("others", "text", "key", "counts.*")

@@ -28,7 +28,7 @@ from matrixframe.llm.arrays import (
 from matrixframe.llm.columns import other_columns, require_positive, row_key, schema_with, with_results
 from matrixframe.llm.prefix_doubling import double_prefixes
 from matrixframe.llm.tally import Findings, tally, text_bytes
-from matrixframe.llm.texts import SPANS, Texts, in_slices, to_spans
+from matrixframe.llm.texts import SPANS, Texts, in_slices, prefer_small_batches, to_spans
 from matrixframe.plans.ordering import with_offset
 from matrixframe.plans.skew import with_bounded_group
 from matrixframe.plans.workspace import discard, settle
@@ -51,6 +51,7 @@ def remove_repeated_bytes(docs: DataFrame, threshold: int = 100, first_depth: in
     text loses nothing. Repeated rows count as one document, and rows that share only an id are put in a fixed order.
     """
     require_positive(threshold=threshold, first_depth=first_depth)
+    prefer_small_batches(docs.sparkSession)
     passages = _suspect_passages(docs, threshold)
     distinct = passages.groupBy("digest", "size", "anchor").agg(F.min(F.struct("key", "start")).alias("place"))
     distinct = settle(distinct.select("place.*", "size", "anchor"))

@@ -6,6 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from matrixframe.llm.arrays import (
     bounds_of,
@@ -23,6 +24,17 @@ SPANS = "array<struct<start: bigint, end: bigint>>"
 # Kernels need several arrays as long as their text, so they take it in slices of about this many bytes.
 _SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a few megabytes at a time, unless the session has chosen a size of its own.
+
+    Spark's default is 64 MB, and a task holds several copies of a batch outside the heap. No result depends on this.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * _SLICE_BYTES)
+
 
 def in_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches into slices with a bounded amount of text. No row is split."""
