@@ -5,7 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matrixframe.llm.arrays import bounds_of, owners_of, ranges
@@ -80,8 +80,7 @@ def pack_batches(sequences: DataFrame, n_buckets: int = 16, token_budget: int =
     """
     require_positive(n_buckets=n_buckets, token_budget=token_budget)
     rows = sequences.select(other_columns(sequences, "n_tokens"), F.col("n_tokens").cast("bigint"))
-    # The JSON form can be hashed whatever the columns' types are.
-    rows = settle(rows.where("n_tokens > 0").withColumn("lot", F.xxhash64(F.lit(seed), F.to_json("others"), "n_tokens")))
+    rows = settle(rows.where("n_tokens > 0").withColumn("lot", F.xxhash64(F.lit(seed), *_identity(sequences))))
     longest = min(token_budget, MAX_LENGTH)
     histogram = sorted(rows.groupBy(F.least("n_tokens", F.lit(longest + 1))).count().collect())
     lengths, counts = np.array(histogram, np.int64).reshape(-1, 2).T
@@ -108,6 +107,13 @@ def pack_batches(sequences: DataFrame, n_buckets: int = 16, token_budget: int =
     return with_results(batched, sequences.columns, "n_tokens", "bucket", "padded_length", "batch_id", "slot")
 
 
+def _identity(sequences: DataFrame) -> list[Column | str]:
+    """What tells sequences apart: their document and part, or else all their columns, in a form that can be hashed."""
+    if "doc_id" in sequences.columns:
+        return ["n_tokens", *(f"others.{name}" for name in ("doc_id", "part", "text") if name in sequences.columns)]
+    return ["n_tokens", F.to_json("others")]
+
+
 def optimal_boundaries(lengths: np.ndarray, counts: np.ndarray, n_buckets: int) -> np.ndarray:
     """The at most ``n_buckets`` lengths to pad to that waste least, for a histogram in rising order of length.
 
