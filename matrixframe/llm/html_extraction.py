@@ -130,4 +130,5 @@ def chain_marginals(scores: np.ndarray, steps: np.ndarray, sizes: np.ndarray) ->
         backward[at - 1] = np.logaddexp(*(edges[at, :, b] + backward[at, b, None] for b in (0, 1)))
     backward -= np.repeat(np.logaddexp(*forward[bounds[1:] - 1].T), sizes)[:, None]
     later = np.delete(np.arange(len(scores)), bounds[:-1])
-    return np.exp(forward + backward)[:, 1], np.exp(forward[later - 1, :, None] + edges[later] + backward[later, None, :])
+    pairs = forward[later - 1, :, None] + edges[later] + backward[later, None, :]
+    return np.exp(forward + backward)[:, 1], np.exp(pairs)

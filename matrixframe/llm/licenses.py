@@ -120,7 +120,9 @@ def scan_paragraphs(
     ).withColumn("confirmed", F.col("similarity") >= min_similarity)
 
 
-def scan_licenses(docs: DataFrame, model: LicenseModel, separator: str = "\n", min_similarity: float = 0.5) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, model: LicenseModel, separator: str = "\n", min_similarity: float = 0.5
+) -> DataFrame:
     """For every row, the licences that ``scan_paragraphs`` confirms in it.
 
     Columns: ``doc_id``; the ``license`` of the likeliest confirmed paragraph, with its ``probability``,

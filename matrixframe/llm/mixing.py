@@ -95,7 +95,8 @@ def mix_sources(
     A null source is a source of its own, and one without a weight gives nothing. Neither does a null or empty
     text. Rows with the same id, source and text count as one document.
     """
-    require_positive(total_share=total_share, max_epochs=max_epochs, block_length=block_length, shard_blocks=shard_blocks)
+    require_positive(total_share=total_share, max_epochs=max_epochs)
+    require_positive(block_length=block_length, shard_blocks=shard_blocks)
     spark, name = docs.sparkSession, F.col(source).cast("string")
     rows = docs.select(row_key(name, name.isNull()).alias("key"), other_columns(docs), "text", name.alias("source"))
     size = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("bigint").alias("size")

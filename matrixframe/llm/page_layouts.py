@@ -22,6 +22,23 @@ _PARTS = {
 _CONTENT_NAMES = "content main post entry article story text body prose post-content entry-content article-body".split()
 _NEUTRAL_NAMES = "wrapper container page row col inner box block layout grid area list item site section".split()
 
+# The parts of an article, as (outer element, inner element, blocks, most words of a block), and how common each is.
+_PASSAGES = {
+    ("", "p", 1, 120): 16,
+    ("", "p", 1, 8): 5,
+    ("", "h2", 1, 8): 1,
+    ("", "h3", 1, 8): 1,
+    ("", "pre", 1, 30): 1,
+    ("", "div", 1, 80): 1,
+    ("ul", "li", 3, 14): 1,
+    ("ol", "li", 3, 14): 1,
+    ("blockquote", "p", 1, 40): 1,
+    ("table", "td", 4, 5): 1,
+    ("section", "p", 2, 80): 1,
+    ("figure", "figcaption", 1, 12): 1,
+    ("dl", "dd", 2, 20): 1,
+}
+
 
 def labelled_pages(count: int, seed: int = 0) -> Iterator[tuple[str, str]]:
     """Pages as ``(html, main_text)``, where the main text has one line per block."""
@@ -38,7 +55,8 @@ class _PageWriter(random.Random):
         after = self.parts(semantic, "sidebar", "form", "comments", "notice", "menu") + self.parts(semantic, "footer")
         frame = self.choice(["main" if semantic else "div", "div", "td", ""])
         middle = self.element(frame, self.choice([*_NEUTRAL_NAMES, "main", "content"]), article + beside)
-        body = self.element(self.choice(["div", "table", ""]), self.choice([*_NEUTRAL_NAMES, ""]), before + middle + after)
+        wrapper = self.choice(["div", "table", ""]), self.choice([*_NEUTRAL_NAMES, ""])
+        body = self.element(*wrapper, before + middle + after)
         head = f"<head><title>{self.choice([title, f'{title} | {self.words(1, 2)}', self.words(2, 5)])}</title></head>"
         return f"<html>{head}<body>{article if self.random() < 0.08 else body}</body></html>", "\n".join(lines)
 
@@ -46,12 +64,7 @@ class _PageWriter(random.Random):
         lines = [title] if self.random() < 0.85 else []
         body = [self.element(self.choice(["header" * semantic, "", ""]), "", f"<h1>{line}</h1>") for line in lines]
         for _ in range(self.choice([1, 1, 2, 3, 5, 8, 12])):
-            outer, inner, count, most_words = self.choices(
-                [("", "p", 1, 120), ("", "p", 1, 8), ("", "h2", 1, 8), ("", "h3", 1, 8), ("", "pre", 1, 30)]
-                + [("", "div", 1, 80), ("ul", "li", 3, 14), ("ol", "li", 3, 14), ("blockquote", "p", 1, 40)]
-                + [("table", "td", 4, 5), ("section", "p", 2, 80), ("figure", "figcaption", 1, 12), ("dl", "dd", 2, 20)],
-                [16, 5, *[1] * 11],
-            )[0]
+            outer, inner, count, most_words = self.choices(list(_PASSAGES), _PASSAGES.values())[0]
             texts = [self.words(1, most_words) for _ in range(count)]
             body.append(self.element(outer, "", "".join(self.element(inner, "", self.marked(text)) for text in texts)))
             lines += texts

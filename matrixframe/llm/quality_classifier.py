@@ -60,7 +60,8 @@ class FactorisationMachine:
 
     def standardise(self, rows: _Rows) -> _Rows:
         """Bring the statistics to the scale of the training rows."""
-        return rows._replace(values=np.clip((rows.values - self.centres[rows.columns]) / self.scales[rows.columns], -8, 8))
+        values = (rows.values - self.centres[rows.columns]) / self.scales[rows.columns]
+        return rows._replace(values=np.clip(values, -8, 8))
 
     def logits(self, rows: _Rows) -> tuple[np.ndarray, np.ndarray]:
         """The log odds of standardised rows, and the sums of their factor vectors."""
@@ -101,11 +102,13 @@ def fit_quality_model(
     labelled = labelled.select("text", "categories", "label", F.xxhash64("text", "categories", "label").alias("lot"))
     sample = labelled.mapInArrow(describe, f"{_FEATURES}, label double, lot bigint").toArrow().sort_by("lot")
     (columns, sizes), (values, _) = (from_lists(sample[name].combine_chunks()) for name in ("columns", "values"))
-    rows, random = _Rows(columns.to_numpy(), values.to_numpy(), sizes), np.random.default_rng(seed)
-    centres, linear, factors = (np.zeros(shape, np.float32) for shape in (_N_FEATURES, _N_FEATURES, (rank, _N_FEATURES)))
-    model = FactorisationMachine(tuple(metadata), centres, centres + 1, np.zeros(1), linear, factors)
+    rows = _Rows(columns.to_numpy(), values.to_numpy(), sizes)
+    zeros = np.zeros((2 + rank, _N_FEATURES), np.float32)
+    model = FactorisationMachine(
+        tuple(metadata), centres=zeros[0], scales=zeros[0] + 1, bias=np.zeros(1), linear=zeros[1], factors=zeros[2:]
+    )
     if len(sample):
-        _train(model, rows, sample["label"].to_numpy(), steps, random)
+        _train(model, rows, sample["label"].to_numpy(), steps, seed)
     return model
 
 
@@ -160,8 +163,9 @@ def _features(batch: pa.RecordBatch) -> _Rows:
     return _Rows(columns, values, n_fixed + n_buckets)
 
 
-def _train(model: FactorisationMachine, rows: _Rows, labels: np.ndarray, steps: int, random: np.random.Generator) -> None:
+def _train(model: FactorisationMachine, rows: _Rows, labels: np.ndarray, steps: int, seed: int) -> None:
     """Minimise the log loss in minibatches. The weight decay stands for a prior, so it fades as the rows grow."""
+    random = np.random.default_rng(seed)
     statistics = rows.values[rows.columns < _N_STATISTICS].reshape(-1, _N_STATISTICS)
     model.centres[:_N_STATISTICS], model.scales[:_N_STATISTICS] = statistics.mean(axis=0), statistics.std(axis=0) + 0.02
     model.factors[:] = random.normal(0, 0.01, model.factors.shape)

@@ -28,7 +28,9 @@ class QualityLimits:
     min_kept_percent: float = 25
 
 
-def apply_quality_rules(docs: DataFrame, host: Column | str = "source", limits: QualityLimits | None = None) -> DataFrame:
+def apply_quality_rules(
+    docs: DataFrame, host: Column | str = "source", limits: QualityLimits | None = None
+) -> DataFrame:
     """Remove the boilerplate lines of each host and judge every document.
 
     Lines are compared in lower case, with each number as 0 and regardless of white space. Equal texts of a host

@@ -19,7 +19,7 @@ ODD_TEXTS = [
     "one",
     "ONE",
     "two words",
-    "no break  wide \x00nul \x1fsep",
+    "no\u00a0break \u2003wide \x00nul \x1fsep",
     "É é 😀 " * 30,
     "a" * 700,
     "ab " * 400,

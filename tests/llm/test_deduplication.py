@@ -150,7 +150,7 @@ def test_queries_match_brute_force_on_the_sample_documents(spark, sample_tables)
 
     groups = queries.near_duplicate_groups(spark, sample_tables)
     assert by_id(groups, "n_shingles", "component_id", "n_links") == expected_components(rows)
-    words = {doc_id: (n, gone, digest(" ".join(kept).encode())) for doc_id, (n, gone, kept) in expected_kept_words(rows).items()}
+    words = {n: (*counts, digest(" ".join(kept).encode())) for n, (*counts, kept) in expected_kept_words(rows).items()}
     assert by_id(queries.repeated_windows_removed(spark, sample_tables), "n_words", "n_removed", "kept_sha256") == words
     octets = {doc_id: (*counts, digest(kept)) for doc_id, (*counts, kept) in expected_kept_bytes(rows).items()}
     cut = queries.repeated_bytes_removed(spark, sample_tables)

@@ -26,6 +26,7 @@ STORY = "The river rose through the night, and by morning the lower fields had b
 ARTICLE = f"<h1>Flood &amp; mud</h1><p>{STORY}<p>Nobody\n  was <b>hu</b>rt &#8212; <a href='/x'>so</a> far, they say."
 MAIN_TEXT = f"Flood & mud\n{STORY}\nNobody was hurt — so far, they say."
 REMARK = "<p>I have lived here for forty years and I have never seen anything like this, not even in the bad year.</p>"
+SCRAPS = [*"<>/=\"' &;x\n", "<p", "</div>", "<a ", "<!--", "-->", "<script", "&#x110000;", "<li>"]
 
 PAGES = [
     f"""<html><head><title>Flood</title><style>p {{}}</style><script>x = "</p><p>code";</script></head><body>
@@ -52,7 +53,8 @@ def test_held_out_layouts_are_extracted_exactly():
 
 def test_sample_pages_give_exactly_their_article(spark, sample_tables):
     def article(page):
-        blocks = re.split(r"</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", ""))
+        inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+        blocks = re.split(r"</?(?:p|h1|br)>", inside.replace("<b>", ""))
         return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
     pages = stored_rows(sample_tables, "pages", ("page_id", "url", "html"))
@@ -61,8 +63,8 @@ def test_sample_pages_give_exactly_their_article(spark, sample_tables):
 
 
 def test_odd_pages_repeated_rows_and_a_clashing_column(spark):
-    deep = f"<article>{'<div>' * 100}<p>{STORY}"
-    pages = [None, "", "<p> </p><script>never closed", "<!-- never closed", deep, deep, f"<article>{f'<p>{STORY}' * 20_000}"]
+    deep, long = f"<article>{'<div>' * 100}<p>{STORY}", "<article>" + f"<p>{STORY}" * 20_000
+    pages = [None, "", "<p> </p><script>never closed", "<!-- never closed", deep, deep, long]
     rows = frame_of(spark, "n int, html string, text int", [(n, page, 0) for n, page in enumerate(pages)])
     expected = ["", "", "", "", STORY, STORY, "\n".join([STORY] * 20_000)]
     assert tuples(extract_main_text(rows).select("n", "text")) == list(enumerate(expected))
@@ -71,25 +73,28 @@ def test_odd_pages_repeated_rows_and_a_clashing_column(spark):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*"<>/=\"' &;x\n", "<p", "</div>", "<a ", "<!--", "-->", "<script", "&#x110000;", "<li>"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_blocks(pieces):
     assert all(block.text == " ".join(block.text.split()) != "" for block in leaf_blocks("".join(pieces)))
 
 
 def test_a_model_is_fitted_on_own_labelled_pages(spark):
     pages = [(f'<div class="zork">keep {n}</div><article>drop {n}</article>', f"keep {n}") for n in range(30)]
-    model = fit_labeller(frame_of(spark, "html string, main_text string", [*pages, (None, "x"), ("", "")]), max_pages=20)
+    labelled = frame_of(spark, "html string, main_text string", [*pages, (None, "x"), ("", "")])
+    model = fit_labeller(labelled, max_pages=20)
     assert model.main_text('<div class="zork">this</div><article>not this</article>') == "this"
 
 
 def test_viterbi_and_marginals_match_enumeration():
     random = np.random.default_rng(0)
     for size in range(1, 8):
-        scores, transitions, kinds = random.normal(size=size), random.normal(size=(2, 2, 2)), random.integers(2, size=size)
+        scores, transitions = random.normal(size=size), random.normal(size=(2, 2, 2))
+        kinds = random.integers(2, size=size)
         paths = np.array(list(product((0, 1), repeat=size)))
         steps = [sum(transitions[kind, a, b] for kind, (a, b) in zip(kinds[1:], pairwise(path))) for path in paths]
         weights = np.exp(paths @ scores + steps)
         model = BlockLabeller({str(n): score for n, score in enumerate(scores)}, transitions.tolist())
-        assert model.decode([Block("", [str(n)], bool(kind)) for n, kind in enumerate(kinds)]) == list(paths[weights.argmax()])
+        blocks = [Block("", [str(n)], bool(kind)) for n, kind in enumerate(kinds)]
+        assert model.decode(blocks) == list(paths[weights.argmax()])
         content, _ = chain_marginals(scores, transitions[kinds], np.array([size]))
         np.testing.assert_allclose(content, weights @ paths / weights.sum())

@@ -57,8 +57,8 @@ def test_blocks_documents_and_usage_describe_the_same_mix(spark):
     assert shares == pytest.approx([0.8] * len(shares), abs=0.2) and len(set(shares)) > 1
 
     times = Counter(word for block in blocks for word in block.words)
-    per_source = {name: {times[word] for _, text, source in rows if source == name for word in text.split()} for name in "abc"}
-    assert per_source == {"a": {2, 3}, "b": {0, 1}, "c": {0}}
+    per_source = {(source, times[word]) for _, text, source in rows for word in text.split()}
+    assert per_source == {("a", 2), ("a", 3), ("b", 0), ("b", 1), ("c", 0)}
     assert Counter(word for row in mix.as_documents().collect() for word in row.text.split()) == times
     taken = Counter(int(word.split(".")[0]) for word in times.elements())
     assert {row.doc_id: row.taken for row in mix.usage().where("taken > 0").collect()} == taken
@@ -90,7 +90,8 @@ def test_batches_hold_every_word_within_the_budget(spark, any_units):
         assert len(words_of(row.text)) == row.n_tokens <= row.padded_length <= 128
         batches[row.batch_id, row.bucket, row.padded_length].append(row.slot)
     assert sorted(batch for batch, _, _ in batches) == list(range(len(batches)))
-    assert all(sorted(slots) == list(range(len(slots))) and len(slots) * key[2] <= 1_000 for key, slots in batches.items())
+    assert all(sorted(slots) == list(range(len(slots))) for slots in batches.values())
+    assert all(len(slots) * length <= 1_000 for (_, _, length), slots in batches.items())
     with_room = [bucket for (_, bucket, length), slots in batches.items() if len(slots) < 1_000 // length]
     assert len(with_room) == len(set(with_room))
     again = pack_batches(split_sequences(docs.repartition(3), 128), n_buckets=4, token_budget=1_000)

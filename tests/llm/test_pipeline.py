@@ -19,11 +19,16 @@ from matrixframe.plans.workspace import materialize
 from tests.llm.corpora import ODD_TEXTS, by_id, edited, prose, words_of
 from tests.support import frame_of, tuples
 
+
+def classify(docs):
+    return score_quality(docs, fit_quality_model(docs, docs.selectExpr("doc_id", "1 AS label"), steps=3))
+
+
 OPERATORS = {
     "licenses": lambda docs: scan_licenses(docs, fit_license_model(rows_per_class=20)),
     "fingerprints": fingerprint_documents,
     "rules": apply_quality_rules,
-    "classifier": lambda docs: score_quality(docs, fit_quality_model(docs, docs.selectExpr("doc_id", "1 AS label"), steps=3)),
+    "classifier": classify,
     "jaccard": jaccard_components,
     "windows": remove_repeated_windows,
     "mix": lambda docs: queries.standard_mix(docs).usage(),
@@ -43,7 +48,8 @@ def documents(spark, rows):
 @pytest.mark.parametrize("name", OPERATORS)
 def test_nulls_repeated_rows_clashing_columns_and_empty_tables(spark, name):
     text = prose(random.Random(0), 5_000)
-    rows = [*((n, odd, None) for n, odd in enumerate(ODD_TEXTS)), (None, None, None), (None, text, "a"), (50, text, "a")]
+    rows = [(n, odd, None) for n, odd in enumerate(ODD_TEXTS)]
+    rows += [(None, None, None), (None, text, "a"), (50, text, "a")]
     docs = documents(spark, rows * 2)
     plain = OPERATORS[name](docs)
     extra = [F.create_map(F.lit("extra"), F.lit(n)).alias(column) for n, column in enumerate(CLASHING)]

@@ -99,7 +99,8 @@ def test_linear_time_score_equals_the_sum_over_all_pairs(good_and_bad):
 
 def test_classifier_without_labels_is_undecided(spark):
     docs = corpus_of(spark, ODD_TEXTS)
-    assert set(by_id(score_quality(docs, fit_quality_model(docs, frame_of(spark, LABELS, []))), "score").values()) == {0.5}
+    model = fit_quality_model(docs, frame_of(spark, LABELS, []))
+    assert set(by_id(score_quality(docs, model), "score").values()) == {0.5}
 
 
 def test_classifier_is_accurate_on_held_out_sample_documents(spark):
