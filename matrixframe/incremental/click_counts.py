@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,7 +98,7 @@ class DailyClickCounts:
         changed = merged.withColumn("states", F.expr(_STATES_FROM_RECORDS)).where("states IS DISTINCT FROM old_states")
         version = (self._ids.last_version() or 0) + 1
         self._ids.commit(version, changed)
-        side_by_side(self._spark, lambda: self._follow(self._moves, version), lambda: self._follow(self.counts, version))
+        side_by_side(self._spark, *(partial(self._follow, table, version) for table in (self._moves, self.counts)))
 
     def states(self, load_dates: Sequence[dt.date]) -> DataFrame:
         """The counts and their ``rate`` as they stood after each of the given loads, told apart by ``load_week``."""
@@ -109,7 +110,8 @@ class DailyClickCounts:
 
     def _follow(self, table: KeyedTable, version: int) -> None:
         """Catch up with the ids. A state counts from its own week until the next state's, and old states negatively."""
-        both = self._ids.history(table.last_version()).selectExpr("stack(2, 1, states, -1, old_states) AS (sign, states)")
+        changed = self._ids.history(table.last_version())
+        both = changed.selectExpr("stack(2, 1, states, -1, old_states) AS (sign, states)")
         each = both.selectExpr("*", "posexplode(states) AS (k, state)").where("state.showing.shown_on IS NOT NULL")
         span = "stack(2, sign, state.load_week, -sign, get(states, k + 1).load_week) AS (impressions, load_week)"
         moves = each.selectExpr("state.showing.*", "state.clicked", span).where("load_week IS NOT NULL")

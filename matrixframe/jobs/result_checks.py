@@ -54,13 +54,14 @@ def compare_matrix_files(
         matches = is_close(found, wanted, rtol, atol)
         write_table(cells.where(~matches.eqNullSafe(True)), files.join(draft, RESULT))
 
+        error = F.when(is_finite(found) & is_finite(wanted), F.abs(found - wanted)).otherwise(0.0)
         every_file = cells.unionByName(actual_files.union(expected_files), allowMissingColumns=True).groupBy(*FILE)
         report = every_file.agg(
             F.count(matches).alias("n_pairs"),
             (F.count(wanted) - F.count(matches)).alias("only_expected"),
             (F.count(found) - F.count(matches)).alias("only_actual"),
             F.count_if(~matches).alias("mismatches"),
-            F.max(F.when(is_finite(found) & is_finite(wanted), F.abs(found - wanted)).otherwise(0.0)).alias("max_abs_error"),
+            F.max(error).alias("max_abs_error"),
         )
         passed = F.expr("n_pairs > 0 AND mismatches + only_expected + only_actual = 0")
         report = write_table(report.withColumn("passed", passed), files.join(draft, REPORT))
@@ -77,7 +78,9 @@ def check_keyed_output(
     ``passed`` if both lists are equally long and not empty, no line is bad and no value differs.
     """
     with files.new_folder(spark, output_path) as draft:
-        keyed, grids = side_by_side(spark, lambda: _read_grids(spark, actual_path), lambda: _read_grids(spark, expected_path))
+        keyed, grids = side_by_side(
+            spark, lambda: _read_grids(spark, actual_path), lambda: _read_grids(spark, expected_path)
+        )
         is_good = (F.col("width") == 2) & is_finite(F.col("vec")[0])
         actual, expected = _values_by_key(keyed.where(is_good)), _cells_in_order(grids)
         pairs = actual.join(expected, [*JOB, "number"], "full")

@@ -138,7 +138,9 @@ class Lookup:
         return salted_join(rows, self.table, self.keys, how, spread_by=spread_by)
 
 
-def with_bounded_group(rows: DataFrame, name: str, key: str, weight: Column, limit: int, *, spread_by: str) -> DataFrame:
+def with_bounded_group(
+    rows: DataFrame, name: str, key: str, weight: Column, limit: int, *, spread_by: str
+) -> DataFrame:
     """Add column ``name``, on which the rows of a key agree unless they weigh more than ``limit`` together.
 
     A heavier key is dealt into groups that weigh ``limit`` at most on average. The rows are read more than once.

@@ -74,9 +74,7 @@ def _rotate_bands(tiles: DataFrame, by: Sequence[str], side: int, pivot: int, st
     pair = f"{below} div {2 * stride}"
     active = f"{below} >= 0 AND {below} % {stride} = 0 AND {pivot} + ({pair} * 2 + 1) * {stride} < bands"
     paired = tiles.where(active).withColumn("band", F.expr(pair))
-    pivots = paired.where(f"tile = {pivot}").drop("tile")
-    targets = paired.select(*by, "band", "tile").distinct()
-    rotated = _per_tile(pivots.join(targets, [*by, "band"]), paired, by, _rotate, tiles, tasks)
+    rotated = _per_tile(paired.where(f"tile = {pivot}"), paired, by, _rotate, tasks)
     return tiles.where(f"NOT ({active})").union(rotated.where(f"tile > {pivot} OR {below} % {2 * stride} = 0"))
 
 
@@ -85,17 +83,15 @@ def _substitute_band(tiles: DataFrame, by: Sequence[str], side: int, pivot: int,
     active = f"bands > {pivot} AND i < {(pivot + 1) * side} AND (tile = {pivot} OR tile >= bands)"
     reach = f"explode(if(i div {side} = {pivot}, sequence(0L, {pivot}), array(i div {side})))"
     spread = tiles.where(active).withColumn("band", F.expr(reach))
-    given, factors = spread.where("tile >= bands"), spread.where("tile < bands").drop("tile")
-    targets = given.select(*by, "band", "tile").distinct()
-    solved = _per_tile(factors.join(targets, [*by, "band"]), given, by, partial(_substitute, pivot * side), tiles, tasks)
+    factors, given = spread.where("tile < bands"), spread.where("tile >= bands")
+    solved = _per_tile(factors, given, by, partial(_substitute, pivot * side), tasks)
     return tiles.where(f"NOT ({active})").union(solved)
 
 
-def _per_tile(
-    factors: DataFrame, targets: DataFrame, by: Sequence[str], compute: Callable, like: DataFrame, tasks: int
-) -> DataFrame:
-    """Replace the leading rows of each target tile by ``compute`` of its row indices, its factor and itself."""
-    columns, keys = like.columns, [*by, "band", "tile"]
+def _per_tile(factors: DataFrame, targets: DataFrame, by: Sequence[str], compute: Callable, tasks: int) -> DataFrame:
+    """Replace the leading rows of each target tile by ``compute`` of its row indices, its band's factor and itself."""
+    like, keys = targets.drop("band"), [*by, "band", "tile"]
+    columns, factors = like.columns, factors.drop("tile").join(targets.select(*keys).distinct(), [*by, "band"])
 
     def kernel(factor: pa.Table, target: pa.Table) -> pa.Table:
         factor, target = factor.sort_by("i"), target.sort_by("i")

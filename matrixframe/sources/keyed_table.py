@@ -79,7 +79,7 @@ class KeyedTable:
         return self._read(self._layers(as_of))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``wanted``, which has those key columns that ``partition`` needs, or more."""
+        """The current rows that match a row of ``wanted``, which has at least the key columns of ``partition``."""
         stored = self._scan(path for layer in self._layers(only=self._partitions_of(wanted)) for path in layer)
         matching = stored.join(wanted, [stored[key].eqNullSafe(wanted[key]) for key in wanted.columns], "left_semi")
         return _live(self._latest(matching))

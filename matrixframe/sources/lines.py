@@ -101,7 +101,7 @@ def _restore_marks(lines: DataFrame) -> DataFrame:
     if totals["example"]:
         _log.warning(
             "%(has_returns)d input file(s) have lines that end in a carriage return and %(has_mark)d begin with a "
-            "byte-order mark, such as %(example)s. Fields that hold them are no numbers; repair-lines writes plain copies.",
+            "byte-order mark, such as %(example)s. These spoil numbers; the job repair-lines writes plain copies.",
             totals,
         )
     if not totals["has_mark"]:

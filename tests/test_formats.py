@@ -134,7 +134,8 @@ def test_files_under_a_pattern_are_named_from_its_first_wildcard(spark, tmp_path
 
 
 def test_a_byte_order_mark_stays_on_its_line_and_such_files_are_reported(spark, tmp_path, caplog):
-    folder = write_files(tmp_path, {"marked": ["\ufeff1\t2", *["3\t4"] * 400], "plain": ["1\t2"], "windows": ["1\t2\r"]})
+    contents = {"marked": ["\ufeff1\t2", *["3\t4"] * 400], "plain": ["1\t2"], "windows": ["1\t2\r"]}
+    folder = write_files(tmp_path, contents)
     (tmp_path / "unended").write_bytes("\ufeff5\t6".encode())
     with session_settings(spark, SMALL_SPLITS):
         parsed = formats.parse_vector_lines(read_lines(spark, folder))

@@ -138,7 +138,7 @@ def test_weekly_merge_after_a_run_on_part_of_the_logs_equals_a_fresh_one(spark,
     assert_same_rows(states, run_sql(queries.CLICK_RATE_WEEKLY_MERGE_SQL, odd_tables))
 
 
-def test_a_refresh_that_stopped_after_its_merge_gives_the_same_cells_on_restart(spark, tmp_path, odd_tables, monkeypatch):
+def test_a_refresh_stopped_after_its_merge_gives_the_same_cells_on_restart(spark, tmp_path, odd_tables, monkeypatch):
     merge = CellStore.merge
 
     def merge_and_stop(*arguments):

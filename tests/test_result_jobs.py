@@ -23,7 +23,8 @@ def test_comparing_files_keeps_the_cells_that_differ_or_are_missing(spark, tmp_p
 
 
 def test_comparing_folders_catches_swapped_files(spark, tmp_path):
-    write_files(tmp_path, {"right/ma.csv": ["1"], "right/mb.csv": ["2"], "swapped/ma.csv": ["2"], "swapped/mb.csv": ["1"]})
+    write_files(tmp_path, {"right/ma.csv": ["1"], "right/mb.csv": ["2"]})
+    write_files(tmp_path, {"swapped/ma.csv": ["2"], "swapped/mb.csv": ["1"]})
     assert cli.main(["compare", *paths(tmp_path, "right", "right", "out1")]) == 0
     assert cli.main(["compare", *paths(tmp_path, "swapped", "right", "out2")]) == 1
 
@@ -35,7 +36,8 @@ def test_keyed_output_of_the_product_jobs_is_checked_against_a_grid(spark, tmp_p
     vector_files.dot_product(spark, *paths(tmp_path, "in", "sum"))
 
     def check(actual, expected):
-        return tuples(result_checks.check_keyed_output(spark, *paths(tmp_path, actual, expected, f"{expected}.out")).rows)
+        result = result_checks.check_keyed_output(spark, *paths(tmp_path, actual, expected, f"{expected}.out"))
+        return tuples(result.rows)
 
     assert check("product/result", "grid") == [(0, 4, 4, 0, 0, None, True)]
     assert check("product/result", "flipped") == [(0, 3, 4, 0, 2, 1, False)]
@@ -43,7 +45,7 @@ def test_keyed_output_of_the_product_jobs_is_checked_against_a_grid(spark, tmp_p
 
 
 def test_repaired_files_multiply_correctly_and_sound_ones_are_not_copied(spark, tmp_path):
-    contents = {"ma.csv": ["﻿1\t2\r", "3\t4\r"], "mb.csv": ["5\t6\r7\t8\r\r"], "sound": ["x", "﻿y"]}
+    contents = {"ma.csv": ["\ufeff1\t2\r", "3\t4\r"], "mb.csv": ["5\t6\r7\t8\r\r"], "sound": ["x", "\ufeffy"]}
     write_files(tmp_path / "in", contents)
     report = line_endings.repair_line_endings(spark, *paths(tmp_path, "in", "plain")).rows
     assert tuples(report.drop("job_id")) == [
@@ -62,7 +64,7 @@ def test_regular_systems_are_solved_and_the_others_reported(spark, tmp_path, mon
     monkeypatch.setattr(linear_systems, "SIDE", side)
     random = np.random.default_rng(0)
     u, _, v = np.linalg.svd(random.normal(size=(9, 9)))
-    regular = [random.uniform(-5, 5, (14, 14)), np.eye(11)[::-1], u * np.geomspace(1, 1e-8, 9) @ v, np.array([[1e-200]])]
+    regular = [random.uniform(-5, 5, (14, 14)), np.eye(11)[::-1], u * np.geomspace(1, 1e-8, 9) @ v, np.eye(1) / 1e200]
     others = [np.zeros((5, 5)), u[:, :8] @ v[:8], np.ones((2, 3)), np.array([[np.inf]])]
     systems = [(a, random.uniform(-5, 5, (a.shape[1], 6))) for a in regular + others]
     for job, (a, b) in enumerate(systems):

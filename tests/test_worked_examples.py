@@ -10,13 +10,13 @@ from tests.support import frame_of, tuples
 
 @pytest.fixture(scope="module")
 def tables(tmp_path_factory):
-    shown = [(1, "s", "old", 0), (1, "s", "a", 0), (2, "s", "a", 0), (2, "s", "a", 0), (3, "t", "a", 6), (4, "t", "a", 7)]
-    shown += [(5, None, None, 0), (None, "s", "a", 0)]
-    cells = [("A", 0, 0, 1.0), ("A", 0, 0, 2.0), ("A", 0, 2, -4.0), ("A", 1, 1, 5.0), ("A", 1, 1, -5.0), ("A", 9, 9, None)]
+    shown = [(1, "s", "old", 0), (1, "s", "a", 0), (2, "s", "a", 0), (2, "s", "a", 0), (3, "t", "a", 6)]
+    shown += [(4, "t", "a", 7), (5, None, None, 0), (None, "s", "a", 0)]
+    cells = [("A", 0, 0, 1.0), ("A", 0, 0, 2.0), ("A", 0, 2, -4.0), ("A", 1, 1, 5.0), ("A", 1, 1, -5.0)]
     rows = {
         "impression_log": [(n, *row[:3], at(days=row[3]), at(days=row[3])) for n, row in enumerate(shown)],
         "click_log": [(clicked, START, START) for clicked in (1, 1, 3, 99, None)],
-        "matrix_cells": cells,
+        "matrix_cells": [*cells, ("A", 9, 9, None)],
     }
     return write_tables(tmp_path_factory.mktemp("worked"), rows)
 
