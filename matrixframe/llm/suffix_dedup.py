@@ -3,8 +3,9 @@
 Ranking every byte would shuffle the corpus dozens of times over, so suffixes drop out as early as they can:
 
 1. A winnowed sample of short grams is counted. A string whose sample is unique is unique itself, which leaves
-   *passages* that may hold repeats. Equal passages are ranked once.
-2. The suffixes of the passages get their first ranks from a 64-bit name of their first bytes.
+   *passages* that may hold repeats. Equal passages are ranked once, and only if they share a gram with another.
+2. The suffixes of the passages get their first ranks from a 64-bit name of their first bytes. Where those ranks
+   go in a cycle for longer than the threshold, the suffixes inside are past it already.
 3. Rounds of ``double_prefixes`` follow until no two suffixes agree any more, or the depth reaches the threshold.
 """
 
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matrixframe.llm.arrays import (
+    bounds_of,
     from_lists,
     merge_intervals,
     owners_of,
@@ -53,23 +55,26 @@ def remove_repeated_bytes(docs: DataFrame, threshold: int = 100, first_depth: in
     require_positive(threshold=threshold, first_depth=first_depth)
     prefer_small_batches(docs.sparkSession)
     passages = _suspect_passages(docs, threshold)
-    distinct = passages.groupBy("digest", "size", "anchor").agg(F.min(F.struct("key", "start")).alias("place"))
-    distinct = settle(distinct.select("place.*", "size", "anchor"))
+    distinct = passages.groupBy("digest", "size", "anchor").agg(
+        F.expr("min(struct(key, start)) AS place"), F.expr("max(top_count) > count(*) AS shared")
+    )
+    distinct = settle(distinct.select("place.*", "size", "anchor", "shared"))
     # A passage is known by its position in the concatenation of all distinct ones, in the order of the corpus.
     firsts = with_offset(distinct, "passage", "size", ["key", "start"])
     discard(distinct)
 
     depth = min(first_depth, threshold)
-    ranks = _first_ranks(firsts, passages, depth)
+    first_ranks = _first_ranks(firsts.where("shared"), passages, depth, threshold)
+    ranks, cyclic = (first_ranks.where(F.col("cyclic") == value).drop("cyclic") for value in (False, True))
     while depth < threshold and not ranks.isEmpty():
         offset = min(depth, threshold - depth)
         ranks, depth = double_prefixes(ranks, offset), depth + offset
 
-    repeats = ranks.where("rank < position").join(firsts, "passage")
+    repeats = ranks.where("rank < position").union(cyclic).join(firsts, "passage")
     repeats = repeats.selectExpr("key", "start + position - passage AS start", f"length + {threshold - 1} AS size")
     copies = passages.join(firsts, ["key", "start"], "anti").select("key", "start", "size")
     cuts = repeats.union(copies).groupBy("key").agg(F.collect_list(F.struct("start", "size")).alias("cuts"))
-    return _apply_cuts(docs, settle(cuts, ranks, firsts, passages))
+    return _apply_cuts(docs, settle(cuts, ranks, first_ranks, firsts, passages))
 
 
 def _byte_hashes(texts: Texts, width: int) -> np.ndarray:
@@ -86,6 +91,7 @@ def _suspect_passages(docs: DataFrame, threshold: int) -> DataFrame:
 
     Equal strings have the same least gram, so the least gram of a repeated string is counted twice. Hash collisions
     only add passages. Passages that overlap much tend to have the same least gram of all, their ``anchor``.
+    ``top_count`` is the highest count of any sampled gram within a passage.
     """
     choices = threshold // 3 + 1
 
@@ -107,12 +113,14 @@ def _suspect_passages(docs: DataFrame, threshold: int) -> DataFrame:
             starts, ends = merge_intervals(firsts, stops - 1 + threshold)
             owners = texts.owners(starts)
             anchors = [least[start : end - threshold + 1].min() for start, end in zip(starts, ends)]
+            sampled = np.searchsorted(chosen, [starts, ends - threshold + choices])
             return pa.table(
                 {
                     "key": table["key"].take(owners),
                     "start": starts - texts.bounds[owners],
                     "size": ends - starts,
                     "anchor": np.array(anchors, np.int64),
+                    "top_count": np.array([counts[first:stop].max() for first, stop in sampled.T], np.int64),
                     "text": texts.pieces(starts, ends, np.ones_like(starts)),
                 }
             )
@@ -121,12 +129,12 @@ def _suspect_passages(docs: DataFrame, threshold: int) -> DataFrame:
         return Findings(scramble(grams[chosen]), None, cut_out)
 
     rows = docs.select(row_key().alias("key"), "text").where(F.octet_length("text") >= threshold)
-    schema = schema_with(rows.select("key"), "start bigint, size bigint, anchor bigint, text binary")
+    schema = schema_with(rows.select("key"), "start bigint, size bigint, anchor bigint, top_count bigint, text binary")
     passages = tally(rows, examine, schema, deal_by="key", size=text_bytes(docs), bytes_per_key=(choices + 1) / 2)
     return settle(passages.withColumn("digest", F.unhex(F.sha2("text", 256))))
 
 
-def _first_ranks(firsts: DataFrame, passages: DataFrame, depth: int) -> DataFrame:
+def _first_ranks(firsts: DataFrame, passages: DataFrame, depth: int, threshold: int) -> DataFrame:
     """Runs of ranks at ``depth`` for the suffixes of the distinct passages that are not unique yet."""
 
     def examine(table: pa.Table) -> Findings:
@@ -138,9 +146,7 @@ def _first_ranks(firsts: DataFrame, passages: DataFrame, depth: int) -> DataFram
             owners = owners_of(suffixes)
             starts, lengths = runs(owners, positions - ranks, counts > 1)
             at, lengths = starts[counts[starts] > 1], lengths[counts[starts] > 1]
-            return pa.table(
-                {"passage": origins[owners[at]], "position": positions[at], "rank": ranks[at], "length": lengths}
-            )
+            return _fold_cycles(origins[owners[at]], positions[at], ranks[at], lengths, threshold - depth)
 
         return Findings(_byte_hashes(texts, depth)[ranges(texts.bounds[:-1], suffixes)], positions, encode)
 
@@ -148,10 +154,28 @@ def _first_ranks(firsts: DataFrame, passages: DataFrame, depth: int) -> DataFram
     texts = passages.select("key", "start", "text").dropDuplicates(["key", "start"])
     rows = texts.join(grouped, ["key", "start"]).select("group", "passage", "text")
     size = firsts.agg(F.expr("coalesce(sum(size), 0)")).first()[0]
-    schema = "passage bigint, position bigint, rank bigint, length bigint"
+    schema = "passage bigint, position bigint, rank bigint, length bigint, cyclic boolean"
     return settle(tally(rows, examine, schema, deal_by="group", size=size, bytes_per_key=1))
 
 
+def _fold_cycles(
+    passages: np.ndarray, positions: np.ndarray, ranks: np.ndarray, lengths: np.ndarray, reach: int
+) -> pa.Table:
+    """Runs of ranks, with one ``cyclic`` run in place of the many in the middle of text like "no no no no".
+
+    Where equal runs follow each other without a gap, the text has their length as its period. From the second
+    period on, a suffix whose next ``reach`` ranks lie in the cycle too repeats the one a period before it. The runs
+    near both ends stay, as other suffixes will be paired with them.
+    """
+    firsts, turns = runs(passages, ranks, lengths, positions - bounds_of(lengths)[:-1])
+    starts, ends = positions[firsts] + lengths[firsts], positions[firsts] + turns * lengths[firsts] - reach
+    needed = (positions < np.repeat(starts + reach, turns)) | (positions + lengths > np.repeat(ends, turns))
+    cycles = np.stack([passages[firsts], starts, positions[firsts], ends - starts])[:, starts < ends]
+    columns = np.hstack([np.stack([passages, positions, ranks, lengths])[:, needed], cycles])
+    cyclic = np.arange(columns.shape[1]) >= needed.sum()
+    return pa.table([*columns, cyclic], ["passage", "position", "rank", "length", "cyclic"])
+
+
 def _apply_cuts(docs: DataFrame, cuts: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
