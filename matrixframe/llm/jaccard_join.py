@@ -34,7 +34,7 @@ BLOCK_ROWS = 1 << 10
 BLOCK_ENTRIES = 1 << 19
 
 # A tile lists at most about this many products at a time.
-_PRODUCTS_AT_ONCE = 1 << 21
+_PRODUCTS_AT_ONCE = 1 << 19
 
 # A column that reaches more than this share of a tile's cells is multiplied faster in dense form.
 _DENSE_SHARE = 1 / 512

@@ -27,7 +27,7 @@ from matrixframe.llm.arrays import owners_of, runs
 HOME_BYTES = (1 << 18, 3 << 20)
 HOME_KEYS = 1 << 19
 
-COUNTER_KEYS = 1 << 20
+COUNTER_KEYS = 1 << 19
 
 # Usual for prose, space included. It only sizes the tasks, which get three times as much at the very worst.
 BYTES_PER_WORD = 6
