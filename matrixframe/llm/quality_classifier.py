@@ -170,7 +170,9 @@ def _train(model: FactorisationMachine, rows: _Rows, labels: np.ndarray, steps:
     model.centres[:_N_STATISTICS], model.scales[:_N_STATISTICS] = statistics.mean(axis=0), statistics.std(axis=0) + 0.02
     model.factors[:] = random.normal(0, 0.01, model.factors.shape)
     model.bias[:] = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
-    decay = 1 / len(labels) + 2e-4
+    decay = np.full(_N_FEATURES, 1 / len(labels) + 2e-4, np.float32)
+    # Every row has all the statistics, so their weights need much less restraint than those of rare words.
+    decay[:_N_STATISTICS] /= 20
 
     def gradients() -> list[np.ndarray]:
         chosen = random.integers(len(labels), size=128)
