@@ -80,7 +80,10 @@ class KeyedTable:
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match a row of ``wanted``, which has at least the key columns of ``partition``."""
-        stored = self._scan(path for layer in self._layers(only=self._partitions_of(wanted)) for path in layer)
+        layers = self._layers()
+        if layers and len(layers[0]) > 1:
+            layers = self._layers(only={row[0] for row in wanted.selectExpr(self._number()).distinct().collect()})
+        stored = self._scan(path for layer in layers for path in layer)
         matching = stored.join(wanted, [stored[key].eqNullSafe(wanted[key]) for key in wanted.columns], "left_semi")
         return _live(self._latest(matching))
 
@@ -103,11 +106,6 @@ class KeyedTable:
     def _number(self) -> str:
         return f"coalesce(int(pmod({self.partition}, {_MAX_PARTITIONS})), 0) AS {_PARTITION}"
 
-    def _partitions_of(self, keys: DataFrame) -> set[int] | None:
-        if self.partition.isdigit():
-            return None
-        return {row[0] for row in keys.selectExpr(self._number()).distinct().collect()}
-
     def _write(self, version: int, kind: str, rows: DataFrame, even_if_empty: Iterable[int] = ()) -> _Folder:
         fields = StructType.fromDDL(self.schema)
         columns = [f"cast(`{field.name}` AS {field.dataType.simpleString()})" for field in fields]
