@@ -21,7 +21,8 @@ def with_row_number(rows: DataFrame, name: str, *, group: Sequence[str], block:
         F.expr(f"min(`{order}`) AS _first"),
         F.expr(f"max(`{order}`) - min(`{order}`) >= count(*) AS _gaps"),
     )
-    starts, totals = materialize_with(_block_starts(sizes, group, block), size=F.count("*"), gaps=F.max("_gaps"))
+    starts = _block_starts(sizes, group, block)
+    starts, totals = materialize_with(starts, size=Lookup.measure(starts), gaps=F.max("_gaps"))
     placed = Lookup(starts, keys, totals["size"]).join(rows, spread_by=order)
     numbered = placed.where("NOT _gaps").withColumn(name, F.expr(f"`{order}` - _first + _start"))
     if totals["gaps"]:

@@ -17,11 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matrixframe.plans.sizing import task_count, tasks_for
-from matrixframe.plans.workspace import discard, materialize_counted, materialize_with
+from matrixframe.plans.workspace import discard, materialize_with
 
 # Lookup tables of a few short columns are broadcast up to this many rows.
 MAX_BROADCAST_ROWS = 500_000
 
+# Towards that limit, a row counts once more for each this many bytes of text or nested values.
+_SHORT_ROW_BYTES = 32
+
 # Slicing a key with fewer short rows than this would cost more than it saves.
 MIN_SLICE_ROWS = 2_000
 
@@ -115,7 +118,7 @@ def salted_join(
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table with one narrow row per key, and its row count. Such tables are usually, not always, small."""
+    """A stored table with one row per key, and its size in short rows. Such tables are usually, not always, small."""
 
     table: DataFrame
     keys: Sequence[str]
@@ -123,9 +126,16 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
-        """Materialize and count a table."""
-        stored, size = materialize_counted(table)
-        return cls(stored, keys, size)
+        """Materialize and measure a table."""
+        stored, totals = materialize_with(table, size=cls.measure(table))
+        return cls(stored, keys, totals["size"])
+
+    @staticmethod
+    def measure(table: DataFrame) -> Column:
+        """The aggregate that gives a table's ``size``."""
+        varying = (name for name, kind in table.dtypes if kind in ("string", "binary") or "<" in kind)
+        row_bytes = " + ".join(["0", *(f"coalesce(octet_length(string(`{name}`)), 0)" for name in varying)])
+        return F.expr(f"coalesce(sum(1 + ({row_bytes}) div {_SHORT_ROW_BYTES}), 0)")
 
     def where(self, condition: str) -> "Lookup":
         """The rows that meet a condition. ``size`` stays as an upper bound."""
