@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from matrixframe.llm.arrays import bounds_of, owners_of, ranges
 from matrixframe.llm.columns import literal_table, other_columns, require_positive, schema_with, with_results
 from matrixframe.llm.texts import Texts, in_slices, prefer_small_batches
+from matrixframe.plans.ordering import with_offset
 from matrixframe.plans.skew import Lookup
 from matrixframe.plans.workspace import settle
 
@@ -90,20 +91,23 @@ def pack_batches(sequences: DataFrame, n_buckets: int = 16, token_budget: int =
     padded = optimal_boundaries(lengths, counts, n_buckets)
     buckets = np.searchsorted(padded, lengths)
     members, capacity = np.bincount(buckets, counts).astype(np.int64), token_budget // padded
-    first_batch, lanes = bounds_of(-(-members // capacity))[:-1], -(-members * padded // LANE_TOKENS)
-    by_length = np.column_stack([lengths, buckets, *(per[buckets] for per in (padded, capacity, first_batch, lanes))])
-    schema = "n_tokens bigint, bucket int, padded_length bigint, capacity bigint, first_batch bigint, lanes bigint"
+    of_bucket = {
+        "padded_length": padded,
+        "capacity": capacity,
+        "first_member": bounds_of(members)[:-1],
+        "first_batch": bounds_of(-(-members // capacity))[:-1],
+        "lanes": -(-members * padded // LANE_TOKENS),
+    }
+    by_length = np.column_stack([lengths, buckets, *(values[buckets] for values in of_bucket.values())])
+    schema = ", ".join(["n_tokens bigint", "bucket int", *(f"{name} bigint" for name in of_bucket)])
     placed = rows.join(F.broadcast(literal_table(rows.sparkSession, schema, by_length.tolist())), "n_tokens")
     placed = placed.withColumn("lane", F.pmod("lot", "lanes"))
 
-    earlier_lanes = Window.partitionBy("bucket").orderBy("lane")
-    starts = placed.groupBy("bucket", "lane").count()
-    starts = starts.select("bucket", "lane", (F.sum("count").over(earlier_lanes) - F.col("count")).alias("start"))
-    numbered = placed.withColumn("turn", F.row_number().over(Window.partitionBy("bucket", "lane").orderBy("lot")) - 1)
-    numbered = Lookup.of(starts, ["bucket", "lane"]).join(numbered, spread_by="lot")
-    batched = numbered.selectExpr(
-        "*", "first_batch + (start + turn) div capacity AS batch_id", "(start + turn) % capacity AS slot"
-    )
+    lane = ["bucket", "lane"]
+    starts = Lookup(with_offset(placed.groupBy(lane).count(), "start", "count", lane), lane, of_bucket["lanes"].sum())
+    numbered = placed.withColumn("turn", F.row_number().over(Window.partitionBy(lane).orderBy("lot")) - 1)
+    numbered = starts.join(numbered, spread_by="lot").withColumn("number", F.expr("start + turn - first_member"))
+    batched = numbered.selectExpr("*", "first_batch + number div capacity AS batch_id", "number % capacity AS slot")
     return with_results(batched, sequences.columns, "n_tokens", "bucket", "padded_length", "batch_id", "slot")
 
 
