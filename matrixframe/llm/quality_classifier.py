@@ -85,13 +85,14 @@ def fit_quality_model(
 
     ``metadata`` are SQL expressions on the documents, whose values are taken as categories, null included. Spark
     makes the features, of which a document has about 34,000 at most, and only those are collected. Labels that are
-    null or neither 0 nor 1 are ignored; without any label, every score is 0.5.
+    null or neither 0 nor 1 are ignored, and rows that share an id count once. Without labels, every score is 0.5.
     """
     require_positive(max_rows=max_rows, rank=rank, steps=steps)
     prefer_small_batches(docs.sparkSession)
     usable = labels.select("doc_id", F.col("label").cast("double")).where("label IN (0, 1)")
-    labelled = docs.select("doc_id", "text", _categories(metadata).alias("categories"))
-    labelled = labelled.join(F.broadcast(bounded_sample(usable, max_rows)), "doc_id")
+    inputs = docs.select("doc_id", F.struct("text", _categories(metadata).alias("categories")).alias("input"))
+    labelled = inputs.join(F.broadcast(bounded_sample(usable, max_rows)), "doc_id")
+    labelled = labelled.groupBy("doc_id", "label").agg(F.max("input").alias("input")).select("input.*", "label")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
