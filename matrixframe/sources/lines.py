@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from matrixframe.plans.ordering import with_row_number, with_running_total
 from matrixframe.plans.skew import Lookup
-from matrixframe.plans.workspace import discard, materialize, materialize_with
+from matrixframe.plans.workspace import materialize
 from matrixframe.session import session_settings
 from matrixframe.sources import files
 
@@ -54,7 +54,7 @@ def read_lines(spark: SparkSession, *paths: str, join_parts: bool = True, own_na
     with listing_in_bulk(spark):
         lines = reduce(DataFrame.union, (_read_path(spark, path, join_parts, own_name) for path in paths))
     if spark.conf.get(INSPECT_SETTING, "true") == "true":
-        lines = _restore_marks(lines)
+        lines = _inspect(lines)
     return lines.drop("file_size")
 
 
@@ -89,27 +89,30 @@ def _read_path(spark: SparkSession, path: str, join_parts: bool, own_name: str |
     )
 
 
-def _restore_marks(lines: DataFrame) -> DataFrame:
+def _irregular_files(lines: DataFrame) -> DataFrame:
     """Spark drops a file's byte-order mark. It shows in that the lines have fewer bytes than an uncompressed file."""
     files_read = with_line_bytes(lines).selectExpr("*", "block.path").groupBy("path", "file_size")
-    irregular = files_read.agg(
+    return files_read.agg(
         F.expr(f"sum(line_bytes) < file_size AND path NOT RLIKE '{_COMPRESSED}' AS has_mark"),
         F.expr(r"any(endswith(line, '\r')) AS has_returns"),
     ).where("has_mark OR has_returns")
-    counted = {name: F.sum(F.col(name).cast("int")) for name in ("has_mark", "has_returns")}
-    irregular, totals = materialize_with(irregular, example=F.min("path"), **counted)
-    if totals["example"]:
+
+
+def _inspect(lines: DataFrame) -> DataFrame:
+    """Warn of irregular files, and put their byte-order marks back on their first lines."""
+    summary = "count_if(has_returns)", "count_if(has_mark) AS marks", "min(path)"
+    found = _irregular_files(lines).selectExpr(*summary).first()
+    if any(found):
         _log.warning(
-            "%(has_returns)d input file(s) have lines that end in a carriage return and %(has_mark)d begin with a "
-            "byte-order mark, such as %(example)s. These spoil numbers; the job repair-lines writes plain copies.",
-            totals,
+            "%d input file(s) have lines that end in a carriage return and %d begin with a byte-order mark, such as "
+            "%s. These spoil numbers; the job repair-lines writes plain copies.",
+            *found,
         )
-    if not totals["has_mark"]:
-        discard(irregular)
+    if not found.marks:
         return lines
 
     lines = materialize(lines)
-    marked = irregular.where("has_mark").selectExpr("struct(path, 0L AS start) AS block")
+    marked = _irregular_files(lines).where("has_mark").selectExpr("struct(path, 0L AS start) AS block")
     heads = lines.groupBy("block").agg(F.min("place").alias("place")).join(marked, "block")
     heads = Lookup.of(heads.withColumn("mark", F.lit(BYTE_ORDER_MARK)), ["block", "place"])
     restored = heads.join(lines, "left", spread_by="place").withColumn("line", F.concat_ws("", "mark", "line"))
