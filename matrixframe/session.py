@@ -12,6 +12,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression takes longer than planning a short job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs of many steps generate more than the 100 classes that Spark keeps, and would compile them over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # A loopback TCP connection to a Python worker can stall for good when large blocks fill it in both directions.
     "spark.python.unix.domain.socket.enabled": "true",
 }
