@@ -31,7 +31,8 @@ def text_statistics(text: Column | str) -> Column:
             counts = count_structure(words, words.hashes())
             yield pa.StructArray.from_arrays([counts[name] for name in STATISTICS], STATISTICS)
 
-    return F.arrow_udf(measure, ", ".join(f"{name} bigint" for name in STATISTICS))(text)
+    # The mark keeps Spark from copying the call into every filter on its result, each copy with a worker of its own.
+    return F.arrow_udf(measure, ", ".join(f"{name} bigint" for name in STATISTICS)).asNondeterministic()(text)
 
 
 def count_structure(words: Words, hashes: np.ndarray) -> dict[str, np.ndarray]:

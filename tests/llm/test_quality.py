@@ -61,6 +61,11 @@ def test_a_line_must_also_exceed_its_share_of_the_host(spark):
     assert by_id(judged, "text")[0].endswith("\nrare")
 
 
+def test_filtering_measures_each_text_once(spark):
+    plan = physical_plan(drop_low_quality(corpus_of(spark, ODD_TEXTS)))
+    assert plan.count(") ArrowEvalPython") == 1
+
+
 @pytest.fixture
 def good_and_bad(spark):
     chance = random.Random(0)
