@@ -55,10 +55,10 @@ def jaccard_components(docs: DataFrame, shingle: int = 5, threshold: float = 0.8
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep one row of each group of ``jaccard_components``: that with the smallest id, once even if it is repeated."""
-    firsts = _linked_rows(docs, shingle, threshold).where("is_first").select("key").distinct()
-    rows = docs.select(row_key().alias("key"), other_columns(docs), "text").dropDuplicates(["key"])
-    # Spark would move a semi join ahead of the deduplication, and shuffle the texts for each.
-    return with_results(rows.join(firsts, "key"), docs.columns, "text")
+    firsts = _linked_rows(docs, shingle, threshold).where("is_first").select("key.*").distinct()
+    # A join on the whole struct would cast it to its stored type, and so shuffle the texts a second time.
+    rows = docs.select(row_key().alias("key"), other_columns(docs), "text").select("key.*", "others", "text")
+    return with_results(rows.dropDuplicates(firsts.columns).join(firsts, firsts.columns), docs.columns, "text")
 
 
 def _linked_rows(docs: DataFrame, shingle: int, threshold: float) -> DataFrame:
