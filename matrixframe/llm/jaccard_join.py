@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from matrixframe.llm.arrays import bounds_of, from_lists, owners_of, ranges, rolling_hashes, runs, scramble, to_lists
 from matrixframe.llm.columns import other_columns, require_positive, row_key, schema_with, with_results
 from matrixframe.llm.components import connected_components
-from matrixframe.llm.tally import BYTES_PER_WORD, Findings, tally, text_bytes
+from matrixframe.llm.tally import BYTES_PER_WORD, Findings, tally, with_lots
 from matrixframe.llm.texts import Texts, Words, prefer_small_batches
 from matrixframe.plans.skew import balanced_join, salted_join, with_bounded_group
 from matrixframe.plans.workspace import discard, settle
@@ -127,9 +127,10 @@ def _incidence_rows(docs: DataFrame, shingle: int, ratio: Fraction) -> DataFrame
 
         return Findings(hashes, None, prune)
 
-    texts = docs.select(row_key().alias("key"), F.col("doc_id").cast("bigint"), "text")
-    schema = schema_with(texts.drop("text"), "n_shingles bigint, digest binary, entries bigint, columns array<bigint>")
-    rows = tally(texts, examine, schema, deal_by="key", size=text_bytes(docs), bytes_per_key=BYTES_PER_WORD)
+    texts, size = with_lots(docs.select(row_key().alias("key"), F.col("doc_id").cast("bigint"), "text"))
+    results = "n_shingles bigint, digest binary, entries bigint, columns array<bigint>"
+    schema = schema_with(texts.select("key", "doc_id"), results)
+    rows = tally(texts, examine, schema, deal_by="lot", size=size, bytes_per_key=BYTES_PER_WORD)
     return settle(rows.withColumns({"row_no": F.monotonically_increasing_id(), "anchor": F.array_min("columns")}))
 
 

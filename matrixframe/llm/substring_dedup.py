@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from matrixframe.llm.columns import other_columns, require_positive, row_key, schema_with, with_results
-from matrixframe.llm.tally import BYTES_PER_WORD, Findings, tally, text_bytes
+from matrixframe.llm.tally import BYTES_PER_WORD, Findings, tally, with_lots
 from matrixframe.llm.texts import SPANS, Texts, to_spans
 
 
@@ -52,6 +52,6 @@ def _cut(docs: DataFrame, window: int) -> DataFrame:
 
         return Findings(hashes, ids, cut)
 
-    rows = docs.select(other_columns(docs), "text", row_key().alias("key"))
-    schema = schema_with(rows.drop("key"), f"n_words bigint, n_removed bigint, removed_spans {SPANS}")
-    return tally(rows, examine, schema, deal_by="key", size=text_bytes(docs), bytes_per_key=BYTES_PER_WORD)
+    rows, size = with_lots(docs.select(other_columns(docs), "text", row_key().alias("key")))
+    schema = schema_with(rows.select("others", "text"), f"n_words bigint, n_removed bigint, removed_spans {SPANS}")
+    return tally(rows, examine, schema, deal_by="lot", size=size, bytes_per_key=BYTES_PER_WORD)

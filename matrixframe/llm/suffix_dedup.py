@@ -29,7 +29,7 @@ from matrixframe.llm.arrays import (
 )
 from matrixframe.llm.columns import other_columns, require_positive, row_key, schema_with, with_results
 from matrixframe.llm.prefix_doubling import double_prefixes
-from matrixframe.llm.tally import Findings, tally, text_bytes
+from matrixframe.llm.tally import Findings, tally, with_lots
 from matrixframe.llm.texts import SPANS, Texts, in_slices, prefer_small_batches, to_spans
 from matrixframe.plans.ordering import with_offset
 from matrixframe.plans.skew import with_bounded_group
@@ -128,9 +128,9 @@ def _suspect_passages(docs: DataFrame, threshold: int) -> DataFrame:
         # The least hashes are all small, so they are scrambled to reach the counters evenly.
         return Findings(scramble(grams[chosen]), None, cut_out)
 
-    rows = docs.select(row_key().alias("key"), "text").where(F.octet_length("text") >= threshold)
+    rows, size = with_lots(docs.select(row_key().alias("key"), "text").where(F.octet_length("text") >= threshold))
     schema = schema_with(rows.select("key"), "start bigint, size bigint, anchor bigint, top_count bigint, text binary")
-    passages = tally(rows, examine, schema, deal_by="key", size=text_bytes(docs), bytes_per_key=(choices + 1) / 2)
+    passages = tally(rows, examine, schema, deal_by="lot", size=size, bytes_per_key=(choices + 1) / 2)
     return settle(passages.withColumn("digest", F.unhex(F.sha2("text", 256))))
 
 

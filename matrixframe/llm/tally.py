@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matrixframe.llm.arrays import owners_of, runs
+from matrixframe.plans.skew import Lookup
+from matrixframe.plans.workspace import settle
 
 # The least and the most bytes of text that a home is meant to get, and the most keys.
 HOME_BYTES = (1 << 18, 3 << 20)
@@ -51,9 +53,22 @@ class Findings(NamedTuple):
     finish: Callable[[np.ndarray, np.ndarray], pa.Table]
 
 
-def text_bytes(docs: DataFrame) -> int:
-    """The size of a corpus. Every row counts for something, so that empty texts do not pile up in one home."""
-    return docs.agg(F.expr("coalesce(sum(coalesce(octet_length(text), 0) + 32), 0)")).first()[0]
+def with_lots(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Rows that have a ``key`` and a ``text``, with the ``lot`` to deal each by, and their size in bytes.
+
+    The lot follows from the key. Repeats of one row that would overfill a home are stored instead, each with a lot
+    of its own. Every row counts for some bytes, so that empty texts do not pile up in one home either.
+    """
+    dealt = rows.withColumn("lot", F.xxhash64("key"))
+    load = F.expr("sum(coalesce(octet_length(text), 0) + 32L)")
+    loads = dealt.groupBy("lot").agg(load.alias("size"), ((F.count("*") > 1) & (load > HOME_BYTES[1])).alias("crowded"))
+    size, any_crowded = loads.selectExpr("coalesce(sum(size), 0)", "any(crowded)").first()
+    if not any_crowded:
+        return dealt, size
+
+    crowded = Lookup.of(loads.where("crowded").select("lot"), ["lot"])
+    repeats, others = (crowded.join(dealt, how, spread_by="key") for how in ("semi", "anti"))
+    return others.unionByName(settle(repeats.withColumn("lot", F.monotonically_increasing_id()))), size
 
 
 def tally(

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from matrixframe.llm import jaccard_join, queries
+from matrixframe.llm import jaccard_join, queries, substring_dedup, suffix_dedup, tally
 from matrixframe.llm.components import connected_components
 from matrixframe.llm.jaccard_join import drop_near_duplicates, jaccard_components, overlap_counts
 from matrixframe.llm.substring_dedup import drop_repeated_windows, remove_repeated_windows
@@ -79,6 +79,32 @@ def test_jaccard_join_links_at_the_threshold_and_labels_repeated_and_null_ids(sp
     assert [row[0] for row in tuples(drop_near_duplicates(docs, shingle=1))] == [None, 5, 6, 9]
 
 
+@pytest.mark.parametrize(
+    ("module", "operator", "column", "expected"),
+    [
+        (jaccard_join, jaccard_components, "n_links", [900, 900, 0]),
+        (substring_dedup, remove_repeated_windows, "n_removed = n_words", [False, True, False]),
+        (suffix_dedup, remove_repeated_bytes, "n_removed = n_bytes", [False, True, False]),
+    ],
+    ids=["jaccard", "windows", "bytes"],
+)
+def test_the_repeats_of_one_row_are_dealt_over_many_homes(spark, monkeypatch, module, operator, column, expected):
+    def tally_in_small_homes(rows, examine, *arguments, **options):
+        def examine_few(table):
+            if len(table) > 200:
+                raise MemoryError(f"{len(table)} rows in one home")
+            return examine(table)
+
+        return tally.tally(rows, examine_few, *arguments, **options)
+
+    monkeypatch.setattr(tally, "HOME_BYTES", (10_000, 20_000))
+    monkeypatch.setattr(module, "tally", tally_in_small_homes)
+    text, other = (prose(random.Random(seed), 50) for seed in (0, 1))
+    result = operator(frame_of(spark, DOCUMENTS, [*[(1, text, "a")] * 900, (2, text, "a"), (3, other, "a")]))
+    found = result.selectExpr("doc_id", f"{column} AS finding").groupBy("doc_id", "finding").count()
+    assert tuples(found) == list(zip([1, 2, 3], expected, [900, 1, 1]))
+
+
 def test_sparse_and_dense_columns_add_up_to_the_overlaps(monkeypatch):
     monkeypatch.setattr(jaccard_join, "_PRODUCTS_AT_ONCE", 300)
     incidence = np.random.default_rng(0).random((150, 900)) < np.geomspace(0.9, 0.003, 900)
