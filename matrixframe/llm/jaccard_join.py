@@ -4,6 +4,8 @@ The matrix has a row per document and a column per shingle, so cell ``(a, b)`` o
 A row of ``n`` entries needs an overlap of ``ceil(threshold * n)``. That bound prunes the product without losing a link:
 
 * A column with one entry adds to no overlap. It is dropped, and so is each row with too few entries left.
+* *Twins* are rows of one size that differ only in such columns, as copies with a time stamp do. They overlap alike
+  with all other rows, so where they link with each other, one is multiplied for all.
 * With columns in order of rarity, two linked rows meet within their *prefixes*: all but the last ``bound - 1``
   entries. Rows are cut into blocks of bounded size, and two blocks form a *tile* only of the rows that so meet.
 * A tile accumulates the overlaps of its rows, and discards the pairs below the bound for their two sizes.
@@ -97,20 +99,24 @@ def _linked_rows(docs: DataFrame, shingle: int, threshold: float) -> DataFrame:
 
 
 def _incidence_rows(docs: DataFrame, shingle: int, ratio: Fraction) -> DataFrame:
-    """Each document's shared ``columns``, rarest first, or none if they are too few; and a ``digest`` of its set.
+    """Each document's shared ``columns``, rarest first, or none if they are too few.
 
-    Similar rows mostly have the same smallest column, their ``anchor``, by which they come to lie in one block.
+    Equal sets have the same ``digest``, and so have twins that link. Similar rows mostly have the same smallest
+    column, their ``anchor``, by which they come to lie in one block.
     """
 
     def examine(table: pa.Table) -> Findings:
         hashes, owners = _shingle_sets(Texts.of(pc.ascii_lower(table["text"])).words(), shingle)
-        sizes = np.bincount(owners, minlength=len(table))
-        digests = np.zeros((2, len(table)), np.uint64)
-        np.add.at(digests[0], owners, scramble(hashes))
-        np.add.at(digests[1], owners, scramble(~hashes))
 
         def prune(counts: np.ndarray, _least: np.ndarray) -> pa.Table:
+            sizes = np.bincount(owners, minlength=len(table))
             entries = np.bincount(owners[counts > 1], minlength=len(table))
+            links_with_twins = entries * ratio.denominator >= (2 * sizes - entries) * ratio.numerator
+            names = np.where((counts == 1) & links_with_twins[owners], np.uint64(0), hashes)
+            digests = np.zeros((2, len(table)), np.uint64)
+            np.add.at(digests[0], owners, scramble(names))
+            np.add.at(digests[1], owners, scramble(~names))
+
             entries[entries * ratio.denominator < sizes * ratio.numerator] = 0
             kept = np.flatnonzero((counts > 1) & (entries[owners] > 0))
             kept = kept[np.lexsort((hashes[kept], counts[kept], owners[kept]))]

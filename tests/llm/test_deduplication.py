@@ -79,6 +79,28 @@ def test_jaccard_join_links_at_the_threshold_and_labels_repeated_and_null_ids(sp
     assert [row[0] for row in tuples(drop_near_duplicates(docs, shingle=1))] == [None, 5, 6, 9]
 
 
+def test_filled_in_templates_link_with_each_other_only_where_they_share_enough(spark):
+    template = [f"word{n}" for n in range(16)]
+    texts = [" ".join([*template, *(f"{own}.{copy}.{n}" for n in range(own))]) for own, copy in np.ndindex(6, 3)]
+    found = by_id(jaccard_components(corpus_of(spark, texts), shingle=1), "n_shingles", "component_id", "n_links")
+    assert found == expected_components([(doc_id, text, None) for doc_id, text in enumerate(texts)], shingle=1)
+    assert [found[doc_id][2] for doc_id in range(0, 18, 3)] == [14, 11, 8, 6, 3, 0]
+
+
+def test_copies_that_differ_in_a_stamp_are_multiplied_once(spark, monkeypatch):
+    multiply, heights = jaccard_join._multiply_tiles, []
+
+    def measured(matrix, ratio):
+        heights.append(matrix.count())
+        return multiply(matrix, ratio)
+
+    monkeypatch.setattr(jaccard_join, "_multiply_tiles", measured)
+    stamped = f"concat('{prose(random.Random(0), 60, 60)} visitor', id) AS text"
+    found = jaccard_components(spark.range(5_000).selectExpr("id AS doc_id", stamped))
+    assert tuples(found.groupBy("component_id", "n_links").count()) == [(0, 4_999, 5_000)]
+    assert heights == [1]
+
+
 @pytest.mark.parametrize(
     ("module", "operator", "column", "expected"),
     [
