@@ -93,7 +93,7 @@ def mix_sources(
     source gives exactly its target, rounded to whole words, for which its last block is cut short.
 
     A null source is a source of its own, and one without a weight gives nothing. Neither does a null or empty
-    text. Rows with the same id, source and text count as one document.
+    text. Rows with the same id, source and text count as one document, for which any one of them stands.
     """
     require_positive(total_share=total_share, max_epochs=max_epochs)
     require_positive(block_length=block_length, shard_blocks=shard_blocks)
@@ -101,8 +101,10 @@ def mix_sources(
     rows = docs.select(row_key(name, name.isNull()).alias("key"), other_columns(docs), "text", name.alias("source"))
     size = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("bigint").alias("size")
     sizes = rows.select("key", "others.doc_id", "source", size, F.xxhash64(F.lit(seed), "key").alias("lot"))
-    sizes = settle(sizes.distinct())
-    laid_out = with_offset(sizes, "offset", "size", ["source", "lot", "key"])
+    sizes = settle(sizes.groupBy(sizes.columns).agg(F.count("*").alias("copies")))
+    if not sizes.where("copies > 1").isEmpty():
+        rows = rows.dropDuplicates(["key"])
+    laid_out = with_offset(sizes.drop("copies"), "offset", "size", ["source", "lot", "key"])
     discard(sizes)
 
     found = laid_out.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("offset").alias("origin"))

@@ -44,10 +44,11 @@ def test_standard_mix_meets_every_target_and_agrees_between_runs(spark):
         assert sum(row[4] for row in usage if row[5] == name) == round(target)
 
 
-def test_blocks_documents_and_usage_describe_the_same_mix(spark):
+@pytest.mark.parametrize("repeated", [0, 60])
+def test_blocks_documents_and_usage_describe_the_same_mix(spark, repeated):
     chance = random.Random(0)
     rows = [(n, " ".join(f"{n}.{at}" for at in range(chance.randrange(90))), "abc"[n % 3]) for n in range(150)]
-    docs = frame_of(spark, DOCUMENTS, rows)
+    docs = frame_of(spark, DOCUMENTS, rows + rows[:repeated])
     mix = mix_sources(docs, {"a": 4, "b": 1}, total_share=0.9, max_epochs=3, block_length=16, shard_blocks=40)
     blocks = mix.blocks().collect()
 
