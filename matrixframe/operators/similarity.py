@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matrixframe.operators.cleaning import merge_repeats
-from matrixframe.plans.skew import HotKeys, Lookup, PairGrid, balanced_join
-from matrixframe.plans.workspace import materialize
+from matrixframe.plans.skew import HotKeys, Lookup, PairGrid, balanced_join, salted_join
+from matrixframe.plans.workspace import discard, materialize, settle
 
 # Bounds are loosened by this factor, so that floating-point error cannot prune a true pair.
 _SLACK = 1 - 1e-9
@@ -36,7 +36,9 @@ def similar_columns(entries: DataFrame, threshold: float) -> DataFrame:
     """
     if threshold <= 0:
         raise ValueError(f"threshold must be positive, got {threshold}")
-    unit = _unit_cells_with_tails(materialize(merge_repeats(entries).where("v <> 0")))
+    cells = materialize(merge_repeats(entries).where("v <> 0"))
+    unit = _unit_cells_with_tails(cells)
+    discard(cells)
 
     bound = threshold * _SLACK
     strong = unit.where(F.col("tail") >= math.sqrt(bound)).selectExpr("i", "struct(size, j) AS c1", "tail AS t1")
@@ -45,9 +47,8 @@ def similar_columns(entries: DataFrame, threshold: float) -> DataFrame:
     candidates = materialize(proposed.selectExpr("least(c1, c2).j AS short", "greatest(c1, c2).j AS long").distinct())
 
     short_cells = unit.selectExpr("j AS short", "i", "v AS v1")
-    walked = balanced_join(candidates, short_cells, ["short"], spread_by=("long", "i"))
-    # Both sides come straight from a shuffle here, so adaptive execution splits a cell that many walks look up.
-    terms = walked.join(unit.selectExpr("j AS long", "i", "v AS v2"), ["long", "i"])
+    walked = settle(balanced_join(candidates, short_cells, ["short"], spread_by=("long", "i")), candidates)
+    terms = salted_join(walked, unit.selectExpr("j AS long", "i", "v AS v2"), ["long", "i"], spread_by="short")
     ordered = terms.selectExpr("least(short, long) AS j1", "greatest(short, long) AS j2", "v1", "v2")
     return _add_terms(ordered).where(F.col("cosine") >= threshold)
 
