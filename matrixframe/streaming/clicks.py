@@ -22,6 +22,9 @@ from matrixframe.streaming.runner import StreamJob, append_to, commit_batches, r
 
 MAX_LOGGING_GAP = dt.timedelta(hours=24)
 
+# The showings of one id and hour are dealt into this many lanes, in each of which its clicks are kept.
+JOIN_LANES = 4
+
 _HOUR_MICROS = 3_600_000_000
 
 
@@ -91,14 +94,19 @@ def _usable(log: DataFrame, own_time: str, details: list[str], disorder: dt.time
 
 
 def _join_within_hour(showings: DataFrame, clicks: DataFrame, how: str) -> DataFrame:
-    """The hour of the showing is part of the key, which spreads an id that is hot for days over many tasks."""
+    """The showing's hour and lane are part of the key, which spreads a hot id over many tasks.
+
+    A stream's hot ids are not known in advance, so all clicks are replicated. They are much the smaller log.
+    """
     click_hour = f"unix_micros(clicked_at) div {_HOUR_MICROS}"
     probes = clicks.selectExpr(
         f"{ID} AS click_id", "clicked_at", f"explode(array({click_hour} - 1, {click_hour})) AS probe"
     )
     condition = f"{ID} = click_id AND shown_hour = probe AND clicked_at BETWEEN shown_at AND shown_at + INTERVAL 1 HOUR"
     keyed = showings.selectExpr("*", f"unix_micros(shown_at) div {_HOUR_MICROS} AS shown_hour")
-    return keyed.join(probes, F.expr(condition), how)
+    keyed = keyed.withColumn("lane", F.pmod(F.hash(*showings.columns), F.lit(JOIN_LANES)))
+    probes = probes.withColumn("probed_lane", F.expr(f"explode(sequence(0, {JOIN_LANES - 1}))"))
+    return keyed.join(probes, F.expr(f"lane = probed_lane AND {condition}"), how)
 
 
 def _set_aside(impression_log: DataFrame, click_log: DataFrame, folder: str) -> DataStreamWriter:

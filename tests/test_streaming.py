@@ -125,8 +125,8 @@ def test_the_join_frees_the_state_of_both_logs(spark, tmp_path, build):
             query.awaitTermination()
 
     freed = {state.operatorName: state.numRowsRemoved for state in queries[0].lastProgress.stateOperators}
-    # The first impression, and the first click under each of its two hours.
-    assert freed["symmetricHashJoin"] == 3
+    # The first impression, and the first click in each lane of its two hours.
+    assert freed["symmetricHashJoin"] == 1 + 2 * clicks.JOIN_LANES
 
 
 def test_records_beyond_the_allowed_disorder_are_reported(spark, tmp_path):
