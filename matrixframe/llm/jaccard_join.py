@@ -8,6 +8,8 @@ A row of ``n`` entries needs an overlap of ``ceil(threshold * n)``. That bound p
   with all other rows, so where they link with each other, one is multiplied for all.
 * With columns in order of rarity, two linked rows meet within their *prefixes*: all but the last ``bound - 1``
   entries. Rows are cut into blocks of bounded size, and two blocks form a *tile* only of the rows that so meet.
+* The near copies of a much copied text form a *clique* where their sizes prove that all of them link. Its blocks
+  form no tiles with each other, only with those outside it.
 * A tile accumulates the overlaps of its rows, and discards the pairs below the bound for their two sizes.
 
 Links never leave a tile as pairs. It returns their number per row and a spanning forest, both linear in its rows.
@@ -24,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matrixframe.llm.arrays import bounds_of, from_lists, owners_of, ranges, rolling_hashes, runs, scramble, to_lists
+from matrixframe.llm.cliques import find_cliques
 from matrixframe.llm.columns import other_columns, require_positive, row_key, schema_with, with_results
 from matrixframe.llm.components import connected_components
 from matrixframe.llm.tally import BYTES_PER_WORD, Findings, tally, with_lots
@@ -41,6 +44,9 @@ _PRODUCTS_AT_ONCE = 1 << 19
 # A column that reaches more than this share of a tile's cells is multiplied faster in dense form.
 _DENSE_SHARE = 1 / 512
 
+# A clique is named by a vertex, and those are never negative.
+_NO_CLIQUE = -1
+
 
 def jaccard_components(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -> DataFrame:
     """Link documents whose sets of word shingles have a Jaccard similarity of ``threshold`` or more.
@@ -74,17 +80,19 @@ def _linked_rows(docs: DataFrame, shingle: int, threshold: float) -> DataFrame:
     # The row number is stored with its row, so it names a set just as well after a task is run again.
     sets = rows.where("entries > 0").groupBy("digest", "n_shingles", "entries", "anchor")
     sets = settle(sets.agg(F.min("row_no").alias("vertex"), F.count("*").alias("copies"), F.min("key").alias("first")))
-    weight = F.greatest("entries", F.lit(BLOCK_ENTRIES // BLOCK_ROWS))
-    blocked = with_bounded_group(sets, "block", "anchor", weight, BLOCK_ENTRIES, spread_by="digest")
-    matrix = rows.selectExpr("row_no AS vertex", "columns").join(blocked, "vertex")
-    matrix = settle(matrix.select("vertex", "block", "n_shingles", "copies", "columns"))
-    forest = _multiply_tiles(matrix, ratio)
+    bound = f"(n_shingles * {ratio.numerator} + {ratio.denominator - 1}) div {ratio.denominator}"
+    matrix = rows.selectExpr("row_no AS vertex", "columns").join(sets.drop("digest", "first"), "vertex")
+    matrix = settle(matrix.withColumn("prefix", F.expr(f"int(entries - {bound} + 1)")))
+    cliques = find_cliques(matrix, ratio, min_rows=BLOCK_ROWS)
+    matrix = settle(_in_blocks(matrix, cliques), matrix)
+    multiplied = _multiply_tiles(matrix, ratio)
+    forest = multiplied.unionByName(cliques)
 
     roots = connected_components(forest.select("vertex", "leader"))
     degrees = forest.groupBy("vertex").agg(F.sum("links").alias("links"))
     linked = sets.join(roots, "vertex", "left").join(degrees, "vertex", "left")
     counted = "digest", "first", "coalesce(root, vertex) AS root", "coalesce(links, 0) + copies - 1 AS links"
-    linked = settle(linked.selectExpr(*counted), sets, matrix, forest, roots)
+    linked = settle(linked.selectExpr(*counted), sets, matrix, multiplied, cliques, roots)
     firsts = linked.groupBy("root").agg(F.min("first").alias("first"))
     labels = salted_join(linked.drop("first"), firsts, ["root"], spread_by="digest")
     result = salted_join(rows, labels, ["digest"], "left", spread_by="row_no").selectExpr(
@@ -154,23 +162,40 @@ def _shingle_sets(words: Words, shingle: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[distinct], owners[distinct]
 
 
+def _in_blocks(matrix: DataFrame, cliques: DataFrame) -> DataFrame:
+    """The rows with their ``clique`` and ``block``. A block holds rows of one clique, or else of one anchor."""
+    placed = matrix.join(cliques, "vertex", "left").withColumn("group", F.coalesce("leader", "anchor"))
+    weight = F.greatest("entries", F.lit(BLOCK_ENTRIES // BLOCK_ROWS))
+    blocked = with_bounded_group(placed, "block", "group", weight, BLOCK_ENTRIES, spread_by="vertex")
+    clique = F.coalesce("leader", F.lit(_NO_CLIQUE)).alias("clique")
+    return blocked.select("vertex", clique, "block", "n_shingles", "copies", "prefix", "columns")
+
+
+def _meetings(postings: DataFrame, ratio: Fraction) -> DataFrame:
+    """The pairs of postings of one column that may hold a link, once each. Those within a clique are never formed."""
+    callers = postings.where(F.col("clique") == _NO_CLIQUE).withColumn("other_clique", F.col("clique"))
+    of_cliques = postings.where(F.col("clique") != _NO_CLIQUE).selectExpr("column", "clique AS other_clique")
+    if not of_cliques.isEmpty():
+        addressed = balanced_join(postings, of_cliques.distinct(), ["column"], spread_by=("block", "other_clique"))
+        callers = callers.unionByName(addressed.where("clique < other_clique"))
+    others = postings.toDF("column", "other_clique", "other_block", "other_rows", "other_low", "other_high")
+    top, bottom = ratio.numerator, ratio.denominator
+    return balanced_join(callers, others, ["column", "other_clique"], spread_by=("block", "other_block")).where(
+        f"""(clique < other_clique OR block < other_block OR block = other_block AND size(rows) > 1)
+        AND high * {bottom} >= other_low * {top} AND other_high * {bottom} >= low * {top}"""
+    )
+
+
 def _multiply_tiles(matrix: DataFrame, ratio: Fraction) -> DataFrame:
     """For each tile and each of its rows that has links there: how many, and a ``leader`` that the row reaches."""
-    top, bottom = ratio.numerator, ratio.denominator
-    prefix = f"slice(columns, 1, int(size(columns) - (n_shingles * {top} + {bottom - 1}) div {bottom} + 1))"
-    entries = matrix.selectExpr("vertex", "block", "n_shingles", f"explode({prefix}) AS column")
+    entries = matrix.withColumn("column", F.expr("explode(slice(columns, 1, prefix))"))
     postings = settle(
-        entries.groupBy("column", "block").agg(
+        entries.groupBy("column", "clique", "block").agg(
             F.collect_list("vertex").alias("rows"), F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high")
         )
     )
-    others = postings.toDF("column", "other_block", "other_rows", "other_low", "other_high")
-    meetings = balanced_join(postings, others, ["column"], spread_by=("block", "other_block")).where(
-        f"""(block < other_block OR block = other_block AND size(rows) > 1)
-        AND high * {bottom} >= other_low * {top} AND other_high * {bottom} >= low * {top}"""
-    )
     met = F.array_distinct(F.flatten(F.collect_set(F.array_union("rows", "other_rows"))))
-    members = meetings.groupBy("block", "other_block").agg(met.alias("rows"))
+    members = _meetings(postings, ratio).groupBy("block", "other_block").agg(met.alias("rows"))
     members = members.selectExpr("block AS left_block", "other_block AS right_block", "explode(rows) AS vertex")
     sides = F.expr("block = left_block AS is_left"), F.expr("block = right_block AS is_right")
     rows = F.collect_list(F.struct("vertex", "n_shingles", "copies", "columns", *sides))

@@ -14,7 +14,7 @@ from matrixframe.llm.components import connected_components
 from matrixframe.llm.jaccard_join import drop_near_duplicates, jaccard_components, overlap_counts
 from matrixframe.llm.substring_dedup import drop_repeated_windows, remove_repeated_windows
 from matrixframe.llm.suffix_dedup import remove_repeated_bytes
-from tests.llm.corpora import DOCUMENTS, by_id, corpus_of, messy_corpus, prose, stored_rows, words_of
+from tests.llm.corpora import DOCUMENTS, by_id, corpus_of, edited, messy_corpus, prose, stored_rows, words_of
 from tests.support import frame_of, tuples
 
 
@@ -101,6 +101,32 @@ def test_copies_that_differ_in_a_stamp_are_multiplied_once(spark, monkeypatch):
     assert heights == [1]
 
 
+def test_a_large_group_of_copies_edited_anywhere_forms_no_tiles(spark, monkeypatch):
+    meet, meetings = jaccard_join._meetings, []
+
+    def measured(postings, ratio):
+        found = meet(postings, ratio)
+        meetings.append(found.count())
+        return found
+
+    monkeypatch.setattr(jaccard_join, "_meetings", measured)
+    word = "if(n IN (pmod(hash(id, 0), 200), pmod(hash(id, 1), 200)), concat('edit', id % 3), string(n))"
+    text = f"concat_ws(' ', transform(sequence(0, 199), n -> {word})) AS text"
+    docs = spark.range(5_000).selectExpr("id AS doc_id", text)
+    assert tuples(jaccard_components(docs).groupBy("component_id", "n_links").count()) == [(0, 4_999, 5_000)]
+    assert meetings == [0]
+
+
+def test_cliques_keep_their_links_with_each_other_and_with_outsiders(spark, monkeypatch, any_units):
+    chance = random.Random(0)
+    first = prose(chance, 160, 160)
+    templates = [first, edited(chance, first, 2), edited(chance, first, 3), prose(chance, 120, 120)]
+    texts = [edited(chance, chance.choice(templates), chance.choice([0, 1, 1, 1, 2, 4])) for _ in range(240)]
+    monkeypatch.setattr(jaccard_join, "BLOCK_ROWS", 12)
+    found = by_id(jaccard_components(corpus_of(spark, texts)), "n_shingles", "component_id", "n_links")
+    assert found == expected_components([(doc_id, text, None) for doc_id, text in enumerate(texts)])
+
+
 @pytest.mark.parametrize(
     ("module", "operator", "column", "expected"),
     [
