@@ -13,7 +13,7 @@ from matrixframe.llm.columns import literal_table, other_columns, require_positi
 from matrixframe.llm.texts import Texts, in_slices, prefer_small_batches
 from matrixframe.plans.ordering import with_offset
 from matrixframe.plans.skew import Lookup
-from matrixframe.plans.workspace import settle
+from matrixframe.plans.workspace import discard, settle
 
 # The histogram has a row per length, so it is bounded by this.
 MAX_LENGTH = 1 << 20
@@ -82,6 +82,7 @@ def pack_batches(sequences: DataFrame, n_buckets: int = 16, token_budget: int =
     require_positive(n_buckets=n_buckets, token_budget=token_budget)
     rows = sequences.select(other_columns(sequences, "n_tokens"), F.col("n_tokens").cast("bigint"))
     rows = settle(rows.where("n_tokens > 0").withColumn("lot", F.xxhash64(F.lit(seed), *_identity(sequences))))
+    rows = _spread_repeats(rows)
     longest = min(token_budget, MAX_LENGTH)
     histogram = sorted(rows.groupBy(F.least("n_tokens", F.lit(longest + 1))).count().collect())
     lengths, counts = np.array(histogram, np.int64).reshape(-1, 2).T
@@ -111,6 +112,23 @@ def pack_batches(sequences: DataFrame, n_buckets: int = 16, token_budget: int =
     return with_results(batched, sequences.columns, "n_tokens", "bucket", "padded_length", "batch_id", "slot")
 
 
+def _spread_repeats(rows: DataFrame) -> DataFrame:
+    """Give the repeats of a row lots of their own where they would overfill a lane.
+
+    They are numbered in any order, but the numbers that they get together, and so the lots, are always the same.
+    """
+    overfull = (F.count("*") > 1) & (F.sum("n_tokens") > LANE_TOKENS)
+    crowded = Lookup.of(rows.groupBy("lot").agg(overfull.alias("crowded")).where("crowded").select("lot"), ["lot"])
+    if not crowded.size:
+        discard(crowded.table)
+        return rows
+    repeats, others = (crowded.join(rows, how, spread_by="n_tokens") for how in ("semi", "anti"))
+    repeats = settle(repeats.withColumns({"copy": F.monotonically_increasing_id(), "one": F.lit(1)}))
+    numbered = with_offset(repeats, "number", "one", ["lot", "copy"])
+    discard(repeats)
+    return others.unionByName(numbered.withColumn("lot", F.xxhash64("lot", "number")).select(*rows.columns))
+
+
 def _identity(sequences: DataFrame) -> list[Column | str]:
     """What tells sequences apart: their document and part, or else all their columns, in a form that can be hashed."""
     if "doc_id" in sequences.columns:

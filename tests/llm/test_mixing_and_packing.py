@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from matrixframe.llm import queries
+from matrixframe.llm import packing, queries
 from matrixframe.llm.mixing import capped_shares, mix_sources, permute
 from matrixframe.llm.packing import optimal_boundaries, pack_batches, split_sequences
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, corpus_of, messy_corpus, prose, tokenizer_file, words_of
@@ -99,6 +99,24 @@ def test_batches_hold_every_word_within_the_budget(spark, any_units):
     assert tuples(again) == tuples(packed)
 
 
+def test_the_repeats_of_one_sequence_are_numbered_in_many_lanes(spark, monkeypatch, any_units):
+    with_offset, lane_sizes = packing.with_offset, []
+
+    def measured(rows, name, amount, order):
+        if "lane" in order:
+            lane_sizes.extend(row[amount] for row in rows.collect())
+        return with_offset(rows, name, amount, order)
+
+    monkeypatch.setattr(packing, "LANE_TOKENS", 500)
+    monkeypatch.setattr(packing, "with_offset", measured)
+    sequences = spark.range(3_000).selectExpr("if(id < 2000, id % 2, id) AS doc_id", "10 AS n_tokens")
+    packed = pack_batches(sequences, token_budget=100)
+    assert tuples(packed.select("batch_id", "slot")) == [divmod(number, 10) for number in range(3_000)]
+    assert tuples(packed.select("doc_id")) == tuples(sequences.select("doc_id"))
+    assert max(lane_sizes) < 100
+    assert tuples(pack_batches(sequences.repartition(3), token_budget=100)) == tuples(packed)
+
+
 def test_lengths_that_cannot_be_packed(spark):
     lengths = frame_of(spark, "n_tokens int", [(None,), (0,), (5,), (9,)])
     assert tuples(pack_batches(lengths, 1, 18).select("n_tokens", "batch_id")) == [(5, 0), (9, 0)]
