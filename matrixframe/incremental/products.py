@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matrixframe.incremental.cell_store import CellStore
 from matrixframe.operators.sparse import align, matmul_entries, times_vector
-from matrixframe.plans.skew import Lookup, balanced_join
+from matrixframe.plans.skew import HotKeys, Lookup, balanced_join
 from matrixframe.plans.workspace import materialize, scratch_scope, side_by_side
 from matrixframe.sources.keyed_table import REMOVED, VERSION, KeyedTable
 
@@ -57,13 +57,16 @@ class StoredProduct:
         return terms.selectExpr("if(side = 0, own, other) AS i", "if(side = 0, other, own) AS j").distinct()
 
     def _recompute(self, a: DataFrame, b: DataFrame, cells: DataFrame, version: int) -> None:
-        factors, stale = side_by_side(
+        factors, hot_columns, stale = side_by_side(
             self.table.spark,
             lambda: balanced_join(cells, a.selectExpr("i", "j AS k", "v AS a"), ["i"], spread_by=("j", "k")),
+            # A cell of B meets one factor at most for each affected cell of its column.
+            lambda: HotKeys.measure(cells, ["j"]),
             lambda: self.table.lookup(cells),
         )
-        terms = factors.join(b.selectExpr("i AS k", "j", "v AS b"), ["k", "j"]).selectExpr("i", "j", "a * b AS v")
-        changes = align(terms, stale).where("a IS DISTINCT FROM b")
+        partners = hot_columns.replicate(b.selectExpr("i AS k", "j", "v AS b"))
+        terms = hot_columns.scatter(factors, spread_by="i").join(partners, ["k", *hot_columns.join_keys])
+        changes = align(terms.selectExpr("i", "j", "a * b AS v"), stale).where("a IS DISTINCT FROM b")
         self.table.commit(version, changes.selectExpr("i", "j", "a AS v", "b AS old_v", f"a IS NULL AS {REMOVED}"))
 
 

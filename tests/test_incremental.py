@@ -12,6 +12,7 @@ from matrixframe.incremental import click_counts
 from matrixframe.incremental.cell_store import CellStore
 from matrixframe.incremental.products import StoredProduct
 from matrixframe.operators.reshape import union_operands
+from matrixframe.plans.skew import HotKeys
 from matrixframe.queries import updates as queries
 from matrixframe.sources.keyed_table import KeyedTable
 from matrixframe.sources.tables import SCHEMAS
@@ -104,6 +105,26 @@ def test_refreshed_product_equals_the_product_of_the_updated_operands(spark, tmp
     assert product.refresh().isEmpty()
 
 
+def test_one_changed_cell_that_every_row_meets_is_refreshed_in_slices(spark, tmp_path, monkeypatch):
+    scatter, loads = HotKeys.scatter, []
+
+    def measured(hot, rows, **options):
+        scattered = scatter(hot, rows, **options)
+        loads.extend(row["count"] for row in scattered.groupBy("k", *hot.join_keys).count().collect())
+        return scattered
+
+    store = CellStore(spark, str(tmp_path / "cells"))
+    column = spark.range(40_000).selectExpr("'A' AS operand", "id AS i", "0L AS j", "double(id) AS v")
+    store.load(column.union(frame_of(spark, SCHEMAS["matrix_cells"], [("B", 0, 0, 1.0)])))
+    product = StoredProduct(store, str(tmp_path / "product"))
+    product.refresh()
+    store.merge(updates(spark, (1, "B", 0, 0, 3.0, START)))
+    monkeypatch.setattr(HotKeys, "scatter", measured)
+    product.refresh()
+    assert product.entries().where("v = 3 * i").count() == sum(loads) == 40_000
+    assert max(loads) < 2_000
+
+
 def test_weekly_merge_resumes_between_its_two_tables(spark, tmp_path, monkeypatch):
     next_week = at(days=2)
     shown = [(0, 1, "s", "old", START, START)]
