@@ -73,15 +73,16 @@ def complete_attempts(spark: SparkSession, prefix_pattern: str) -> Iterator[str]
 
 
 @contextmanager
-def new_folder(spark: SparkSession, path: str) -> Iterator[str]:
+def new_folder(spark: SparkSession, path: str, draft_prefix: str | None = None) -> Iterator[str]:
     """Yield a folder to fill, which takes the name ``path`` only if the block succeeds.
 
     An existing ``path`` is refused. A failed run leaves none behind, so it can simply be started again.
+    Until then the folder's name begins with ``draft_prefix``, by default ``path``.
     """
     file_system, target = resolve(spark, path)
     if file_system.exists(target):
         raise FileExistsError(f"output folder exists already: {path}")
-    draft = f"{path.rstrip('/')}.partial-{uuid.uuid4().hex}"
+    draft = f"{draft_prefix or path.rstrip('/')}.partial-{uuid.uuid4().hex}"
     yield draft
     if file_system.exists(target) or not file_system.rename(resolve(spark, draft)[1], target):
         raise OSError(f"could not publish {draft} as {path}")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matrixframe.plans.workspace import materialize, scratch_scope
 from matrixframe.sources import files
 
 REMOVED = "removed"
@@ -80,10 +81,7 @@ class KeyedTable:
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match a row of ``wanted``, which has at least the key columns of ``partition``."""
-        layers = self._layers()
-        if layers and len(layers[0]) > 1:
-            layers = self._layers(only={row[0] for row in wanted.selectExpr(self._number()).distinct().collect()})
-        stored = self._scan(path for layer in layers for path in layer)
+        stored = self._scan_near(wanted)
         matching = stored.join(wanted, [stored[key].eqNullSafe(wanted[key]) for key in wanted.columns], "left_semi")
         return _live(self._latest(matching))
 
@@ -111,14 +109,15 @@ class KeyedTable:
         columns = [f"cast(`{field.name}` AS {field.dataType.simpleString()})" for field in fields]
         removed = REMOVED if REMOVED in rows.columns else f"false AS {REMOVED}"
         rows = rows.selectExpr(*columns, f"{version}L AS {VERSION}", removed, self._number())
-        if not self.partition.isdigit():
-            rows = rows.hint("rebalance", _PARTITION)
         with files.attempt(self.spark, files.join(self.path, f"{version:012d}.{kind}")) as folder:
-            rows.write.partitionBy(_PARTITION).parquet(folder)
+            self._deal_to_writers(rows).write.partitionBy(_PARTITION).parquet(folder)
             for number in even_if_empty:
                 files.mark(self.spark, files.join(folder, f"{_PARTITION}={number}", "_WHOLE"))
         return _Folder(version, kind, folder)
 
+    def _deal_to_writers(self, rows: DataFrame) -> DataFrame:
+        return rows if self.partition.isdigit() else rows.hint("rebalance", _PARTITION)
+
     def _newest_first(self, kinds: str = "*", up_to: int | None = None) -> Iterator[_Folder]:
         for path in files.complete_attempts(self.spark, files.join(self.path, f"[0-9]*.{kinds}")):
             version, kind, _ = posixpath.basename(path).split(".")
@@ -162,10 +161,46 @@ class KeyedTable:
     def _scan(self, paths: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(f"{self.schema}, {VERSION} bigint, {REMOVED} boolean").parquet(*paths)
 
+    def _scan_near(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
+        layers = self._layers(as_of)
+        if layers and len(layers[0]) > 1:
+            layers = self._layers(as_of, {row[0] for row in wanted.selectExpr(self._number()).distinct().collect()})
+        return self._scan(path for layer in layers for path in layer)
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = (F.max_by(name, VERSION).alias(name) for name in rows.columns if name not in self.keys)
         return rows.groupBy(*self.keys).agg(*values)
 
 
+class RecordSet(KeyedTable):
+    """Distinct records that are only ever added. All columns are ``keys``, and null is a value."""
+
+    def add(self, version: int, records: DataFrame) -> DataFrame:
+        """Store the records that the set lacks as ``version``, and return them. So does a repeat of the last call."""
+        records, last = records.select(*self.keys), self.last_version()
+        if last is None:
+            self.commit(version, records.distinct())
+        elif last < version:
+            with scratch_scope(self.spark):
+                self.commit(version, self._unknown(materialize(records)))
+        return _live(self.history(after=version - 1))
+
+    def near(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
+        """At least the records of the partitions that the rows of ``wanted`` fall into."""
+        return _live(self._scan_near(wanted, as_of))
+
+    def _unknown(self, records: DataFrame) -> DataFrame:
+        # The digests spare a small batch a shuffle of the stored records. The grouping then compares exactly.
+        digest = F.xxhash64(*self.keys)
+        digests = records.select(digest.alias("_digest")).distinct()
+        known = self.near(records).join(digests, digest == F.col("_digest"), "left_semi")
+        both = records.selectExpr("*", "false AS _known").union(known.selectExpr("*", "true"))
+        return both.groupBy(*self.keys).agg(F.expr("any(_known) AS _known")).where("NOT _known")
+
+    def _deal_to_writers(self, rows: DataFrame) -> DataFrame:
+        """Grouping by the whole record has spread the rows evenly already."""
+        return rows
+
+
 def _live(rows: DataFrame) -> DataFrame:
     return rows.where(f"NOT {REMOVED}").drop(VERSION, REMOVED)

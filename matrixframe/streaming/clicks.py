@@ -1,13 +1,16 @@
 """Joins of a live impression log with a live click log.
 
 A record is set aside if its id or its own time is null, or if it was logged more than a day from that time. All
-others are kept in the join's state, on disk, so the result is the same for any order of arrival, batching and restarts.
+others are kept in the Parquet table ``records``, with which each batch is joined as a whole. So the result is the same
+for any order of arrival, batching and restarts.
 
-Where each log is known to arrive out of logging order by ``disorder`` at most, giving that bound lets watermarks
-free the state. Records that break it are lost, and ``catch_up`` then fails from that run on.
+Where each log is known to arrive out of logging order by ``disorder`` at most, giving that bound keeps the records in
+Spark's state store instead, where watermarks free them. Records that break it are lost, and ``catch_up`` then fails
+from that run on.
 """
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,17 +18,30 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from matrixframe.functions.times import epoch_micros
 from matrixframe.incremental.click_counts import BY_WEEK_SHOWN, add_counts
+from matrixframe.incremental.click_join import BY_DAY, HOUR_MICROS, StoredClickJoin
 from matrixframe.operators.clicks import ID
+from matrixframe.session import in_session
 from matrixframe.sources import files
-from matrixframe.sources.keyed_table import KeyedTable
-from matrixframe.streaming.runner import StreamJob, append_to, commit_batches, read_appended, thin_copies
+from matrixframe.sources.keyed_table import KeyedTable, RecordSet
+from matrixframe.streaming.runner import (
+    AppendedBatches,
+    StreamJob,
+    append_to,
+    commit_batches,
+    read_appended,
+    thin_copies,
+)
 
 MAX_LOGGING_GAP = dt.timedelta(hours=24)
 
-# The showings of one id and hour are dealt into this many lanes, in each of which its clicks are kept.
+# The state store deals the showings of one id and hour into this many lanes, in each of which its clicks are kept.
 JOIN_LANES = 4
 
-_HOUR_MICROS = 3_600_000_000
+_MATCH = (ID, "referrer", "ad_id", "delay_us")
+_MATCHES = f"{ID} bigint, referrer string, ad_id string, delay_us bigint"
+
+# Rising ids put a batch into few of these partitions, and scattered ids into no more than all of them.
+_BY_ID_RANGE = f"pmod({ID} div {1 << 24}, 32)"
 
 
 def match_clicks(
@@ -35,6 +51,8 @@ def match_clicks(
 
     Equal matches can arise any time apart, so their keys are kept for good even with a ``disorder``.
     """
+    if disorder is None:
+        return _match_in_any_order(impression_log, click_log, folder)
     showings = _usable(impression_log, "shown_at", ["referrer", "ad_id"], disorder)
     pairs = _join_within_hour(showings, _usable(click_log, "clicked_at", [], disorder), "inner")
     delay = "unix_micros(clicked_at) - unix_micros(shown_at) AS delay_us"
@@ -53,19 +71,12 @@ def hourly_click_rates(
     spark = impression_log.sparkSession
     schema = "ad_id string, shown_on date, hour_of_day int, showings bigint, clicked bigint, rate double"
     table = KeyedTable(spark, files.join(folder, "rates"), schema, ("ad_id", "shown_on", "hour_of_day"), BY_WEEK_SHOWN)
+    if disorder is None:
+        return _count_in_any_order(impression_log, click_log, folder, table)
 
     showings = _usable(impression_log, "shown_at", ["ad_id"], disorder)
-    clicks = _usable(click_log, "clicked_at", [], disorder)
-    if disorder is None:
-        # Spark allows a semi join of two streams only with watermarks.
-        clicked = _join_within_hour(showings, clicks, "inner").select(*showings.columns).dropDuplicates()
-    else:
-        clicked = _join_within_hour(showings, clicks, "left_semi")
-    ad_and_hour = ("ad_id", f"unix_micros(shown_at) div {_HOUR_MICROS} AS hour")
-    events = showings.selectExpr(*ad_and_hour, "0 AS clicked").union(clicked.selectExpr(*ad_and_hour, "1"))
-    increments = events.selectExpr(
-        "*", "date_from_unix_date(int(hour div 24)) AS shown_on", "hour % 24 AS hour_of_day", "1 - clicked AS showings"
-    )
+    clicked = _join_within_hour(showings, _usable(click_log, "clicked_at", [], disorder), "left_semi")
+    increments = _increments(showings, clicked, "unix_micros(shown_at)")
 
     def commit(batch_id: int, batch: DataFrame) -> bool:
         return add_counts(table, batch_id, batch, "showings")
@@ -77,19 +88,81 @@ def hourly_click_rates(
     return StreamJob(spark, writers, table.read, folder)
 
 
+def _match_in_any_order(impression_log: DataFrame, click_log: DataFrame, folder: str) -> StreamJob:
+    spark, details = impression_log.sparkSession, ["referrer", "ad_id"]
+    join = StoredClickJoin(spark, files.join(folder, "records"), details)
+    matched = RecordSet(spark, files.join(folder, "matched"), _MATCHES, _MATCH, _BY_ID_RANGE)
+    table = AppendedBatches(spark, files.join(folder, "matches"), _MATCHES)
+
+    def apply(batch_id: int, records: DataFrame) -> None:
+        _, pairs = join.add(batch_id, records, "inner")
+        matches = pairs.selectExpr(ID, *details, "clicked_us - time_us AS delay_us").distinct()
+        table.commit(batch_id, matched.add(batch_id, matches))
+
+    writer = _apply_batches(_records(impression_log, click_log, details), folder, "matches", apply)
+    return StreamJob(spark, [writer, _set_aside(impression_log, click_log, folder)], table.read)
+
+
+def _count_in_any_order(impression_log: DataFrame, click_log: DataFrame, folder: str, table: KeyedTable) -> StreamJob:
+    spark, details = impression_log.sparkSession, ["ad_id"]
+    join = StoredClickJoin(spark, files.join(folder, "records"), details)
+    schema = f"{ID} bigint, ad_id string, time_us bigint"
+    counted = RecordSet(spark, files.join(folder, "clicked"), schema, (ID, "ad_id", "time_us"), BY_DAY)
+
+    def apply(batch_id: int, records: DataFrame) -> None:
+        showings, clicked = join.add(batch_id, records, "left_semi")
+        add_counts(table, batch_id, _increments(showings, counted.add(batch_id, clicked), "time_us"), "showings")
+
+    writer = _apply_batches(_records(impression_log, click_log, details), folder, "rates", apply)
+    return StreamJob(spark, [writer, _set_aside(impression_log, click_log, folder)], table.read)
+
+
+def _records(impression_log: DataFrame, click_log: DataFrame, details: list[str]) -> DataFrame:
+    """The usable records of both logs as one stream, in the form that ``StoredClickJoin`` takes."""
+
+    def usable(log: DataFrame, own_time: str, *columns: str | Column) -> DataFrame:
+        return log.where(_is_usable(own_time)).select(ID, epoch_micros(own_time).alias("time_us"), *columns)
+
+    showings = usable(impression_log, "shown_at", F.lit(False).alias("is_click"), *details)
+    clicks = usable(click_log, "clicked_at", F.lit(True).alias("is_click"))
+    return showings.unionByName(clicks, allowMissingColumns=True)
+
+
+def _apply_batches(
+    records: DataFrame, folder: str, name: str, apply: Callable[[int, DataFrame], None]
+) -> DataStreamWriter:
+    spark = records.sparkSession
+    if files.exists(spark, files.join(folder, "checkpoints", name, "state", "*")):
+        raise ValueError(f"{folder} has its records in Spark's state store; without a disorder, use a new folder")
+
+    def commit(batch_id: int, batch: DataFrame) -> bool:
+        # The stream's own session is held to one shuffle partition per core, however large the batch.
+        apply(batch_id, in_session(batch, spark))
+        return True
+
+    return commit_batches(records, folder, name, commit, mode="append")
+
+
+def _increments(showings: DataFrame, clicked: DataFrame, shown_us: str) -> DataFrame:
+    ad_and_hour = ("ad_id", f"{shown_us} div {HOUR_MICROS} AS hour")
+    events = showings.selectExpr(*ad_and_hour, "0 AS clicked").union(clicked.selectExpr(*ad_and_hour, "1"))
+    return events.selectExpr(
+        "*", "date_from_unix_date(int(hour div 24)) AS shown_on", "hour % 24 AS hour_of_day", "1 - clicked AS showings"
+    )
+
+
 def _is_usable(own_time: str) -> Column:
     in_time = F.abs(F.col("logged_at") - F.col(own_time)) <= F.lit(MAX_LOGGING_GAP)
     return F.col(ID).isNotNull() & F.coalesce(in_time, F.lit(False))
 
 
-def _usable(log: DataFrame, own_time: str, details: list[str], disorder: dt.timedelta | None) -> DataFrame:
+def _usable(log: DataFrame, own_time: str, details: list[str], disorder: dt.timedelta) -> DataFrame:
     """The distinct usable records, with their own time as an instant."""
     instant = F.timestamp_micros(epoch_micros(own_time))
     timed = log.where(_is_usable(own_time)).select(ID, *details, instant.alias(own_time))
     timed = thin_copies(timed, timed.columns)
-    if disorder is not None:
-        # One record may be a gap ahead of its logging time and the next one a gap behind.
-        timed = timed.withWatermark(own_time, f"{int((2 * MAX_LOGGING_GAP + disorder).total_seconds()) + 1} seconds")
+    # One record may be a gap ahead of its logging time and the next one a gap behind.
+    timed = timed.withWatermark(own_time, f"{int((2 * MAX_LOGGING_GAP + disorder).total_seconds()) + 1} seconds")
     return timed.dropDuplicates()
 
 
@@ -98,12 +171,12 @@ def _join_within_hour(showings: DataFrame, clicks: DataFrame, how: str) -> DataF
 
     A stream's hot ids are not known in advance, so all clicks are replicated. They are much the smaller log.
     """
-    click_hour = f"unix_micros(clicked_at) div {_HOUR_MICROS}"
+    click_hour = f"unix_micros(clicked_at) div {HOUR_MICROS}"
     probes = clicks.selectExpr(
         f"{ID} AS click_id", "clicked_at", f"explode(array({click_hour} - 1, {click_hour})) AS probe"
     )
     condition = f"{ID} = click_id AND shown_hour = probe AND clicked_at BETWEEN shown_at AND shown_at + INTERVAL 1 HOUR"
-    keyed = showings.selectExpr("*", f"unix_micros(shown_at) div {_HOUR_MICROS} AS shown_hour")
+    keyed = showings.selectExpr("*", f"unix_micros(shown_at) div {HOUR_MICROS} AS shown_hour")
     keyed = keyed.withColumn("lane", F.pmod(F.hash(*showings.columns), F.lit(JOIN_LANES)))
     probes = probes.withColumn("probed_lane", F.expr(f"explode(sequence(0, {JOIN_LANES - 1}))"))
     return keyed.join(probes, F.expr(f"lane = probed_lane AND {condition}"), how)

@@ -113,6 +113,27 @@ def read_appended(stream: DataFrame, folder: str, name: str) -> DataFrame:
     return stream.sparkSession.read.schema(stream.schema).parquet(files.join(folder, name))
 
 
+class AppendedBatches:
+    """A plain Parquet table to which each numbered batch is appended once, as its partition ``batch``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._spark, self._path, self._schema = spark, path, schema
+        # With its folder in place, the table can be read before the first batch.
+        files.mark(spark, files.join(path, "_CREATED"))
+
+    def commit(self, batch_id: int, rows: DataFrame) -> None:
+        """Append ``rows``, unless this batch is there already."""
+        path = files.join(self._path, f"batch={batch_id}")
+        if not files.exists(self._spark, path):
+            # Readers of Parquet pass over names that begin with an underscore.
+            with files.new_folder(self._spark, path, files.join(self._path, "_draft")) as draft:
+                rows.hint("rebalance").write.parquet(draft)
+
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self._spark.read.schema(self._schema).parquet(self._path).drop("batch")
+
+
 def commit_batches(
     stream: DataFrame, folder: str, name: str, commit: Callable[[int, DataFrame], bool], mode: str = "update"
 ) -> DataStreamWriter:

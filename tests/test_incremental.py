@@ -10,11 +10,12 @@ from numpy.testing import assert_array_equal
 
 from matrixframe.incremental import click_counts
 from matrixframe.incremental.cell_store import CellStore
+from matrixframe.incremental.click_join import StoredClickJoin
 from matrixframe.incremental.products import StoredProduct
 from matrixframe.operators.reshape import union_operands
 from matrixframe.plans.skew import HotKeys
 from matrixframe.queries import updates as queries
-from matrixframe.sources.keyed_table import KeyedTable
+from matrixframe.sources.keyed_table import KeyedTable, RecordSet
 from matrixframe.sources.tables import SCHEMAS
 from tests.made_tables import START, at, odd_rows, write_tables
 from tests.support import assert_same_rows, entries_of, frame_of, run_sql, sparse_with_hubs, to_numpy, tuples
@@ -69,6 +70,23 @@ def test_lookups_and_snapshots_touch_only_their_partitions_and_old_folders_can_g
     assert tuples(table.read()) == [(key, 7 * (key == 15)) for key in range(10, 40)]
 
 
+def test_a_record_set_takes_each_record_once_across_compactions(spark, tmp_path):
+    schema = "key bigint, label string"
+    records = RecordSet(spark, str(tmp_path), schema, ("key", "label"), "key div 10", compact_every=2)
+    for version in (0, 1, 2, 2, 3):
+        offered = [(10 * n, None) for n in range(version + 1)]
+        assert tuples(records.add(version, frame_of(spark, schema, offered * 2))) == offered[-1:]
+    assert tuples(records.near(frame_of(spark, "key bigint", [(15,), (25,)]), as_of=1)) == [(10, None)]
+    assert tuples(records.read()) == offered
+
+
+def test_the_showings_of_a_hot_id_meet_each_click_once(spark, tmp_path):
+    showings = spark.range(20_000).selectExpr("1L AS impression_id", "id AS time_us", "false AS is_click")
+    clicks = spark.range(9_999, 20_000, 10_000).selectExpr("1L", "id", "true")
+    _, pairs = StoredClickJoin(spark, str(tmp_path), []).add(0, showings.union(clicks), "inner")
+    assert tuples(pairs.groupBy("clicked_us").count()) == [(9_999, 10_000), (19_999, 20_000)]
+
+
 def updates(spark, *rows):
     return frame_of(spark, SCHEMAS["cell_updates"], rows)
 

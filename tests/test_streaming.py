@@ -8,6 +8,7 @@ import pytest
 from matrixframe.queries import inputs
 from matrixframe.queries import streams as sql
 from matrixframe.session import session_settings
+from matrixframe.sources.keyed_table import RecordSet
 from matrixframe.sources.tables import BATCH_BYTES_SETTING, read_table, stream_table
 from matrixframe.streaming import clicks, lines, matrices
 from matrixframe.streaming.runner import LateDataError
@@ -104,6 +105,53 @@ def test_click_queries_lose_nothing_in_any_order_of_small_batches(spark, tmp_pat
     assert len(list(tmp_path.glob("job/checkpoints/set_aside/commits/[0-9]*"))) == 4
 
 
+def deliver_logs(spark, folder, number, shown, clicked):
+    """Add ``(id, time)`` records to both logs, and return the logs as streams."""
+    impressions = [(100 * number + n, key, None, "a", time, time) for n, (key, time) in enumerate(shown)]
+    write_rows(folder / f"impression_log.parquet/{number}.parquet", "impression_log", impressions)
+    write_rows(folder / f"click_log.parquet/{number}.parquet", "click_log", [(*click, click[1]) for click in clicked])
+    return [stream_table(spark, str(folder), table) for table in LOGS]
+
+
+@pytest.mark.parametrize("build", [clicks.match_clicks, clicks.hourly_click_rates])
+def test_logs_of_unbounded_disorder_stay_out_of_the_state_store(spark, tmp_path, build):
+    job = build(*deliver_logs(spark, tmp_path, 0, [(1, START)], [(1, START)]), str(tmp_path / "job"))
+    queries = job.start(availableNow=True)
+    for query in queries:
+        query.awaitTermination()
+    assert [state.operatorName for query in queries for state in query.lastProgress.stateOperators] == []
+    assert job.result().count() == 1
+
+
+@pytest.mark.parametrize(
+    ("build", "result_sql"),
+    [(clicks.match_clicks, sql.CLICK_MATCHES_SQL), (clicks.hourly_click_rates, sql.HOURLY_CLICK_RATES_SQL)],
+    ids=["matches", "rates"],
+)
+def test_pairs_across_midnight_count_once_after_a_stop_within_a_batch(spark, tmp_path, monkeypatch, build, result_sql):
+    night, morning, folder = at(hours=22), at(hours=23), str(tmp_path / "job")
+    logs = deliver_logs(spark, tmp_path, 0, [(1, night), (3, START)], [(2, morning), (3, START)])
+    build(*logs, folder).catch_up()
+    shown, clicked = [(2, night), (3, START), (3, at(days=9))], [(1, morning), (3, at(minutes=1)), (3, at(days=9))]
+    logs, add = deliver_logs(spark, tmp_path, 1, shown, clicked), RecordSet.add
+
+    def add_and_stop(*arguments):
+        add(*arguments)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(RecordSet, "add", add_and_stop)
+        build(*logs, folder).catch_up()
+    assert_same_rows(build(*logs, folder).catch_up(), run_sql(result_sql, str(tmp_path)))
+
+
+def test_records_in_the_state_store_are_not_passed_over_on_a_restart(spark, tmp_path):
+    logs = deliver_logs(spark, tmp_path, 0, [(1, START)], [])
+    clicks.match_clicks(*logs, str(tmp_path / "job"), disorder=dt.timedelta(days=1)).catch_up()
+    with pytest.raises(ValueError, match="state store"):
+        clicks.match_clicks(*logs, str(tmp_path / "job"))
+
+
 def test_shuffled_logs_in_small_batches_need_only_a_wide_enough_disorder(spark, tmp_path):
     rows = odd_rows()
     for table, number in itertools.product(LOGS, range(DELIVERIES)):
