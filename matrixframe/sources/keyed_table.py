@@ -25,6 +25,9 @@ _PARTITION = "partition_no"
 # Partition numbers wrap around here, which bounds the folders of a version and what a lookup collects.
 _MAX_PARTITIONS = 4_096
 
+# A partition reaches its writers in this many slices. Spark merges small slices and splits those that are too large.
+_WRITE_SLICES = 32
+
 
 class _Folder(NamedTuple):
     version: int
@@ -116,7 +119,11 @@ class KeyedTable:
         return _Folder(version, kind, folder)
 
     def _deal_to_writers(self, rows: DataFrame) -> DataFrame:
-        return rows if self.partition.isdigit() else rows.hint("rebalance", _PARTITION)
+        """Keep a partition's files few, but let no single task sort, write and later read the whole of a large one."""
+        if self.partition.isdigit():
+            return rows
+        sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(*self.keys), F.lit(_WRITE_SLICES)))
+        return sliced.hint("rebalance", _PARTITION, "_slice").drop("_slice")
 
     def _newest_first(self, kinds: str = "*", up_to: int | None = None) -> Iterator[_Folder]:
         for path in files.complete_attempts(self.spark, files.join(self.path, f"[0-9]*.{kinds}")):

@@ -5,6 +5,7 @@ import shutil
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_array_equal
 
@@ -102,6 +103,19 @@ def test_repeated_and_late_updates_change_nothing(spark, tmp_path):
     assert store.changed("A", after=1).isEmpty()
 
 
+def test_a_crowded_range_of_rows_is_written_by_several_tasks_and_a_small_change_by_one(spark, tmp_path):
+    store = CellStore(spark, str(tmp_path))
+    store.load(spark.range(600_000).selectExpr("'A' AS operand", "id div 100 AS i", "id % 100 AS j", "sin(id) AS v"))
+    store.merge(updates(spark, *((n, "A", n, n, 1.0, START) for n in range(50))))
+    loaded, changed = (
+        [pq.read_metadata(part).num_rows for part in tmp_path.glob(f"*.{kind}.*/*/*.parquet")]
+        for kind in ("base", "changes")
+    )
+    assert sum(loaded) == 600_000
+    assert max(loaded) < 400_000
+    assert changed == [50]
+
+
 def test_refreshed_product_equals_the_product_of_the_updated_operands(spark, tmp_path, as_if_large):
     a, b = sparse_with_hubs(15, 0), sparse_with_hubs(15, 1)
     a[4, 1] = 1e30
